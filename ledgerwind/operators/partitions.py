@@ -1,0 +1,14 @@
+"""Partitioning for steps that cost far more than reading their input."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def has_idle_cores(rows: DataFrame) -> bool:
+    """Whether a batch has too few partitions to occupy half the cluster. Only then is spreading it worth a shuffle."""
+    return not rows.isStreaming and 2 * rows.rdd.getNumPartitions() < cores(rows)
+
+
+def cores(rows: DataFrame) -> int:
+    return rows.sparkSession.sparkContext.defaultParallelism

@@ -1,0 +1,33 @@
+"""Spark sessions with the settings that suit this library's jobs."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import SparkSession
+
+SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    # Split a hot join key even where that costs the next step another shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Lets a task write to every ledger's folder at once instead of sorting its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # Recording a Python call site for every column makes wide projections slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def build_session(
+    app_name: str = "ledgerwind", master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """Create or reuse a session. Without ``master``, the one given to ``spark-submit`` applies.
+
+    The settings only affect speed: every job gives the same rows in a session built elsewhere,
+    whatever its time zone or ANSI mode.
+    """
+    builder = SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})})
+    if master:
+        builder = builder.master(master)
+    return builder.getOrCreate()

@@ -1,0 +1,78 @@
+"""The few file-system operations that Spark's readers and writers do not offer."""
+
+from __future__ import annotations
+
+from posixpath import join
+
+from pyspark.sql import DataFrameWriter, SparkSession
+
+_REPLACEABLE_MARKER = "_REPLACEABLE"
+
+
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system that serves a path, and the path as that file system's object."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = locate(spark, path)
+    return file_system.exists(location)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    file_system, location = locate(spark, path)
+    return file_system.isFile(location)
+
+
+def holds_data(spark: SparkSession, path: str) -> bool:
+    """Whether a path holds anything but the hidden entries that Spark's readers skip."""
+    file_system, location = locate(spark, path)
+    if not file_system.exists(location):
+        return False
+    entries = file_system.listStatusIterator(location)
+    while entries.hasNext():
+        if not entries.next().getPath().getName().startswith(("_", ".")):
+            return True
+    return False
+
+
+def entry_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of a folder's files and subfolders; none if it does not exist."""
+    file_system, location = locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    return [entry.getPath().getName() for entry in file_system.listStatus(location)]
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file. Fails if it exists."""
+    file_system, location = locate(spark, path)
+    stream = file_system.create(location, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    file_system, location = locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def replace_output(spark: SparkSession, writer: DataFrameWriter, folder: str) -> None:
+    """Save to a folder in place of what an earlier call saved there.
+
+    A folder that holds anything else is refused, so a mistyped path cannot cost anyone their data.
+    """
+    marker = join(folder, _REPLACEABLE_MARKER)
+    is_earlier_output = exists(spark, marker)
+    if not is_earlier_output and holds_data(spark, folder):
+        raise FileExistsError(f"{folder} holds data that is not an earlier output; choose another folder")
+    writer.mode("overwrite" if is_earlier_output else "append").save(folder)
+    write_text(spark, marker, "The next run of the job that wrote this folder replaces it.\n")
