@@ -46,6 +46,11 @@ def parse_money(text: Column) -> Column:
     return F.when(matches(text, MONEY), text.try_cast("decimal(17,2)"))
 
 
+def zero_if_constant(spread: Column, value: Column) -> Column:
+    """Aggregate: a variance or deviation of ``value``, without the 1e-16 that merging tasks leaves in a constant's."""
+    return spread * (F.min(value) < F.max(value)).cast("int")
+
+
 def money_total(amount: Column) -> Column:
     """Aggregate: the exact sum of the amounts as ``decimal(38,2)``, 0 if there are none."""
     return F.coalesce(F.sum(amount.cast("decimal(28,2)")), F.lit(0).cast("decimal(38,2)"))

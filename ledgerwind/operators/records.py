@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwind.functions.numbers import finite_or_null, parse_double
-from ledgerwind.functions.times import parse_timestamp
+from ledgerwind.functions.times import parse_timestamp, utc_clock_time
 
 _BROKEN = "_broken_json"
 
@@ -69,7 +69,7 @@ def converted(value: Column, source_type: str, target_type: str) -> Column:
     if source_type == target_type:
         return value
     if target_type == "timestamp_ntz":
-        return parse_timestamp(value.cast("string"))
+        return utc_clock_time(value) if source_type == "timestamp" else parse_timestamp(value.cast("string"))
     if target_type == "int":
         return (parse_double(value) if is_text else value).try_cast("int")
     if target_type == "bigint":

@@ -11,7 +11,6 @@ from ledgerwind.operators.records import all_present, drop_incomplete
 from ledgerwind.payments.routing import PAYMENT_COLUMNS, ROUTED_SCHEMA, assign_ledger
 from ledgerwind.payments.wire import FIELD_NAMES, FIELDS, WIRE_KEYS, parse_payments
 from ledgerwind.storage.batches import read_batches
-from ledgerwind.storage.folders import holds_data
 from ledgerwind.storage.keyed_table import KeyedTable
 from ledgerwind.storage.scratch import broadcast_if_small, materialize
 
@@ -56,7 +55,7 @@ class LedgerTable:
         )
 
     def is_loaded(self) -> bool:
-        return holds_data(self._spark, self._payments.folder)
+        return self._payments.exists()
 
     def load(self, payments: DataFrame) -> None:
         """Store routed payments as they were sent."""

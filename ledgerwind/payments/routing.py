@@ -39,9 +39,9 @@ def deciding_account_number() -> Column:
 
 def ledger() -> Column:
     """The ledger by the parity of the deciding sort code; null if either code is invalid, used or not."""
-    debit, credit = parse_bigint(F.col("DebitSortCode")), parse_bigint(F.col("CreditSortCode"))
-    is_even = F.when(is_credit(), credit).otherwise(debit) % 2 == 0
-    return F.when(debit.isNotNull() & credit.isNotNull(), F.when(is_even, EVEN_LEDGER).otherwise(ODD_LEDGER))
+    unused = parse_bigint(F.when(is_credit(), F.col("DebitSortCode")).otherwise(F.col("CreditSortCode")))
+    parity = F.pmod(deciding_sort_code(), 2).cast("int")
+    return F.when(unused.isNotNull(), F.get(F.lit([EVEN_LEDGER, ODD_LEDGER]), parity))
 
 
 def assign_ledger(payments: DataFrame, strict: bool = False) -> DataFrame:

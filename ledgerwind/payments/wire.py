@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwind.operators.records import decode_text, parse_json
+from ledgerwind.operators.records import parse_json
 
 TOPIC = "payments"
 
@@ -26,23 +26,29 @@ WIRE_KEYS = tuple(FIELD_NAMES)
 FIELDS = tuple(FIELD_NAMES.values())
 
 
-def parse_payments(messages: DataFrame, keep: Sequence[str] = ("message_id",)) -> DataFrame:
-    """One row per message: its ``keep`` columns, then the eight fields of its ``payload`` as text.
+def wire_fields(messages: DataFrame, keep: Sequence[str] = ("message_id",)) -> DataFrame:
+    """One row per message: its ``keep`` columns, then the eight declared keys of its ``payload`` as text.
 
     A missing key or JSON null gives null, and a payload that is no JSON object gives eight nulls.
     Strings are never trimmed; other values give their JSON text.
     """
-    carried = list(dict.fromkeys([*keep, "payload"]))
-    text = decode_text(F.col("payload"))
-    parsed = parse_json(messages, text, WIRE_KEYS, carried).withColumn("AMT", _amount_as_sent(text))
-    return parsed.withColumnsRenamed(FIELD_NAMES).select(*keep, *FIELDS)
+    # The JSON parser itself reads invalid bytes as U+FFFD.
+    text = F.col("payload").cast("string")
+    parsed = parse_json(messages, text, WIRE_KEYS, keep=list(dict.fromkeys([*keep, "payload"])))
+    return parsed.withColumn("AMT", _amount_as_sent(text)).select(*keep, *WIRE_KEYS)
+
+
+def parse_payments(messages: DataFrame, keep: Sequence[str] = ("message_id",)) -> DataFrame:
+    """:func:`wire_fields` under readable names."""
+    return wire_fields(messages, keep).withColumnsRenamed(FIELD_NAMES)
 
 
 def _amount_as_sent(text: Column) -> Column:
     """Spark prints the JSON number 12345678.9 as '1.23456789E7', which no total would count.
 
-    Only such rare messages are read a second time, with the number kept as a decimal.
+    For these rare amounts the digits are taken from the message, provided they spell the same number.
     """
     amount = F.col("AMT")
-    exact = F.from_json(text, "AMT variant")["AMT"].cast("string")
-    return F.coalesce(F.when(amount.contains("E"), exact), amount)
+    digits = F.regexp_extract(text, r'"AMT"\s*:\s*(-?[0-9]+\.[0-9]+)', 1)
+    is_reprinted = amount.contains("E") & (digits.try_cast("double") == amount.try_cast("double"))
+    return F.when(is_reprinted, digits).otherwise(amount)

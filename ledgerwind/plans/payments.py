@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwind.operators.ordering import first_rows
-from ledgerwind.operators.records import decode_text, drop_incomplete, parse_json
+from ledgerwind.operators.records import decode_text, drop_incomplete
 from ledgerwind.operators.rules import apply_rule
 from ledgerwind.payments import quality
 from ledgerwind.payments.gate import ARRIVAL_ORDER, gate_errors
 from ledgerwind.payments.routing import CREDIT, EVEN_LEDGER, ODD_LEDGER, route_payments
-from ledgerwind.payments.wire import FIELDS, WIRE_KEYS, parse_payments
+from ledgerwind.payments.wire import FIELDS, parse_payments, wire_fields
 from ledgerwind.plans.inputs import message_log, output_folder, payment_messages
 
 
@@ -24,8 +24,7 @@ def payments_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payments_wire_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The declared keys of the messages of all topics, under the names that they have on the wire."""
-    messages = message_log(data_dir).read_all(spark)
-    return parse_json(messages, decode_text(F.col("payload")), WIRE_KEYS, keep=["message_id", "topic"])
+    return wire_fields(message_log(data_dir).read_all(spark), keep=["message_id", "topic"])
 
 
 def payments_parse(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,13 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField, StructType
+
+_OPTIONS = {"header": True, "escape": '"', "timeZone": "UTC"}
 
 
 def read_headed_csv(spark: SparkSession, path: str, infer_types: bool = True) -> DataFrame:
-    """Read a file or folder. An unnamed column is called ``_c`` and its position.
+    """Read a file or folder. An unnamed first column is called ``_c0``, and times without a zone are UTC.
 
     Inferring types costs one more pass over all files. Without it every column is text, for the caller
     to convert to declared types. Large files are split between tasks, so cells must not hold line
     breaks. A file whose header differs from the others fails the read instead of shifting its columns.
     """
-    return spark.read.csv(path, header=True, inferSchema=infer_types, escape='"')
+    found = spark.read.options(**_OPTIONS).csv(path, inferSchema=infer_types).schema
+    # Spark checks each file's header against the schema, which must therefore leave the name empty too.
+    as_written = StructType([StructField("" if field.name == "_c0" else field.name, field.dataType) for field in found])
+    return spark.read.options(**_OPTIONS).csv(path, schema=as_written, enforceSchema=False).toDF(*found.names)

@@ -26,7 +26,8 @@ def stream_files(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Follow a folder, oldest file first. Without ``files_per_batch`` a micro-batch takes all new files."""
-    reader = spark.readStream.format(file_format).schema(schema)
+    # By default Spark silently skips a new file that is dated a week before the newest one.
+    reader = spark.readStream.format(file_format).schema(schema).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if is_file(spark, path):

@@ -41,6 +41,10 @@ class KeyedTable:
         self._snapshots = VersionFolders(spark, join(folder, "snapshots"), schema, partition_by)
         self._changes = VersionFolders(spark, join(folder, "changes"), schema)
 
+    def exists(self) -> bool:
+        """Whether any upsert has been completed."""
+        return bool(self._snapshots.versions())
+
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they stood before version ``before``."""
         snapshot, changes = self._live_versions(before)

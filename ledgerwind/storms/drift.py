@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerwind.functions.numbers import zero_if_constant
 from ledgerwind.operators.categories import CategoryIndex
 from ledgerwind.operators.statistics import per_column
 from ledgerwind.storms.observations import MEASUREMENTS
@@ -36,7 +37,8 @@ def feature_drift(train: DataFrame, lines: DataFrame) -> DataFrame:
 
     def in_training(name: str) -> dict[str, Column]:
         value = F.col(name).cast("double")
-        return {"mean": F.avg(value), "stddev": F.stddev_samp(value), "low": F.min(value), "high": F.max(value)}
+        stddev = zero_if_constant(F.stddev_samp(value), value)
+        return {"mean": F.avg(value), "stddev": stddev, "low": F.min(value), "high": F.max(value)}
 
     # One row per measurement.
     trained = {row.feature: row for row in per_column(train, MEASUREMENTS, in_training, "feature").collect()}

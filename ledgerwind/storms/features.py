@@ -53,16 +53,19 @@ INTENSIFICATION = Task("intensification", "rapid_int", _slots(STATUS_CODE))
 TASKS = (STATUS, INTENSIFICATION)
 
 
-def _as_category(rows: DataFrame, column: str, size: int) -> DataFrame:
-    """Tell MLlib that a column holds codes below ``size``. Trees then split it by sets instead of thresholds."""
-    return rows.withMetadata(column, {"ml_attr": {"type": "nominal", "num_vals": size}})
+def _category(size: int) -> dict:
+    """Column metadata that tells MLlib the values are codes below ``size``, to be split by sets."""
+    return {"ml_attr": {"type": "nominal", "num_vals": size}}
 
 
 def assemble_features(rows: DataFrame, task: Task, known_statuses: int) -> DataFrame:
     """Add the task's ``features`` vector. Its status slot has one code to spare, for unknown statuses."""
+    inputs = ["_status" if slot == STATUS_CODE else slot for slot in task.slots]
     if STATUS_CODE in task.slots:
-        rows = _as_category(rows, STATUS_CODE, known_statuses + 1)
-    return VectorAssembler(inputCols=list(task.slots), outputCol="features").transform(rows)
+        # The assembler passes metadata on only from columns of doubles.
+        status = F.col(STATUS_CODE).cast("double").alias("_status", metadata=_category(known_statuses + 1))
+        rows = rows.select("*", status)
+    return VectorAssembler(inputCols=inputs, outputCol="features").transform(rows).drop("_status")
 
 
 @dataclass(frozen=True)
@@ -94,10 +97,9 @@ class TrainingData:
 
     def examples(self, task: Task) -> DataFrame:
         """The rows that can serve the task, with ``label`` and ``features``."""
-        labelled = self.rows.where(task.has_label()).withColumn("label", F.col(task.label))
         # MLlib's classifiers need at least two classes, even if only one occurs.
-        labelled = _as_category(labelled, "label", max(self.classes(task), 2))
-        return assemble_features(labelled, task, self.statuses.size)
+        label = F.col(task.label).alias("label", metadata=_category(max(self.classes(task), 2)))
+        return assemble_features(self.rows.where(task.has_label()).select("*", label), task, self.statuses.size)
 
     def train_and_test(self, task: Task) -> tuple[DataFrame, DataFrame]:
         return train_and_test(self.examples(task))

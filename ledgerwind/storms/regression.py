@@ -5,9 +5,11 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import compress
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,23 +34,34 @@ class LeastSquares:
     """An unpenalised linear fit with an intercept, which treats the label as a number."""
 
     task: Task
-    model: LinearRegressionModel
+    intercept: float
+    weights: dict[str, float]
 
     @classmethod
     def fit(cls, train: DataFrame, task: Task) -> LeastSquares:
-        if train.isEmpty():
+        """Solve the normal equations, which one pass over the rows sums up.
+
+        Repeated and constant slots are left out of them. With these they are singular, and MLlib would
+        iterate towards a solution instead of computing it.
+        """
+        columns = list(dict.fromkeys(task.slots))
+        count, *varies = train.agg(F.count("*"), *(F.min(name) < F.max(name) for name in columns)).first()
+        if not count:
             raise NotEnoughData(f"no training rows for {task.name}")
-        # One pass sums up the normal equations. The repeated slot makes them singular, and MLlib then
-        # iterates on that small matrix, where a tight tolerance costs no further pass.
-        solver = LinearRegression(solver="normal", regParam=0.0, maxIter=2000, tol=1e-14)
-        return cls(task, solver.fit(train.select("label", "features")))
+        used = list(compress(columns, varies)) or columns[:1]
+        vectors = VectorAssembler(inputCols=used, outputCol="features").transform(train.select("label", *used))
+        model = LinearRegression(solver="normal", regParam=0.0, maxIter=1000, tol=1e-12).fit(vectors)
+        return cls(task, model.intercept, dict(zip(used, model.coefficients.toArray().tolist(), strict=True)))
 
     def predict(self, examples: DataFrame) -> DataFrame:
-        return self.model.transform(examples)
+        """Add ``prediction``, neither rounded nor clipped."""
+        effects = (F.col(name) * weight for name, weight in self.weights.items())
+        return examples.withColumn("prediction", sum(effects, F.lit(self.intercept)))
 
     def terms(self) -> list[tuple[int, str, float]]:
-        """The intercept and the weights, on the slots' own scales. Repeated slots share their weight."""
-        return _terms(self.task, self.model.intercept, self.model.coefficients.toArray())
+        """The intercept and the weights, on the slots' own scales. Repeated slots share their weight equally."""
+        slots = self.task.slots
+        return _terms(self.task, self.intercept, [self.weights.get(name, 0.0) / slots.count(name) for name in slots])
 
 
 @dataclass(frozen=True)

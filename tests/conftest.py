@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from ledgerwind.session import build_session
+from tests.odd_tables import write_empty_tables, write_odd_tables
 
 pytest.register_assert_rewrite("tests.support")
 
@@ -35,3 +36,13 @@ def data_root() -> Path:
 @pytest.fixture(scope="session")
 def data_dir(data_root) -> str:
     return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory) -> str:
+    return write_odd_tables(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    return write_empty_tables(tmp_path_factory.mktemp("empty"))

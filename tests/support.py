@@ -60,3 +60,10 @@ def physical_plan(rows: DataFrame) -> str:
     """The plan as it really ran."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def forget_last_batch(checkpoint: str) -> None:
+    """Leave a checkpoint as a crash does that strikes after a micro-batch is written and before it is recorded."""
+    last = max(Path(checkpoint, "commits").glob("[0-9]*"), key=lambda path: int(path.name))
+    last.unlink()
+    last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
