@@ -13,7 +13,7 @@ from ledgerwind.streaming.control import CATCH_UP
 def add_command(commands, name: str, run: Callable[[SparkSession, Namespace], None]) -> ArgumentParser:
     """Register a function as a command, with its docstring as the help text."""
     parser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-    parser.set_defaults(run=run, usage_error=parser.error)
+    parser.set_defaults(run=run, usage_error=parser.error, files_per_batch=None)
     return parser
 
 
@@ -22,6 +22,7 @@ def add_stream_options(parser: ArgumentParser) -> None:
     parser.add_argument(
         "--trigger", help=f"time between micro-batches, such as '5 seconds', or '{CATCH_UP}' to stop when done"
     )
+    parser.add_argument("--files-per-batch", type=int, help="most input files in one micro-batch (default: all new)")
 
 
 def add_report_options(parser: ArgumentParser) -> None:

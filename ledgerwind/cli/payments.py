@@ -33,6 +33,10 @@ def add_commands(commands) -> None:
     parser = _add_topic_command(commands, "watch", _watch)
     add_stream_options(parser)
 
+    parser = _add_topic_command(commands, "archive", _archive)
+    add_stream_options(parser)
+    parser.add_argument("--output", required=True, help="folder for the message files")
+
     parser = _add_topic_command(commands, "route", _route)
     add_stream_options(parser)
     parser.add_argument("--to", choices=_ROUTES, default="ledgers", help="kind of output (default: ledgers)")
@@ -80,7 +84,6 @@ def _add_source_options(parser: ArgumentParser) -> None:
     parser.add_argument(
         "--kafka-option", nargs=2, action="append", default=[], metavar=("KEY", "VALUE"), help="connector option"
     )
-    parser.add_argument("--files-per-batch", type=int, help="most message files in one micro-batch")
 
 
 def _add_topic_command(commands, name: str, run) -> ArgumentParser:
@@ -110,6 +113,12 @@ def _watch(spark: SparkSession, args: Namespace) -> None:
     streams.route_to_console(spark, _source(args), args.topic, args.checkpoint, args.trigger).awaitTermination()
 
 
+def _archive(spark: SparkSession, args: Namespace) -> None:
+    """Copy a topic's raw messages to files that every other command can read with --messages."""
+    query = streams.archive_topic(spark, _source(args), args.topic, args.output, args.checkpoint, args.trigger)
+    query.awaitTermination()
+
+
 def _route(spark: SparkSession, args: Namespace) -> None:
     """Follow a topic and append its routed payments to an output."""
     if args.strict and args.to != "ledgers":

@@ -11,7 +11,7 @@ from ledgerwind.cli.common import add_command, add_report_options, add_stream_op
 from ledgerwind.forecasts.logs import STATUS_LOG_SCHEMA
 from ledgerwind.forecasts.tracking import track_monthly_accuracy
 from ledgerwind.plans import forecasts, ledgers, models, payments, storms, streams
-from ledgerwind.sources.tables import stream_files
+from ledgerwind.sources.tables import Files
 from ledgerwind.storage.csv_files import export_csv
 
 QUERIES = {
@@ -42,7 +42,7 @@ def add_commands(commands) -> None:
 
 def _track_accuracy(spark: SparkSession, args: Namespace) -> None:
     """Keep each status model's monthly accuracy current as forecasts are logged."""
-    logged = stream_files(spark, args.forecasts, STATUS_LOG_SCHEMA)
+    logged = Files(args.forecasts, files_per_batch=args.files_per_batch).follow(spark, STATUS_LOG_SCHEMA)
     track_monthly_accuracy(logged, args.output, args.checkpoint, args.trigger).awaitTermination()
 
 

@@ -53,7 +53,6 @@ def _add_delivery_command(commands, name: str, run) -> ArgumentParser:
     parser = add_command(commands, name, run)
     parser.add_argument("--files", required=True, help="folder of delivered CSV files, or a table of them")
     parser.add_argument("--format", default="csv", help="csv (default) for a folder, else the table's format")
-    parser.add_argument("--files-per-batch", type=int, help="most files in one micro-batch of a stream")
     parser.add_argument("--output", required=True, help="output folder")
     return parser
 

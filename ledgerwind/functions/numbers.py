@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INTEGER = r"[+-]?[0-9]++"
-DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+INTEGER = r"[+-]?[0-9]+"
+DECIMAL = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 MONEY = r"-?[0-9]{1,15}(?:\.[0-9]{1,2})?"
 
 
@@ -30,7 +30,7 @@ def finite_or_null(number: Column) -> Column:
 
 def parse_bigint(text: Column) -> Column:
     """A signed 64-bit integer in ASCII digits, outer white space aside."""
-    return F.when(matches(text, rf"\s*+{INTEGER}\s*+"), text.try_cast("bigint"))
+    return F.when(matches(text, rf"\s*{INTEGER}\s*"), text.try_cast("bigint"))
 
 
 def parse_double(text: Column) -> Column:
@@ -38,7 +38,8 @@ def parse_double(text: Column) -> Column:
 
     A decimal too large for a double gives an infinity; see :func:`finite_or_null`.
     """
-    return F.when(matches(text, rf"\s*+{DECIMAL}\s*+"), text.try_cast("double"))
+    # Of texts made of these characters the cast accepts exactly the decimals, and they are quick to check.
+    return F.when(matches(text, r"[0-9.eE+\s-]+"), text.try_cast("double"))
 
 
 def parse_money(text: Column) -> Column:

@@ -9,13 +9,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerwind.operators.partitions import shuffle_partitions
 from ledgerwind.storage.scratch import materialize
 
 RANGE = "_range"
 
+_RANGES_PER_PARTITION = 16
+_DRAWS_PER_RANGE = 16
+_MIN_ROWS_PER_RANGE = 10_000
+
 
 def first_rows(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:
     """The first ``count`` rows, numbered from 1 in ``place``. Each task passes on only its own first."""
@@ -31,10 +37,18 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
 
 def range_cuts(rows: DataFrame, column: str) -> list[float]:
-    """Values that cut a numeric column into about equally filled ranges, two per shuffle partition."""
-    ranges = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shares = [step / ranges for step in range(1, ranges)]
-    return sorted(set(rows.approxQuantile(column, shares, relativeError=0.25 / ranges)))
+    """Values that cut a numeric column into about equally filled ranges, several per shuffle partition.
+
+    As for Spark's own sorts, the cuts are read off a random draw whose size depends only on their number.
+    """
+    count = rows.count()
+    ranges = min(_RANGES_PER_PARTITION * shuffle_partitions(rows), count // _MIN_ROWS_PER_RANGE)
+    if ranges < 2:
+        return []
+    share = _DRAWS_PER_RANGE * ranges / count
+    drawn = rows.select(F.col(column).cast("double")).sample(share, seed=0).toArrow().column(0)
+    values = np.sort(drawn.drop_null().to_numpy())
+    return np.unique(values[_DRAWS_PER_RANGE::_DRAWS_PER_RANGE]).tolist()
 
 
 def with_cuts_below(rows: DataFrame, value: Column, cuts: Column, max_cuts: int, output: str) -> DataFrame:
@@ -49,22 +63,28 @@ def with_cuts_below(rows: DataFrame, value: Column, cuts: Column, max_cuts: int,
 
 def with_range(rows: DataFrame, column: str, cuts: Sequence[float]) -> DataFrame:
     """Add :data:`RANGE`, which never falls as the column rises and is equal for equal values."""
-    limits = F.lit(list(cuts)).cast("array<double>")
+    # One text for all cuts, as thousands of single literals would take seconds to send to the JVM.
+    limits = F.expr(f"CAST(array({', '.join(repr(str(cut)) for cut in cuts)}) AS array<double>)")
     return with_cuts_below(rows, F.col(column).cast("double"), limits, len(cuts), RANGE)
 
 
-def with_previous(
-    rows: DataFrame, groups: Sequence[str], column: str, cuts: Sequence[float], output: str
-) -> DataFrame:
-    """Add the next lower value of ``column`` in the row's group. Values must be distinct within a group."""
-    ranged = with_range(rows, column, cuts)
-    handovers = (
-        ranged.groupBy(*groups, RANGE)
-        .agg(F.max(column).alias(column))
-        .withColumn(column, F.lag(column).over(Window.partitionBy(*groups).orderBy(RANGE)))
-    )
-    within_range = Window.partitionBy(*groups, RANGE).orderBy(column)
-    return _window_with_handovers(ranged, handovers, {output: F.lag(column).over(within_range)})
+def after_gaps(rows: DataFrame, groups: Sequence[str], column: str, output: str) -> DataFrame:
+    """The rows that follow a gap in an integer column, with the last value before that gap in ``output``.
+
+    Values must be distinct within a group. Neighbours are found within blocks of 2**16 integers, then the
+    blocks' first and last rows meet in blocks of blocks, and so on. No window holds more than 2**17 rows,
+    and after the first only gaps and block ends are left to shuffle.
+    """
+    value, is_end = F.col(column), F.col("_is_end")
+    follows_gap = F.col(output) + 1 < value
+    rows = rows.withColumns({output: F.lit(None), "_is_end": F.lit(True)})
+    for block in (*(F.shiftright(value, bits) for bits in (16, 32, 48)), F.lit(0)):
+        neighbours = Window.partitionBy(*groups, is_end, F.when(is_end, block).otherwise(value)).orderBy(value)
+        before, after = F.lag(value).over(neighbours), F.lead(value).over(neighbours)
+        rows = rows.withColumns(
+            {output: F.coalesce(output, before), "_is_end": is_end & (before.isNull() | after.isNull())}
+        ).where(is_end | follows_gap)
+    return rows.where(follows_gap).drop("_is_end")
 
 
 def with_totals_from_top(
@@ -95,13 +115,9 @@ def with_totals_from_top(
     )
     running = {f"running_{name}": F.sum(name).over(so_far) for name in amounts}
     totals = {f"total_{name}": F.max(f"total_{name}").over(so_far) for name in amounts}
-    return _window_with_handovers(ranged, handovers, running | totals)
-
-
-def _window_with_handovers(ranged: DataFrame, handovers: DataFrame, windowed: dict[str, Column]) -> DataFrame:
-    """Compute window columns over each range together with the row that stands for the ranges before it."""
-    together = ranged.unionByName(handovers.withColumn("_handover", F.lit(True)), allowMissingColumns=True)
-    return together.withColumns(windowed).where(F.col("_handover").isNull()).drop("_handover", RANGE)
+    # Each range starts with one extra row that stands for all ranges above it.
+    together = ranged.unionByName(handovers, allowMissingColumns=True)
+    return together.withColumns(running | totals).where(F.col(column).isNotNull()).drop(RANGE)
 
 
 def with_position(rows: DataFrame, order: Sequence[Column], output: str) -> DataFrame:

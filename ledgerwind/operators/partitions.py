@@ -1,14 +1,32 @@
-"""Partitioning for steps that cost far more than reading their input."""
+"""Fitting the number of tasks to the cluster, where the input's own partitioning would not."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
 
-def has_idle_cores(rows: DataFrame) -> bool:
-    """Whether a batch has too few partitions to occupy half the cluster. Only then is spreading it worth a shuffle."""
-    return not rows.isStreaming and 2 * rows.rdd.getNumPartitions() < cores(rows)
-
-
 def cores(rows: DataFrame) -> int:
     return rows.sparkSession.sparkContext.defaultParallelism
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def runs_in_one_wave(rows: DataFrame) -> bool:
+    """Whether a batch has so few partitions that its slowest task decides how long it takes."""
+    return not rows.isStreaming and rows.rdd.getNumPartitions() < 2 * cores(rows)
+
+
+def with_full_tasks(rows: DataFrame, count: int, rows_per_task: int) -> DataFrame:
+    """Merge the partitions of ``count`` rows until each task has enough to do. Large inputs stay as they are."""
+    return rows.coalesce(1 + count // rows_per_task)
+
+
+def in_few_tasks(rows: DataFrame) -> DataFrame:
+    """Merge partitions, without a shuffle, down to a few per core.
+
+    Each task hands one sketch per group to the task that merges them. This makes their number follow the
+    size of the cluster and not that of the data.
+    """
+    return rows.coalesce(4 * max(cores(rows), shuffle_partitions(rows)))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from itertools import combinations
 
 import numpy as np
@@ -10,35 +10,26 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerwind.operators.partitions import in_few_tasks
 from ledgerwind.sources.tables import small_table
 
 _MOMENT_SCHEMA = "a int, b int, n bigint, mean_a double, mean_b double, aa double, bb double, ab double"
 
 
-def per_column(
-    rows: DataFrame, columns: Sequence[str], measures: Callable[[str], Mapping[str, Column]], name: str
-) -> DataFrame:
-    """One row per column, named in ``name``, with the aggregates that ``measures`` gives for that column.
-
-    All aggregates run side by side and only their single result row is turned, not the input.
-    """
-    reports = [
-        F.struct(F.lit(column).alias(name), *(value.alias(label) for label, value in measures(column).items()))
-        for column in columns
-    ]
-    return rows.agg(F.array(*reports).alias("_reports")).select(F.inline("_reports"))
+def one_value_per_row(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The numeric columns in long form: ``feature`` names the column and ``value`` is a double or null."""
+    return rows.unpivot([], list(columns), "feature", "value").withColumn("value", F.col("value").cast("double"))
 
 
-def equal_frequency_cuts(rows: DataFrame, columns: Sequence[str], bins: int, rank_error: float = 0.0002) -> DataFrame:
+def equal_frequency_cuts(rows: DataFrame, columns: Sequence[str], bins: int, rank_error: float = 0.0004) -> DataFrame:
     """Per ``feature``, the values that divide it into equally filled bins, each within ``rank_error`` of its rank."""
-    shares = F.lit([cut / bins for cut in range(1, bins)])
-    accuracy = F.lit(round(1 / rank_error))
-
-    def measures(column: str) -> dict[str, Column]:
-        cuts = F.percentile_approx(F.col(column).cast("double"), shares, accuracy)
-        return {"observations": F.count(column), "cuts": cuts}
-
-    cuts = per_column(rows, columns, measures, "feature").select("feature", "observations", F.posexplode("cuts"))
+    quantiles = F.percentile_approx("value", [cut / bins for cut in range(1, bins)], round(1 / rank_error))
+    cuts = (
+        one_value_per_row(in_few_tasks(rows), columns)
+        .groupBy("feature")
+        .agg(F.count("value").alias("observations"), quantiles.alias("cuts"))
+        .select("feature", "observations", F.posexplode("cuts"))
+    )
     return cuts.select("feature", (F.col("pos") + 1).alias("cut_no"), "observations", F.col("col").alias("cut_value"))
 
 
@@ -79,7 +70,7 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
                 }
             )
 
-    parts = rows.select(*names).mapInArrow(centred_moments, _MOMENT_SCHEMA)
+    parts = in_few_tasks(rows.select(*names)).mapInArrow(centred_moments, _MOMENT_SCHEMA)
     pairs = small_table(
         rows.sparkSession,
         [(a, b, name_a, name_b) for (a, name_a), (b, name_b) in combinations(enumerate(names), 2)],

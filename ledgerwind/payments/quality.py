@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerwind.functions.numbers import parse_bigint
 from ledgerwind.functions.times import epoch_seconds
-from ledgerwind.operators.ordering import range_cuts, with_previous
+from ledgerwind.operators.ordering import after_gaps
 from ledgerwind.operators.records import all_present, decode_text
 from ledgerwind.payments.routing import ledger
 from ledgerwind.payments.totals import log_date, sent_at
@@ -128,9 +128,8 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
     """The runs of offsets that are missing inside each topic partition, and when the log resumed."""
     partition = ["topic", "partition_no"]
     offsets = messages.groupBy(*partition, "msg_offset").agg(F.min("logged_at").alias("resumed_at"))
-    linked = with_previous(offsets, partition, "msg_offset", range_cuts(messages, "msg_offset"), "previous")
     first_missing, offset = F.col("previous") + 1, F.col("msg_offset")
-    return linked.where(first_missing < offset).select(
+    return after_gaps(offsets, partition, "msg_offset", "previous").select(
         *partition,
         first_missing.alias("first_missing"),
         (offset - 1).alias("last_missing"),

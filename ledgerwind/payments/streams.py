@@ -25,6 +25,13 @@ from ledgerwind.streaming.control import StreamGroup, fan_out, start_stream
 from ledgerwind.streaming.sinks import ConsoleSink, CsvSink, ParquetSink, Sink, UpsertSink
 
 
+def archive_topic(
+    spark: SparkSession, source: MessageSource, topic: str, output: str, checkpoint: str, trigger: str | None = None
+) -> StreamingQuery:
+    """Copy a topic's messages unchanged to message files, so that repairs and replays outlast the broker's retention."""
+    return start_stream(source.stream(spark, topic), ParquetSink(output), checkpoint, trigger)
+
+
 def route_to_console(
     spark: SparkSession,
     source: MessageSource,
@@ -92,7 +99,10 @@ def route_to_ledgers(
 def route_through_gate(
     spark: SparkSession, source: MessageSource, topic: str, output: str, checkpoint: str, trigger: str | None = None
 ) -> StreamingQuery:
-    """Append every 20-second batch whose first payment belongs to Sap to a folder of headed CSV files."""
+    """Append every 20-second batch whose first payment belongs to Sap to a folder of headed CSV files.
+
+    Micro-batches must follow broker order; within one, order does not matter.
+    """
     payments = route_payments(source.stream(spark, topic), topic, keep=ARRIVAL_ORDER)
     return start_stream(payments, GatedCsvSink(spark, output, join(checkpoint, "gates")), checkpoint, trigger)
 
@@ -107,7 +117,10 @@ def route_without_retries(
     window: int = RETRY_SECONDS,
     lag_seconds: int = 0,
 ) -> StreamingQuery:
-    """Append routed payments to a Parquet table, leaving out payloads repeated within ``window`` seconds."""
+    """Append routed payments to a Parquet table, leaving out payloads repeated within ``window`` seconds.
+
+    Micro-batches must follow broker order; within one, order does not matter.
+    """
     sink = RetryFilterSink(spark, topic, output, join(checkpoint, "sightings"), window, lag_seconds)
     return start_stream(source.stream(spark, topic).select(*MESSAGE_COLUMNS), sink, checkpoint, trigger)
 

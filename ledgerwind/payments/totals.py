@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerwind.functions.numbers import money_total, parse_money
 from ledgerwind.functions.times import interval_number, interval_start, parse_timestamp
+from ledgerwind.operators.partitions import in_few_tasks
 from ledgerwind.payments.routing import deciding_account_number, deciding_sort_code, is_credit
 from ledgerwind.storage.keyed_table import KeyedTable
 
@@ -111,7 +112,7 @@ def amount_quantiles(payments: DataFrame, percents: Sequence[int] = (25, 50, 75,
     """
     cents = (F.col("value") * 100).cast("bigint")
     sketches = (
-        _with_value(_booked(payments))
+        in_few_tasks(_with_value(_booked(payments)))
         .groupBy(log_date(), "Ledger")
         .agg(F.count("value").alias("payments"), F.kll_sketch_agg_bigint(cents, _QUANTILE_SKETCH_K).alias("sketch"))
         .where(F.col("payments") > 0)
@@ -132,7 +133,7 @@ def distinct_accounts(payments: DataFrame) -> DataFrame:
     """
     account = F.xxhash64(deciding_sort_code(), deciding_account_number())
     daily = (
-        _booked(payments)
+        in_few_tasks(_booked(payments))
         .groupBy("Ledger", log_date())
         .agg(F.count("*").alias("payments"), F.hll_sketch_agg(account, _DISTINCT_SKETCH_BITS).alias("sketch"))
     )

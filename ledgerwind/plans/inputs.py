@@ -10,14 +10,22 @@ from ledgerwind.forecasts.logs import INTENSIFICATION_LOG_SCHEMA, STATUS_LOG_SCH
 from ledgerwind.payments.repairs import REPAIR_SCHEMA
 from ledgerwind.payments.wire import TOPIC
 from ledgerwind.sources.messages import MessageFiles
-from ledgerwind.sources.tables import stream_files, table_path
+from ledgerwind.sources.tables import Files, table_path
 from ledgerwind.storage.scratch import scratch_folder
 from ledgerwind.storms.deliveries import Deliveries
 from ledgerwind.storms.features import TrainingData
 from ledgerwind.storms.observations import read_observations
 
+# A stream works a large table off in micro-batches of this size, so that a failure repeats only one of them.
+_BYTES_PER_BATCH = 1024**4
+
 
 def message_log(data_dir: str) -> MessageFiles:
+    return MessageFiles(table_path(data_dir, "payment_messages"), bytes_per_batch=_BYTES_PER_BATCH)
+
+
+def message_log_at_once(data_dir: str) -> MessageFiles:
+    """For streams that need broker order between micro-batches. A table's files have none, so all go into one."""
     return MessageFiles(table_path(data_dir, "payment_messages"))
 
 
@@ -38,7 +46,7 @@ def training_data(spark: SparkSession, data_dir: str) -> TrainingData:
 
 
 def storm_files(data_dir: str) -> Deliveries:
-    return Deliveries(table_path(data_dir, "storm_files"))
+    return Deliveries(table_path(data_dir, "storm_files"), bytes_per_batch=_BYTES_PER_BATCH)
 
 
 def status_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +54,8 @@ def status_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def status_forecast_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_files(spark, table_path(data_dir, "status_forecasts"), STATUS_LOG_SCHEMA)
+    log = Files(table_path(data_dir, "status_forecasts"), bytes_per_batch=_BYTES_PER_BATCH)
+    return log.follow(spark, STATUS_LOG_SCHEMA)
 
 
 def intensification_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:

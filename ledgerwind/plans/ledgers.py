@@ -40,9 +40,9 @@ def ledger_hot_sort_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ledger_csv_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the routed payments and then the routed refunds to one folder of headed CSV files."""
-    messages, folder = message_log(data_dir).read_all(spark), output_folder(spark)
+    folder = output_folder(spark)
     for topic in LEDGER_TOPICS:
-        append_csv(route_payments(messages, topic), folder)
+        append_csv(route_payments(message_log(data_dir).read(spark, topic), topic), folder)
     return read_csv(spark, folder, ROUTED_SCHEMA)
 
 

@@ -39,13 +39,15 @@ def payments_complete(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payments_route_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every complete payment with its ledger, by the parity of its sort code."""
-    return route_payments(message_log(data_dir).read_all(spark))
+    return route_payments(payment_messages(spark, data_dir))
 
 
 def payments_custom_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger of every complete payment, decided by plain Python as a user would supply it."""
 
     def sort_code(text: str) -> int | None:
+        if len(text) < 19 and text.isascii() and text.isdigit():
+            return int(text)
         found = re.fullmatch(r"\s*([+-]?)0*([0-9]{1,19})\s*", text, re.ASCII)
         value = int(found[1] + found[2]) if found else None
         return value if found and -(2**63) <= value < 2**63 else None

@@ -17,18 +17,19 @@ from ledgerwind.payments.retries import read_booked_payments
 from ledgerwind.payments.routing import PAYMENT_COLUMNS, PAYMENT_SCHEMA, ROUTED_SCHEMA
 from ledgerwind.payments.totals import account_totals_table, hourly_totals_table
 from ledgerwind.payments.wire import TOPIC
-from ledgerwind.plans.inputs import message_log, stream_folders
+from ledgerwind.plans.inputs import message_log, message_log_at_once, stream_folders
 from ledgerwind.plans.ledgers import LEDGER_TOPICS
+from ledgerwind.sources.messages import MessageFiles
 from ledgerwind.storage.batches import read_batches
 from ledgerwind.storage.csv_files import read_csv
 from ledgerwind.streaming.control import CATCH_UP
 from ledgerwind.streaming.sinks import ConsoleSink, CsvSink
 
 
-def _caught_up(job: Callable[..., StreamingQuery], spark: SparkSession, data_dir: str) -> str:
+def _catch_up(job: Callable[..., StreamingQuery], spark: SparkSession, source: MessageFiles) -> str:
     """Run a job of :mod:`ledgerwind.payments.streams` on the payments topic and return its output folder."""
     output, checkpoint = stream_folders(spark)
-    job(spark, message_log(data_dir), TOPIC, output, checkpoint, CATCH_UP).awaitTermination()
+    job(spark, source, TOPIC, output, checkpoint, CATCH_UP).awaitTermination()
     return output
 
 
@@ -37,6 +38,13 @@ def _handed_to_console(spark: SparkSession, tally_folder: str) -> DataFrame:
     return tallies.groupBy("Ledger").agg(F.sum("rows").alias("payments"))
 
 
+def payments_archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow the payments topic from its earliest message and archive the raw records."""
+    output = _catch_up(streams.archive_topic, spark, message_log(data_dir))
+    archived = MessageFiles(output).read_all(spark)
+    return archived.withColumn("payload_md5", F.md5("payload")).drop("payload")
+
+
 def payments_console_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the routed payments on the console; returns how many of each ledger it was handed."""
     tally, checkpoint = stream_folders(spark)
@@ -46,28 +54,32 @@ def payments_console_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payments_csv_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append every routed payment to a CSV folder without headers."""
-    return read_csv(spark, _caught_up(streams.route_to_csv, spark, data_dir), PAYMENT_SCHEMA, header=False)
+    output = _catch_up(streams.route_to_csv, spark, message_log(data_dir))
+    return read_csv(spark, output, PAYMENT_SCHEMA, header=False)
 
 
 def payments_fanout_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send the routed payments to a CSV folder and the console at once; returns what each received."""
     output, checkpoint = stream_folders(spark)
-    csv, console = CsvSink(join(output, "csv")), ConsoleSink(tally_folder=join(output, "tally"), tally_by=["Ledger"])
+    csv = CsvSink(join(output, "csv"))
+    console = ConsoleSink(tally_folder=join(output, "tally"), tally_by=["Ledger"])
     streams.route_to_sinks(spark, message_log(data_dir), TOPIC, [csv, console], checkpoint, CATCH_UP).wait()
-    written = read_csv(spark, csv.folder, PAYMENT_SCHEMA, header=False).groupBy("Ledger").agg(F.count("*").alias("payments"))
-    shown = _handed_to_console(spark, console.folder)
-    return written.select(F.lit(csv.name).alias("sink"), "*").union(shown.select(F.lit(console.name), "*"))
+    lines = read_csv(spark, csv.folder, PAYMENT_SCHEMA, header=False)
+    written = lines.groupBy(F.lit(csv.name).alias("sink"), "Ledger").agg(F.count("*").alias("payments"))
+    shown = _handed_to_console(spark, console.folder).withColumn("sink", F.lit(console.name))
+    return written.unionByName(shown)
 
 
 def payments_gated_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each 20-second batch whose first payment belongs to Sap to a headed CSV folder."""
-    return read_csv(spark, _caught_up(streams.route_through_gate, spark, data_dir), PAYMENT_SCHEMA)
+    output = _catch_up(streams.route_through_gate, spark, message_log_at_once(data_dir))
+    return read_csv(spark, output, PAYMENT_SCHEMA)
 
 
 def payments_ledger_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver each payment to its own ledger's output, and those without a ledger to a third."""
-    delivered = read_ledgers(spark, _caught_up(streams.route_to_ledgers, spark, data_dir))
-    return delivered.select("message_id", "destination", *PAYMENT_COLUMNS)
+    output = _catch_up(streams.route_to_ledgers, spark, message_log(data_dir))
+    return read_ledgers(spark, output).select("message_id", "destination", *PAYMENT_COLUMNS)
 
 
 def payments_topics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,19 +95,23 @@ def payments_topics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payments_batch_audit_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep an audit table with each 20-second batch's number, size and first ledger."""
-    return audit_table(spark, _caught_up(streams.track_batch_audit, spark, data_dir)).read().drop("processed_at")
+    output = _catch_up(streams.track_batch_audit, spark, message_log(data_dir))
+    return audit_table(spark, output).read().drop("processed_at")
 
 
 def payments_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Book a payment once when its producer sends it again within ten minutes."""
-    return read_booked_payments(spark, _caught_up(streams.route_without_retries, spark, data_dir))
+    output = _catch_up(streams.route_without_retries, spark, message_log_at_once(data_dir))
+    return read_booked_payments(spark, output)
 
 
 def ledger_hourly_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep hourly totals per ledger by the payments' own time."""
-    return hourly_totals_table(spark, _caught_up(streams.track_hourly_totals, spark, data_dir)).read()
+    output = _catch_up(streams.track_hourly_totals, spark, message_log(data_dir))
+    return hourly_totals_table(spark, output).read()
 
 
 def account_totals_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a table of what each account was credited and debited."""
-    return account_totals_table(spark, _caught_up(streams.track_account_totals, spark, data_dir)).read()
+    output = _catch_up(streams.track_account_totals, spark, message_log(data_dir))
+    return account_totals_table(spark, output).read()

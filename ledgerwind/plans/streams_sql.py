@@ -2,6 +2,10 @@
 
 from ledgerwind.plans.payments_sql import FIELDS, WITH_PAYMENTS
 
+ARCHIVED_MESSAGES = """
+SELECT * EXCLUDE (payload), md5(payload) AS payload_md5 FROM payment_messages WHERE topic = 'payments'
+"""
+
 PAYMENTS_PER_LEDGER = f"{WITH_PAYMENTS} SELECT Ledger, count(*) AS payments FROM routed GROUP BY Ledger"
 
 PAYMENT_LINES = f"{WITH_PAYMENTS} SELECT {FIELDS}, Ledger FROM routed"

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwind.functions.times import utc_clock_time
-from ledgerwind.sources.tables import stream_files
+from ledgerwind.sources.tables import Files, spread_small_file
 
 MESSAGE_SCHEMA = (
     "message_id bigint, topic string, partition_no int, msg_offset bigint, "
@@ -32,24 +32,18 @@ def on_topic(messages: DataFrame, topic: str) -> DataFrame:
     return messages.where(F.col("topic") == topic)
 
 
-@dataclass(frozen=True)
-class MessageFiles:
-    """A file or folder of records in :data:`MESSAGE_SCHEMA`, of any number of topics."""
-
-    path: str
-    file_format: str = "parquet"
-    files_per_batch: int | None = None
+class MessageFiles(Files):
+    """Files of records in :data:`MESSAGE_SCHEMA`, of any number of topics."""
 
     def read_all(self, spark: SparkSession) -> DataFrame:
         """The messages of every topic."""
-        return spark.read.format(self.file_format).schema(MESSAGE_SCHEMA).load(self.path)
+        return self.load(spark, MESSAGE_SCHEMA)
 
     def read(self, spark: SparkSession, topic: str) -> DataFrame:
-        return on_topic(self.read_all(spark), topic)
+        return spread_small_file(on_topic(self.read_all(spark), topic), self.path, "message_id")
 
     def stream(self, spark: SparkSession, topic: str) -> DataFrame:
-        files = stream_files(spark, self.path, MESSAGE_SCHEMA, self.file_format, self.files_per_batch)
-        return on_topic(files, topic)
+        return spread_small_file(on_topic(self.follow(spark, MESSAGE_SCHEMA), topic), self.path, "message_id")
 
 
 @dataclass(frozen=True)

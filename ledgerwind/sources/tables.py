@@ -1,8 +1,9 @@
-"""Parquet tables, read at once or followed as files arrive."""
+"""Tables in files, read at once or followed as files arrive."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from posixpath import join
 
 import pyarrow as pa
@@ -10,7 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ledgerwind.storage.folders import is_file
+from ledgerwind.operators.partitions import cores
+from ledgerwind.storage.folders import file_size
+
+# Spark hands a task no less than this much of a file, although a far smaller share is worth a task here.
+_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+_WORTHWHILE_TASK_BYTES = 256 * 1024
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -18,22 +24,45 @@ def table_path(data_dir: str, name: str) -> str:
     return join(data_dir, f"{name}.parquet")
 
 
-def stream_files(
-    spark: SparkSession,
-    path: str,
-    schema: str,
-    file_format: str = "parquet",
-    files_per_batch: int | None = None,
-) -> DataFrame:
-    """Follow a folder, oldest file first. Without ``files_per_batch`` a micro-batch takes all new files."""
-    # By default Spark silently skips a new file that is dated a week before the newest one.
-    reader = spark.readStream.format(file_format).schema(schema).option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if is_file(spark, path):
+@dataclass(frozen=True)
+class Files:
+    """A file, or a folder in which more may arrive.
+
+    A stream takes the oldest files first. ``files_per_batch`` or ``bytes_per_batch`` bounds its
+    micro-batches; with neither, each takes all files that are new.
+    """
+
+    path: str
+    file_format: str = "parquet"
+    files_per_batch: int | None = None
+    bytes_per_batch: int | None = None
+
+    def load(self, spark: SparkSession, schema: str, **options) -> DataFrame:
+        """The rows of all files that are there now."""
+        return spark.read.load(self.path, self.file_format, schema, **options)
+
+    def follow(self, spark: SparkSession, schema: str, **options) -> DataFrame:
+        """The rows of all present and future files, as a stream."""
+        limits = {"maxFilesPerTrigger": self.files_per_batch, "maxBytesPerTrigger": self.bytes_per_batch}
+        options |= {name: limit for name, limit in limits.items() if limit}
         # The file source takes folders and patterns only, so a single file is named by a pattern.
-        path = f"{path[:-1]}[{path[-1]}]"
-    return reader.load(path)
+        path = self.path if file_size(spark, self.path) is None else f"{self.path[:-1]}[{self.path[-1]}]"
+        # By default Spark silently skips a new file that is dated a week before the newest one.
+        return spark.readStream.load(path, self.file_format, schema, maxFileAge="36500d", **options)
+
+
+def spread_small_file(rows: DataFrame, path: str, key: str) -> DataFrame:
+    """Share the rows of a single file among the cores, if its scan alone would leave most of them idle.
+
+    Parsing a row costs several times as much as shuffling it. A folder or a large file is left as it is.
+    """
+    size = file_size(rows.sparkSession, path) or 0
+    tasks = min(cores(rows), size // _WORTHWHILE_TASK_BYTES)
+    if tasks < 2 * (1 + size // _SMALLEST_SPLIT_BYTES):
+        return rows
+    spread = rows.repartition(tasks, key)
+    # A shuffle delivers rows in no fixed order, and a seeded model must see the same order in every run.
+    return spread if rows.isStreaming else spread.sortWithinPartitions(key)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -20,9 +20,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def is_file(spark: SparkSession, path: str) -> bool:
+def file_size(spark: SparkSession, path: str) -> int | None:
+    """The bytes of a single file; ``None`` for a folder, a pattern or a path that does not exist."""
     file_system, location = locate(spark, path)
-    return file_system.isFile(location)
+    return file_system.getFileStatus(location).getLen() if file_system.isFile(location) else None
 
 
 def holds_data(spark: SparkSession, path: str) -> bool:

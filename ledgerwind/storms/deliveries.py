@@ -6,8 +6,8 @@ file, and column expressions cut it by its own header, so any mix of layouts is
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +17,9 @@ from ledgerwind.functions.csv_text import has_content, header_names, split_cells
 from ledgerwind.functions.numbers import DECIMAL, INTEGER, matches
 from ledgerwind.functions.times import parse_timestamp, utc_clock_time
 from ledgerwind.operators.ordering import last_per_key
-from ledgerwind.operators.partitions import cores, has_idle_cores
-from ledgerwind.operators.records import cast_columns, decode_text
-from ledgerwind.sources.tables import stream_files
+from ledgerwind.operators.partitions import cores, runs_in_one_wave
+from ledgerwind.operators.records import cast_columns, decode_text, drop_incomplete
+from ledgerwind.sources.tables import Files
 from ledgerwind.storage.keyed_table import KeyedTable
 from ledgerwind.storms.observations import FIX_TYPES
 from ledgerwind.streaming.control import start_stream
@@ -29,6 +29,7 @@ DELIVERY_SCHEMA = "file_id bigint, file_name string, delivered_at timestamp_ntz,
 FIX_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in FIX_TYPES.items())
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_LINES_PER_PIECE = 1000
 _FIX_KEY = ("storm_id", "observed_at")
 _DELIVERY_ORDER = ("delivered_at", "file_id", "line_no")
 
@@ -36,58 +37,62 @@ _DELIVERY_ORDER = ("delivered_at", "file_id", "line_no")
 _TYPE_BITS = {"int": 1, "bigint": 2, "double": 4, "timestamp": 8}
 
 
-@dataclass(frozen=True)
-class Deliveries:
-    """Where files arrive: a table in :data:`DELIVERY_SCHEMA`, or a plain folder if ``file_format`` is ``csv``.
+class Deliveries(Files):
+    """Where files arrive: a table in :data:`DELIVERY_SCHEMA`, or a tree of folders if ``file_format`` is ``csv``.
 
-    In a folder, a file's modification time is its time of delivery and ``file_id`` is a hash of its path.
+    In folders, a file's modification time is its time of delivery and ``file_id`` is a hash of its path.
+    Like any single value in Spark, one file must be smaller than 2 GB.
     """
 
-    path: str
-    file_format: str = "parquet"
-    files_per_batch: int | None = None
-
     def read(self, spark: SparkSession) -> DataFrame:
-        if self.file_format == "csv":
-            return _from_binary_files(spark.read.format("binaryFile").load(self.path))
-        return spark.read.format(self.file_format).schema(DELIVERY_SCHEMA).load(self.path)
+        return self._deliveries(spark, Files.load)
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        if self.file_format == "csv":
-            files = stream_files(spark, self.path, _BINARY_FILE_SCHEMA, "binaryFile", self.files_per_batch)
-            return _from_binary_files(files)
-        return stream_files(spark, self.path, DELIVERY_SCHEMA, self.file_format, self.files_per_batch)
-
-
-def _from_binary_files(files: DataFrame) -> DataFrame:
-    return files.select(
-        F.xxhash64("path").alias("file_id"),
-        F.col("path").alias("file_name"),
-        utc_clock_time(F.col("modificationTime")).alias("delivered_at"),
-        decode_text(F.col("content")).alias("csv_text"),
-    )
+        return self._deliveries(spark, Files.follow)
+
+    def _deliveries(self, spark: SparkSession, rows_of: Callable[..., DataFrame]) -> DataFrame:
+        if self.file_format != "csv":
+            return rows_of(self, spark, DELIVERY_SCHEMA)
+        whole_files = replace(self, file_format="binaryFile")
+        return rows_of(whole_files, spark, _BINARY_FILE_SCHEMA, recursiveFileLookup=True).select(
+            F.xxhash64("path").alias("file_id"),
+            F.col("path").alias("file_name"),
+            utc_clock_time(F.col("modificationTime")).alias("delivered_at"),
+            decode_text(F.col("content")).alias("csv_text"),
+        )
+
 
+def _cut_into_pieces(files: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """One row per run of many ``lines``, with the number of its first line as ``start`` and its file's ``header``.
 
-def _header() -> Column:
-    """The column names of a file that has been cut into ``lines``."""
-    return header_names(F.get("lines", 0))
+    Where one long file could hold the whole job up, the pieces are shared among all cores.
+    """
+    starts = F.sequence(F.lit(1), F.array_size("lines"), F.lit(_LINES_PER_PIECE))
+    cut = F.transform(starts, lambda start: F.struct(start, F.slice("lines", start, _LINES_PER_PIECE)))
+    pieces = (
+        files.select(*keep, split_lines(F.col("csv_text")).alias("lines"))
+        .select(*keep, F.get("lines", 0).alias("header"), cut.alias("pieces"))
+        # Before a generator that is not outer, Spark computes the array once more to see if it is empty.
+        .select(*keep, "header", F.inline_outer("pieces").alias("start", "lines"))
+    )
+    if runs_in_one_wave(files):
+        pieces = pieces.repartition(cores(files), "file_id", "start")
+    return pieces.withColumn("header", header_names(F.col("header")))
 
 
 def _cut_into_lines(files: DataFrame, keep: Sequence[str], layout: Column) -> DataFrame:
     """One row per line after the header that holds more than spaces, with its ``line_no`` and ``cells``.
 
-    ``layout`` is computed once per file from its ``header`` and handed to each of its lines.
+    ``layout`` is computed from the ``header`` once per piece, not per line.
     """
-    lines = (
-        files.select(*keep, split_lines(F.col("csv_text")).alias("lines"))
-        .withColumn("header", _header())
+    return (
+        _cut_into_pieces(files, keep)
         .withColumn("layout", layout)
-        .select(*keep, "layout", F.posexplode("lines").alias("index", "line"))
-        .where((F.col("index") > 0) & has_content(F.col("line")))
+        .select(*keep, "layout", "start", F.posexplode_outer("lines").alias("offset", "line"))
+        .withColumn("line_no", F.col("start") + F.col("offset"))
+        .where((F.col("line_no") > 1) & has_content(F.col("line")))
+        .select(*keep, "layout", "line_no", split_cells(F.col("line")).alias("cells"))
     )
-    if has_idle_cores(files):
-        lines = lines.repartition(cores(files), "file_id", "index")
-    return lines.select(*keep, "layout", (F.col("index") + 1).alias("line_no"), split_cells(F.col("line")).alias("cells"))
 
 
 def delivered_lines(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -96,10 +101,10 @@ def delivered_lines(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     Header names match whatever their order, case or outer spaces, and the first of equal names wins.
     Absent columns and empty, missing or unreadable cells are null. No file or line fails the load.
     """
-    positions = F.transform(F.lit(list(FIX_TYPES)), lambda name: (F.array_position("header", name) - 1).cast("int"))
+    positions = F.array(*(F.expr(f"int(array_position(header, '{name}') - 1)") for name in FIX_TYPES))
     lines = _cut_into_lines(files, ["file_id", *keep], positions)
-    cells = [F.get("cells", F.col("layout")[slot]).alias(name) for slot, name in enumerate(FIX_TYPES)]
-    return cast_columns(lines.select("file_id", *keep, "line_no", *cells), FIX_TYPES)
+    cells = [f"get(cells, layout[{slot}]) AS {name}" for slot, name in enumerate(FIX_TYPES)]
+    return cast_columns(lines.selectExpr("file_id", *keep, "line_no", *cells), FIX_TYPES)
 
 
 def line_counts(files: DataFrame) -> DataFrame:
@@ -116,7 +121,7 @@ def inferred_types(files: DataFrame) -> DataFrame:
     )
     cells = (
         _cut_into_lines(files, ["file_id"], first_of_each_name)
-        .select("file_id", "cells", F.inline("layout"))
+        .select("file_id", "cells", F.inline_outer("layout"))
         .select("file_id", "column_name", F.trim(F.get("cells", "at")).alias("cell"))
     )
     columns = cells.groupBy("file_id", "column_name").agg(F.bit_and(_fitting_types(F.col("cell"))).alias("fits"))
@@ -154,7 +159,7 @@ def current_fixes_table(spark: SparkSession, folder: str) -> KeyedTable:
 
 def newest_fixes(files: DataFrame) -> DataFrame:
     """The last delivered version of each fix in these files. Lines without a storm or a time stay out."""
-    lines = delivered_lines(files, keep=["delivered_at"]).dropna(subset=list(_FIX_KEY))
+    lines = drop_incomplete(delivered_lines(files, keep=["delivered_at"]), _FIX_KEY)
     return last_per_key(lines, _FIX_KEY, _DELIVERY_ORDER)
 
 

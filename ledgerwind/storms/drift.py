@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwind.functions.numbers import zero_if_constant
 from ledgerwind.operators.categories import CategoryIndex
-from ledgerwind.operators.statistics import per_column
+from ledgerwind.operators.records import drop_incomplete
+from ledgerwind.operators.statistics import one_value_per_row
+from ledgerwind.sources.tables import small_table
 from ledgerwind.storms.observations import MEASUREMENTS
 
 
@@ -17,7 +19,8 @@ def status_code_drift(lines: DataFrame, statuses: CategoryIndex) -> DataFrame:
     The ``verdict`` is ``same``, ``shifted`` or ``unseen``. It shows what indexing each file anew would do to
     its scores. Only lines that can be scored count.
     """
-    counts = lines.dropna(subset=["status", *MEASUREMENTS]).groupBy("file_id", "status").agg(F.count("*").alias("lines"))
+    scorable = drop_incomplete(lines, ["status", *MEASUREMENTS])
+    counts = scorable.groupBy("file_id", "status").agg(F.count("*").alias("lines"))
     by_frequency = Window.partitionBy("file_id").orderBy(F.desc("lines"), "status")
     coded = counts.withColumn("file_code", F.row_number().over(by_frequency) - 1)
     verdict = (
@@ -34,25 +37,29 @@ def feature_drift(train: DataFrame, lines: DataFrame) -> DataFrame:
     ``out_of_range`` counts delivered values beyond the training extremes, and ``shift`` is the difference
     of the means in training standard deviations.
     """
-
-    def in_training(name: str) -> dict[str, Column]:
-        value = F.col(name).cast("double")
-        stddev = zero_if_constant(F.stddev_samp(value), value)
-        return {"mean": F.avg(value), "stddev": stddev, "low": F.min(value), "high": F.max(value)}
-
-    # One row per measurement.
-    trained = {row.feature: row for row in per_column(train, MEASUREMENTS, in_training, "feature").collect()}
-
-    def in_deliveries(name: str) -> dict[str, Column]:
-        value, known = F.col(name), trained[name]
-        return {
-            "train_mean": F.lit(known.mean).cast("double"),
-            "train_stddev": F.lit(known.stddev).cast("double"),
-            "delivered": F.count(value),
-            "missing": F.count("*") - F.count(value),
-            "delivered_mean": F.avg(value),
-            "out_of_range": F.count_if(~value.between(known.low, known.high)),
-        }
-
-    shift = F.try_divide(F.col("delivered_mean") - F.col("train_mean"), "train_stddev")
-    return per_column(lines, MEASUREMENTS, in_deliveries, "feature").withColumn("shift", shift)
+    value = F.col("value")
+    trained = one_value_per_row(train, MEASUREMENTS).groupBy("feature").agg(
+        F.avg(value).alias("train_mean"),
+        zero_if_constant(F.stddev_samp(value), value).alias("train_stddev"),
+        F.min(value).alias("low"),
+        F.max(value).alias("high"),
+    )
+    # One row per measurement, also for those without training values.
+    known = {row.feature: row for row in trained.collect()}
+    profile = small_table(
+        train.sparkSession,
+        [known.get(name, (name, None, None, None, None)) for name in MEASUREMENTS],
+        "feature string, train_mean double, train_stddev double, low double, high double",
+    )
+    delivered = one_value_per_row(lines, MEASUREMENTS).join(F.broadcast(profile), "feature").groupBy("feature").agg(
+        F.count(value).alias("delivered"),
+        F.count_if(value.isNull()).alias("missing"),
+        F.avg(value).alias("delivered_mean"),
+        F.count_if(~value.between(F.col("low"), F.col("high"))).alias("out_of_range"),
+    )
+    return (
+        profile.drop("low", "high")
+        .join(delivered, "feature", "left")
+        .fillna(0, ["delivered", "missing", "out_of_range"])
+        .withColumn("shift", F.try_divide(F.col("delivered_mean") - F.col("train_mean"), "train_stddev"))
+    )

@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwind.operators.categories import CategoryIndex
-from ledgerwind.operators.partitions import cores, has_idle_cores
 from ledgerwind.operators.splits import keyed_split, random_split, train_and_test
 from ledgerwind.storage.scratch import materialize
 from ledgerwind.storms.observations import prepare_observations
@@ -81,9 +80,6 @@ class TrainingData:
 
         The prepared rows are stored, so the many passes of a fit read numbers instead of converting text.
         """
-        if has_idle_cores(raw):
-            # Sorted, so that a seeded forest draws the same bootstrap samples in every run.
-            raw = raw.repartition(cores(raw), "row_no").sortWithinPartitions("row_no")
         prepared = prepare_observations(raw)
         if split_seed is None:
             stored = materialize(keyed_split(prepared, "row_no").drop("bucket_no"))

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwind.operators.records import cast_columns, converted, drop_incomplete, flatten_struct
-from ledgerwind.operators.statistics import per_column
+from ledgerwind.operators.records import cast_columns, drop_incomplete, narrowed, parse_texts
 from ledgerwind.sources.headed_csv import read_headed_csv
+from ledgerwind.sources.tables import small_table, spread_small_file
 
 # The columns of a fix and the types that they are prepared to. The previous position is cut to whole degrees.
 NUMBER_TYPES = {
@@ -50,7 +50,8 @@ def read_observations(
         raw = read_headed_csv(spark, path, infer_types)
     else:
         raw = spark.read.format(file_format).load(path)
-    return raw.toDF(*(name.strip().lower() for name in raw.columns)).withColumnRenamed("_c0", "row_no")
+    named = raw.toDF(*(name.strip().lower() for name in raw.columns)).withColumnRenamed("_c0", "row_no")
+    return spread_small_file(named, path, "row_no")
 
 
 def convert_observations(raw: DataFrame) -> DataFrame:
@@ -69,29 +70,41 @@ def cleaning_report(raw: DataFrame) -> DataFrame:
 
     ``sole_cause`` counts the rows that are dropped for this column alone, which repairing it would win back.
     """
-    types = {name: kind for name, kind in raw.dtypes if name in FIX_TYPES}
-    verdicts = flatten_struct(raw, F.struct(*(_verdict(name, kind).alias(name) for name, kind in types.items())))
-    faults = sum((F.col(name) >= _MISSING).cast("int") for name in types)
-
-    def measures(name: str) -> dict[str, Column]:
-        verdict = F.col(name)
-        return {
-            "missing": F.count_if(verdict == _MISSING),
-            "invalid": F.count_if(verdict == _INVALID),
-            "truncated": F.count_if(verdict == _TRUNCATED),
-            "sole_cause": F.count_if((verdict >= _MISSING) & F.col("one_fault")),
-        }
-
-    return per_column(verdicts.withColumn("one_fault", faults == 1), list(types), measures, "column_name")
-
-
-def _verdict(name: str, source_type: str) -> Column:
-    cell, target_type = F.col(name), FIX_TYPES[name]
-    value = converted(cell, source_type, target_type)
-    missing = cell.isNull()
-    if source_type == "string":
-        missing |= cell.isin("", _NOT_AVAILABLE) if name in NUMBER_TYPES else cell == ""
-    verdict = F.when(missing, _MISSING).when(value.isNull(), _INVALID)
-    if target_type == "int" and source_type != "int":
-        verdict = verdict.when(cell.try_cast("double") % 1 != 0, _TRUNCATED)
+    names = [name for name in raw.columns if name in FIX_TYPES]
+    raw_types = dict(raw.dtypes)
+    parsed = parse_texts(raw.withColumns({f"no_{name}": _is_missing(name, raw_types[name]) for name in names}), FIX_TYPES)
+    parsed_types = dict(parsed.dtypes)
+    # Rows are counted by their pattern of verdicts first. There are few patterns, so turning them is cheap.
+    patterns = parsed.groupBy(F.array(*(_verdict(name, parsed_types[name]) for name in names)).alias("verdicts")).count()
+    faults = F.size(F.filter("verdicts", lambda verdict: verdict >= _MISSING))
+    per_column = F.explode(F.map_from_arrays(F.lit(names), "verdicts")).alias("column_name", "verdict")
+    verdict = F.col("verdict")
+    conditions = {
+        "missing": verdict == _MISSING,
+        "invalid": verdict == _INVALID,
+        "truncated": verdict == _TRUNCATED,
+        "sole_cause": (verdict >= _MISSING) & (F.col("faults") == 1),
+    }
+    report = (
+        patterns.select("count", faults.alias("faults"), per_column)
+        .unionByName(small_table(raw.sparkSession, zip(names), "column_name string"), allowMissingColumns=True)
+        .groupBy("column_name")
+        .agg(*(F.sum(F.when(condition, F.col("count"))).alias(name) for name, condition in conditions.items()))
+    )
+    return report.fillna(0)
+
+
+def _is_missing(name: str, raw_type: str) -> Column:
+    cell = F.col(name)
+    if raw_type != "string":
+        return cell.isNull()
+    return cell.isNull() | cell.isin(["", _NOT_AVAILABLE] if name in NUMBER_TYPES else [""])
+
+
+def _verdict(name: str, parsed_type: str) -> Column:
+    parsed = F.col(name)
+    value = narrowed(parsed, parsed_type, FIX_TYPES[name])
+    verdict = F.when(F.col(f"no_{name}"), _MISSING).when(value.isNull(), _INVALID)
+    if FIX_TYPES[name] == "int":
+        verdict = verdict.when(value != parsed, _TRUNCATED)
     return verdict.otherwise(_VALID)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwind.operators.metrics import regression_metrics
+from ledgerwind.operators.partitions import with_full_tasks
 from ledgerwind.sources.tables import small_table
 from ledgerwind.storms.evaluation import NotEnoughData, classify
 from ledgerwind.storms.features import Task, TrainingData
@@ -22,6 +23,9 @@ logger = logging.getLogger(__name__)
 
 WEIGHT_SCHEMA = "slot int, term string, weight double"
 
+# Every iteration is a Spark job, and a task with fewer rows takes longer to start than to finish.
+_LOGISTIC_ROWS_PER_TASK = 100_000
+
 
 def _terms(task: Task, intercept: float, weights: Sequence[float]) -> list[tuple[int, str, float]]:
     """Rows in :data:`WEIGHT_SCHEMA`; the intercept is slot -1."""
@@ -121,7 +125,9 @@ class Logistic:
 
     @classmethod
     def fit(cls, train: DataFrame, task: Task, settings: LogisticSettings = LogisticSettings()) -> Logistic:
-        labels = sorted(train.agg(F.collect_set("label")).first()[0])
+        # One row per class.
+        class_sizes = dict(train.groupBy("label").count().collect())
+        labels = sorted(class_sizes)
         if len(labels) < (2 if task.is_binary else 1):
             raise NotEnoughData(f"the training rows for {task.name} hold only the labels {labels}")
         solver = LogisticRegression(
@@ -132,7 +138,8 @@ class Logistic:
             tol=settings.tolerance,
         )
         position = F.array_position(F.lit(labels), F.col("label")) - 1
-        model = solver.fit(train.select(position.alias("label"), "features"))
+        examples = train.select(position.alias("label"), "features")
+        model = solver.fit(with_full_tasks(examples, sum(class_sizes.values()), _LOGISTIC_ROWS_PER_TASK))
         converged = model.summary.totalIterations < settings.max_iterations
         if settings.until_converged and not converged:
             logger.warning("the logistic fit for %s did not converge with %s", task.name, settings)

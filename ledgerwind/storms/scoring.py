@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerwind.operators.records import drop_incomplete
 from ledgerwind.storage.batches import batch_writer, read_batches
 from ledgerwind.storage.csv_files import export_csv
 from ledgerwind.storage.folders import entry_names
@@ -30,7 +31,7 @@ def score_lines(forest: Forest, lines: DataFrame) -> DataFrame:
     known statuses. A status forest also adds ``predicted_status`` and its probability, ``confidence``.
     """
     task, statuses = forest.task, forest.statuses
-    usable = lines.dropna(subset=["status" if slot == STATUS_CODE else slot for slot in dict.fromkeys(task.slots)])
+    usable = drop_incomplete(lines, ["status" if slot == STATUS_CODE else slot for slot in task.slots])
     if STATUS_CODE in task.slots:
         usable = statuses.encode(usable, "status", STATUS_CODE).fillna({STATUS_CODE: statuses.size})
     scored = forest.predict(assemble_features(usable, task, statuses.size))

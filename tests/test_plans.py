@@ -35,6 +35,7 @@ STATEMENTS = {
     ledgers.payments_reconciliation: ledgers_sql.RECONCILIATION,
     ledgers.ledger_repair_merge: ledgers_sql.REPAIRED_LEDGER,
     ledgers.ledger_csv_append: ledgers_sql.ROUTED_PAYMENTS_AND_REFUNDS,
+    streams.payments_archive_stream: streams_sql.ARCHIVED_MESSAGES,
     streams.payments_console_stream: streams_sql.PAYMENTS_PER_LEDGER,
     streams.payments_csv_stream: streams_sql.PAYMENT_LINES,
     streams.payments_fanout_stream: streams_sql.PAYMENTS_PER_SINK,
