@@ -67,7 +67,7 @@ def _deliveries(args: Namespace) -> Deliveries:
 
 
 def _forest(spark: SparkSession, args: Namespace) -> None:
-    """Train a random forest, judge it on held-out rows and export its predictions."""
+    """Train a random forest, evaluate it on held-out rows and export its predictions."""
     settings = ForestSettings(trees=args.trees, max_depth=args.max_depth, seed=args.seed)
     experiment = run_forest_experiment(_training_data(spark, args), _TASKS[args.task], args.output, settings)
     quality = experiment.quality

@@ -1 +1 @@
-"""Judging logged forecasts against what happened."""
+"""Evaluating logged forecasts against what happened."""

@@ -44,7 +44,8 @@ def parse_json(rows: DataFrame, text: Column, keys: Sequence[str], keep: Sequenc
     """
     schema = ", ".join(f"{_quoted(key)} string" for key in [*keys, _BROKEN])
     parsed = flatten_struct(rows, F.from_json(text, schema, {"columnNameOfCorruptRecord": _BROKEN}), keep)
-    return parsed.selectExpr(*map(_quoted, keep), *(f"IF({_BROKEN} IS NULL, {key}, NULL) AS {key}" for key in map(_quoted, keys)))
+    fields = [f"IF({_BROKEN} IS NULL, {key}, NULL) AS {key}" for key in map(_quoted, keys)]
+    return parsed.selectExpr(*map(_quoted, keep), *fields)
 
 
 def all_present(columns: Sequence[str]) -> Column:

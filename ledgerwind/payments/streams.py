@@ -28,7 +28,7 @@ from ledgerwind.streaming.sinks import ConsoleSink, CsvSink, ParquetSink, Sink,
 def archive_topic(
     spark: SparkSession, source: MessageSource, topic: str, output: str, checkpoint: str, trigger: str | None = None
 ) -> StreamingQuery:
-    """Copy a topic's messages unchanged to message files, so that repairs and replays outlast the broker's retention."""
+    """Copy a topic's messages unchanged to message files, for repairs and replays after the broker drops them."""
     return start_stream(source.stream(spark, topic), ParquetSink(output), checkpoint, trigger)
 
 
@@ -169,6 +169,6 @@ def track_hourly_totals(
 def track_account_totals(
     spark: SparkSession, source: MessageSource, topic: str, output: str, checkpoint: str, trigger: str | None = None
 ) -> StreamingQuery:
-    """Upsert the accounts that each micro-batch touches into :func:`~ledgerwind.payments.totals.account_totals_table`."""
+    """Upsert each micro-batch's accounts into :func:`~ledgerwind.payments.totals.account_totals_table`."""
     totals = account_totals(route_payments(source.stream(spark, topic), topic, keep=["logged_at"]))
     return start_stream(totals, UpsertSink(account_totals_table(spark, output)), checkpoint, trigger)

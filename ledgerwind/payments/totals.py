@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from ledgerwind.functions.numbers import money_total, parse_money
 from ledgerwind.functions.times import interval_number, interval_start, parse_timestamp
 from ledgerwind.operators.partitions import in_few_tasks
+from ledgerwind.operators.statistics import QUANTILE_SKETCH_SIZE
 from ledgerwind.payments.routing import deciding_account_number, deciding_sort_code, is_credit
 from ledgerwind.storage.keyed_table import KeyedTable
 
 _YEARS_1900_TO_2999 = r"(?:19|2[0-9])[0-9]{2}"
-# Ranks are off by 0.014% and distinct counts by 0.5% at one standard deviation.
-_QUANTILE_SKETCH_K = 8192
+# Distinct counts are off by 0.5% at one standard deviation.
 _DISTINCT_SKETCH_BITS = 15
 
 _HOURLY_SCHEMA = "hour_start timestamp_ntz, Ledger string, payments bigint, total decimal(38,2)"
@@ -114,7 +114,7 @@ def amount_quantiles(payments: DataFrame, percents: Sequence[int] = (25, 50, 75,
     sketches = (
         in_few_tasks(_with_value(_booked(payments)))
         .groupBy(log_date(), "Ledger")
-        .agg(F.count("value").alias("payments"), F.kll_sketch_agg_bigint(cents, _QUANTILE_SKETCH_K).alias("sketch"))
+        .agg(F.count("value").alias("payments"), F.kll_sketch_agg_bigint(cents, QUANTILE_SKETCH_SIZE).alias("sketch"))
         .where(F.col("payments") > 0)
     )
     estimates = F.kll_sketch_get_quantile_bigint("sketch", F.lit([percent / 100 for percent in percents]))

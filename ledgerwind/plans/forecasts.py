@@ -1,4 +1,4 @@
-"""Queries that judge the logged forecasts of earlier models."""
+"""Queries that evaluate the logged forecasts of earlier models."""
 
 from __future__ import annotations
 

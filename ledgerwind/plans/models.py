@@ -49,21 +49,24 @@ def _forest_report(experiment: ForestExperiment, probability: Column) -> DataFra
 def _linear_report(spark: SparkSession, data_dir: str, task: Task) -> DataFrame:
     experiment = run_linear_experiment(training_data(spark, data_dir), task)
     experiment.show()
-    return experiment.predictions.select("row_no", "label", "prediction", *_figures(rmse=experiment.rmse, r2=experiment.r2))
+    figures = _figures(rmse=experiment.rmse, r2=experiment.r2)
+    return experiment.predictions.select("row_no", "label", "prediction", *figures)
 
 
 @_empty_without_training_rows(
     "row_no bigint, label int, prediction int, probability array<double>, accuracy double, auc double"
 )
 def status_forest_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train a forest on storm status, judge it on the held-out rows and export its predictions."""
+    """Train a forest on storm status, evaluate it on the held-out rows and export its predictions."""
     experiment = run_forest_experiment(training_data(spark, data_dir), STATUS, output_folder(spark))
     return _forest_report(experiment, F.col("probability"))
 
 
-@_empty_without_training_rows("row_no bigint, label int, prediction int, probability double, accuracy double, auc double")
+@_empty_without_training_rows(
+    "row_no bigint, label int, prediction int, probability double, accuracy double, auc double"
+)
 def intensification_forest_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train a forest on rapid intensification, judge it, export its predictions and keep the model."""
+    """Train a forest on rapid intensification, evaluate it, export its predictions and keep the model."""
     output = output_folder(spark)
     experiment = run_forest_experiment(training_data(spark, data_dir), INTENSIFICATION, join(output, "predictions"))
     experiment.forest.save(join(output, "model"))

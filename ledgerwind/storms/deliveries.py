@@ -115,14 +115,15 @@ def line_counts(files: DataFrame) -> DataFrame:
 
 def inferred_types(files: DataFrame) -> DataFrame:
     """Per file and column, the narrowest type that fits all of its non-empty cells."""
-    first_of_each_name = F.transform(
-        F.array_distinct("header"),
-        lambda name: F.struct(name.alias("column_name"), (F.array_position("header", name) - 1).cast("int").alias("at")),
-    )
+
+    def first_with_name(name: Column) -> Column:
+        position = (F.array_position("header", name) - 1).cast("int")
+        return F.struct(name.alias("column_name"), position.alias("position"))
+
     cells = (
-        _cut_into_lines(files, ["file_id"], first_of_each_name)
+        _cut_into_lines(files, ["file_id"], F.transform(F.array_distinct("header"), first_with_name))
         .select("file_id", "cells", F.inline_outer("layout"))
-        .select("file_id", "column_name", F.trim(F.get("cells", "at")).alias("cell"))
+        .select("file_id", "column_name", F.trim(F.get("cells", "position")).alias("cell"))
     )
     columns = cells.groupBy("file_id", "column_name").agg(F.bit_and(_fitting_types(F.col("cell"))).alias("fits"))
     candidates = [F.when(F.col("fits").bitwiseAND(bit) != 0, name) for name, bit in _TYPE_BITS.items()]

@@ -72,10 +72,12 @@ def cleaning_report(raw: DataFrame) -> DataFrame:
     """
     names = [name for name in raw.columns if name in FIX_TYPES]
     raw_types = dict(raw.dtypes)
-    parsed = parse_texts(raw.withColumns({f"no_{name}": _is_missing(name, raw_types[name]) for name in names}), FIX_TYPES)
+    flagged = raw.withColumns({f"no_{name}": _is_missing(name, raw_types[name]) for name in names})
+    parsed = parse_texts(flagged, FIX_TYPES)
     parsed_types = dict(parsed.dtypes)
     # Rows are counted by their pattern of verdicts first. There are few patterns, so turning them is cheap.
-    patterns = parsed.groupBy(F.array(*(_verdict(name, parsed_types[name]) for name in names)).alias("verdicts")).count()
+    verdicts = F.array(*(_verdict(name, parsed_types[name]) for name in names))
+    patterns = parsed.groupBy(verdicts.alias("verdicts")).count()
     faults = F.size(F.filter("verdicts", lambda verdict: verdict >= _MISSING))
     per_column = F.explode(F.map_from_arrays(F.lit(names), "verdicts")).alias("column_name", "verdict")
     verdict = F.col("verdict")

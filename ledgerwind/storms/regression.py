@@ -83,7 +83,7 @@ class LinearExperiment:
 
 
 def run_linear_experiment(data: TrainingData, task: Task) -> LinearExperiment:
-    """Fit least squares on the training rows and judge it on the test rows."""
+    """Fit least squares on the training rows and evaluate it on the test rows."""
     train, test = data.train_and_test(task)
     fitted = LeastSquares.fit(train, task)
     predictions = fitted.predict(test)
@@ -156,7 +156,9 @@ class Logistic:
         # With a single label every intercept fits equally well, and MLlib reports an infinite one.
         intercepts = self.model.interceptVector.toArray() if len(self.labels) > 1 else [0.0]
         per_label = zip(labels, intercepts, self.model.coefficientMatrix.toArray(), strict=True)
-        return [(label, *term) for label, intercept, weights in per_label for term in _terms(self.task, intercept, weights)]
+        return [
+            (label, *term) for label, intercept, weights in per_label for term in _terms(self.task, intercept, weights)
+        ]
 
     def predict(self, examples: DataFrame) -> DataFrame:
         """Add ``probability``, indexed by label up to the greatest in training, and ``prediction``."""

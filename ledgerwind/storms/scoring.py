@@ -38,7 +38,8 @@ def score_lines(forest: Forest, lines: DataFrame) -> DataFrame:
     scored = scored.withColumn("features", vector_to_array("features"))
     if task.is_binary:
         return scored
-    return statuses.decode(scored, "prediction", "predicted_status").withColumn("confidence", F.array_max("probability"))
+    named = statuses.decode(scored, "prediction", "predicted_status")
+    return named.withColumn("confidence", F.array_max("probability"))
 
 
 def score_files(forest: Forest, files: DataFrame, export_folder: str | None = None) -> DataFrame:

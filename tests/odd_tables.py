@@ -19,10 +19,11 @@ TEXTS += ["\ufeffmark", "null", "007", "Ωμέγα 🌿", "\t", "x" * 5000]
 
 _SORT_CODES = ["11", "12", "0012", " 13\t", "\v14", "-3", "+4", "9223372036854775807", "-9223372036854775808"]
 _BAD_CODES = ["9223372036854775808", "1_0", "12-34-56", "１２", "1.0", "", "1 2", "\x001", 15]
-_AMOUNTS = ["5", "-0.25", "999999999999999.99", "1000000000000000", "1.234", "1,5", "5\n", " 5", "1e3", 12.5, 12345678.9]
+_AMOUNTS = ["5", "-0.25", "999999999999999.99", "1" * 16, "1.234", "1,5", "5\n", " 5", "1e3", 12.5, 12345678.9]
 _TIMES = ["2025-03-09 02:30:00", "2025-03-08 23:59:59", "1900-01-01 00:30:00", "2999-12-31 23:59:59"]
 _BAD_TIMES = ["1899-12-31 23:59:59", "2025-02-30 00:00:00", "2025-03-09 24:00:00", "2025-03-09T02:00:00", "2025-3-9"]
-_BROKEN = [None, b"", b" ", b"{}", b"[]", b"42", b"null", b"[" + payload() + b"]", payload()[:40], b'{"NM":"a","DT":"\\x}']
+_NO_OBJECTS = [None, b"", b" ", b"[]", b"42", b"null", b"[" + payload() + b"]"]
+_BROKEN = [*_NO_OBJECTS, b"{}", payload()[:40], b'{"NM":"a","DT":"\\x}']
 _UNUSUAL = [
     payload()[:-1] + b',"DSN":"12"}',
     payload()[:-1] + b',"NM":null}',
@@ -109,7 +110,8 @@ def _fix(random: Random, row_no: int) -> dict:
         if random.random() < 0.08:
             fix[name] = random.choice(_NUMBERS + _ODD_NUMBERS)
     if random.random() < 0.15:
-        damage = [("latitude", math.nan), ("longitude", -math.inf), ("status", ""), ("storm_id", ""), ("maximumwind", -99)]
+        damage = [("latitude", math.nan), ("longitude", -math.inf), ("maximumwind", -99)]
+        damage += [("status", ""), ("storm_id", "")]
         fix.update([random.choice(damage + [(name, None) for name in list(FIX_TYPES)[:9]])])
     return fix
 
@@ -160,7 +162,7 @@ def write_odd_tables(folder: Path) -> str:
         "payment_messages": odd_messages(random),
         "payment_repairs": _repairs(random),
         "storm_observations": [_fix(random, row_no) for row_no in range(-5, 500)],
-        "storm_files": [delivery(file_id, text, random.randrange(4)) for file_id, text in enumerate(texts + texts[-3:])],
+        "storm_files": [delivery(number, text, random.randrange(4)) for number, text in enumerate(texts + texts[-3:])],
         "status_forecasts": _forecasts(
             random,
             label=one_of(0, 0, 1, 2, 12, -1, None),

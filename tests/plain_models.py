@@ -1,4 +1,4 @@
-"""Textbook versions of the models in NumPy, which share no code with MLlib, to judge the Spark fits by."""
+"""Textbook versions of the models in NumPy, which share no code with MLlib, to compare the Spark fits with."""
 
 from __future__ import annotations
 
@@ -90,7 +90,9 @@ def fit_logistic(train: Examples, penalty: float, binomial: bool, steps: int = 1
     return np.column_stack([current[:, 0] - weights @ mean, weights])
 
 
-def forest_probabilities(train: Examples, x: np.ndarray, categorical: bool, depth: int = 5, trees: int = 100) -> np.ndarray:
+def forest_probabilities(
+    train: Examples, x: np.ndarray, categorical: bool, depth: int = 5, trees: int = 100
+) -> np.ndarray:
     """Grow a forest with exact Gini splits and return its class probabilities for ``x``."""
     random, votes = np.random.default_rng(0), np.zeros((len(x), train.y.max() + 1))
     truth = np.eye(votes.shape[1])[train.y]

@@ -63,7 +63,7 @@ def test_models_learn_from_the_reported_feature_vectors(spark, odd_dir, task):
 def test_random_splits_are_complete_fair_and_independent(spark, data_dir):
     statuses = dict(storms.storm_prepare(spark, data_dir).select("row_no", "status").collect())
     rows = storms.storm_random_split(spark, data_dir).collect()
-    assert Counter((row.seed, row.row_no) for row in rows) == Counter((seed, key) for seed in (1, 2) for key in statuses)
+    assert Counter(row[:2] for row in rows) == Counter((seed, row_no) for seed in (1, 2) for row_no in statuses)
     draws, sides = defaultdict(list), defaultdict(set)
     for seed, row_no, subset in rows:
         sides[row_no].add(subset)

@@ -17,7 +17,8 @@ SMALL = ForestSettings(trees=5)
 
 def figures(test: Examples, probabilities: np.ndarray, positive: int) -> tuple[float, float]:
     """Accuracy and area under the ROC curve."""
-    return (probabilities.argmax(axis=1) == test.y).mean(), area_under_roc(test.y == positive, probabilities[:, positive])
+    accuracy = (probabilities.argmax(axis=1) == test.y).mean()
+    return accuracy, area_under_roc(test.y == positive, probabilities[:, positive])
 
 
 @pytest.mark.parametrize(
@@ -58,7 +59,8 @@ def test_the_seed_decides_the_forest(spark, odd_dir):
 
 def test_status_is_split_as_a_category(spark):
     statuses = ["A"] * 40 + ["B"] * 30 + ["C"] * 20
-    raw = [observation(number, status=status, rapid_int=str(int(status == "B"))) for number, status in enumerate(statuses)]
+    labels = {"A": "0", "B": "1", "C": "0"}
+    raw = [observation(number, status=status, rapid_int=labels[status]) for number, status in enumerate(statuses)]
     data = TrainingData.from_observations(frame(spark, raw, OBSERVATION_SCHEMA))
     stumps = train_forest(data, INTENSIFICATION, ForestSettings(trees=3, max_depth=1, slots_per_split=18))
     assert stumps.predict(data.examples(INTENSIFICATION)).where("prediction != label").isEmpty()
@@ -82,14 +84,15 @@ def test_model_comparison(spark, data_dir):
             "majority": (np.tile(np.bincount(train.y), (len(test.y), 1)), 1e-12),
         }
         for model, (chances, slack) in plain.items():
-            expected[task.name, model] = pytest.approx((len(test.y), *figures(test, chances, task.positive_label)), abs=slack)
+            accuracy, area = figures(test, chances, task.positive_label)
+            expected[task.name, model] = pytest.approx((len(test.y), accuracy, area), abs=slack)
     assert found == expected
 
 
 def test_tuning_holds_whole_storms_out(spark, data_dir):
     examples = Examples.load(data_dir, "intensification")
     result = models.intensification_forest_tuning(spark, data_dir).toPandas()
-    assert list(zip(result.max_depth, result.fold, strict=True)) == [(depth, fold) for depth in (2, 5, 8) for fold in range(3)]
+    assert list(result.max_depth) == [2, 2, 2, 5, 5, 5, 8, 8, 8] and list(result.fold) == [0, 1, 2] * 3
     means = result.groupby("max_depth").auc.mean()
     for row in result.itertuples():
         train, test = examples.where(examples.fold != row.fold), examples.where(examples.fold == row.fold)

@@ -27,7 +27,7 @@ def results(spark):
 
 
 def test_integers_are_ascii_digits_within_64_bits(results):
-    valid = {"7": 7, " 012\t": 12, "+4": 4, "-3": -3, "0" * 40 + "1": 1, str(2**63 - 1): 2**63 - 1, str(-(2**63)): -(2**63)}
+    valid = {text: int(text) for text in ["7", " 012\t", "+4", "-3", "0" * 40 + "1", str(2**63 - 1), str(-(2**63))]}
     invalid = dict.fromkeys([None, "", " ", "-", "1.0", "1e2", "1_0", "1 2", "--1", "１２", "\x001", "1\x7f", str(2**63)])
     assert results(parse_bigint, [*valid, *invalid]) == valid | invalid
 
@@ -42,7 +42,7 @@ def test_money_is_exact_and_strict(results):
 def test_casts_truncate_and_turn_junk_into_null(spark, ansi):
     numbers = {"12.7": (12, 12.7), "-12.7": (-12, -12.7), " +5. ": (5, 5.0), ".5e1": (5, 5.0), "1e-999": (0, 0.0)}
     limits = {"2147483647.9": (2**31 - 1, 2147483647.9), "-2147483648": (-(2**31), -(2.0**31)), "3e9": (None, 3e9)}
-    junk = [None, "", "NA", "NaN", "Inf", "-Infinity", "1e999", "12,5", "1d", "2f", "0x1p3", "\x001", "-", ".", "1.2.3", "1-"]
+    junk = [None, "", "\x001", *"NA NaN Inf -Infinity 1e999 12,5 1d 2f 0x1p3 - . 1.2.3 1- e5 1e".split(), "1 2"]
     expected = numbers | limits | {"2147483648": (None, 2.0**31)} | dict.fromkeys(junk, (None, None))
     session = spark.newSession()
     session.conf.set("spark.sql.ansi.enabled", ansi)
@@ -54,8 +54,9 @@ def test_casts_truncate_and_turn_junk_into_null(spark, ansi):
 def test_timestamps_must_be_real_and_exactly_spelled(results):
     valid = {text: datetime.fromisoformat(text) for text in ["2024-02-29 23:59:59", "2025-03-09 02:30:00"]}
     impossible = ["2025-02-29 00:00:00", "2025-01-01 24:00:00", "2025-01-01 00:00:60", "0000-01-01 00:00:00"]
-    misspelled = ["2025-01-01", "2025-1-1 0:0:0", "2025-01-01T00:00:00", " 2025-01-01 00:00:00", "2025-01-01 00:00:00\n"]
-    invalid = dict.fromkeys(impossible + misspelled)
+    misspelled = ["2025-01-01", "2025-1-1 0:0:0", "2025-01-01T00:00:00"]
+    padded = [" 2025-01-01 00:00:00", "2025-01-01 00:00:00\n"]
+    invalid = dict.fromkeys(impossible + misspelled + padded)
     assert results(parse_timestamp, [*valid, *invalid]) == valid | invalid
 
 
@@ -67,7 +68,8 @@ def test_time_arithmetic_ignores_the_session_zone_and_cuts_downwards(results):
     }
     seconds = {moment: moment.replace(microsecond=0, tzinfo=timezone.utc).timestamp() for moment in starts}
     assert results(epoch_seconds, list(starts), "timestamp_ntz") == seconds
-    assert results(lambda moment: interval_start(interval_number(moment, 20), 20), list(starts), "timestamp_ntz") == starts
+    found = results(lambda moment: interval_start(interval_number(moment, 20), 20), list(starts), "timestamp_ntz")
+    assert found == starts
 
 
 def test_md5_bucket_equals_hashlib(results):

@@ -88,7 +88,8 @@ def test_distinct_accounts_are_close_to_exact_counts(spark, request, tables):
         WHERE Ledger IS NOT NULL GROUP BY GROUPING SETS ((Ledger, log_date), (Ledger))"""
     exact = {row[:2]: row[2:] for row in run_sql(counts, folder).fetchall()}
     estimated = {row[:2]: row[2:] for row in ledger_distinct_accounts(spark, folder).collect()}
-    assert estimated == {key: (rows, pytest.approx(accounts, rel=0.05, abs=2)) for key, (rows, accounts) in exact.items()}
+    close = {key: (rows, pytest.approx(accounts, rel=0.05, abs=2)) for key, (rows, accounts) in exact.items()}
+    assert estimated == close
 
 
 def test_sketches_stay_accurate_once_they_no_longer_hold_every_value(spark):
@@ -100,7 +101,8 @@ def test_sketches_stay_accurate_once_they_no_longer_hold_every_value(spark):
         *(f"string(id) AS {name}" for name in ("Amount", "DebitAccountNumber", "CreditAccountNumber")),
         *(f"'1' AS {name}" for name in ("DebitSortCode", "CreditSortCode")),
     )
-    assert all(abs(float(row.amount) - size * row.pct / 100) <= size / 1000 for row in amount_quantiles(payments).collect())
+    for row in amount_quantiles(payments).collect():
+        assert float(row.amount) == pytest.approx(size * row.pct / 100, abs=size / 1000)
     assert [row.accounts for row in distinct_accounts(payments).collect()] == [pytest.approx(size, rel=0.03)] * 2
 
 

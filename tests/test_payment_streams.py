@@ -122,7 +122,8 @@ def test_a_strict_stream_stops_at_an_invalid_sort_code(topic):
 def test_the_console_prints_whole_cells_and_counts_unprinted_rows(spark, topic, capsys):
     name = "Quill " * 50
     topic.receive(*(message(number, payload(NM=name)) for number in range(30)))
-    streams.route_to_console(spark, topic.source, "payments", topic.checkpoint, CATCH_UP, topic.output).awaitTermination()
+    query = streams.route_to_console(spark, topic.source, "payments", topic.checkpoint, CATCH_UP, topic.output)
+    query.awaitTermination()
     assert capsys.readouterr().out.count(name) == 20
     assert read_batches(spark, topic.output, "Ledger string, rows bigint").collect() == [("Sap", 30)]
 
@@ -175,7 +176,8 @@ def test_a_failing_sink_stops_the_others_and_reaches_the_caller(spark, topic):
 
 def test_every_sink_continues_from_its_own_progress(spark, topic):
     handed = []
-    csv, callback = CsvSink(topic.output), CallbackSink(lambda batch, batch_id: handed.append((batch_id, batch.count())))
+    csv = CsvSink(topic.output)
+    callback = CallbackSink(lambda batch, batch_id: handed.append((batch_id, batch.count())))
     for sinks, arrivals in [([csv], [1]), ([csv, callback], [2, 3]), ([csv, callback], [4, 5, 6])]:
         topic.receive(*(message(number, payload()) for number in arrivals))
         streams.route_to_sinks(spark, topic.source, "payments", sinks, topic.checkpoint, CATCH_UP).wait()
@@ -191,7 +193,8 @@ def test_sinks_may_not_share_a_checkpoint(spark, topic):
 
 def test_sinks_trigger_at_their_own_pace_by_default(spark, topic):
     topic.receive()
-    group = streams.route_to_sinks(spark, topic.source, "payments", [CsvSink(topic.output), ConsoleSink()], topic.checkpoint)
+    sinks = [CsvSink(topic.output), ConsoleSink()]
+    group = streams.route_to_sinks(spark, topic.source, "payments", sinks, topic.checkpoint)
     intervals = {name: query._jsq.streamingQuery().trigger().intervalMs() for name, query in group.queries.items()}
     while not all(query.lastProgress for query in group.queries.values() if query.isActive):
         time.sleep(0.1)
@@ -225,7 +228,8 @@ def test_one_topic_restarts_while_the_other_runs(spark, topic):
 def test_a_custom_rule_runs_on_a_stream(spark, topic):
     topic.receive(message(1, payload()))
     payments = route_payments(topic.source.stream(spark, "payments"))
-    labelled = apply_rule(payments, lambda *texts: "-".join(texts), ["DebitSortCode", "CreditSortCode", "Indicator"], "tag")
+    inputs = ["DebitSortCode", "CreditSortCode", "Indicator"]
+    labelled = apply_rule(payments, lambda *texts: "-".join(texts), inputs, "tag")
     start_stream(labelled, ParquetSink(topic.output), topic.checkpoint, CATCH_UP).awaitTermination()
     assert spark.read.parquet(topic.output).first().tag == "11-22-Debit"
 

@@ -42,7 +42,8 @@ def test_linear_weights_reach_the_least_training_error(spark, request, tables):
         train, _ = Examples.load(folder, task.name).split()
         rows = result[result.task == task.name]
         assert list(zip(rows.slot, rows.term, strict=True)) == list(enumerate(["intercept", *task.slots], start=-1))
-        found, least = (((with_intercept(train.x) @ w - train.y) ** 2).mean() for w in (rows.weight, least_squares(train)))
+        design = with_intercept(train.x)
+        found, least = (((design @ weights - train.y) ** 2).mean() for weights in (rows.weight, least_squares(train)))
         assert found <= least + 1e-4 * train.y.var()
 
 
@@ -93,7 +94,8 @@ def test_a_label_that_training_lacks_is_never_predicted(spark):
     winds = {"TS": 50, "HU": 100, "TD": 20}
     statuses = ["TS"] * 30 + ["HU"] * 25 + ["TD"] * 20
     raw = [observation(row_no, status=status, maximumwind=winds[status]) for row_no, status in enumerate(statuses)]
-    examples = TrainingData.from_observations(frame(spark, raw, OBSERVATION_SCHEMA)).examples(STATUS).where("label != 1")
+    data = TrainingData.from_observations(frame(spark, raw, OBSERVATION_SCHEMA))
+    examples = data.examples(STATUS).where("label != 1")
     fitted = Logistic.fit(examples, STATUS)
     assert {term[0] for term in fitted.terms()} == {0, 2}
     assert {(row.label, row.prediction, row.probability[1]) for row in fitted.predict(examples).collect()} == {

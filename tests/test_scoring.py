@@ -42,8 +42,10 @@ def test_intensification_scores_match_a_plain_forest_in_batch_and_stream(spark,
     assert list(result.prediction) == list(result.probability > 0.5)
     assert (result.prediction == forest_probabilities(train, slots, True).argmax(axis=1)).mean() >= 0.95
 
-    lines = f"{WITH_STORMS} SELECT file_id, count(line_no) FROM storm_files LEFT JOIN delivered USING (file_id) GROUP BY 1"
-    scores = {key: (len(rows), rows.prediction.sum(), rows.probability.max()) for key, rows in result.groupby("file_id")}
+    lines = f"""{WITH_STORMS}
+        SELECT file_id, count(line_no) FROM storm_files LEFT JOIN delivered USING (file_id) GROUP BY 1"""
+    per_file = result.groupby("file_id")
+    scores = {key: (len(rows), rows.prediction.sum(), rows.probability.max()) for key, rows in per_file}
     expected = [(key, count, *scores.get(key, (0, 0, None))) for key, count in run_sql(lines, data_dir).fetchall()]
     assert_same_rows(models.intensification_score_stream(spark, data_dir), expected)
 
@@ -67,8 +69,9 @@ def test_a_saved_forest_answers_exactly_as_the_fitted_one(spark, odd_dir, data,
 
 
 def test_scoring_needs_no_label_and_keeps_the_training_codes(spark, data, tmp_path):
-    text = fix_file({"status": "TD"}, {"status": "TD"}, {"status": "PT"}, {"status": ""}, without=["rapid_int", "storm_id"])
-    scored = scoring.train_and_score_files(data, frame(spark, [delivery(1, text)], DELIVERY_SCHEMA), str(tmp_path), SMALL)
+    text = fix_file(*({"status": status} for status in ("TD", "TD", "PT", "")), without=["rapid_int", "storm_id"])
+    files = frame(spark, [delivery(1, text)], DELIVERY_SCHEMA)
+    scored = scoring.train_and_score_files(data, files, str(tmp_path), SMALL)
     code = data.statuses.codes.where("category = 'TD'").first().code
     assert code > 0
     assert_same_rows(scored.select("line_no", "status_code"), [(2, code), (3, code), (4, data.statuses.size)])
