@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from ledgerwind.cli import payments, reports, storms
-from ledgerwind.session import build_session
+from ledgerwind.runtime.session import build_session
 
 
 def build_parser() -> ArgumentParser:

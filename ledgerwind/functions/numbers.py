@@ -1,4 +1,4 @@
-"""Strict conversions from text to numbers.
+"""Numbers: strict conversions from text, and exact aggregates.
 
 Spark's own casts accept more than plain numbers ('NaN', '1d', control characters as padding) and raise
 an exception internally for every junk cell. A pattern check first is both stricter and faster.
@@ -6,6 +6,8 @@ an exception internally for every junk cell. A pattern check first is both stric
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +16,12 @@ DECIMAL = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 MONEY = r"-?[0-9]{1,15}(?:\.[0-9]{1,2})?"
 
 
+def double_array(values: Iterable[float]) -> Column:
+    """A constant array. It goes to the JVM as one text, where ``lit`` would make a call per value."""
+    texts = ", ".join(f"'{value}'" for value in values)
+    return F.expr(f"CAST(array({texts}) AS array<double>)")
+
+
 def matches(text: Column, pattern: str) -> Column:
     """Whether the whole text, a final line break included, fits the pattern."""
     return text.rlike(rf"\A(?:{pattern})\z")

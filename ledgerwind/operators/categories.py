@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwind.operators.ordering import with_position
-from ledgerwind.sources.tables import small_table
-from ledgerwind.storage.scratch import materialize
+from ledgerwind.runtime.frames import small_table
+from ledgerwind.runtime.scratch import materialize
 
 MAX_BROADCAST_CATEGORIES = 10_000
 

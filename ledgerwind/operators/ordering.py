@@ -13,8 +13,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerwind.operators.partitions import shuffle_partitions
-from ledgerwind.storage.scratch import materialize
+from ledgerwind.functions.numbers import double_array
+from ledgerwind.runtime.scratch import materialize
+from ledgerwind.runtime.tasks import shuffle_partitions
 
 RANGE = "_range"
 
@@ -63,9 +64,7 @@ def with_cuts_below(rows: DataFrame, value: Column, cuts: Column, max_cuts: int,
 
 def with_range(rows: DataFrame, column: str, cuts: Sequence[float]) -> DataFrame:
     """Add :data:`RANGE`, which never falls as the column rises and is equal for equal values."""
-    # One text for all cuts, as thousands of single literals would take seconds to send to the JVM.
-    limits = F.expr(f"CAST(array({', '.join(repr(str(cut)) for cut in cuts)}) AS array<double>)")
-    return with_cuts_below(rows, F.col(column).cast("double"), limits, len(cuts), RANGE)
+    return with_cuts_below(rows, F.col(column).cast("double"), double_array(cuts), len(cuts), RANGE)
 
 
 def after_gaps(rows: DataFrame, groups: Sequence[str], column: str, output: str) -> DataFrame:

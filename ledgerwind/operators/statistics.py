@@ -10,8 +10,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerwind.operators.partitions import in_few_tasks
-from ledgerwind.sources.tables import small_table
+from ledgerwind.functions.numbers import double_array
+from ledgerwind.runtime.frames import small_table
+from ledgerwind.runtime.tasks import in_few_tasks
 
 # A KLL sketch of this size misses a rank by 0.014% at one standard deviation.
 QUANTILE_SKETCH_SIZE = 8192
@@ -26,7 +27,7 @@ def one_value_per_row(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def equal_frequency_cuts(rows: DataFrame, columns: Sequence[str], bins: int) -> DataFrame:
     """Per ``feature``, the values that divide it into equally filled bins, each within 0.1% of its true rank."""
-    quantiles = F.kll_sketch_get_quantile_double("sketch", F.lit([cut / bins for cut in range(1, bins)]))
+    quantiles = F.kll_sketch_get_quantile_double("sketch", double_array(cut / bins for cut in range(1, bins)))
     cuts = (
         one_value_per_row(in_few_tasks(rows), columns)
         .groupBy("feature")

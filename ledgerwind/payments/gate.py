@@ -14,10 +14,10 @@ from ledgerwind.functions.times import interval_number, interval_start
 from ledgerwind.operators.records import all_present
 from ledgerwind.payments.routing import ODD_LEDGER, PAYMENT_COLUMNS, assign_ledger
 from ledgerwind.payments.wire import FIELDS, parse_payments
+from ledgerwind.runtime.scratch import broadcast_if_small, cached, materialize
 from ledgerwind.storage.batches import VersionFolders, batch_writer
 from ledgerwind.storage.csv_files import csv_options
 from ledgerwind.storage.keyed_table import KeyedTable
-from ledgerwind.storage.scratch import broadcast_if_small, cached, materialize
 from ledgerwind.streaming.sinks import BatchSink
 
 BATCH_SECONDS = 20

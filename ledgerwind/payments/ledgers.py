@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwind.payments.routing import EVEN_LEDGER, ODD_LEDGER, ROUTED_SCHEMA
+from ledgerwind.runtime.folders import exists, replace_output
 from ledgerwind.storage.batches import batch_writer, read_batches
 from ledgerwind.storage.csv_files import read_csv
-from ledgerwind.storage.folders import exists, replace_output
 from ledgerwind.streaming.sinks import BatchSink
 
 UNROUTED = "unrouted"

@@ -12,8 +12,8 @@ from ledgerwind.operators.records import all_present, decode_text
 from ledgerwind.payments.routing import ledger
 from ledgerwind.payments.totals import log_date, sent_at
 from ledgerwind.payments.wire import FIELD_NAMES, FIELDS, WIRE_KEYS, parse_payments
-from ledgerwind.storage.folders import replace_output
-from ledgerwind.storage.scratch import broadcast_if_small, materialize
+from ledgerwind.runtime.folders import replace_output
+from ledgerwind.runtime.scratch import broadcast_if_small, materialize
 
 # The lateness bands, each with the greatest delay in seconds that it covers.
 LATENESS_BANDS = {"early": -1, "minute": 60, "ten_minutes": 600, "hour": 3600, "day": 86400}

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from ledgerwind.operators.records import all_present, drop_incomplete
 from ledgerwind.payments.routing import PAYMENT_COLUMNS, ROUTED_SCHEMA, assign_ledger
 from ledgerwind.payments.wire import FIELD_NAMES, FIELDS, WIRE_KEYS, parse_payments
+from ledgerwind.runtime.scratch import broadcast_if_small, materialize
 from ledgerwind.storage.batches import read_batches
 from ledgerwind.storage.keyed_table import KeyedTable
-from ledgerwind.storage.scratch import broadcast_if_small, materialize
 
 _NEW_FIELDS = ", ".join(f"{key.lower()}: string" for key in WIRE_KEYS)
 REPAIR_SCHEMA = f"repair_id bigint, message_id bigint, repaired_at timestamp_ntz, new_fields struct<{_NEW_FIELDS}>"
@@ -26,14 +26,14 @@ def newest_corrections(repairs: DataFrame) -> DataFrame:
     return repairs.groupBy("message_id").agg(F.struct(*newest).alias("corrected"))
 
 
-def repaired_payments(messages: DataFrame, repairs: DataFrame) -> DataFrame:
-    """Route the messages that have repairs again, with their corrections. No other message is parsed.
+def repaired_payments(messages: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Route the messages that have :func:`newest_corrections` again. No other message is parsed.
 
     ``outcome`` compares with the message as it was sent: ``inserted`` if that was incomplete, ``updated``
     if a field differs, else ``unchanged``.
     """
-    corrections = broadcast_if_small(materialize(newest_corrections(repairs)))
-    sent = parse_payments(messages.join(corrections, "message_id"), keep=("message_id", "corrected"))
+    concerned = messages.join(broadcast_if_small(materialize(corrections)), "message_id")
+    sent = parse_payments(concerned, keep=("message_id", "corrected"))
     fields = [F.coalesce(F.col("corrected")[name], name).alias(name) for name in FIELDS]
     outcome = (
         F.when(~all_present(FIELDS), "inserted")
@@ -67,10 +67,11 @@ class LedgerTable:
         Only those payments are written. Earlier repairs keep counting, so the table is the same whether
         repairs come at once, in parts, out of order or twice.
         """
-        unseen = repairs.join(self._logged_repairs(), "repair_id", "left_anti")
+        unseen = repairs.distinct().join(self._logged_repairs(), "repair_id", "left_anti")
         unseen.write.mode("append").parquet(self._repair_log)
-        relevant = self._logged_repairs().join(repairs.select("message_id").distinct(), "message_id", "left_semi")
-        self._payments.upsert(repaired_payments(messages, relevant))
+        concerned = repairs.select("message_id").distinct()
+        corrections = newest_corrections(self._logged_repairs()).join(concerned, "message_id", "left_semi")
+        self._payments.upsert(repaired_payments(messages, corrections))
 
     def read(self) -> DataFrame:
         """The current payments. One whose ledger was corrected appears under its new ledger only."""

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from ledgerwind.functions.times import interval_number, seconds
 from ledgerwind.payments.routing import PAYMENT_SCHEMA, route_payments
+from ledgerwind.runtime.scratch import cached
 from ledgerwind.storage.batches import VersionFolders, batch_writer, read_batches
-from ledgerwind.storage.scratch import cached
 from ledgerwind.streaming.sinks import BatchSink
 
 RETRY_SECONDS = 600

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from ledgerwind.functions.numbers import money_total, parse_money
 from ledgerwind.functions.times import interval_number, interval_start, parse_timestamp
-from ledgerwind.operators.partitions import in_few_tasks
 from ledgerwind.operators.statistics import QUANTILE_SKETCH_SIZE
 from ledgerwind.payments.routing import deciding_account_number, deciding_sort_code, is_credit
+from ledgerwind.runtime.tasks import in_few_tasks
 from ledgerwind.storage.keyed_table import KeyedTable
 
 _YEARS_1900_TO_2999 = r"(?:19|2[0-9])[0-9]{2}"

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerwind.forecasts.logs import INTENSIFICATION_LOG_SCHEMA, STATUS_LOG_SCHEMA
 from ledgerwind.payments.repairs import REPAIR_SCHEMA
 from ledgerwind.payments.wire import TOPIC
+from ledgerwind.runtime.scratch import scratch_folder
 from ledgerwind.sources.messages import MessageFiles
 from ledgerwind.sources.tables import Files, table_path
-from ledgerwind.storage.scratch import scratch_folder
 from ledgerwind.storms.deliveries import Deliveries
 from ledgerwind.storms.features import TrainingData
 from ledgerwind.storms.observations import read_observations

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwind.plans.inputs import output_folder, storm_files, stream_folders, training_data
-from ledgerwind.sources.tables import small_table
+from ledgerwind.runtime.frames import small_table
 from ledgerwind.storms import scoring, studies
 from ledgerwind.storms.evaluation import NotEnoughData
 from ledgerwind.storms.features import INTENSIFICATION, STATUS, Task

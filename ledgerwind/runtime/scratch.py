@@ -11,7 +11,7 @@ from posixpath import join
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwind.storage.folders import locate
+from ledgerwind.runtime.folders import locate
 
 BROADCAST_BYTES = 64 * 1024 * 1024
 

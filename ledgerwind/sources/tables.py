@@ -2,17 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from posixpath import join
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from ledgerwind.operators.partitions import cores
-from ledgerwind.storage.folders import file_size
+from ledgerwind.runtime.folders import file_size
+from ledgerwind.runtime.tasks import cores
 
 # Spark hands a task no less than this much of a file, although a far smaller share is worth a task here.
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
@@ -63,10 +59,3 @@ def spread_small_file(rows: DataFrame, path: str, key: str) -> DataFrame:
     spread = rows.repartition(tasks, key)
     # A shuffle delivers rows in no fixed order, and a seeded model must see the same order in every run.
     return spread if rows.isStreaming else spread.sortWithinPartitions(key)
-
-
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A table of a few rows, such as a model's weights, that Spark can read without Python workers."""
-    struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

@@ -1 +1 @@
-"""Outputs and intermediate tables on any file system that Spark can reach."""
+"""Outputs on any file system that Spark can reach: CSV folders, per-batch folders and upserted tables."""

@@ -8,8 +8,8 @@ from posixpath import join
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwind.sources.tables import small_table
-from ledgerwind.storage.folders import entry_names, exists, locate
+from ledgerwind.runtime.folders import entry_names, exists, locate
+from ledgerwind.runtime.frames import small_table
 
 MICRO_BATCH = "micro_batch"
 VERSION = "version"
@@ -28,6 +28,11 @@ def batch_writer(rows: DataFrame, batch_id: int, partition_by: Sequence[str] = (
     )
 
 
+def has_batch(spark: SparkSession, folder: str, batch_id: int) -> bool:
+    """Whether :func:`batch_writer` has put rows of this micro-batch directly under the folder."""
+    return exists(spark, join(folder, f"{MICRO_BATCH}={batch_id}"))
+
+
 def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """All Parquet rows written to a folder so far; none before the first write."""
     if not exists(spark, folder):

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructField, StructType
 
 from ledgerwind.operators.records import column_named
-from ledgerwind.sources.tables import small_table
-from ledgerwind.storage.folders import exists, replace_output
+from ledgerwind.runtime.folders import exists, replace_output
+from ledgerwind.runtime.frames import small_table
 
 _DIALECT = {
     "escape": '"',

@@ -17,8 +17,8 @@ from ledgerwind.functions.csv_text import has_content, header_names, split_cells
 from ledgerwind.functions.numbers import DECIMAL, INTEGER, matches
 from ledgerwind.functions.times import parse_timestamp, utc_clock_time
 from ledgerwind.operators.ordering import last_per_key
-from ledgerwind.operators.partitions import cores, runs_in_one_wave
 from ledgerwind.operators.records import cast_columns, decode_text, drop_incomplete
+from ledgerwind.runtime.tasks import cores, runs_in_one_wave
 from ledgerwind.sources.tables import Files
 from ledgerwind.storage.keyed_table import KeyedTable
 from ledgerwind.storms.observations import FIX_TYPES

@@ -9,7 +9,7 @@ from ledgerwind.functions.numbers import zero_if_constant
 from ledgerwind.operators.categories import CategoryIndex
 from ledgerwind.operators.records import drop_incomplete
 from ledgerwind.operators.statistics import one_value_per_row
-from ledgerwind.sources.tables import small_table
+from ledgerwind.runtime.frames import small_table
 from ledgerwind.storms.observations import MEASUREMENTS
 
 

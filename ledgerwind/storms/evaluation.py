@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from ledgerwind.operators.metrics import is_correct
 from ledgerwind.operators.roc import area_under_roc
-from ledgerwind.storage.scratch import materialize
 from ledgerwind.storms.features import Task
 
 
@@ -46,13 +45,14 @@ def classify(model: Transformer, examples: DataFrame, task: Task, classes: int)
 
 
 def measure_quality(scored: DataFrame, task: Task) -> Quality:
-    """Accuracy and exact area under the ROC curve of rows with ``label``, ``prediction`` and ``probability``."""
-    outcomes = materialize(
-        scored.select(
-            is_correct().cast("int").alias("correct"),
-            (F.col("label") == task.positive_label).cast("int").alias("label"),
-            F.col("probability")[task.positive_label].alias("score"),
-        )
+    """Accuracy and exact area under the ROC curve of rows with ``label``, ``prediction`` and ``probability``.
+
+    The rows are read several times, so they should be stored and not computed by a model on each read.
+    """
+    outcomes = scored.select(
+        is_correct().cast("int").alias("correct"),
+        (F.col("label") == task.positive_label).cast("int").alias("label"),
+        F.col("probability")[task.positive_label].alias("score"),
     )
     rows, positives, accuracy = outcomes.agg(F.count("*"), F.count_if(F.col("label") == 1), F.avg("correct")).first()
     auc = area_under_roc(outcomes).first().auc if 0 < positives < rows else None

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerwind.operators.categories import CategoryIndex
 from ledgerwind.operators.splits import keyed_split, random_split, train_and_test
-from ledgerwind.storage.scratch import materialize
+from ledgerwind.runtime.scratch import materialize
 from ledgerwind.storms.observations import prepare_observations
 
 STATUS_CODE = "status_code"

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwind.operators.records import cast_columns, drop_incomplete, narrowed, parse_texts
+from ledgerwind.runtime.frames import small_table
 from ledgerwind.sources.headed_csv import read_headed_csv
-from ledgerwind.sources.tables import small_table, spread_small_file
+from ledgerwind.sources.tables import spread_small_file
 
 # The columns of a fix and the types that they are prepared to. The previous position is cut to whole degrees.
 NUMBER_TYPES = {
@@ -43,14 +44,17 @@ def read_observations(
     """Raw observations from a table, or from headed CSV files if ``file_format`` is ``csv``.
 
     Names are put in lower case, and a CSV file's unnamed first column becomes ``row_no``, which identifies
-    the row and is never a feature. CSV cells stay text until :func:`prepare_observations` gives them their
-    declared types; ``infer_types`` reads the files once more to guess types first.
+    the row and is never a feature; without one, a hash of the row takes its place. CSV cells stay text until
+    :func:`prepare_observations` gives them their declared types; ``infer_types`` reads the files once more
+    to guess types first.
     """
     if file_format == "csv":
         raw = read_headed_csv(spark, path, infer_types)
     else:
         raw = spark.read.format(file_format).load(path)
     named = raw.toDF(*(name.strip().lower() for name in raw.columns)).withColumnRenamed("_c0", "row_no")
+    if "row_no" not in named.columns:
+        named = named.select(F.xxhash64("*").alias("row_no"), "*")
     return spread_small_file(named, path, "row_no")
 
 

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwind.operators.metrics import regression_metrics
-from ledgerwind.operators.partitions import with_full_tasks
-from ledgerwind.sources.tables import small_table
+from ledgerwind.runtime.frames import small_table
+from ledgerwind.runtime.tasks import with_full_tasks
 from ledgerwind.storms.evaluation import NotEnoughData, classify
 from ledgerwind.storms.features import Task, TrainingData
 

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerwind.operators.records import drop_incomplete
+from ledgerwind.runtime.folders import entry_names
+from ledgerwind.runtime.scratch import materialize
 from ledgerwind.storage.batches import batch_writer, read_batches
 from ledgerwind.storage.csv_files import export_csv
-from ledgerwind.storage.folders import entry_names
-from ledgerwind.storage.scratch import materialize
 from ledgerwind.storms.deliveries import delivered_lines, line_counts
 from ledgerwind.storms.features import INTENSIFICATION, STATUS_CODE, TrainingData, assemble_features
 from ledgerwind.storms.forest import Forest, ForestSettings, run_forest_experiment

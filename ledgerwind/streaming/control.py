@@ -9,7 +9,7 @@ from posixpath import join
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerwind.storage.folders import exists, holds_data
+from ledgerwind.runtime.folders import exists, holds_data
 from ledgerwind.streaming.sinks import Sink
 
 CATCH_UP = "catch-up"

@@ -1,4 +1,4 @@
-"""Where a stream's rows go. Every sink here stores a row once, also when its micro-batch is retried."""
+"""Where a stream's rows go. The sinks with a folder store a row once, also when its micro-batch is retried."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from ledgerwind.storage.batches import batch_writer
+from ledgerwind.storage.batches import batch_writer, has_batch
 from ledgerwind.storage.csv_files import csv_options
 from ledgerwind.storage.keyed_table import KeyedTable
 
@@ -83,8 +83,8 @@ class ConsoleSink(BatchSink):
     """Prints the first ``max_rows`` rows of each micro-batch with their cells uncut.
 
     Spark's own console format gathers the whole micro-batch in one process first; this sink fetches only
-    what it prints. With a ``tally_folder`` it also records there how many ``rows`` it was handed, printed
-    or not, per micro-batch and value of ``tally_by``.
+    what it prints. It then counts all ``rows`` of the micro-batch per value of ``tally_by``. The counts are
+    printed, or stored in ``tally_folder``, in which case a retry does not show a finished batch again.
     """
 
     name = "console"
@@ -95,11 +95,15 @@ class ConsoleSink(BatchSink):
         self.tally_by = tally_by
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
+        if self.folder and has_batch(batch.sparkSession, self.folder, batch_id):
+            return
         print(f"Batch: {batch_id}")
         batch.show(self.max_rows, truncate=False)
+        tally = batch.groupBy(*self.tally_by).agg(F.count("*").alias("rows"))
         if self.folder:
-            tally = batch.groupBy(*self.tally_by).agg(F.count("*").alias("rows"))
             batch_writer(tally, batch_id).parquet(self.folder)
+        else:
+            tally.show(truncate=False)
 
 
 class UpsertSink(BatchSink):

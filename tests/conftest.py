@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from ledgerwind.session import build_session
+from ledgerwind.runtime.session import build_session
 from tests.odd_tables import write_empty_tables, write_odd_tables
 
 pytest.register_assert_rewrite("tests.support")

@@ -12,7 +12,7 @@ from ledgerwind.operators.splits import random_split
 from ledgerwind.operators.statistics import correlations, equal_frequency_cuts
 from ledgerwind.plans import storms
 from ledgerwind.plans.inputs import training_data
-from ledgerwind.sources.tables import small_table
+from ledgerwind.runtime.frames import small_table
 from ledgerwind.storms.features import TASKS
 from ledgerwind.storms.observations import MEASUREMENTS, prepare_observations, read_observations
 from tests.samples import OBSERVATION_SCHEMA, fix_file, frame, observation

@@ -9,8 +9,9 @@ from ledgerwind.plans import models
 from ledgerwind.plans.inputs import training_data
 from ledgerwind.storms.features import INTENSIFICATION, STATUS, TASKS, TrainingData
 from ledgerwind.storms.forest import Forest, ForestSettings, run_forest_experiment, train_forest
+from ledgerwind.storms.observations import read_observations
 from tests.plain_models import Examples, area_under_roc, class_probabilities, fit_logistic, forest_probabilities
-from tests.samples import OBSERVATION_SCHEMA, frame, observation
+from tests.samples import OBSERVATION_SCHEMA, fix_file, frame, observation
 
 SMALL = ForestSettings(trees=5)
 
@@ -50,6 +51,15 @@ def test_the_export_holds_all_columns_of_the_test_rows(spark, odd_dir, tmp_path)
     assert len(json.loads(rows[0]["features"])) == 18
 
 
+def test_an_experiment_runs_on_csv_with_other_identifying_columns(spark, tmp_path):
+    fixes = [{"maximumwind": wind, "status": "HU" if wind > 63 else "TS"} for wind in range(120)]
+    header, *lines = fix_file(*fixes, without=["storm_id", "observed_at"]).splitlines()
+    (tmp_path / "storms.csv").write_text("\n".join([f"Storm.Name,{header}", *(f"Zed,{line}" for line in lines)]))
+    data = TrainingData.from_observations(read_observations(spark, str(tmp_path / "storms.csv"), "csv"))
+    experiment = run_forest_experiment(data, STATUS, str(tmp_path / "export"))
+    assert experiment.quality.accuracy > 0.9 and "storm.name" in experiment.predictions.columns
+
+
 def test_the_seed_decides_the_forest(spark, odd_dir):
     def grown(seed):
         return train_forest(training_data(spark, odd_dir), STATUS, ForestSettings(trees=5, seed=seed)).importances()

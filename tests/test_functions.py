@@ -12,7 +12,7 @@ from ledgerwind.functions.hashing import md5_bucket
 from ledgerwind.functions.numbers import parse_bigint, parse_money
 from ledgerwind.functions.times import epoch_seconds, interval_number, interval_start, parse_timestamp
 from ledgerwind.operators.records import cast_columns, decode_text
-from ledgerwind.sources.tables import small_table
+from ledgerwind.runtime.frames import small_table
 
 
 @pytest.fixture

@@ -119,11 +119,13 @@ def test_a_strict_stream_stops_at_an_invalid_sort_code(topic):
         topic.catch_up(streams.route_to_ledgers, strict=True)
 
 
-def test_the_console_prints_whole_cells_and_counts_unprinted_rows(spark, topic, capsys):
+def test_the_console_prints_whole_cells_once_and_counts_unprinted_rows(spark, topic, capsys):
     name = "Quill " * 50
     topic.receive(*(message(number, payload(NM=name)) for number in range(30)))
-    query = streams.route_to_console(spark, topic.source, "payments", topic.checkpoint, CATCH_UP, topic.output)
-    query.awaitTermination()
+    for _ in range(2):
+        query = streams.route_to_console(spark, topic.source, "payments", topic.checkpoint, CATCH_UP, topic.output)
+        query.awaitTermination()
+        forget_last_batch(topic.checkpoint)
     assert capsys.readouterr().out.count(name) == 20
     assert read_batches(spark, topic.output, "Ledger string, rows bigint").collect() == [("Sap", 30)]
 

@@ -3,11 +3,11 @@ from datetime import datetime, timezone
 import pytest
 from pyspark.sql.types import StructType
 
+from ledgerwind.runtime.frames import small_table
 from ledgerwind.sources.headed_csv import read_headed_csv
 from ledgerwind.sources.messages import MESSAGE_SCHEMA, KafkaBroker, MessageFiles, from_kafka_records
-from ledgerwind.sources.tables import small_table
 from tests.samples import frame, message, payload
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, physical_plan
 
 
 def test_a_broker_is_read_from_the_earliest_offset_unless_told_otherwise():
@@ -38,6 +38,15 @@ def test_message_files_in_several_formats(spark, tmp_path, file_format):
     assert_same_rows(read, messages.where("topic = 'payments'"))
 
 
+def test_only_a_single_small_file_is_shuffled_to_use_more_cores(spark, data_root, tmp_path):
+    single = MessageFiles(str(data_root / "sf0.1" / "payment_messages.parquet")).read(spark, "refunds")
+    single.write.parquet(str(tmp_path / "log"))
+    folder = MessageFiles(str(tmp_path / "log")).read(spark, "refunds")
+    assert ("Exchange" in physical_plan(single)) == (spark.sparkContext.defaultParallelism >= 4)
+    assert "Exchange" not in physical_plan(folder)
+    assert_same_rows(single, folder)
+
+
 def test_csv_types_are_inferred_on_request(spark, tmp_path):
     (tmp_path / "a.csv").write_text(',wind,speed,diff\n1,20,1.5,NA\n2,25,"2",5\n')
     inferred = read_headed_csv(spark, str(tmp_path), infer_types=True)

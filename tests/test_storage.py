@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from ledgerwind.plans.forecasts import forecast_export
 from ledgerwind.plans.inputs import status_forecasts
-from ledgerwind.sources.tables import small_table
+from ledgerwind.runtime.frames import small_table
+from ledgerwind.runtime.scratch import broadcast_if_small, materialize
 from ledgerwind.storage.batches import VersionFolders, batch_writer, read_batches
 from ledgerwind.storage.csv_files import append_csv, export_csv, read_csv
 from ledgerwind.storage.keyed_table import KeyedTable
-from ledgerwind.storage.scratch import broadcast_if_small, materialize
 from tests.odd_tables import TEXTS
 from tests.support import assert_same_rows, physical_plan
 
