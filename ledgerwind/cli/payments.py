@@ -48,7 +48,7 @@ def add_commands(commands) -> None:
     parser.add_argument(
         "--sink", type=_sink, action="append", required=True, help="console, csv=DIR, parquet=DIR or ledgers=DIR"
     )
-    parser.add_argument("--keep", nargs="*", default=[], help="message columns to pass on, such as message_id")
+    parser.add_argument("--keep", nargs="*", default=[], help="message columns to pass on; ledgers need message_id")
 
     parser = add_command(commands, "route-topics", _route_topics)
     _add_source_options(parser)

@@ -14,7 +14,7 @@ from ledgerwind.functions.times import interval_number, interval_start
 from ledgerwind.operators.records import all_present
 from ledgerwind.payments.routing import ODD_LEDGER, PAYMENT_COLUMNS, assign_ledger
 from ledgerwind.payments.wire import FIELDS, parse_payments
-from ledgerwind.runtime.scratch import broadcast_if_small, cached, materialize
+from ledgerwind.runtime.scratch import broadcast_if_small, materialize, reused
 from ledgerwind.storage.batches import VersionFolders, batch_writer
 from ledgerwind.storage.csv_files import csv_options
 from ledgerwind.storage.keyed_table import KeyedTable
@@ -58,14 +58,14 @@ class GatedCsvSink(BatchSink):
 
     name = "gated"
 
-    def __init__(self, spark: SparkSession, folder: str, state_folder: str, memory_seconds: int = 86400):
+    def __init__(self, spark: SparkSession, folder: str, state_folder: str, memory_seconds: int = 3600):
         self.folder = folder
         self._decisions = VersionFolders(spark, state_folder, _GATE_SCHEMA)
         self._memory_batches = memory_seconds // BATCH_SECONDS
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(_with_batch_id(batch)) as payments:
-            earlier = self._remembered(batch_id)
+        with reused(_with_batch_id(batch)) as payments:
+            earlier = self._still_needed(self._decisions.latest(before=batch_id), payments)
             self._decisions.write(_gates(payments).join(earlier, "batch_id", "left_anti").union(earlier), batch_id)
             open_batches = self._decisions.read([batch_id]).where("is_open").select("batch_id")
             passed = payments.join(broadcast_if_small(open_batches), "batch_id", "left_semi")
@@ -73,10 +73,9 @@ class GatedCsvSink(BatchSink):
             writer.options(**csv_options(header=True)).csv(self.folder)
         self._decisions.discard_before(batch_id - 1)
 
-    def _remembered(self, batch_id: int) -> DataFrame:
-        decisions = self._decisions.latest(before=batch_id)
-        newest = decisions.agg(F.max("batch_id")).scalar()
-        return decisions.where(F.col("batch_id") >= newest - self._memory_batches)
+    def _still_needed(self, decisions: DataFrame, payments: DataFrame) -> DataFrame:
+        horizon = payments.agg(F.min("batch_id") - self._memory_batches).scalar()
+        return decisions.where(F.col("batch_id") >= F.coalesce(horizon, "batch_id"))
 
 
 def gate_errors(payments: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from posixpath import join
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from ledgerwind.payments.routing import EVEN_LEDGER, ODD_LEDGER, ROUTED_SCHEMA
 from ledgerwind.runtime.folders import exists, replace_output
@@ -39,6 +40,11 @@ class LedgerSink(BatchSink):
     def __init__(self, folder: str):
         self.folder = folder
 
+    def writer(self, rows: DataFrame) -> DataStreamWriter:
+        if "message_id" not in rows.columns:
+            raise ValueError("ledger outputs need message_id, by which they are reconciled")
+        return super().writer(rows)
+
     def write(self, batch: DataFrame, batch_id: int) -> None:
         batch_writer(with_destination(batch), batch_id, ["destination"]).parquet(self.folder)
 
@@ -59,6 +65,8 @@ def reconcile(messages: DataFrame, folder: str) -> DataFrame:
     The counts come from the stored rows, so a payment booked twice or lost on the way shows up. Neither
     payloads nor payment fields are read.
     """
+    if not exists(messages.sparkSession, folder):
+        raise FileNotFoundError(folder)
     counters = {f"in_{destination.lower()}": destination for destination in DESTINATIONS}
     found = (
         read_ledgers(messages.sparkSession, folder)

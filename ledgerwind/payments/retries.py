@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerwind.functions.times import interval_number, seconds
 from ledgerwind.payments.routing import PAYMENT_SCHEMA, route_payments
-from ledgerwind.runtime.scratch import cached
+from ledgerwind.runtime.scratch import reused
 from ledgerwind.storage.batches import VersionFolders, batch_writer, read_batches
 from ledgerwind.streaming.sinks import BatchSink
 
@@ -54,11 +54,11 @@ def drop_retries(messages: DataFrame, window: int = RETRY_SECONDS, sightings: Da
     return firsts.where(F.col("message").isNotNull() & ~is_retry.eqNullSafe(True)).select("message.*")
 
 
-def recent_sightings(messages: DataFrame, earlier: DataFrame, memory_seconds: int) -> DataFrame:
-    """When each payload was last seen, for those seen within ``memory_seconds`` of the newest message."""
+def recent_sightings(messages: DataFrame, earlier: DataFrame, window: int) -> DataFrame:
+    """When each payload was last seen, for those seen within ``window`` seconds of the newest of the messages."""
     sightings = messages.select(_digest(), F.col("logged_at").alias("seen_at")).unionByName(earlier)
-    newest = sightings.agg(F.max("seen_at")).scalar()
-    recent = sightings.where(F.col("seen_at") >= newest - seconds(memory_seconds))
+    horizon = messages.agg(F.max("logged_at") - seconds(window)).scalar()
+    recent = sightings.where(F.col("seen_at") >= F.coalesce(horizon, "seen_at"))
     return recent.groupBy("digest").agg(F.max("seen_at").alias("seen_at"))
 
 
@@ -66,34 +66,24 @@ class RetryFilterSink(BatchSink):
     """Routes a stream of one topic's messages and appends the payments that are no retries to a folder.
 
     Retries are dropped before parsing, as equal payloads are routed alike. Digests are kept in
-    ``state_folder`` for one retry window, which is enough for messages that arrive in broker order.
-    ``lag_seconds`` keeps them longer, for a broker partition that is read that far behind the others.
+    ``state_folder`` for one retry window, which is enough for micro-batches that follow broker order.
     """
 
     name = "deduplicated"
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        topic: str,
-        folder: str,
-        state_folder: str,
-        window: int = RETRY_SECONDS,
-        lag_seconds: int = 0,
-    ):
+    def __init__(self, spark: SparkSession, topic: str, folder: str, state_folder: str, window: int = RETRY_SECONDS):
         self.folder = folder
         self._topic = topic
         self._window = window
-        self._memory_seconds = window + lag_seconds
         self._sightings = VersionFolders(spark, state_folder, _SIGHTING_SCHEMA)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         earlier = self._sightings.latest(before=batch_id)
-        with cached(batch.select(*MESSAGE_COLUMNS)) as messages:
+        with reused(batch.select(*MESSAGE_COLUMNS)) as messages:
             fresh = drop_retries(messages, self._window, earlier)
             payments = route_payments(fresh, self._topic, keep=("message_id", "logged_at"))
             batch_writer(payments, batch_id).parquet(self.folder)
-            self._sightings.write(recent_sightings(messages, earlier, self._memory_seconds), batch_id)
+            self._sightings.write(recent_sightings(messages, earlier, self._window), batch_id)
         self._sightings.discard_before(batch_id - 1)
 
 

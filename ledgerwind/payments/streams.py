@@ -115,13 +115,12 @@ def route_without_retries(
     checkpoint: str,
     trigger: str | None = None,
     window: int = RETRY_SECONDS,
-    lag_seconds: int = 0,
 ) -> StreamingQuery:
     """Append routed payments to a Parquet table, leaving out payloads repeated within ``window`` seconds.
 
     Micro-batches must follow broker order; within one, order does not matter.
     """
-    sink = RetryFilterSink(spark, topic, output, join(checkpoint, "sightings"), window, lag_seconds)
+    sink = RetryFilterSink(spark, topic, output, join(checkpoint, "sightings"), window)
     return start_stream(source.stream(spark, topic).select(*MESSAGE_COLUMNS), sink, checkpoint, trigger)
 
 

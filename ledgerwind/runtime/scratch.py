@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwind.runtime.folders import locate
+from ledgerwind.runtime.session import is_local
+from ledgerwind.runtime.tasks import runs_in_one_wave
 
 BROADCAST_BYTES = 64 * 1024 * 1024
 
@@ -21,7 +23,7 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerwind-"))
     return context.getCheckpointDir()
@@ -55,10 +57,15 @@ def broadcast_if_small(stored: DataFrame, max_bytes: int = BROADCAST_BYTES) -> D
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep the rows in memory and on disk during a block. Lost partitions are computed again."""
-    rows.persist()
+def reused(batch: DataFrame) -> Iterator[DataFrame]:
+    """Cache a micro-batch during a block that reads it several times. Lost partitions are computed again.
+
+    A backlog of many waves of tasks is not cached: it would fill the executors' disks, and reading it
+    again takes no longer than caching it.
+    """
+    if runs_in_one_wave(batch):
+        batch.persist()
     try:
-        yield rows
+        yield batch
     finally:
-        rows.unpersist()
+        batch.unpersist()

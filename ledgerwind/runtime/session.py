@@ -30,4 +30,13 @@ def build_session(
     builder = SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    if is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        # The default of 200 would give a stream on one machine 200 state stores.
+        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run on this machine."""
+    return spark.sparkContext.master.startswith("local")

@@ -14,7 +14,7 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 
 def runs_in_one_wave(rows: DataFrame) -> bool:
-    """Whether a batch has so few partitions that its slowest task decides how long it takes."""
+    """Whether a batch has so few partitions that the cluster works on most of them at the same time."""
     return not rows.isStreaming and rows.rdd.getNumPartitions() < 2 * cores(rows)
 
 

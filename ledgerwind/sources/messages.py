@@ -51,6 +51,7 @@ class KafkaBroker:
     """A Kafka cluster. The session needs the ``spark-sql-kafka-0-10`` package.
 
     ``options`` go to the connector unchanged, for instance for authentication or ``maxOffsetsPerTrigger``.
+    ``logged_at`` is the record's timestamp, which is the broker's own on a topic set to ``LogAppendTime``.
     """
 
     bootstrap_servers: str

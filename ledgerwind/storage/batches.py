@@ -54,13 +54,14 @@ class VersionFolders:
         return join(self._folder, f"{VERSION}={version}")
 
     def _is_complete(self, version: int) -> bool:
-        return exists(self._spark, join(self._path(version), "_SUCCESS"))
+        return version in self._written_here or exists(self._spark, join(self._path(version), "_SUCCESS"))
 
     def versions(self, before: int | None = None) -> list[int]:
         """The complete versions in rising order, optionally only those below ``before``."""
         names = entry_names(self._spark, self._folder)
-        numbers = sorted(int(name.partition("=")[2]) for name in names if name.startswith(f"{VERSION}="))
-        return [number for number in numbers if (before is None or number < before) and self._is_complete(number)]
+        found = (int(name.partition("=")[2]) for name in names if name.startswith(f"{VERSION}="))
+        numbers = sorted(number for number in found if before is None or number < before)
+        return [number for number in numbers if self._is_complete(number)]
 
     def read(self, versions: Sequence[int]) -> DataFrame:
         """The rows of the given versions, each with its number in the column ``version``."""

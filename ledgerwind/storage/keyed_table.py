@@ -6,7 +6,6 @@ from collections.abc import Sequence
 from posixpath import join
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerwind.operators.ordering import last_per_key
@@ -61,17 +60,18 @@ class KeyedTable:
         snapshot, changes = self._live_versions(version)
         if version is None:
             version = max(snapshot + changes, default=-1) + 1
-        rows = rows.select(*self._columns)
-        if not snapshot:
-            self._snapshots.write(rows, version)
-        elif len(changes) < self._changes_per_snapshot:
-            self._changes.write(rows, version)
-        else:
-            pending = self._changes.read(changes).unionByName(rows.withColumn(VERSION, F.lit(version)))
-            self._snapshots.write(self._merged(self._snapshots.read(snapshot), pending).drop(VERSION), version)
-            # The generation just replaced stays for readers that are still using it.
+        (self._changes if snapshot else self._snapshots).write(rows.select(*self._columns), version)
+        if len(changes) >= self._changes_per_snapshot:
+            self.compact()
+
+    def compact(self) -> None:
+        """Fold the changes into a new snapshot, after which reading is a plain scan."""
+        snapshot, changes = self._live_versions(before=None)
+        if changes:
+            self._snapshots.write(self.read(), changes[-1])
+            # The generation just replaced stays, for a retry and for readers that are still using it.
             self._snapshots.discard_before(snapshot[0])
-            self._changes.discard_before(snapshot[0])
+            self._changes.discard_before(changes[0])
 
     def _live_versions(self, before: int | None) -> tuple[list[int], list[int]]:
         snapshot = self._snapshots.versions(before)[-1:]

@@ -164,6 +164,28 @@ def test_payloads_are_forgotten_after_the_retry_window(spark, topic):
     assert_same_rows(remembered, [(number, START + timedelta(seconds=601 * number)) for number in (2, 3)])
 
 
+def test_one_message_from_the_far_future_does_not_switch_retry_suppression_off(spark, topic):
+    topic.receive(message(1, payload(NM="wrong clock"), 10**9))
+    topic.receive(message(2, payload(), 1))
+    topic.receive(message(3, payload(), 2))
+    topic.catch_up(streams.route_without_retries)
+    assert_same_rows(read_booked_payments(spark, topic.output).select("message_id"), [[1], [2]])
+
+
+@pytest.mark.parametrize("job", [streams.route_through_gate, streams.route_without_retries])
+def test_a_backlog_in_many_unordered_files_gives_the_same_result(spark, tmp_path, job):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    topic, messages = Topic(session, tmp_path), odd_messages(Random(12))
+    topic.source = MessageFiles(str(topic.log))
+    files = 2 * spark.sparkContext.defaultParallelism + 1
+    for part in range(files):
+        topic.receive(*reversed(messages[part::files]))
+    topic.catch_up(job)
+    read, statement = JOBS[job]
+    assert_matches_sql(read(spark, topic.output), statement, str(tmp_path))
+
+
 def test_a_failing_sink_stops_the_others_and_reaches_the_caller(spark, topic):
     def fail(batch, batch_id):
         raise RuntimeError("ledger offline")
@@ -236,8 +258,9 @@ def test_a_custom_rule_runs_on_a_stream(spark, topic):
     assert spark.read.parquet(topic.output).first().tag == "11-22-Debit"
 
 
-def test_starting_a_stream_leaves_the_session_settings_alone(spark, topic):
+def test_state_goes_to_rocksdb_without_changing_the_session_settings(spark, tmp_path, topic):
     before = spark.conf.getAll
     topic.receive(message(1, payload()))
-    topic.catch_up(streams.route_to_table)
+    topic.catch_up(streams.track_account_totals)
+    assert list((tmp_path / "checkpoint" / "state").rglob("*.changelog"))
     assert spark.conf.getAll == before

@@ -79,7 +79,9 @@ def test_a_half_written_version_is_invisible_until_it_is_written_again(spark, tm
     versions = VersionFolders(spark, str(tmp_path), "id bigint")
     versions.write(spark.range(1), 0)
     versions.write(spark.range(5), 1)
+    # What a later run finds if the first died while writing.
     (tmp_path / "version=1" / "_SUCCESS").unlink()
+    versions = VersionFolders(spark, str(tmp_path), "id bigint")
     assert versions.latest().count() == 1
     versions.write(spark.range(2), 1)
     assert versions.latest().count() == 2
@@ -106,6 +108,15 @@ def test_a_keyed_table_behaves_like_a_dictionary_through_retries_and_snapshots(s
     assert sorted(path.name for path in (tmp_path / "snapshots").iterdir()) == ["version=3", "version=6"]
 
 
+def test_a_compacted_table_is_read_without_a_join(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], partition_by=["value"])
+    for rows in ([(1, 1), (2, 1)], [(2, None)]):
+        table.upsert(small_table(spark, rows, PAIRS))
+    table.compact()
+    assert_same_rows(table.read(), [(1, 1), (2, None)])
+    assert "Join" not in physical_plan(table.read())
+
+
 def test_precedence_beats_the_order_of_upserts(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], precedence=["value"], changes_per_snapshot=1)
     for rows in ([(1, 5), (2, 5)], [(1, 3), (2, 7)], [(2, 6)], [(1, 4)]):
