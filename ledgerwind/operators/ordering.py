@@ -21,7 +21,6 @@ RANGE = "_range"
 
 _RANGES_PER_PARTITION = 16
 _DRAWS_PER_RANGE = 16
-_MIN_ROWS_PER_RANGE = 10_000
 
 
 def first_rows(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:
@@ -43,7 +42,7 @@ def range_cuts(rows: DataFrame, column: str) -> list[float]:
     As for Spark's own sorts, the cuts are read off a random draw whose size depends only on their number.
     """
     count = rows.count()
-    ranges = min(_RANGES_PER_PARTITION * shuffle_partitions(rows), count // _MIN_ROWS_PER_RANGE)
+    ranges = min(_RANGES_PER_PARTITION * shuffle_partitions(rows), count // _DRAWS_PER_RANGE)
     if ranges < 2:
         return []
     share = _DRAWS_PER_RANGE * ranges / count

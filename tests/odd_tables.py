@@ -147,9 +147,9 @@ def _forecasts(random: Random, **outputs) -> list[dict]:
     return [*logged, *logged[:20], *[logged[0]] * 150, forecast(300, model_name="never verified")]
 
 
-def write_odd_tables(folder: Path) -> str:
+def write_odd_tables(folder: Path, seed: int = 7) -> str:
     """Write all six tables, each as three files in no particular order."""
-    random = Random(7)
+    random = Random(seed)
 
     def score() -> float | None:
         return random.choice([random.random()] * 6 + [0.0, -0.0, 0.3, 0.3, 1.0, -2.5, 7.0, None, math.nan, math.inf])
