@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from argparse import ArgumentParser, Namespace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwind.cli.common import add_command, add_stream_options
 from ledgerwind.storms import scoring
-from ledgerwind.storms.deliveries import Deliveries, track_current_fixes
+from ledgerwind.storms.current_fixes import track_current_fixes
+from ledgerwind.storms.deliveries import Deliveries
 from ledgerwind.storms.features import TASKS, TrainingData
 from ledgerwind.storms.forest import Forest, ForestSettings, run_forest_experiment
 from ledgerwind.storms.observations import read_observations
@@ -31,6 +32,11 @@ def add_commands(commands) -> None:
     parser = _add_delivery_command(commands, "score", _score)
     parser.add_argument("--model", required=True, help="folder written by 'forest --save-model'")
 
+    parser = add_command(commands, "score-table", _score_table)
+    _add_observation_options(parser)
+    parser.add_argument("--model", required=True, help="folder written by 'forest --save-model'")
+    parser.add_argument("--output", required=True, help="output folder")
+
     parser = _add_delivery_command(commands, "score-stream", _score_stream)
     parser.add_argument("--model", required=True, help="folder of a saved intensification forest")
     add_stream_options(parser)
@@ -39,12 +45,16 @@ def add_commands(commands) -> None:
     add_stream_options(parser)
 
 
-def _add_training_command(commands, name: str, run) -> ArgumentParser:
-    parser = add_command(commands, name, run)
-    parser.add_argument("task", choices=_TASKS, help="what to predict")
+def _add_observation_options(parser: ArgumentParser) -> None:
     parser.add_argument("--observations", required=True, help="table, or file or folder of headed CSV")
     parser.add_argument("--format", default="parquet", help="parquet (default), orc or csv")
     parser.add_argument("--infer-types", action="store_true", help="guess CSV types before converting them")
+
+
+def _add_training_command(commands, name: str, run) -> ArgumentParser:
+    parser = add_command(commands, name, run)
+    parser.add_argument("task", choices=_TASKS, help="what to predict")
+    _add_observation_options(parser)
     parser.add_argument("--split-seed", type=int, help="draw a random 70/30 split instead of the fixed one")
     return parser
 
@@ -57,9 +67,12 @@ def _add_delivery_command(commands, name: str, run) -> ArgumentParser:
     return parser
 
 
+def _observations(spark: SparkSession, args: Namespace) -> DataFrame:
+    return read_observations(spark, args.observations, args.format, args.infer_types)
+
+
 def _training_data(spark: SparkSession, args: Namespace) -> TrainingData:
-    raw = read_observations(spark, args.observations, args.format, args.infer_types)
-    return TrainingData.from_observations(raw, args.split_seed)
+    return TrainingData.from_observations(_observations(spark, args), args.split_seed)
 
 
 def _deliveries(args: Namespace) -> Deliveries:
@@ -93,6 +106,12 @@ def _score(spark: SparkSession, args: Namespace) -> None:
     print(f"Scored lines: {scored.count()}")
 
 
+def _score_table(spark: SparkSession, args: Namespace) -> None:
+    """Score a table, or large CSV files with one header, with a saved forest and export the rows as CSV."""
+    scored = scoring.score_observations(Forest.load(spark, args.model), _observations(spark, args), args.output)
+    print(f"Scored rows: {scored.count()}")
+
+
 def _score_stream(spark: SparkSession, args: Namespace) -> None:
     """Score files for rapid intensification as they arrive."""
     forest, files = Forest.load(spark, args.model), _deliveries(args).stream(spark)

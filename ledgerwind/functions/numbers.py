@@ -6,6 +6,7 @@ an exception internally for every junk cell. A pattern check first is both stric
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -18,8 +19,7 @@ MONEY = r"-?[0-9]{1,15}(?:\.[0-9]{1,2})?"
 
 def double_array(values: Iterable[float]) -> Column:
     """A constant array. It goes to the JVM as one text, where ``lit`` would make a call per value."""
-    texts = ", ".join(f"'{value}'" for value in values)
-    return F.expr(f"CAST(array({texts}) AS array<double>)")
+    return F.from_json(F.lit(json.dumps(list(values))), "array<double>")
 
 
 def matches(text: Column, pattern: str) -> Column:

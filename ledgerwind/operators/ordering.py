@@ -21,6 +21,8 @@ RANGE = "_range"
 
 _RANGES_PER_PARTITION = 16
 _DRAWS_PER_RANGE = 16
+# The cuts travel inside the query plan, and more than this many make planning slow.
+_MAX_RANGES = 16_384
 
 
 def first_rows(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:
@@ -42,7 +44,7 @@ def range_cuts(rows: DataFrame, column: str) -> list[float]:
     As for Spark's own sorts, the cuts are read off a random draw whose size depends only on their number.
     """
     count = rows.count()
-    ranges = min(_RANGES_PER_PARTITION * shuffle_partitions(rows), count // _DRAWS_PER_RANGE)
+    ranges = min(_RANGES_PER_PARTITION * shuffle_partitions(rows), _MAX_RANGES, count // _DRAWS_PER_RANGE)
     if ranges < 2:
         return []
     share = _DRAWS_PER_RANGE * ranges / count

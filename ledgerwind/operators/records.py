@@ -1,25 +1,23 @@
-"""Row-by-row steps that turn raw records into typed columns. None shuffles, and all work on streams."""
+"""Row-by-row steps that turn raw records into columns. None shuffles, and all work on streams."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwind.functions.numbers import finite_or_null, parse_double
-from ledgerwind.functions.times import parse_timestamp, utc_clock_time
-
 _BROKEN = "_broken_json"
 
 
-def _quoted(name: str) -> str:
+def quoted(name: str) -> str:
+    """A column name as SQL text."""
     return "`" + name.replace("`", "``") + "`"
 
 
 def column_named(name: str) -> Column:
     """The column with exactly this name, which may hold dots."""
-    return F.col(_quoted(name))
+    return F.col(quoted(name))
 
 
 def decode_text(payload: Column) -> Column:
@@ -33,7 +31,7 @@ def flatten_struct(rows: DataFrame, record: Column, keep: Sequence[str] = ()) ->
     After ``select("record.*")`` Spark copies the struct's expression into every later filter on a field.
     Filters do not move through a generator, so this form parses or converts only once.
     """
-    return rows.select(*map(_quoted, keep), F.inline(F.array(record)))
+    return rows.select(*map(quoted, keep), F.inline(F.array(record)))
 
 
 def parse_json(rows: DataFrame, text: Column, keys: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -42,15 +40,15 @@ def parse_json(rows: DataFrame, text: Column, keys: Sequence[str], keep: Sequenc
     Keys are case-sensitive, others are ignored and the last of a repeated key wins. Anything that is
     not a whole object gives null in every column, also where Spark could save its first fields.
     """
-    schema = ", ".join(f"{_quoted(key)} string" for key in [*keys, _BROKEN])
+    schema = ", ".join(f"{quoted(key)} string" for key in [*keys, _BROKEN])
     parsed = flatten_struct(rows, F.from_json(text, schema, {"columnNameOfCorruptRecord": _BROKEN}), keep)
-    fields = [f"IF({_BROKEN} IS NULL, {key}, NULL) AS {key}" for key in map(_quoted, keys)]
-    return parsed.selectExpr(*map(_quoted, keep), *fields)
+    fields = [f"IF({_BROKEN} IS NULL, {key}, NULL) AS {key}" for key in map(quoted, keys)]
+    return parsed.selectExpr(*map(quoted, keep), *fields)
 
 
 def all_present(columns: Sequence[str]) -> Column:
     """Whether none of the columns is null."""
-    return F.expr(" AND ".join(f"{_quoted(name)} IS NOT NULL" for name in columns))
+    return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in columns))
 
 
 def drop_incomplete(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -61,45 +59,6 @@ def drop_incomplete(rows: DataFrame, columns: Sequence[str] | None = None) -> Da
     """
     types = dict(rows.dtypes)
     columns = list(types) if columns is None else columns
-    numbers = [f"NOT isnan({_quoted(name)})" for name in columns if types[name] in ("float", "double")]
+    numbers = [f"NOT isnan({quoted(name)})" for name in columns if types[name] in ("float", "double")]
     complete = rows.where(all_present(columns))
     return complete.where(" AND ".join(numbers)) if numbers else complete
-
-
-def _replace_once(rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
-    """``withColumns`` for existing columns, except that no later filter computes the values again."""
-    if not values:
-        return rows
-    record = F.struct(*(value.alias(name) for name, value in values.items()))
-    others = [name for name in rows.columns if name not in values]
-    return flatten_struct(rows, record, others).selectExpr(*map(_quoted, rows.columns))
-
-
-def parse_texts(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """The first half of :func:`cast_columns`: text becomes a double if it is meant as a number, or a time."""
-    parsers = {"int": parse_double, "double": parse_double, "timestamp_ntz": parse_timestamp}
-    texts = [name for name, kind in rows.dtypes if kind == "string" and types.get(name) in parsers]
-    return _replace_once(rows, {name: parsers[types[name]](column_named(name)) for name in texts})
-
-
-def narrowed(value: Column, source_type: str, target_type: str) -> Column:
-    """The second half of :func:`cast_columns`: a parsed value in its target type, or null if it does not fit."""
-    if source_type == "timestamp" and target_type == "timestamp_ntz":
-        return utc_clock_time(value)
-    if source_type != target_type:
-        value = parse_timestamp(value.cast("string")) if target_type == "timestamp_ntz" else value.try_cast(target_type)
-    if target_type == "string":
-        return F.when(value != "", value)
-    return finite_or_null(value) if target_type == "double" else value
-
-
-def cast_columns(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Convert the named columns to ``int``, ``bigint``, ``double``, ``timestamp_ntz`` or ``string``, in place.
-
-    Junk, empty text, NaN, infinities and integers out of range give null, so a bad cell never fails the
-    job. An ``int`` loses its fraction: -12.7 gives -12.
-    """
-    parsed = parse_texts(rows, types)
-    current = dict(parsed.dtypes)
-    values = {name: narrowed(column_named(name), current[name], kind) for name, kind in types.items()}
-    return _replace_once(parsed, values)

@@ -9,10 +9,10 @@ from posixpath import join
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwind.plans.inputs import output_folder, storm_files, stream_folders, training_data
+from ledgerwind.plans.inputs import output_folder, storm_files, storm_observations, stream_folders, training_data
 from ledgerwind.runtime.frames import small_table
 from ledgerwind.storms import scoring, studies
-from ledgerwind.storms.evaluation import NotEnoughData
+from ledgerwind.storms.evaluation import NotEnoughData, status_report
 from ledgerwind.storms.features import INTENSIFICATION, STATUS, Task
 from ledgerwind.storms.forest import ForestExperiment, run_forest_experiment, train_forest
 from ledgerwind.storms.regression import logistic_weights, run_linear_experiment
@@ -73,6 +73,15 @@ def intensification_forest_experiment(spark: SparkSession, data_dir: str) -> Dat
     return _forest_report(experiment, F.col("probability")[1])
 
 
+@_empty_without_training_rows(
+    "status string, actual bigint, predicted bigint, recall double, precision double, auc double"
+)
+def status_forest_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The status forest's recall, precision and area under the ROC curve for each status, on the held-out rows."""
+    experiment = run_forest_experiment(training_data(spark, data_dir), STATUS)
+    return status_report(experiment.predictions, experiment.forest.statuses)
+
+
 @_empty_without_training_rows(_LINEAR_SCHEMA)
 def status_linear_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit least squares on the status code and predict the held-out rows."""
@@ -108,6 +117,14 @@ def intensification_score_files(spark: SparkSession, data_dir: str) -> DataFrame
     return scoring.intensification_scores(scored)
 
 
+@_empty_without_training_rows("row_no bigint, rapid_int int, status_code int, prediction int, probability double")
+def intensification_score_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the intensification forest, then score and export every observation, with or without a label."""
+    forest = train_forest(training_data(spark, data_dir), INTENSIFICATION)
+    scored = scoring.score_observations(forest, storm_observations(spark, data_dir), output_folder(spark))
+    return scoring.intensification_scores(scored, keep=["row_no", "rapid_int"])
+
+
 @_empty_without_training_rows("file_id bigint, lines bigint, scored bigint, flagged bigint, max_probability double")
 def intensification_score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score files for rapid intensification as they arrive, and summarise each delivery."""

@@ -6,20 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwind.operators.categories import CategoryIndex
+from ledgerwind.operators.correlation import correlations
 from ledgerwind.operators.splits import keyed_split, random_split, train_and_test
-from ledgerwind.operators.statistics import correlations, equal_frequency_cuts
+from ledgerwind.operators.statistics import equal_frequency_cuts
 from ledgerwind.plans.inputs import output_folder, storm_files, storm_observations, stream_folders, training_data
-from ledgerwind.storms.deliveries import current_fixes_table, delivered_lines, track_current_fixes, type_census
+from ledgerwind.storms.cleaning import cleaning_report
+from ledgerwind.storms.current_fixes import current_fixes_table, track_current_fixes
+from ledgerwind.storms.deliveries import delivered_lines
 from ledgerwind.storms.drift import feature_drift, status_code_drift
 from ledgerwind.storms.features import STATUS_CODE, feature_arrays
 from ledgerwind.storms.forest import ForestSettings
-from ledgerwind.storms.observations import (
-    MEASUREMENTS,
-    NUMBER_COLUMNS,
-    cleaning_report,
-    convert_observations,
-    prepare_observations,
-)
+from ledgerwind.storms.observations import MEASUREMENTS, NUMBER_COLUMNS, convert_observations, prepare_observations
+from ledgerwind.storms.type_inference import type_census
 from ledgerwind.streaming.control import CATCH_UP
 
 

@@ -11,30 +11,19 @@ from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from ledgerwind.functions.csv_text import has_content, header_names, split_cells, split_lines
-from ledgerwind.functions.numbers import DECIMAL, INTEGER, matches
-from ledgerwind.functions.times import parse_timestamp, utc_clock_time
-from ledgerwind.operators.ordering import last_per_key
-from ledgerwind.operators.records import cast_columns, decode_text, drop_incomplete
+from ledgerwind.functions.times import utc_clock_time
+from ledgerwind.operators.casts import cast_columns
+from ledgerwind.operators.records import decode_text
 from ledgerwind.runtime.tasks import cores, runs_in_one_wave
 from ledgerwind.sources.tables import Files
-from ledgerwind.storage.keyed_table import KeyedTable
 from ledgerwind.storms.observations import FIX_TYPES
-from ledgerwind.streaming.control import start_stream
-from ledgerwind.streaming.sinks import UpsertSink
 
 DELIVERY_SCHEMA = "file_id bigint, file_name string, delivered_at timestamp_ntz, csv_text string"
-FIX_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in FIX_TYPES.items())
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _LINES_PER_PIECE = 1000
-_FIX_KEY = ("storm_id", "observed_at")
-_DELIVERY_ORDER = ("delivered_at", "file_id", "line_no")
-
-# The types that a cell can have, narrowest first, each with its bit in the set of types that fit.
-_TYPE_BITS = {"int": 1, "bigint": 2, "double": 4, "timestamp": 8}
 
 
 class Deliveries(Files):
@@ -80,7 +69,7 @@ def _cut_into_pieces(files: DataFrame, keep: Sequence[str]) -> DataFrame:
     return pieces.withColumn("header", header_names(F.col("header")))
 
 
-def _cut_into_lines(files: DataFrame, keep: Sequence[str], layout: Column) -> DataFrame:
+def cut_into_lines(files: DataFrame, keep: Sequence[str], layout: Column) -> DataFrame:
     """One row per line after the header that holds more than spaces, with its ``line_no`` and ``cells``.
 
     ``layout`` is computed from the ``header`` once per piece, not per line.
@@ -102,7 +91,7 @@ def delivered_lines(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     Absent columns and empty, missing or unreadable cells are null. No file or line fails the load.
     """
     positions = F.array(*(F.expr(f"int(array_position(header, '{name}') - 1)") for name in FIX_TYPES))
-    lines = _cut_into_lines(files, ["file_id", *keep], positions)
+    lines = cut_into_lines(files, ["file_id", *keep], positions)
     cells = [f"get(cells, layout[{slot}]) AS {name}" for slot, name in enumerate(FIX_TYPES)]
     return cast_columns(lines.selectExpr("file_id", *keep, "line_no", *cells), FIX_TYPES)
 
@@ -111,67 +100,3 @@ def line_counts(files: DataFrame) -> DataFrame:
     """How many rows each file gives in :func:`delivered_lines`; 0 for a null or empty file."""
     delivered = F.filter(split_lines(F.col("csv_text")), lambda line, index: (index > 0) & has_content(line))
     return files.select("file_id", F.coalesce(F.array_size(delivered), F.lit(0)).cast("bigint").alias("lines"))
-
-
-def inferred_types(files: DataFrame) -> DataFrame:
-    """Per file and column, the narrowest type that fits all of its non-empty cells."""
-
-    def first_with_name(name: Column) -> Column:
-        position = (F.array_position("header", name) - 1).cast("int")
-        return F.struct(name.alias("column_name"), position.alias("position"))
-
-    cells = (
-        _cut_into_lines(files, ["file_id"], F.transform(F.array_distinct("header"), first_with_name))
-        .select("file_id", "cells", F.inline_outer("layout"))
-        .select("file_id", "column_name", F.trim(F.get("cells", "position")).alias("cell"))
-    )
-    columns = cells.groupBy("file_id", "column_name").agg(F.bit_and(_fitting_types(F.col("cell"))).alias("fits"))
-    candidates = [F.when(F.col("fits").bitwiseAND(bit) != 0, name) for name, bit in _TYPE_BITS.items()]
-    return columns.select("file_id", "column_name", F.coalesce(*candidates, F.lit("string")).alias("inferred_type"))
-
-
-def _fitting_types(cell: Column) -> Column:
-    """The bits of all types that fit a cell; null for an empty cell, which rules nothing out."""
-    as_double = _TYPE_BITS["double"]
-    as_bigint = as_double | _TYPE_BITS["bigint"]
-    as_int = as_bigint | _TYPE_BITS["int"]
-    whole_number = (
-        F.when(cell.try_cast("int").isNotNull(), as_int).when(cell.try_cast("bigint").isNotNull(), as_bigint)
-    ).otherwise(as_double)
-    fitting = (
-        F.when(matches(cell, INTEGER), whole_number)
-        .when(matches(cell, f"{DECIMAL}|NaN|-?Inf"), as_double)
-        .when(parse_timestamp(cell).isNotNull(), _TYPE_BITS["timestamp"])
-        .otherwise(0)
-    )
-    return F.when(cell != "", fitting)
-
-
-def type_census(files: DataFrame) -> DataFrame:
-    """In how many files each column has each inferred type. Files disagree where a column has several rows."""
-    return inferred_types(files).groupBy("column_name", "inferred_type").agg(F.count("*").alias("files"))
-
-
-def current_fixes_table(spark: SparkSession, folder: str) -> KeyedTable:
-    """One row per storm and time, from the line that was delivered last."""
-    schema = f"{FIX_SCHEMA}, file_id bigint, line_no int, delivered_at timestamp_ntz"
-    return KeyedTable(spark, folder, schema, _FIX_KEY, precedence=_DELIVERY_ORDER)
-
-
-def newest_fixes(files: DataFrame) -> DataFrame:
-    """The last delivered version of each fix in these files. Lines without a storm or a time stay out."""
-    lines = drop_incomplete(delivered_lines(files, keep=["delivered_at"]), _FIX_KEY)
-    return last_per_key(lines, _FIX_KEY, _DELIVERY_ORDER)
-
-
-def track_current_fixes(files: DataFrame, output: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
-    """Upsert a stream of deliveries into :func:`current_fixes_table`.
-
-    The order of delivery decides and not the order of arrival, so a late or repeated file does no harm.
-    """
-    return start_stream(files, _FixSink(current_fixes_table(files.sparkSession, output)), checkpoint, trigger)
-
-
-class _FixSink(UpsertSink):
-    def write(self, batch: DataFrame, batch_id: int) -> None:
-        super().write(newest_fixes(batch), batch_id)

@@ -37,25 +37,17 @@ def feature_drift(train: DataFrame, lines: DataFrame) -> DataFrame:
     ``out_of_range`` counts delivered values beyond the training extremes, and ``shift`` is the difference
     of the means in training standard deviations.
     """
-    value = F.col("value")
-    trained = one_value_per_row(train, MEASUREMENTS).groupBy("feature").agg(
-        F.avg(value).alias("train_mean"),
-        zero_if_constant(F.stddev_samp(value), value).alias("train_stddev"),
-        F.min(value).alias("low"),
-        F.max(value).alias("high"),
-    )
-    # One row per measurement, also for those without training values.
-    known = {row.feature: row for row in trained.collect()}
-    profile = small_table(
-        train.sparkSession,
-        [known.get(name, (name, None, None, None, None)) for name in MEASUREMENTS],
-        "feature string, train_mean double, train_stddev double, low double, high double",
-    )
-    delivered = one_value_per_row(lines, MEASUREMENTS).join(F.broadcast(profile), "feature").groupBy("feature").agg(
-        F.count(value).alias("delivered"),
-        F.count_if(value.isNull()).alias("missing"),
-        F.avg(value).alias("delivered_mean"),
-        F.count_if(~value.between(F.col("low"), F.col("high"))).alias("out_of_range"),
+    profile, value = _training_profile(train), F.col("value")
+    delivered = (
+        one_value_per_row(lines, MEASUREMENTS)
+        .join(F.broadcast(profile), "feature")
+        .groupBy("feature")
+        .agg(
+            F.count(value).alias("delivered"),
+            F.count_if(value.isNull()).alias("missing"),
+            F.avg(value).alias("delivered_mean"),
+            F.count_if(~value.between(F.col("low"), F.col("high"))).alias("out_of_range"),
+        )
     )
     return (
         profile.drop("low", "high")
@@ -63,3 +55,16 @@ def feature_drift(train: DataFrame, lines: DataFrame) -> DataFrame:
         .fillna(0, ["delivered", "missing", "out_of_range"])
         .withColumn("shift", F.try_divide(F.col("delivered_mean") - F.col("train_mean"), "train_stddev"))
     )
+
+
+def _training_profile(train: DataFrame) -> DataFrame:
+    """Exactly one row per measurement, with nulls if there are no training rows."""
+    value = F.col("value")
+    per_feature = one_value_per_row(train, MEASUREMENTS).groupBy("feature")
+    figures = per_feature.agg(F.avg(value), zero_if_constant(F.stddev_samp(value), value), F.min(value), F.max(value))
+    known = {row.feature: row for row in figures.collect()}
+    return small_table(
+        train.sparkSession,
+        [known.get(name, (name, None, None, None, None)) for name in MEASUREMENTS],
+        "feature string, train_mean double, train_stddev double, low double, high double",
+    )

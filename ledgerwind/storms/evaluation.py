@@ -1,4 +1,4 @@
-"""Headline figures of a storm classifier on rows that it has scored."""
+"""Applying a storm classifier, and how well it does on the rows that it has scored."""
 
 from __future__ import annotations
 
@@ -9,8 +9,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerwind.operators.categories import CategoryIndex
 from ledgerwind.operators.metrics import is_correct
-from ledgerwind.operators.roc import area_under_roc
+from ledgerwind.operators.roc import area_under_roc, one_vs_rest
 from ledgerwind.storms.features import Task
 
 
@@ -59,6 +60,34 @@ def measure_quality(scored: DataFrame, task: Task) -> Quality:
     return Quality(rows, positives, accuracy, auc)
 
 
+def status_report(scored: DataFrame, statuses: CategoryIndex) -> DataFrame:
+    """Per status: how often it occurs and is predicted, with recall, precision and its area against all others.
+
+    One overall accuracy hides that a shallow forest may never predict the rare statuses at all.
+    """
+    sides = F.explode(F.create_map(F.lit("actual"), "label", F.lit("predicted"), "prediction")).alias("side", "code")
+    is_actual = F.col("side") == "actual"
+    counts = (
+        scored.select(sides, is_correct().alias("is_correct"))
+        .groupBy("code")
+        .agg(
+            F.count_if(is_actual).alias("actual"),
+            F.count_if(~is_actual).alias("predicted"),
+            F.count_if(is_actual & F.col("is_correct")).alias("correct"),
+        )
+    )
+    areas = area_under_roc(one_vs_rest(scored), ["class_code"]).select(F.col("class_code").alias("code"), "auc")
+    report = statuses.codes.join(counts, "code", "left").fillna(0).join(areas, "code", "left")
+    return report.select(
+        F.col("category").alias("status"),
+        "actual",
+        "predicted",
+        F.try_divide("correct", "actual").alias("recall"),
+        F.try_divide("correct", "predicted").alias("precision"),
+        "auc",
+    )
+
+
 def quality_without_model(test: DataFrame, task: Task) -> Quality:
     """The counts of test rows for which no model could be fitted."""
     rows, positives = test.agg(F.count("*"), F.count_if(F.col("label") == task.positive_label)).first()

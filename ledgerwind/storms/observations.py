@@ -1,12 +1,12 @@
-"""Storm observations, one per six-hourly fix: reading them, making them numeric, and what that costs."""
+"""Storm observations, one per six-hourly fix: reading them and making them numeric."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwind.operators.records import cast_columns, drop_incomplete, narrowed, parse_texts
-from ledgerwind.runtime.frames import small_table
+from ledgerwind.operators.casts import cast_columns
+from ledgerwind.operators.records import drop_incomplete
 from ledgerwind.sources.headed_csv import read_headed_csv
 from ledgerwind.sources.tables import spread_small_file
 
@@ -34,9 +34,6 @@ FIX_TYPES = {"storm_id": "string", "observed_at": "timestamp_ntz", "status": "st
 NUMBER_COLUMNS = tuple(NUMBER_TYPES)
 MEASUREMENTS = tuple(name for name in NUMBER_COLUMNS if name != "rapid_int")
 
-_NOT_AVAILABLE = "NA"
-_VALID, _TRUNCATED, _MISSING, _INVALID = range(4)
-
 
 def read_observations(
     spark: SparkSession, path: str, file_format: str = "parquet", infer_types: bool = False
@@ -67,50 +64,3 @@ def convert_observations(raw: DataFrame) -> DataFrame:
 def prepare_observations(raw: DataFrame) -> DataFrame:
     """Convert the observations and keep the complete ones. Repeated fixes all stay."""
     return drop_incomplete(convert_observations(raw))
-
-
-def cleaning_report(raw: DataFrame) -> DataFrame:
-    """Per column, how many cells :func:`prepare_observations` finds ``missing`` or ``invalid``, or truncates.
-
-    ``sole_cause`` counts the rows that are dropped for this column alone, which repairing it would win back.
-    """
-    names = [name for name in raw.columns if name in FIX_TYPES]
-    raw_types = dict(raw.dtypes)
-    flagged = raw.withColumns({f"no_{name}": _is_missing(name, raw_types[name]) for name in names})
-    parsed = parse_texts(flagged, FIX_TYPES)
-    parsed_types = dict(parsed.dtypes)
-    # Rows are counted by their pattern of verdicts first. There are few patterns, so turning them is cheap.
-    verdicts = F.array(*(_verdict(name, parsed_types[name]) for name in names))
-    patterns = parsed.groupBy(verdicts.alias("verdicts")).count()
-    faults = F.size(F.filter("verdicts", lambda verdict: verdict >= _MISSING))
-    per_column = F.explode(F.map_from_arrays(F.lit(names), "verdicts")).alias("column_name", "verdict")
-    verdict = F.col("verdict")
-    conditions = {
-        "missing": verdict == _MISSING,
-        "invalid": verdict == _INVALID,
-        "truncated": verdict == _TRUNCATED,
-        "sole_cause": (verdict >= _MISSING) & (F.col("faults") == 1),
-    }
-    report = (
-        patterns.select("count", faults.alias("faults"), per_column)
-        .unionByName(small_table(raw.sparkSession, zip(names), "column_name string"), allowMissingColumns=True)
-        .groupBy("column_name")
-        .agg(*(F.sum(F.when(condition, F.col("count"))).alias(name) for name, condition in conditions.items()))
-    )
-    return report.fillna(0)
-
-
-def _is_missing(name: str, raw_type: str) -> Column:
-    cell = F.col(name)
-    if raw_type != "string":
-        return cell.isNull()
-    return cell.isNull() | cell.isin(["", _NOT_AVAILABLE] if name in NUMBER_TYPES else [""])
-
-
-def _verdict(name: str, parsed_type: str) -> Column:
-    parsed = F.col(name)
-    value = narrowed(parsed, parsed_type, FIX_TYPES[name])
-    verdict = F.when(F.col(f"no_{name}"), _MISSING).when(value.isNull(), _INVALID)
-    if FIX_TYPES[name] == "int":
-        verdict = verdict.when(value != parsed, _TRUNCATED)
-    return verdict.otherwise(_VALID)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from posixpath import join
 
 from pyspark.ml.functions import vector_to_array
@@ -18,6 +19,7 @@ from ledgerwind.storage.csv_files import export_csv
 from ledgerwind.storms.deliveries import delivered_lines, line_counts
 from ledgerwind.storms.features import INTENSIFICATION, STATUS_CODE, TrainingData, assemble_features
 from ledgerwind.storms.forest import Forest, ForestSettings, run_forest_experiment
+from ledgerwind.storms.observations import convert_observations
 from ledgerwind.streaming.control import start_stream
 from ledgerwind.streaming.sinks import BatchSink
 
@@ -44,7 +46,15 @@ def score_lines(forest: Forest, lines: DataFrame) -> DataFrame:
 
 def score_files(forest: Forest, files: DataFrame, export_folder: str | None = None) -> DataFrame:
     """Score delivered files. With an ``export_folder``, all columns go there as CSV, replacing earlier scores."""
-    scored = score_lines(forest, delivered_lines(files))
+    return _exported(score_lines(forest, delivered_lines(files)), export_folder)
+
+
+def score_observations(forest: Forest, raw: DataFrame, export_folder: str | None = None) -> DataFrame:
+    """As :func:`score_files`, for raw rows like the training data: a table, or CSV files of any size."""
+    return _exported(score_lines(forest, convert_observations(raw)), export_folder)
+
+
+def _exported(scored: DataFrame, export_folder: str | None) -> DataFrame:
     if export_folder:
         scored = materialize(scored)
         export_csv(scored, export_folder)
@@ -67,9 +77,9 @@ def train_and_score_files(
     return score_files(experiment.forest, files, join(output, "scores"))
 
 
-def intensification_scores(scored: DataFrame) -> DataFrame:
-    """The essentials of lines scored for intensification, with the probability of that event alone."""
-    return scored.select("file_id", "line_no", STATUS_CODE, "prediction", F.col("probability")[1].alias("probability"))
+def intensification_scores(scored: DataFrame, keep: Sequence[str] = ("file_id", "line_no")) -> DataFrame:
+    """The essentials of rows scored for intensification, with the probability of that event alone."""
+    return scored.select(*keep, STATUS_CODE, "prediction", F.col("probability")[1].alias("probability"))
 
 
 def score_arriving_files(

@@ -8,8 +8,9 @@ from pyspark.ml.feature import StringIndexer
 
 from ledgerwind.operators import categories
 from ledgerwind.operators.categories import CategoryIndex
+from ledgerwind.operators.correlation import correlations
 from ledgerwind.operators.splits import random_split
-from ledgerwind.operators.statistics import correlations, equal_frequency_cuts
+from ledgerwind.operators.statistics import equal_frequency_cuts
 from ledgerwind.plans import storms
 from ledgerwind.plans.inputs import training_data
 from ledgerwind.runtime.frames import small_table

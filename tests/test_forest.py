@@ -7,11 +7,13 @@ import pytest
 from ledgerwind.cli.reports import QUERIES
 from ledgerwind.plans import models
 from ledgerwind.plans.inputs import training_data
+from ledgerwind.plans.storms_sql import STATUS_CODES
 from ledgerwind.storms.features import INTENSIFICATION, STATUS, TASKS, TrainingData
 from ledgerwind.storms.forest import Forest, ForestSettings, run_forest_experiment, train_forest
 from ledgerwind.storms.observations import read_observations
 from tests.plain_models import Examples, area_under_roc, class_probabilities, fit_logistic, forest_probabilities
 from tests.samples import OBSERVATION_SCHEMA, fix_file, frame, observation
+from tests.support import assert_same_rows, run_sql
 
 SMALL = ForestSettings(trees=5)
 
@@ -41,6 +43,18 @@ def test_experiments_describe_their_rows_and_match_a_plain_forest(spark, data_di
     assert reported == pytest.approx(figures(test, plain, task.positive_label), abs=0.03)
 
 
+def test_the_status_report_equals_a_count_over_the_predictions(spark, odd_dir):
+    scored = models.status_forest_experiment(spark, odd_dir).toPandas()
+    chances, expected = np.array(scored.probability.tolist()), []
+    for status, code, _ in run_sql(STATUS_CODES, odd_dir).fetchall():
+        actual, predicted = (scored.label == code).to_numpy(), (scored.prediction == code).to_numpy()
+        recall = predicted[actual].mean() if actual.any() else None
+        precision = actual[predicted].mean() if predicted.any() else None
+        area = area_under_roc(actual, chances[:, code]) if actual.any() else None
+        expected.append((status, actual.sum(), predicted.sum(), recall, precision, area))
+    assert_same_rows(models.status_forest_class_report(spark, odd_dir), expected)
+
+
 def test_the_export_holds_all_columns_of_the_test_rows(spark, odd_dir, tmp_path):
     data = training_data(spark, odd_dir)
     for task in TASKS:

@@ -11,7 +11,8 @@ from ledgerwind.functions.csv_text import header_names, split_cells, split_lines
 from ledgerwind.functions.hashing import md5_bucket
 from ledgerwind.functions.numbers import parse_bigint, parse_money
 from ledgerwind.functions.times import epoch_seconds, interval_number, interval_start, parse_timestamp
-from ledgerwind.operators.records import cast_columns, decode_text
+from ledgerwind.operators.casts import cast_columns
+from ledgerwind.operators.records import decode_text
 from ledgerwind.runtime.frames import small_table
 
 

@@ -8,9 +8,10 @@ from ledgerwind.storms import scoring
 from ledgerwind.storms.deliveries import DELIVERY_SCHEMA, Deliveries
 from ledgerwind.storms.features import INTENSIFICATION, STATUS, TASKS
 from ledgerwind.storms.forest import ForestSettings, train_forest
+from ledgerwind.storms.observations import MEASUREMENTS
 from ledgerwind.streaming.control import CATCH_UP
 from tests.plain_models import STATUS_SLOT, Examples, forest_probabilities
-from tests.samples import add_file, delivery, fix_file, frame
+from tests.samples import OBSERVATION_SCHEMA, add_file, delivery, fix_file, frame, observation
 from tests.support import assert_same_rows, forget_last_batch, run_sql, sorted_rows
 
 SMALL = ForestSettings(trees=5)
@@ -79,6 +80,24 @@ def test_scoring_needs_no_label_and_keeps_the_training_codes(spark, data, tmp_pa
     assert spark.read.csv(str(tmp_path / "test_predictions"), header=True).count() > 3
 
 
+def test_observations_score_like_the_same_fixes_in_a_delivered_file(spark, data):
+    forest = train_forest(data, INTENSIFICATION, SMALL)
+    fixes = [{"maximumwind": 110}, {"rapid_int": "NA"}, {"status": "PT"}, {"speed": "NA"}]
+    raw = frame(spark, [observation(number, **fix) for number, fix in enumerate(fixes, start=2)], OBSERVATION_SCHEMA)
+    from_file = scoring.score_files(forest, frame(spark, [delivery(1, fix_file(*fixes))], DELIVERY_SCHEMA))
+    assert from_file.count() == 3
+    assert_same_rows(scoring.score_observations(forest, raw), from_file.drop("file_id"))
+
+
+def test_every_observation_with_all_its_slots_is_scored_well(spark, data_dir):
+    result = models.intensification_score_observations(spark, data_dir).toPandas()
+    filled = " AND ".join(f"{name} IS NOT NULL" for name in ("status", *MEASUREMENTS))
+    expected = run_sql(f"{WITH_STORMS} SELECT row_no FROM converted WHERE {filled}", data_dir).fetchall()
+    assert_same_rows(zip(result.row_no), expected)
+    held_out = result[result.row_no.isin(Examples.load(data_dir, "intensification").split()[1].row_no)]
+    assert (held_out.prediction == held_out.rapid_int).mean() > 0.9
+
+
 def test_a_restarted_stream_keeps_its_model_and_scores_no_file_twice(spark, data, tmp_path):
     text = fix_file({"maximumwind": 30}, {"maximumwind": 110, "diff": "65"}, {"speed": "NA"})
     output, checkpoint = str(tmp_path / "scores"), str(tmp_path / "checkpoint")
