@@ -8,14 +8,16 @@ from pyspark.sql.types import StructField, StructType
 _OPTIONS = {"header": True, "escape": '"', "timeZone": "UTC"}
 
 
-def read_headed_csv(spark: SparkSession, path: str, infer_types: bool = True) -> DataFrame:
+def read_headed_csv(spark: SparkSession, path: str, infer_types: bool = True, schema: str | None = None) -> DataFrame:
     """Read a file or folder. An unnamed first column is called ``_c0``, and times without a zone are UTC.
 
-    Inferring types costs one more pass over all files. Without it every column is text, for the caller
-    to convert to declared types. Large files are split between tasks, so cells must not hold line
-    breaks. A file whose header differs from the others fails the read instead of shifting its columns.
+    Types are declared by ``schema``, which lists the columns in the files' order and turns cells that do
+    not fit into null. Otherwise they are inferred, at the cost of one more pass, or left as text.
+
+    Large files are split between tasks, so cells must not hold line breaks. A file whose header differs
+    from the others or from the schema fails the read instead of shifting its columns.
     """
-    found = spark.read.options(**_OPTIONS).csv(path, inferSchema=infer_types).schema
+    columns = spark.read.options(**_OPTIONS).csv(path, schema, inferSchema=infer_types).schema
     # Spark checks each file's header against the schema, which must therefore leave the name empty too.
-    as_written = StructType([StructField("" if field.name == "_c0" else field.name, field.dataType) for field in found])
-    return spark.read.options(**_OPTIONS).csv(path, schema=as_written, enforceSchema=False).toDF(*found.names)
+    as_written = [StructField("" if column.name == "_c0" else column.name, column.dataType) for column in columns]
+    return spark.read.options(**_OPTIONS).csv(path, StructType(as_written), enforceSchema=False).toDF(*columns.names)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwind.operators.casts import cast_columns
-from ledgerwind.operators.records import drop_incomplete
+from ledgerwind.operators.records import drop_incomplete, flatten_struct
 from ledgerwind.sources.headed_csv import read_headed_csv
 from ledgerwind.sources.tables import spread_small_file
 
@@ -36,22 +36,24 @@ MEASUREMENTS = tuple(name for name in NUMBER_COLUMNS if name != "rapid_int")
 
 
 def read_observations(
-    spark: SparkSession, path: str, file_format: str = "parquet", infer_types: bool = False
+    spark: SparkSession, path: str, file_format: str = "parquet", infer_types: bool = False, schema: str | None = None
 ) -> DataFrame:
     """Raw observations from a table, or from headed CSV files if ``file_format`` is ``csv``.
 
-    Names are put in lower case, and a CSV file's unnamed first column becomes ``row_no``, which identifies
-    the row and is never a feature; without one, a hash of the row takes its place. CSV cells stay text until
-    :func:`prepare_observations` gives them their declared types; ``infer_types`` reads the files once more
-    to guess types first.
+    Names are put in lower case. A CSV file's unnamed first column becomes ``row_no``, which identifies the
+    row and is never a feature; without one, a hash of the row takes its place.
+
+    CSV types can be inferred or declared as for :func:`~ledgerwind.sources.headed_csv.read_headed_csv`.
+    Neither is needed, since :func:`prepare_observations` converts text to :data:`FIX_TYPES` itself.
     """
     if file_format == "csv":
-        raw = read_headed_csv(spark, path, infer_types)
+        raw = read_headed_csv(spark, path, infer_types, schema)
     else:
         raw = spark.read.format(file_format).load(path)
     named = raw.toDF(*(name.strip().lower() for name in raw.columns)).withColumnRenamed("_c0", "row_no")
     if "row_no" not in named.columns:
-        named = named.select(F.xxhash64("*").alias("row_no"), "*")
+        # In a plain projection the optimizer would derive the hash for every mix of old and new names.
+        named = flatten_struct(named, F.struct(F.xxhash64("*").alias("row_no")), keep=named.columns)
     return spread_small_file(named, path, "row_no")
 
 

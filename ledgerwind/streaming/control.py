@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from posixpath import join
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -23,6 +24,8 @@ _STATE_STORE = {
     # Counting the state's rows for the progress report costs one more lookup per write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# Held while those settings are in force, so that a start in another thread does not take them away.
+_STARTING = Lock()
 _POLL_SECONDS = 0.1
 
 
@@ -36,13 +39,9 @@ def start_stream(rows: DataFrame, sink: Sink, checkpoint: str, trigger: str | No
     if sink.folder and holds_data(spark, sink.folder) and not exists(spark, join(checkpoint, "offsets")):
         # A new checkpoint counts micro-batches from 0 again, and they would be taken for retries.
         raise FileExistsError(f"{sink.folder} holds output that was not written with checkpoint {checkpoint}")
-    writer = sink.writer(rows).option("checkpointLocation", checkpoint)
-    if trigger == CATCH_UP:
-        writer = writer.trigger(availableNow=True)
-    else:
-        writer = writer.trigger(processingTime=trigger or sink.interval)
-    with _default_settings(spark, _STATE_STORE):
-        return writer.start()
+    pace = {"availableNow": True} if trigger == CATCH_UP else {"processingTime": trigger or sink.interval}
+    with _STARTING, _default_settings(spark, _STATE_STORE):
+        return sink.writer(rows).option("checkpointLocation", checkpoint).trigger(**pace).start()
 
 
 @contextmanager

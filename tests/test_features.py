@@ -22,13 +22,13 @@ from tests.support import assert_same_rows
 WORDS = ["b", "b", "b", "a", "a", "Z", "Z", " a", "\uffff", "🌿", None]
 
 
-@pytest.mark.parametrize("infer_types", [False, True])
-def test_csv_observations_prepare_like_the_table(spark, tmp_path, infer_types):
+@pytest.mark.parametrize("types", [{}, {"infer_types": True}, {"schema": OBSERVATION_SCHEMA.replace("row_no", "_c0")}])
+def test_csv_observations_prepare_like_the_table(spark, tmp_path, types):
     changes = [{}, {"diff": "NA"}, {"latitude": "north"}, {"observed_at": "soon"}, {"latitude_p": "-12.7"}]
     header, *lines = fix_file(*changes).splitlines()
     numbered = [f'"",{header.title()}', *(f'"{number}",{line}' for number, line in enumerate(lines)), "5,short"]
     (tmp_path / "storms.csv").write_text("\n".join(numbered))
-    from_csv = prepare_observations(read_observations(spark, str(tmp_path), "csv", infer_types))
+    from_csv = prepare_observations(read_observations(spark, str(tmp_path), "csv", **types))
     from_table = prepare_observations(frame(spark, [observation(0), observation(4, **changes[4])], OBSERVATION_SCHEMA))
     assert from_csv.dtypes == from_table.dtypes
     assert_same_rows(from_csv, from_table)

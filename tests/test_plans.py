@@ -1,5 +1,7 @@
 """Every ready-made query with an exact result against its statement in DuckDB's SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from ledgerwind.plans import (
@@ -69,24 +71,22 @@ STATEMENTS = {
     forecasts.forecast_accuracy_stream: forecasts_sql.MONTHLY_ACCURACY,
 }
 
-every_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-
-
-@every_query
-def test_on_the_sample_tables(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), STATEMENTS[query], data_dir)
-
+# These reports have a row per column, however few rows the tables have.
+ROWS_WITHOUT_DATA = {
+    storms.storm_cleaning_report: 20,
+    storms.storm_feature_correlations: 136,
+    storms.storm_feature_drift: 16,
+}
 
-@every_query
-def test_on_awkward_rows(spark, odd_dir, query):
-    assert_matches_sql(query(spark, odd_dir), STATEMENTS[query], odd_dir)
 
+@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+def test_on_sample_awkward_and_empty_tables(spark, data_dir, odd_dir, empty_dir, query):
+    def compare(folder):
+        assert_matches_sql(query(spark, folder), STATEMENTS[query], folder)
 
-@every_query
-def test_on_empty_tables(spark, empty_dir, query):
-    one_row_per_column = {
-        storms.storm_cleaning_report: 20,
-        storms.storm_feature_correlations: 136,
-        storms.storm_feature_drift: 16,
-    }
-    assert len(query(spark, empty_dir).collect()) == one_row_per_column.get(query, 0)
+    # Small jobs mostly wait, so the three run side by side.
+    with ThreadPoolExecutor() as pool:
+        on_samples, on_awkward_rows = pool.submit(compare, data_dir), pool.submit(compare, odd_dir)
+        assert len(query(spark, empty_dir).collect()) == ROWS_WITHOUT_DATA.get(query, 0)
+    on_samples.result()
+    on_awkward_rows.result()
