@@ -65,17 +65,19 @@ class GatedCsvSink(BatchSink):
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         with reused(_with_batch_id(batch)) as payments:
-            earlier = self._still_needed(self._decisions.latest(before=batch_id), payments)
-            self._decisions.write(_gates(payments).join(earlier, "batch_id", "left_anti").union(earlier), batch_id)
-            open_batches = self._decisions.read([batch_id]).where("is_open").select("batch_id")
+            open_batches = self._decide(payments, micro_batch=batch_id).where("is_open").select("batch_id")
             passed = payments.join(broadcast_if_small(open_batches), "batch_id", "left_semi")
             writer = batch_writer(passed.select(*PAYMENT_COLUMNS), batch_id)
             writer.options(**csv_options(header=True)).csv(self.folder)
-        self._decisions.discard_before(batch_id - 1)
 
-    def _still_needed(self, decisions: DataFrame, payments: DataFrame) -> DataFrame:
+    def _decide(self, payments: DataFrame, micro_batch: int) -> DataFrame:
+        """Store and return the recent decisions, with new ones for the batches that have none yet."""
         horizon = payments.agg(F.min("batch_id") - self._memory_batches).scalar()
-        return decisions.where(F.col("batch_id") >= F.coalesce(horizon, "batch_id"))
+        is_recent = F.col("batch_id") >= F.coalesce(horizon, "batch_id")
+        earlier = self._decisions.latest(before=micro_batch).where(is_recent)
+        self._decisions.write(_gates(payments).join(earlier, "batch_id", "left_anti").union(earlier), micro_batch)
+        self._decisions.discard_before(micro_batch - 1)
+        return self._decisions.read([micro_batch])
 
 
 def gate_errors(payments: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Reports on what is wrong with a topic: broken messages, drifting keys, late senders and lost offsets."""
+"""Reports on what is wrong with a topic: broken messages, late senders and lost offsets."""
 
 from __future__ import annotations
 
@@ -8,20 +8,16 @@ from pyspark.sql import functions as F
 from ledgerwind.functions.numbers import parse_bigint
 from ledgerwind.functions.times import epoch_seconds
 from ledgerwind.operators.ordering import after_gaps
-from ledgerwind.operators.records import all_present, decode_text
+from ledgerwind.operators.records import all_present
 from ledgerwind.payments.routing import ledger
 from ledgerwind.payments.totals import log_date, sent_at
-from ledgerwind.payments.wire import FIELD_NAMES, FIELDS, WIRE_KEYS, parse_payments
+from ledgerwind.payments.wire import FIELD_NAMES, FIELDS, parse_payments
 from ledgerwind.runtime.folders import replace_output
 from ledgerwind.runtime.scratch import broadcast_if_small, materialize
 
 # The lateness bands, each with the greatest delay in seconds that it covers.
 LATENESS_BANDS = {"early": -1, "minute": 60, "ten_minutes": 600, "hour": 3600, "day": 86400}
 
-# A JSON string in double or single quotes, as its opening quote and the rest.
-_JSON_STRING = r"""(?s)(")((?:[^"\\]++|\\.)*+"?)|(')((?:[^'\\]++|\\.)*+'?)"""
-_TEXT_MARK = "s"
-
 
 def rejected_messages(messages: DataFrame) -> DataFrame:
     """Every message that reaches no ledger, with the reason, the keys at fault and its original payload."""
@@ -79,38 +75,6 @@ def strict_routing_stops(messages: DataFrame) -> DataFrame:
     )
 
 
-def wire_profile(messages: DataFrame) -> DataFrame:
-    """Per top-level key that producers send: whether it is declared, and how often it holds what."""
-    # Read as text, 12 and "12" look the same. A mark at the start of every string tells them apart.
-    marked = F.regexp_replace(decode_text(F.col("payload")), _JSON_STRING, f"$1$3{_TEXT_MARK}$2$4")
-    objects = messages.select("logged_at", F.from_json(marked, "map<string,string>").alias("object"))
-    entries = objects.select("logged_at", F.explode_outer(_last_of_repeated_keys(F.col("object"))))
-    value = F.col("value")
-    profile = (
-        entries.where(F.col("key").isNotNull())
-        .groupBy("key")
-        .agg(
-            F.count("*").alias("messages"),
-            F.count_if(value.isNull()).alias("null_values"),
-            F.count_if(value == _TEXT_MARK).alias("empty_values"),
-            F.count_if(~value.startswith(_TEXT_MARK)).alias("non_text_values"),
-            F.min("logged_at").alias("first_seen"),
-        )
-    )
-    wire_key = F.substr("key", F.lit(len(_TEXT_MARK) + 1))
-    return profile.select(wire_key.alias("wire_key"), wire_key.isin(*WIRE_KEYS).alias("declared"), *profile.columns[1:])
-
-
-def _last_of_repeated_keys(parsed: Column) -> Column:
-    """``from_json`` leaves repeated keys in a map. The search runs only for the rare map that has them."""
-    keys, values = F.map_keys(parsed), F.map_values(parsed)
-    unique = F.array_distinct(keys)
-    last_values = F.transform(
-        unique, lambda key: F.element_at(values, -F.array_position(F.reverse(keys), key).cast("int"))
-    )
-    return F.when(F.size(unique) < F.size(keys), F.map_from_arrays(unique, last_values)).otherwise(parsed)
-
-
 def lateness_report(payments: DataFrame) -> DataFrame:
     """How long routed payments took from their sender to the broker, per day and band of delay."""
     delays = payments.select("logged_at", sent_at().alias("sent_at")).select(

@@ -12,6 +12,7 @@ from ledgerwind.operators.records import decode_text, drop_incomplete
 from ledgerwind.operators.rules import apply_rule
 from ledgerwind.payments import quality
 from ledgerwind.payments.gate import ARRIVAL_ORDER, gate_errors
+from ledgerwind.payments.profile import wire_profile
 from ledgerwind.payments.routing import CREDIT, EVEN_LEDGER, ODD_LEDGER, route_payments
 from ledgerwind.payments.wire import FIELDS, parse_payments, wire_fields
 from ledgerwind.plans.inputs import message_log, output_folder, payment_messages
@@ -81,7 +82,7 @@ def payments_strict_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payments_wire_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that producers really send, against the declared ones."""
-    return quality.wire_profile(payment_messages(spark, data_dir))
+    return wire_profile(payment_messages(spark, data_dir))
 
 
 def payments_gate_errors(spark: SparkSession, data_dir: str) -> DataFrame:

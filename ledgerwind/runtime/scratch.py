@@ -60,8 +60,7 @@ def broadcast_if_small(stored: DataFrame, max_bytes: int = BROADCAST_BYTES) -> D
 def reused(batch: DataFrame) -> Iterator[DataFrame]:
     """Cache a micro-batch during a block that reads it several times. Lost partitions are computed again.
 
-    A backlog of many waves of tasks is not cached: it would fill the executors' disks, and reading it
-    again takes no longer than caching it.
+    A backlog of many waves of tasks is read again instead, as it would fill the executors' disks.
     """
     if runs_in_one_wave(batch):
         batch.persist()

@@ -15,14 +15,16 @@ from ledgerwind.streaming.sinks import Sink
 
 CATCH_UP = "catch-up"
 
-# State per account or per forecast outgrows an executor's heap, so it is kept in RocksDB.
-_STATE_STORE = {
+_STREAM_SETTINGS = {
+    # State per account or per forecast outgrows an executor's heap, so it is kept in RocksDB.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting the state's rows for the progress report costs one more lookup per write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # A cached micro-batch lives for seconds; compressing its text takes as long as parsing it.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
 # Held while those settings are in force, so that a start in another thread does not take them away.
 _STARTING = Lock()
@@ -40,7 +42,7 @@ def start_stream(rows: DataFrame, sink: Sink, checkpoint: str, trigger: str | No
         # A new checkpoint counts micro-batches from 0 again, and they would be taken for retries.
         raise FileExistsError(f"{sink.folder} holds output that was not written with checkpoint {checkpoint}")
     pace = {"availableNow": True} if trigger == CATCH_UP else {"processingTime": trigger or sink.interval}
-    with _STARTING, _default_settings(spark, _STATE_STORE):
+    with _STARTING, _default_settings(spark, _STREAM_SETTINGS):
         return sink.writer(rows).option("checkpointLocation", checkpoint).trigger(**pace).start()
 
 
