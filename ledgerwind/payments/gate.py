@@ -27,7 +27,7 @@ ARRIVAL_ORDER = ("logged_at", "message_id")
 _GATE_SCHEMA = "batch_id bigint, gate_message_id bigint, is_open boolean"
 _AUDIT_SCHEMA = (
     "batch_id bigint, batch_start timestamp_ntz, messages bigint, payments bigint, "
-    "first_message_id bigint, first_ledger string, processed_at timestamp"
+    "first_message_id bigint, first_ledger string, processed_at timestamp_ltz"
 )
 
 

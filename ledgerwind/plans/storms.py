@@ -9,7 +9,7 @@ from ledgerwind.operators.categories import CategoryIndex
 from ledgerwind.operators.correlation import correlations
 from ledgerwind.operators.splits import keyed_split, random_split, train_and_test
 from ledgerwind.operators.statistics import equal_frequency_cuts
-from ledgerwind.plans.inputs import output_folder, storm_files, storm_observations, stream_folders, training_data
+from ledgerwind.plans.inputs import output_folder, storm_files, storm_observations, stream_folders
 from ledgerwind.storms.cleaning import cleaning_report
 from ledgerwind.storms.current_fixes import current_fixes_table, track_current_fixes
 from ledgerwind.storms.deliveries import delivered_lines
@@ -43,14 +43,20 @@ def status_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return statuses.codes.toDF("status", STATUS_CODE, "observations")
 
 
+def _with_status_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two passes over the observations, which cost less than storing a prepared copy for one more use."""
+    prepared = storm_prepare(spark, data_dir)
+    return CategoryIndex.fit(prepared, "status").encode(prepared, "status", STATUS_CODE)
+
+
 def storm_status_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each prepared observation with the code of its status."""
-    return training_data(spark, data_dir).rows.select("row_no", "status", STATUS_CODE)
+    return _with_status_codes(spark, data_dir).select("row_no", "status", STATUS_CODE)
 
 
 def storm_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label and the 18 feature slots of every prepared observation, for both tasks."""
-    return feature_arrays(training_data(spark, data_dir).rows)
+    return feature_arrays(_with_status_codes(spark, data_dir))
 
 
 def storm_keyed_split(spark: SparkSession, data_dir: str) -> DataFrame:

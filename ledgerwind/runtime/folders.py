@@ -75,5 +75,5 @@ def replace_output(spark: SparkSession, writer: DataFrameWriter, folder: str) ->
     is_earlier_output = exists(spark, marker)
     if not is_earlier_output and holds_data(spark, folder):
         raise FileExistsError(f"{folder} holds data that is not an earlier output; choose another folder")
-    writer.mode("overwrite" if is_earlier_output else "append").save(folder)
+    writer.save(folder, mode="overwrite" if is_earlier_output else "append", partitionOverwriteMode="static")
     write_text(spark, marker, "The next run of the job that wrote this folder replaces it.\n")

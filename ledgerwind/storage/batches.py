@@ -14,6 +14,9 @@ from ledgerwind.runtime.frames import small_table
 MICRO_BATCH = "micro_batch"
 VERSION = "version"
 
+# Either setting, if the session has it the other way, keeps Spark from writing _SUCCESS.
+_WITH_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True, "partitionOverwriteMode": "static"}
+
 
 def batch_writer(rows: DataFrame, batch_id: int, partition_by: Sequence[str] = ()) -> DataFrameWriter:
     """A writer that gives the micro-batch its own subfolders, which a retry of that batch replaces.
@@ -81,7 +84,7 @@ class VersionFolders:
             # A stream's stateful steps commit only when their output is consumed.
             rows.write.format("noop").mode("append").save()
             return
-        writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer = rows.write.mode("overwrite").options(**_WITH_SUCCESS_MARKER)
         writer.partitionBy(*self._partition_by).parquet(self._path(version))
         self._written_here.add(version)
 

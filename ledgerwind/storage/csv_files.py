@@ -58,18 +58,24 @@ def _as_cell(field: StructField) -> Column:
 
 
 def read_csv(spark: SparkSession, folder: str, schema: str, header: bool = True) -> DataFrame:
-    """Read back a folder and its subfolders. A folder that was never written to has no rows."""
+    """Read back a folder and its subfolders. A folder that was never written to has no rows.
+
+    A header or a row that does not fit the schema fails the read, rather than fill the wrong columns.
+    """
     if not exists(spark, folder):
         return small_table(spark, [], schema)
     reader = spark.read.schema(schema).options(
         **csv_options(header),
+        mode="FAILFAST",
         multiLine=True,
         recursiveFileLookup=True,
         # With a null marker that no cell equals, only unquoted empty cells are null.
         nullValue=uuid.uuid4().hex,
+        # The default is U+0000, which the parser then removes from quoted cells.
+        charToEscapeQuoteEscaping='"',
     )
     if header:
-        return reader.csv(folder)
+        return reader.csv(folder, enforceSchema=False)
     # The parser drops U+FEFF at the start of a file, which without a header is part of a value.
     # Reading byte by byte and decoding each cell afterwards keeps it.
     raw = reader.csv(folder, encoding="ISO-8859-1")

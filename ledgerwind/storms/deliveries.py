@@ -22,7 +22,7 @@ from ledgerwind.storms.observations import FIX_TYPES
 
 DELIVERY_SCHEMA = "file_id bigint, file_name string, delivered_at timestamp_ntz, csv_text string"
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp_ltz, length bigint, content binary"
 _LINES_PER_PIECE = 1000
 
 

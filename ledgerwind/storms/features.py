@@ -39,12 +39,27 @@ class Task:
 
 
 def _slots(other_label: str) -> tuple[str, ...]:
-    # The 18 feature slots. initialmax fills two of them, and each task sees the other's label in slot 6.
-    names = (
-        f"latitude initialmax longitude maximumwind diff maximumwind_p {other_label} i n "
-        "persistence product initialmax speed speed_z speed_m jday latitude_p longitude_p"
+    """The 18 feature slots. ``initialmax`` fills two of them, and each task sees the other's label in slot 6."""
+    return (
+        "latitude",
+        "initialmax",
+        "longitude",
+        "maximumwind",
+        "diff",
+        "maximumwind_p",
+        other_label,
+        "i",
+        "n",
+        "persistence",
+        "product",
+        "initialmax",
+        "speed",
+        "speed_z",
+        "speed_m",
+        "jday",
+        "latitude_p",
+        "longitude_p",
     )
-    return tuple(names.split())
 
 
 STATUS = Task("status", STATUS_CODE, _slots("rapid_int"))

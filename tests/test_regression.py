@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from ledgerwind.plans import models
-from ledgerwind.plans.inputs import training_data
+from ledgerwind.plans.inputs import storm_files, storm_observations, training_data
 from ledgerwind.storms.features import INTENSIFICATION, STATUS, TASKS, TrainingData
 from ledgerwind.storms.regression import CONVERGED, Logistic, logistic_weights, run_linear_experiment
 from ledgerwind.storms.studies import penalty_path
@@ -47,6 +47,19 @@ def test_linear_weights_reach_the_least_training_error(spark, request, tables):
         assert found <= least + 1e-4 * train.y.var()
 
 
+def test_slots_that_determine_each_other_do_not_break_the_linear_fit(spark, data_dir, tmp_path):
+    consistent = storm_observations(spark, data_dir).where(
+        "try_cast(diff AS int) = maximumwind - try_cast(maximumwind_p AS int)"
+    )
+    consistent.write.parquet(str(tmp_path / "storm_observations.parquet"))
+    storm_files(data_dir).read(spark).write.parquet(str(tmp_path / "storm_files.parquet"))
+    result = models.storm_linear_coefficients(spark, str(tmp_path)).toPandas()
+    for task, rows in result.groupby("task"):
+        train, test = Examples.load(str(tmp_path), task).split()
+        distance = with_intercept(test.x) @ (rows.weight - least_squares(train))
+        assert np.sqrt((distance**2).mean()) <= 0.001 * train.y.std()
+
+
 @both_folders
 @pytest.mark.parametrize(
     ("task", "query"), [(STATUS, models.status_logistic_fit), (INTENSIFICATION, models.intensification_logistic_fit)]
