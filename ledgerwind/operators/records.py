@@ -17,7 +17,7 @@ def quoted(name: str) -> str:
 
 def column_named(name: str) -> Column:
     """The column with exactly this name, which may hold dots."""
-    return F.col(quoted(name))
+    return F.expr(quoted(name))
 
 
 def decode_text(payload: Column) -> Column:

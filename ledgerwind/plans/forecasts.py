@@ -46,6 +46,11 @@ def forecast_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return roc.roc_curve(_scores(spark, data_dir), _PER_MODEL)
 
 
+def forecast_warning_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each intensification model's best warning threshold if a miss costs as much as 1, 3 or 10 false alarms."""
+    return roc.cheapest_thresholds(forecast_roc_curve(spark, data_dir), [1, 3, 10], _PER_MODEL)
+
+
 def forecast_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each model's scores match how often rapid intensification followed."""
     return metrics.calibration(_scores(spark, data_dir), _PER_MODEL)

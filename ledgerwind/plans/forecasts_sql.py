@@ -54,6 +54,12 @@ FROM {_USABLE}
 WINDOW from_top AS (PARTITION BY model_name ORDER BY score DESC)
 """
 
+CHEAPEST_THRESHOLDS = f"""
+SELECT model_name, miss_cost, * EXCLUDE (model_name, miss_cost), miss_cost * true_positives - false_positives AS saving
+FROM (SELECT *, unnest([1, 3, 10]) AS miss_cost FROM ({ROC_CURVE}))
+QUALIFY row_number() OVER (PARTITION BY model_name, miss_cost ORDER BY saving DESC, threshold DESC) = 1
+"""
+
 CALIBRATION = f"""
 SELECT model_name, least(floor(chance * 10), 9)::INT AS bin_no, count(*) AS forecasts, avg(chance) AS mean_chance,
     avg(label) AS observed_rate, avg((chance - label) ** 2) AS brier

@@ -17,6 +17,7 @@ from ledgerwind.storms.drift import feature_drift, status_code_drift
 from ledgerwind.storms.features import STATUS_CODE, feature_arrays
 from ledgerwind.storms.forest import ForestSettings
 from ledgerwind.storms.observations import MEASUREMENTS, NUMBER_COLUMNS, convert_observations, prepare_observations
+from ledgerwind.storms.tracks import track_mismatches
 from ledgerwind.storms.type_inference import type_census
 from ledgerwind.streaming.control import CATCH_UP
 
@@ -36,6 +37,11 @@ def storm_cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning_report(storm_observations(spark, data_dir))
 
 
+def storm_track_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The look-back values, such as the previous wind, that disagree with their storm's previous fix."""
+    return track_mismatches(storm_observations(spark, data_dir))
+
+
 def status_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each storm status a code by falling frequency, and store the codes."""
     statuses = CategoryIndex.fit(storm_prepare(spark, data_dir), "status")

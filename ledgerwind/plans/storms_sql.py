@@ -113,6 +113,24 @@ FROM verdicts
 GROUP BY column_name
 """
 
+TRACK_MISMATCHES = f"""{WITH_STORMS}, fixes AS (
+    SELECT * FROM converted
+    WHERE storm_id IS NOT NULL AND observed_at IS NOT NULL
+    QUALIFY row_no = max(row_no) OVER (PARTITION BY storm_id, observed_at)
+), steps AS (
+    SELECT *, lag(fixes) OVER (PARTITION BY storm_id ORDER BY observed_at) AS earlier FROM fixes
+), comparisons AS (
+    SELECT row_no, storm_id, observed_at,
+        unnest(['maximumwind_p', 'latitude_p', 'longitude_p', 'diff', 'persistence']) AS column_name,
+        unnest([maximumwind_p, latitude_p, longitude_p, diff, persistence]) AS stated,
+        unnest([earlier.maximumwind, trunc(earlier.latitude), trunc(earlier.longitude),
+            maximumwind - earlier.maximumwind, earlier.diff])::BIGINT AS expected
+    FROM steps
+    WHERE earlier.observed_at = observed_at - INTERVAL 6 HOURS
+)
+SELECT * FROM comparisons WHERE stated <> expected
+"""
+
 FEATURE_CORRELATIONS = f"""{WITH_STORMS}, cells AS ({_one_value_per_row("prepared", NUMBER_COLUMNS, "row_no")})
 SELECT a.name AS column_a, b.name AS column_b, count(*) AS observations,
     if(min(a.x) < max(a.x) AND min(b.x) < max(b.x), corr(a.x, b.x), NULL) AS correlation

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import re
 from posixpath import join
 
 from pyspark.sql import DataFrameWriter, SparkSession
 
 _REPLACEABLE_MARKER = "_REPLACEABLE"
+_GLOB_CHARACTER = re.compile(r"[][{}*?\\]")
 
 
 def locate(spark: SparkSession, path: str):
@@ -26,16 +28,18 @@ def file_size(spark: SparkSession, path: str) -> int | None:
     return file_system.getFileStatus(location).getLen() if file_system.isFile(location) else None
 
 
-def holds_data(spark: SparkSession, path: str) -> bool:
-    """Whether a path holds anything but the hidden entries that Spark's readers skip."""
+def _visible_entries(spark: SparkSession, path: str) -> int:
+    """How many entries a folder has besides the hidden ones that Spark's readers skip. A file counts as one."""
     file_system, location = locate(spark, path)
-    if not file_system.exists(location):
-        return False
-    entries = file_system.listStatusIterator(location)
-    while entries.hasNext():
-        if not entries.next().getPath().getName().startswith(("_", ".")):
-            return True
-    return False
+    if file_system.isFile(location):
+        return 1
+    _, pattern = locate(spark, join(_GLOB_CHARACTER.sub(r"\\\g<0>", path), "[!_.]*"))
+    return len(file_system.globStatus(pattern) or ())
+
+
+def holds_data(spark: SparkSession, path: str) -> bool:
+    """Whether a path holds anything that Spark would read."""
+    return _visible_entries(spark, path) > 0
 
 
 def entry_names(spark: SparkSession, folder: str) -> list[str]:
@@ -69,11 +73,12 @@ def read_text(spark: SparkSession, path: str) -> str:
 def replace_output(spark: SparkSession, writer: DataFrameWriter, folder: str) -> None:
     """Save to a folder in place of what an earlier call saved there.
 
-    A folder that holds anything else is refused, so a mistyped path cannot cost anyone their data.
+    Each call leaves a marker with the number of entries that it wrote. A folder with content but no marker,
+    or with more entries than that, is refused, so a mistyped path cannot cost anyone their data.
     """
     marker = join(folder, _REPLACEABLE_MARKER)
     is_earlier_output = exists(spark, marker)
-    if not is_earlier_output and holds_data(spark, folder):
+    if _visible_entries(spark, folder) > (int(read_text(spark, marker)) if is_earlier_output else 0):
         raise FileExistsError(f"{folder} holds data that is not an earlier output; choose another folder")
     writer.save(folder, mode="overwrite" if is_earlier_output else "append", partitionOverwriteMode="static")
-    write_text(spark, marker, "The next run of the job that wrote this folder replaces it.\n")
+    write_text(spark, marker, f"{_visible_entries(spark, folder)}\n")

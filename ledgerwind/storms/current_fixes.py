@@ -9,25 +9,24 @@ from ledgerwind.operators.ordering import last_per_key
 from ledgerwind.operators.records import drop_incomplete
 from ledgerwind.storage.keyed_table import KeyedTable
 from ledgerwind.storms.deliveries import delivered_lines
-from ledgerwind.storms.observations import FIX_TYPES
+from ledgerwind.storms.observations import FIX_KEY, FIX_TYPES
 from ledgerwind.streaming.control import start_stream
 from ledgerwind.streaming.sinks import UpsertSink
 
 _FIX_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in FIX_TYPES.items())
-_FIX_KEY = ("storm_id", "observed_at")
 _DELIVERY_ORDER = ("delivered_at", "file_id", "line_no")
 
 
 def current_fixes_table(spark: SparkSession, folder: str) -> KeyedTable:
     """One row per storm and time, from the line that was delivered last."""
     schema = f"{_FIX_SCHEMA}, file_id bigint, line_no int, delivered_at timestamp_ntz"
-    return KeyedTable(spark, folder, schema, _FIX_KEY, precedence=_DELIVERY_ORDER)
+    return KeyedTable(spark, folder, schema, FIX_KEY, precedence=_DELIVERY_ORDER)
 
 
 def newest_fixes(files: DataFrame) -> DataFrame:
     """The last delivered version of each fix in these files. Lines without a storm or a time stay out."""
-    lines = drop_incomplete(delivered_lines(files, keep=["delivered_at"]), _FIX_KEY)
-    return last_per_key(lines, _FIX_KEY, _DELIVERY_ORDER)
+    lines = drop_incomplete(delivered_lines(files, keep=["delivered_at"]), FIX_KEY)
+    return last_per_key(lines, FIX_KEY, _DELIVERY_ORDER)
 
 
 def track_current_fixes(files: DataFrame, output: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:

@@ -31,6 +31,7 @@ NUMBER_TYPES = {
     "rapid_int": "int",
 }
 FIX_TYPES = {"storm_id": "string", "observed_at": "timestamp_ntz", "status": "string", **NUMBER_TYPES}
+FIX_KEY = ("storm_id", "observed_at")
 NUMBER_COLUMNS = tuple(NUMBER_TYPES)
 MEASUREMENTS = tuple(name for name in NUMBER_COLUMNS if name != "rapid_int")
 

@@ -1,6 +1,7 @@
 import math
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
+from datetime import timedelta
 
 import numpy as np
 import pytest
@@ -16,7 +17,8 @@ from ledgerwind.plans.inputs import training_data
 from ledgerwind.runtime.frames import small_table
 from ledgerwind.storms.features import TASKS
 from ledgerwind.storms.observations import MEASUREMENTS, prepare_observations, read_observations
-from tests.samples import OBSERVATION_SCHEMA, fix_file, frame, observation
+from ledgerwind.storms.tracks import track_mismatches
+from tests.samples import OBSERVATION_SCHEMA, START, fix_file, frame, observation
 from tests.support import assert_same_rows
 
 WORDS = ["b", "b", "b", "a", "a", "Z", "Z", " a", "\uffff", "🌿", None]
@@ -41,6 +43,19 @@ def test_inferred_times_are_not_shifted_by_the_session_zone(spark, tmp_path):
     assert prepared.first().observed_at == observation(1)["observed_at"]
 
 
+def test_the_track_audit_compares_with_the_latest_version_of_the_fix_before(spark):
+    def fix(row_no, hours, **changes):
+        steady = {"maximumwind_p": "50", "diff": "0", "persistence": "0"}
+        return observation(row_no, observed_at=START + timedelta(hours=hours), **steady | changes)
+
+    track = [fix(1, 0), fix(2, 6), fix(3, 12, persistence="NA"), fix(4, 18, longitude_p="-61"), fix(5, 30, diff="99")]
+    revised = fix(6, 6, maximumwind=55, latitude=math.nan)
+    strangers = [fix(7, 12, storm_id="s1", diff="99"), fix(8, 0, storm_id=None), fix(9, 6, storm_id=None, diff="99")]
+    found = track_mismatches(frame(spark, [*track, revised, *strangers], OBSERVATION_SCHEMA))
+    expected = [(6, "diff", 0, 5), (3, "maximumwind_p", 50, 55), (3, "diff", 0, -5), (4, "longitude_p", -61, -60)]
+    assert_same_rows(found.drop("storm_id", "observed_at"), expected)
+
+
 @pytest.mark.parametrize("limit", [categories.MAX_BROADCAST_CATEGORIES, 2])
 def test_small_and_large_indexes_give_the_codes_of_mllib(spark, tmp_path, monkeypatch, limit):
     monkeypatch.setattr(categories, "MAX_BROADCAST_CATEGORIES", limit)

@@ -50,6 +50,7 @@ STATEMENTS = {
     streams.account_totals_upsert_stream: streams_sql.ACCOUNT_TOTALS,
     storms.storm_prepare: storms_sql.PREPARED_OBSERVATIONS,
     storms.storm_cleaning_report: storms_sql.CLEANING_REPORT,
+    storms.storm_track_audit: storms_sql.TRACK_MISMATCHES,
     storms.status_index: storms_sql.STATUS_CODES,
     storms.storm_feature_vectors: storms_sql.FEATURE_VECTORS,
     storms.storm_keyed_split: storms_sql.KEYED_SPLIT,
@@ -64,6 +65,7 @@ STATEMENTS = {
     forecasts.forecast_regression_metrics: forecasts_sql.REGRESSION_METRICS,
     forecasts.forecast_area_under_roc: forecasts_sql.AREA_UNDER_ROC,
     forecasts.forecast_roc_curve: forecasts_sql.ROC_CURVE,
+    forecasts.forecast_warning_thresholds: forecasts_sql.CHEAPEST_THRESHOLDS,
     forecasts.forecast_calibration: forecasts_sql.CALIBRATION,
     forecasts.forecast_one_vs_rest_auc: forecasts_sql.ONE_VS_REST_AREA_UNDER_ROC,
     forecasts.forecast_accuracy: forecasts_sql.ACCURACY,

@@ -67,6 +67,15 @@ def test_an_export_refuses_a_folder_with_other_content(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
+@pytest.mark.parametrize("name", ["export", "export [v1] {a,b}"])
+def test_an_export_refuses_its_own_folder_once_something_else_is_in_it(spark, tmp_path, name):
+    for _ in range(2):
+        export_csv(spark.range(1), str(tmp_path / name))
+    (tmp_path / name / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError):
+        export_csv(spark.range(1), str(tmp_path / name))
+
+
 @pytest.mark.parametrize("tables", ["data_dir", "odd_dir", "empty_dir"])
 def test_exported_forecasts_read_back_exactly(spark, request, tables):
     folder = request.getfixturevalue(tables)
