@@ -13,7 +13,10 @@ pytest.register_assert_rewrite("tests.support")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone with daylight saving, so that any dependence on the session's zone shows."""
+    """A session in a zone with daylight saving, so that any dependence on the session's zone shows.
+
+    As on a cluster, a failed task gets another attempt.
+    """
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
@@ -21,7 +24,7 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
-    session = build_session("ledgerwind-tests", "local[*]", settings)
+    session = build_session("ledgerwind-tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
