@@ -31,6 +31,7 @@ def add_report_options(parser: ArgumentParser) -> None:
 
 
 def report(result: DataFrame, args: Namespace) -> None:
+    """Save the whole result if asked to, else print its first rows."""
     if args.save:
         result.write.parquet(args.save)
     else:

@@ -21,6 +21,7 @@ _BYTES_PER_BATCH = 1024**4
 
 
 def message_log(data_dir: str) -> MessageFiles:
+    """The broker's log of all topics."""
     return MessageFiles(table_path(data_dir, "payment_messages"), bytes_per_batch=_BYTES_PER_BATCH)
 
 
@@ -30,35 +31,43 @@ def message_log_at_once(data_dir: str) -> MessageFiles:
 
 
 def payment_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw messages of the payments topic."""
     return message_log(data_dir).read(spark, TOPIC)
 
 
 def payment_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Corrections that operators entered; a null field means no change."""
     return spark.read.schema(REPAIR_SCHEMA).parquet(table_path(data_dir, "payment_repairs"))
 
 
 def storm_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw training fixes, with numbers still partly as text."""
     return read_observations(spark, table_path(data_dir, "storm_observations"))
 
 
 def training_data(spark: SparkSession, data_dir: str) -> TrainingData:
+    """The observations, prepared, indexed and split for fitting models."""
     return TrainingData.from_observations(storm_observations(spark, data_dir))
 
 
 def storm_files(data_dir: str) -> Deliveries:
+    """CSV files delivered for scoring, one per row."""
     return Deliveries(table_path(data_dir, "storm_files"), bytes_per_batch=_BYTES_PER_BATCH)
 
 
 def status_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The storm classes that earlier models predicted, and what happened."""
     return spark.read.schema(STATUS_LOG_SCHEMA).parquet(table_path(data_dir, "status_forecasts"))
 
 
 def status_forecast_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`status_forecasts` as a stream."""
     log = Files(table_path(data_dir, "status_forecasts"), bytes_per_batch=_BYTES_PER_BATCH)
     return log.follow(spark, STATUS_LOG_SCHEMA)
 
 
 def intensification_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scores that earlier models gave to rapid intensification, and what happened."""
     return spark.read.schema(INTENSIFICATION_LOG_SCHEMA).parquet(table_path(data_dir, "intensification_forecasts"))
 
 

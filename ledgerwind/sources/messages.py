@@ -20,6 +20,8 @@ _OFFSET_BITS = 48
 
 
 class MessageSource(Protocol):
+    """Gives a topic's messages with the columns of :data:`MESSAGE_SCHEMA`."""
+
     def read(self, spark: SparkSession, topic: str) -> DataFrame:
         """All messages that the topic holds now."""
 

@@ -70,6 +70,8 @@ class LeastSquares:
 
 @dataclass(frozen=True)
 class LinearExperiment:
+    """The test rows with their predictions, the weights per slot, and the errors on the test rows."""
+
     predictions: DataFrame
     weights: DataFrame
     rmse: float | None
