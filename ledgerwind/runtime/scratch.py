@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from posixpath import join
 
@@ -17,6 +17,8 @@ from ledgerwind.runtime.tasks import runs_in_one_wave
 
 BROADCAST_BYTES = 64 * 1024 * 1024
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -38,12 +40,27 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
+def _stored(rows: DataFrame, parent: str) -> DataFrame:
+    folder = join(parent, uuid.uuid4().hex)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and read them back, for a costly result that several steps use."""
-    spark = rows.sparkSession
-    folder = join(scratch_folder(spark, "table"), "rows")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _stored(rows, scratch_folder(rows.sparkSession, "table"))
+
+
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Store]:
+    """Gives a function like ``materialize`` whose tables are removed when the block ends."""
+    folder = scratch_folder(spark, "working")
+    try:
+        yield lambda rows: _stored(rows, folder)
+    finally:
+        file_system, location = locate(spark, folder)
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
 
 
 def broadcast_if_small(stored: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:

@@ -13,6 +13,11 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(rows: DataFrame) -> int:
+    """A number of partitions for shuffling these rows that grows with them, whatever the session's setting."""
+    return max(shuffle_partitions(rows), rows.rdd.getNumPartitions())
+
+
 def runs_in_one_wave(rows: DataFrame) -> bool:
     """Whether a batch has so few partitions that the cluster works on most of them at the same time."""
     return not rows.isStreaming and rows.rdd.getNumPartitions() < 2 * cores(rows)
