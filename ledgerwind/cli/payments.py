@@ -11,7 +11,9 @@ from ledgerwind.payments import ledgers, quality, streams
 from ledgerwind.payments.repairs import REPAIR_SCHEMA, LedgerTable
 from ledgerwind.payments.routing import route_payments
 from ledgerwind.payments.wire import TOPIC
-from ledgerwind.sources.messages import KafkaBroker, MessageFiles, MessageSource
+from ledgerwind.sources.messages import MESSAGES_PER_BATCH, KafkaBroker, MessageFiles, MessageSource
+from ledgerwind.streaming.ordering import LAG_SECONDS, late_messages
+from ledgerwind.streaming.replay import OrderedReplay
 from ledgerwind.streaming.sinks import ConsoleSink, CsvSink, ParquetSink, Sink
 
 _ROUTES = {
@@ -21,6 +23,7 @@ _ROUTES = {
     "gated": streams.route_through_gate,
     "deduplicated": streams.route_without_retries,
 }
+_ROUTE_OPTIONS = {"strict": ["ledgers"], "audit": ["gated"], "lag": ["gated", "deduplicated"]}
 _TRACKERS = {
     "audit": streams.track_batch_audit,
     "hours": streams.track_hourly_totals,
@@ -41,7 +44,22 @@ def add_commands(commands) -> None:
     add_stream_options(parser)
     parser.add_argument("--to", choices=_ROUTES, default="ledgers", help="kind of output (default: ledgers)")
     parser.add_argument("--output", required=True, help="output folder")
-    parser.add_argument("--strict", action="store_true", help="stop at an invalid sort code (only with --to ledgers)")
+    parser.add_argument("--strict", action="store_true", default=None, help="ledgers: stop at an invalid sort code")
+    parser.add_argument("--audit", metavar="FOLDER", help="gated: the audit table (default: in the checkpoint)")
+    parser.add_argument(
+        "--lag", type=float, help=f"gated, deduplicated: seconds to wait for late messages (default: {LAG_SECONDS})"
+    )
+
+    parser = _add_topic_command(commands, "replay", _replay)
+    parser.add_argument("mode", choices=streams.REPLAY_MODES)
+    parser.add_argument("--output", required=True, help="the table's folder")
+    parser.add_argument("--checkpoint", required=True, help="folder for the sorted archive and the replay's progress")
+    parser.add_argument("--max-messages", type=int, default=MESSAGES_PER_BATCH, help="in one micro-batch")
+    parser.add_argument("--stop-after", type=int, help="micro-batches to handle (default: all)")
+
+    parser = add_command(commands, "late", _late)
+    parser.add_argument("--checkpoint", required=True, help="checkpoint of a gated or deduplicated stream")
+    add_report_options(parser)
 
     parser = _add_topic_command(commands, "fan-out", _fan_out)
     add_stream_options(parser)
@@ -71,9 +89,10 @@ def add_commands(commands) -> None:
     parser = _add_topic_command(commands, "repair", _repair)
     parser.add_argument("--repairs", required=True, help="Parquet table of corrections")
     parser.add_argument("--table", required=True, help="the ledger table's folder; loaded from the topic if new")
+    parser.add_argument("--compact", action="store_true", help="then rewrite the ledger folders without moved payments")
 
     parser = add_command(commands, "compact", _compact)
-    parser.add_argument("--csv", required=True, help="folder of headed CSV files of payments with message_id")
+    parser.add_argument("--csv", required=True, help="folder of headed CSV files of payments, such as the gate's")
     parser.add_argument("--output", required=True, help="the compacted table's folder")
 
 
@@ -121,13 +140,25 @@ def _archive(spark: SparkSession, args: Namespace) -> None:
 
 def _route(spark: SparkSession, args: Namespace) -> None:
     """Follow a topic and append its routed payments to an output."""
-    if args.strict and args.to != "ledgers":
-        args.usage_error("--strict needs --to ledgers")
-    options = {"strict": True} if args.strict else {}
+    options = {name: getattr(args, name) for name in _ROUTE_OPTIONS if getattr(args, name) is not None}
+    for name in options:
+        if args.to not in _ROUTE_OPTIONS[name]:
+            args.usage_error(f"--{name} needs --to {' or '.join(_ROUTE_OPTIONS[name])}")
     job = _ROUTES[args.to]
     job(spark, _source(args), args.topic, args.output, args.checkpoint, args.trigger, **options).awaitTermination()
 
 
+def _replay(spark: SparkSession, args: Namespace) -> None:
+    """Run an archive in broker order through the gate or retry suppression, in micro-batches that can be resumed."""
+    replay = OrderedReplay(_source(args), args.max_messages, args.stop_after)
+    streams.replay_archive(spark, replay, args.topic, args.mode, args.output, args.checkpoint).awaitTermination()
+
+
+def _late(spark: SparkSession, args: Namespace) -> None:
+    """List the messages that came too late for a stream to put them in order."""
+    report(late_messages(spark, args.checkpoint), args)
+
+
 def _fan_out(spark: SparkSession, args: Namespace) -> None:
     """Send a topic's routed payments to several sinks side by side."""
     streams.route_to_sinks(spark, _source(args), args.topic, args.sink, args.checkpoint, args.trigger, args.keep).wait()
@@ -160,9 +191,13 @@ def _repair(spark: SparkSession, args: Namespace) -> None:
     if not table.is_loaded():
         table.load(route_payments(messages, args.topic))
     table.merge(messages, spark.read.schema(REPAIR_SCHEMA).parquet(args.repairs))
+    if args.compact:
+        table.compact()
     table.read().groupBy("outcome").count().show()
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite a CSV sink's small files as one ledger table without repeated batches."""
-    ledgers.compact_csv_folder(spark, args.csv, args.output).groupBy("Ledger", "copies").count().show()
+    """Turn a CSV sink's small files into one table. Rows with a message_id are kept once, others as written."""
+    header = spark.read.csv(args.csv, header=True, multiLine=True, recursiveFileLookup=True).columns
+    compact = ledgers.compact_csv_folder if "message_id" in header else ledgers.compact_gated_folder
+    compact(spark, args.csv, args.output).groupBy("Ledger").count().show()

@@ -1,4 +1,4 @@
-"""Commands for forecast logs and for the ready-made queries."""
+"""Commands for forecast logs, stored tables and the ready-made queries."""
 
 from __future__ import annotations
 
@@ -13,6 +13,7 @@ from ledgerwind.forecasts.tracking import track_monthly_accuracy
 from ledgerwind.plans import forecasts, ledgers, models, payments, storms, streams
 from ledgerwind.sources.tables import Files
 from ledgerwind.storage.csv_files import export_csv
+from ledgerwind.storage.keyed_table import superseded_folders
 
 QUERIES = {
     name: function
@@ -32,6 +33,9 @@ def add_commands(commands) -> None:
     parser.add_argument("--table", required=True, help="Parquet file or folder")
     parser.add_argument("--output", required=True, help="folder for the CSV files")
 
+    parser = add_command(commands, "superseded", _superseded)
+    parser.add_argument("--table", required=True, help="folder of an upserted table")
+
     parser = add_command(commands, "query", _query)
     parser.add_argument("name", choices=QUERIES, metavar="NAME", help="one of the queries below")
     parser.add_argument("data_dir", metavar="DATA_DIR", help="folder that holds the tables as NAME.parquet")
@@ -51,6 +55,12 @@ def _export(spark: SparkSession, args: Namespace) -> None:
     export_csv(spark.read.parquet(args.table), args.output)
 
 
+def _superseded(spark: SparkSession, args: Namespace) -> None:
+    """Print the folders of an upserted table that are no longer needed, one per line."""
+    for folder in superseded_folders(spark, args.table):
+        print(folder)
+
+
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query over a folder of tables."""
     report(QUERIES[args.name](spark, args.data_dir), args)

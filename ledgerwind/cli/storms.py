@@ -13,6 +13,7 @@ from ledgerwind.storms.deliveries import Deliveries
 from ledgerwind.storms.features import TASKS, TrainingData
 from ledgerwind.storms.forest import Forest, ForestSettings, run_forest_experiment
 from ledgerwind.storms.observations import read_observations
+from ledgerwind.storms.refresh import ModelReleases, refresh_forest
 from ledgerwind.storms.regression import logistic_weights, run_linear_experiment
 
 _TASKS = {task.name: task for task in TASKS}
@@ -41,6 +42,13 @@ def add_commands(commands) -> None:
     parser.add_argument("--model", required=True, help="folder of a saved intensification forest")
     add_stream_options(parser)
 
+    parser = add_command(commands, "refresh", _refresh)
+    _add_observation_options(parser)
+    parser.add_argument("--model", required=True, help="the current forest, trained on these observations")
+    parser.add_argument("--files", required=True, help="folder of delivered CSV files, or a table of them")
+    parser.add_argument("--files-format", default="csv", help="csv (default) for a folder, else the table's format")
+    parser.add_argument("--releases", required=True, help="folder that gets the better forest as its next release")
+
     parser = _add_delivery_command(commands, "track-fixes", _track_fixes)
     add_stream_options(parser)
 
@@ -118,6 +126,14 @@ def _score_stream(spark: SparkSession, args: Namespace) -> None:
     scoring.score_arriving_files(forest, files, args.output, args.checkpoint, args.trigger).awaitTermination()
 
 
+def _refresh(spark: SparkSession, args: Namespace) -> None:
+    """Retrain the intensification forest with delivered storms, and publish the better of the two."""
+    current, releases = Forest.load(spark, args.model), ModelReleases(spark, args.releases)
+    files = Deliveries(args.files, args.files_format).read(spark)
+    refresh_forest(current, _observations(spark, args), files, releases).show()
+    print(f"Published: {releases.published()}")
+
+
 def _track_fixes(spark: SparkSession, args: Namespace) -> None:
     """Keep a table of the latest delivered version of every storm fix."""
     track_current_fixes(_deliveries(args).stream(spark), args.output, args.checkpoint, args.trigger).awaitTermination()

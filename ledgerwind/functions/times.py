@@ -6,6 +6,8 @@ fall into a daylight-saving gap. Nothing here looks at that zone.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,6 +23,11 @@ def parse_timestamp(text: Column, years: str = ANY_YEAR) -> Column:
     return F.when(matches(text, years + _AFTER_YEAR), text.try_cast("timestamp_ntz"))
 
 
+def clock_time(moment: datetime | None) -> Column:
+    """A zone-less literal. ``lit`` would read the moment in this machine's zone."""
+    return F.lit(moment and moment.isoformat()).cast("timestamp_ntz")
+
+
 def seconds(count: int) -> Column:
     """An interval to add to or subtract from a timestamp."""
     return F.expr(f"INTERVAL {count:d} SECONDS")

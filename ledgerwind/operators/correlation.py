@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwind.runtime.frames import small_table
-from ledgerwind.runtime.tasks import in_few_tasks
+from ledgerwind.runtime.tasks import task_team
 
 # What one task knows of the columns numbered a and b: its rows, their means, and the sums of products of
 # their distances from those means.
@@ -55,31 +55,33 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
                 }
             )
 
-    parts = in_few_tasks(rows.select(*names)).mapInArrow(centred_moments, _MOMENT_SCHEMA)
+    parts = rows.select(*names).mapInArrow(centred_moments, _MOMENT_SCHEMA).select("*", task_team())
+    moments = _merge_moments(_merge_moments(parts, ["a", "b", "team"]), ["a", "b"])
+    ratio = F.try_divide("ab", F.sqrt("aa") * F.sqrt("bb"))
+    correlation = F.when(ratio.isNotNull() & ~F.isnan(ratio), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), ratio)))
+    figures = moments.select("a", "b", F.col("n").alias("observations"), correlation.alias("correlation"))
     pairs = small_table(
         rows.sparkSession,
         [(a, b, name_a, name_b) for (a, name_a), (b, name_b) in combinations(enumerate(names), 2)],
         "a int, b int, column_a string, column_b string",
     )
-    return pairs.join(_merge_moments(parts), ["a", "b"], "left").drop("a", "b").fillna({"observations": 0})
+    return pairs.join(figures, ["a", "b"], "left").drop("a", "b").fillna({"observations": 0})
 
 
-def _merge_moments(parts: DataFrame) -> DataFrame:
-    """Add the tasks' sums up, each corrected for how far its own means lie from the overall ones."""
-    pair, n = Window.partitionBy("a", "b"), F.col("n")
-    offsets = {
-        f"offset_{side}": F.col(f"mean_{side}") - F.sum(n * F.col(f"mean_{side}")).over(pair) / F.sum(n).over(pair)
-        for side in "ab"
-    }
+def _merge_moments(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the parts' sums up, each corrected for how far its own means lie from the common ones."""
+    group, n = Window.partitionBy(*keys), F.col("n")
 
-    def total(left: str, right: str) -> Column:
-        return F.sum(F.col(left + right) + n * F.col(f"offset_{left}") * F.col(f"offset_{right}"))
+    def common_mean(side: str) -> Column:
+        mean = F.col(f"mean_{side}")
+        # Rounding must not make a constant column vary.
+        is_constant = F.min(mean).over(group) == F.max(mean).over(group)
+        return F.when(is_constant, mean).otherwise(F.sum(n * mean).over(group) / F.sum(n).over(group))
 
-    def varies(side: str) -> Column:
-        return (F.max(side + side) > 0) | (F.min(f"mean_{side}") < F.max(f"mean_{side}"))
+    def total(sides: str) -> Column:
+        left, right = (F.col(f"mean_{side}") - F.col(f"common_{side}") for side in sides)
+        return F.sum(F.col(sides) + n * left * right).alias(sides)
 
-    ratio = F.try_divide(total("a", "b"), F.sqrt(total("a", "a")) * F.sqrt(total("b", "b")))
-    defined = varies("a") & varies("b") & ratio.isNotNull() & ~F.isnan(ratio)
-    correlation = F.when(defined, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), ratio)))
-    pairs = parts.withColumns(offsets).groupBy("a", "b")
-    return pairs.agg(F.sum(n).alias("observations"), correlation.alias("correlation"))
+    centred = parts.withColumns({f"common_{side}": common_mean(side) for side in "ab"})
+    means = (F.first(f"common_{side}").alias(f"mean_{side}") for side in "ab")
+    return centred.groupBy(*keys).agg(F.sum(n).alias("n"), *means, *map(total, ("aa", "bb", "ab")))

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwind.functions.numbers import double_array
-from ledgerwind.runtime.tasks import in_few_tasks
+from ledgerwind.runtime.tasks import task_team
 
 # A KLL sketch of this size misses a rank by 0.014% at one standard deviation.
 QUANTILE_SKETCH_SIZE = 8192
@@ -19,17 +19,20 @@ def one_value_per_row(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.unpivot([], list(columns), "feature", "value").withColumn("value", F.col("value").cast("double"))
 
 
+def quantile_sketches(
+    rows: DataFrame, by: Sequence[str], value: Column, kind: str = "double", size: int = QUANTILE_SKETCH_SIZE
+) -> DataFrame:
+    """Per group with a value: their ``count`` and a KLL ``sketch`` of ``double`` or ``bigint`` values."""
+    teams = rows.groupBy(*by, task_team()).agg(
+        F.count(value).alias("count"), F.call_function(f"kll_sketch_agg_{kind}", value, F.lit(size)).alias("sketch")
+    )
+    merged = F.call_function(f"kll_merge_agg_{kind}", F.col("sketch"), F.lit(size))
+    return teams.where(F.col("count") > 0).groupBy(*by).agg(F.sum("count").alias("count"), merged.alias("sketch"))
+
+
 def equal_frequency_cuts(rows: DataFrame, columns: Sequence[str], bins: int) -> DataFrame:
     """Per ``feature``, the values that divide it into equally filled bins, each within 0.1% of its true rank."""
     quantiles = F.kll_sketch_get_quantile_double("sketch", double_array(cut / bins for cut in range(1, bins)))
-    cuts = (
-        one_value_per_row(in_few_tasks(rows), columns)
-        .groupBy("feature")
-        .agg(
-            F.count("value").alias("observations"),
-            F.kll_sketch_agg_double("value", QUANTILE_SKETCH_SIZE).alias("sketch"),
-        )
-        .where(F.col("observations") > 0)
-        .select("feature", "observations", F.posexplode(quantiles))
-    )
+    sketches = quantile_sketches(one_value_per_row(rows, columns), ["feature"], F.col("value"))
+    cuts = sketches.select("feature", F.col("count").alias("observations"), F.posexplode(quantiles))
     return cuts.select("feature", (F.col("pos") + 1).alias("cut_no"), "observations", F.col("col").alias("cut_value"))

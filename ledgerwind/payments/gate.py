@@ -7,6 +7,8 @@ payments, and :class:`ledgerwind.payments.ledgers.LedgerSink` avoids them.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,16 +17,15 @@ from ledgerwind.operators.records import all_present
 from ledgerwind.payments.routing import ODD_LEDGER, PAYMENT_COLUMNS, assign_ledger
 from ledgerwind.payments.wire import FIELDS, parse_payments
 from ledgerwind.runtime.scratch import broadcast_if_small, materialize, reused
-from ledgerwind.storage.batches import VersionFolders, batch_writer
+from ledgerwind.storage.batches import batch_writer
 from ledgerwind.storage.csv_files import csv_options
 from ledgerwind.storage.keyed_table import KeyedTable
-from ledgerwind.streaming.sinks import BatchSink
+from ledgerwind.streaming.ordering import OrderedSink
 
 BATCH_SECONDS = 20
 GATE_LEDGER = ODD_LEDGER
 ARRIVAL_ORDER = ("logged_at", "message_id")
 
-_GATE_SCHEMA = "batch_id bigint, gate_message_id bigint, is_open boolean"
 _AUDIT_SCHEMA = (
     "batch_id bigint, batch_start timestamp_ntz, messages bigint, payments bigint, "
     "first_message_id bigint, first_ledger string, processed_at timestamp_ltz"
@@ -48,38 +49,6 @@ def _gates(payments: DataFrame) -> DataFrame:
     )
 
 
-class GatedCsvSink(BatchSink):
-    """Appends the batches that pass the gate to a folder of headed CSV files.
-
-    The stream must hold routed payments with ``logged_at`` and ``message_id``. A batch that is spread over
-    several micro-batches keeps the decision made in the first of them. Decisions are kept in
-    ``state_folder`` for ``memory_seconds`` of broker time.
-    """
-
-    name = "gated"
-
-    def __init__(self, spark: SparkSession, folder: str, state_folder: str, memory_seconds: int = 3600):
-        self.folder = folder
-        self._decisions = VersionFolders(spark, state_folder, _GATE_SCHEMA)
-        self._memory_batches = memory_seconds // BATCH_SECONDS
-
-    def write(self, batch: DataFrame, batch_id: int) -> None:
-        with reused(_with_batch_id(batch)) as payments:
-            open_batches = self._decide(payments, micro_batch=batch_id).where("is_open").select("batch_id")
-            passed = payments.join(broadcast_if_small(open_batches), "batch_id", "left_semi")
-            writer = batch_writer(passed.select(*PAYMENT_COLUMNS), batch_id)
-            writer.options(**csv_options(header=True)).csv(self.folder)
-
-    def _decide(self, payments: DataFrame, micro_batch: int) -> DataFrame:
-        """Store and return the recent decisions, with new ones for the batches that have none yet."""
-        horizon = payments.agg(F.min("batch_id") - self._memory_batches).scalar()
-        is_recent = F.col("batch_id") >= F.coalesce(horizon, "batch_id")
-        earlier = self._decisions.latest(before=micro_batch).where(is_recent)
-        self._decisions.write(_gates(payments).join(earlier, "batch_id", "left_anti").union(earlier), micro_batch)
-        self._decisions.discard_before(micro_batch - 1)
-        return self._decisions.read([micro_batch])
-
-
 def gate_errors(payments: DataFrame) -> DataFrame:
     """The routed payments that the gate treats wrongly, so that they can be rebooked.
 
@@ -101,16 +70,21 @@ def gate_errors(payments: DataFrame) -> DataFrame:
     )
 
 
-def batch_audit(messages: DataFrame) -> DataFrame:
-    """Per batch of a topic: its messages, how many are payments, the first of those, and the clock time."""
-    parsed = _with_batch_id(assign_ledger(parse_payments(messages, keep=ARRIVAL_ORDER)))
+def _parsed(messages: DataFrame) -> DataFrame:
+    return _with_batch_id(assign_ledger(parse_payments(messages, keep=ARRIVAL_ORDER)))
+
+
+def _batch_summaries(parsed: DataFrame) -> DataFrame:
     is_payment = all_present(FIELDS)
-    batches = parsed.groupBy("batch_id").agg(
+    return parsed.groupBy("batch_id").agg(
         F.count("*").alias("messages"),
         F.count_if(is_payment).alias("payments"),
         F.min(F.when(is_payment, F.struct(*ARRIVAL_ORDER, "Ledger"))).alias("first"),
     )
-    return batches.select(
+
+
+def _audit_columns() -> list[str | Column]:
+    return [
         "batch_id",
         _batch_start(),
         "messages",
@@ -118,9 +92,78 @@ def batch_audit(messages: DataFrame) -> DataFrame:
         F.col("first.message_id").alias("first_message_id"),
         F.col("first.Ledger").alias("first_ledger"),
         F.current_timestamp().alias("processed_at"),
-    )
+    ]
+
+
+def batch_audit(messages: DataFrame) -> DataFrame:
+    """Per batch of a topic: its messages, how many are payments, the first of those, and the clock time."""
+    return _batch_summaries(_parsed(messages)).select(*_audit_columns())
 
 
 def audit_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The stored form of :func:`batch_audit`."""
     return KeyedTable(spark, folder, _AUDIT_SCHEMA, ["batch_id"])
+
+
+def gate_audit_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """The gate's own audit: as :func:`audit_table`, with the number of payments ``written``.
+
+    ``overtaken`` is a payment that came after its batch was decided, and would have decided it the other way.
+    """
+    more = "written bigint, first_logged_at timestamp_ntz, overtaken struct<logged_at: timestamp_ntz, message_id: long>"
+    return KeyedTable(spark, folder, f"{_AUDIT_SCHEMA}, {more}", ["batch_id"])
+
+
+def _opens(payment: Column) -> Column:
+    return payment.Ledger.eqNullSafe(GATE_LEDGER)
+
+
+def _updated_audit(summaries: DataFrame, audit: DataFrame) -> DataFrame:
+    """The audit rows of the summarised batches, with what they held before. A decision once made stands."""
+    known, arrived = F.col("known"), F.col("first")
+    stored = zip((known.first_logged_at, known.first_message_id, known.first_ledger), (*ARRIVAL_ORDER, "Ledger"))
+    decider = F.when(known.payments > 0, F.struct(*(value.alias(name) for value, name in stored)))
+    is_overtaken = (arrived < decider) & (_opens(arrived) != _opens(decider))
+    merged = summaries.join(audit.select("batch_id", F.struct("*").alias("known")), "batch_id", "left").select(
+        "batch_id",
+        *((F.col(name) + F.coalesce(known[name], F.lit(0))).alias(name) for name in ("messages", "payments")),
+        F.when(is_overtaken, decider).otherwise(F.least(arrived, decider)).alias("first"),
+        F.least(F.when(is_overtaken, arrived.dropFields("Ledger")), known.overtaken).alias("overtaken"),
+    )
+    written = F.when(_opens(F.col("first")), F.col("payments")).otherwise(0).alias("written")
+    return merged.select(*_audit_columns(), written, F.col("first.logged_at").alias("first_logged_at"), "overtaken")
+
+
+class GatedCsvSink(OrderedSink):
+    """Appends the batches of one topic's messages that pass the gate to a folder of headed CSV files.
+
+    The :func:`gate_audit_table` in ``audit_folder`` is also the gate's memory, so the two cannot disagree, and a
+    payment follows its batch's decision however late it comes. Each message is parsed once.
+    """
+
+    name = "gated"
+
+    def __init__(self, spark: SparkSession, folder: str, audit_folder: str):
+        self.folder = folder
+        self._audit = gate_audit_table(spark, audit_folder)
+
+    def handle(self, messages: DataFrame, step: int, settled: datetime | None) -> DataFrame:
+        with reused(_parsed(messages)) as parsed:
+            concerned = F.col("batch_id").between(*parsed.agg(F.min("batch_id"), F.max("batch_id")).first())
+            known = self._audit.read(before=step).where(concerned)
+            self._audit.upsert(_updated_audit(_batch_summaries(parsed), known), step)
+            audited = self._audit.upserted(step)
+            open_batches = broadcast_if_small(audited.where(F.col("written") > 0).select("batch_id"))
+            self._append(parsed.where(all_present(FIELDS)).join(open_batches, "batch_id", "left_semi"), step)
+        overtaken = audited.select("overtaken.*", F.col("first_message_id").alias("overtaken_by"))
+        return overtaken.dropna().join(known.select("overtaken.message_id"), "message_id", "left_anti")
+
+    def _append(self, passed: DataFrame, step: int) -> None:
+        batch_writer(passed.select(*PAYMENT_COLUMNS), step).options(**csv_options(header=True)).csv(self.folder)
+
+
+class GatedTableSink(GatedCsvSink):
+    """The gate with a Parquet table as its output, in which payments keep their message's id and time."""
+
+    def _append(self, passed: DataFrame, step: int) -> None:
+        batch_writer(passed.select("message_id", "logged_at", *PAYMENT_COLUMNS), step).parquet(self.folder)

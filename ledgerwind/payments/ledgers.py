@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from ledgerwind.payments.routing import EVEN_LEDGER, ODD_LEDGER, ROUTED_SCHEMA
+from ledgerwind.payments.routing import EVEN_LEDGER, ODD_LEDGER, PAYMENT_SCHEMA, ROUTED_SCHEMA
 from ledgerwind.runtime.folders import exists, replace_output
 from ledgerwind.storage.batches import batch_writer, read_batches
+from ledgerwind.storage.compaction import CompactedTable
 from ledgerwind.storage.csv_files import read_csv
 from ledgerwind.streaming.sinks import BatchSink
 
@@ -100,3 +101,13 @@ def compact_csv_folder(spark: SparkSession, csv_folder: str, table_folder: str)
     sized = with_destination(unique).hint("rebalance", "destination")
     replace_output(spark, sized.write.format("parquet").partitionBy("destination"), table_folder)
     return read_batches(spark, table_folder, f"{ROUTED_SCHEMA}, copies bigint").drop("destination")
+
+
+def compact_gated_folder(spark: SparkSession, csv_folder: str, table_folder: str) -> DataFrame:
+    """Add the new headed CSV files of nine-column payments, as the gate writes them, to a table of few large files.
+
+    Equal payments stay as often as they were written. The gate may keep running. Returns the whole table.
+    """
+    table = CompactedTable(spark, table_folder, PAYMENT_SCHEMA)
+    table.absorb(csv_folder)
+    return table.read()

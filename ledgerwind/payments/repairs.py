@@ -73,6 +73,13 @@ class LedgerTable:
         corrections = newest_corrections(self._logged_repairs()).join(concerned, "message_id", "left_semi")
         self._payments.upsert(repaired_payments(messages, corrections))
 
+    def compact(self) -> None:
+        """Rewrite the table, so that a moved payment also leaves the files of its old ledger's folder.
+
+        This costs a pass over all payments, where :meth:`merge` writes only the repaired ones.
+        """
+        self._payments.compact()
+
     def read(self) -> DataFrame:
         """The current payments. One whose ledger was corrected appears under its new ledger only."""
         return self._payments.read()

@@ -4,69 +4,81 @@ Every copy, booked or not, starts the ten minutes anew. ``dropDuplicatesWithinWa
 first copy and by micro-batch, and session windows hold rows back, so neither gives this rule.
 
 Time is cut into slots as long as the retry window. Within a slot only a payload's first copy can be new,
-and it is unless the previous slot holds a copy close enough. That is one aggregation by payload and slot,
-which tasks combine before the shuffle, so a flood of one payload burdens no single task.
+and it is unless the previous slot holds a copy close enough. That is one aggregation of digests by slot,
+which tasks combine before the shuffle, so a flood of one payload burdens no single task. Only the few slots
+with a retry are joined back to the messages.
 """
 
 from __future__ import annotations
 
+from datetime import datetime
+from posixpath import join
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwind.functions.times import interval_number, seconds
+from ledgerwind.functions.times import clock_time, interval_number, seconds
 from ledgerwind.payments.routing import PAYMENT_SCHEMA, route_payments
-from ledgerwind.runtime.scratch import reused
+from ledgerwind.runtime.scratch import broadcast_if_small
 from ledgerwind.storage.batches import VersionFolders, batch_writer, read_batches
-from ledgerwind.streaming.sinks import BatchSink
+from ledgerwind.streaming.ordering import OrderedSink
 
 RETRY_SECONDS = 600
-MESSAGE_COLUMNS = ("logged_at", "message_id", "topic", "payload")
+BOOKED_SCHEMA = f"message_id bigint, logged_at timestamp_ntz, {PAYMENT_SCHEMA}"
 
-_SIGHTING_SCHEMA = "digest binary, seen_at timestamp_ntz"
-_BOOKED_SCHEMA = f"message_id bigint, logged_at timestamp_ntz, {PAYMENT_SCHEMA}"
+_SIGHTING_SCHEMA = "digest binary, logged_at timestamp_ntz, message_id bigint, is_new boolean"
+_CONTESTED_SCHEMA = (
+    "digest binary, slot bigint, original struct<logged_at: timestamp_ntz, message_id: bigint>, overtaken_by bigint"
+)
 
 
 def _digest() -> Column:
     return F.unhex(F.sha2("payload", 256)).alias("digest")
 
 
-def drop_retries(messages: DataFrame, window: int = RETRY_SECONDS, sightings: DataFrame | None = None) -> DataFrame:
-    """The messages that do not repeat a payload logged at most ``window`` seconds before them.
+def _slot(window: int) -> Column:
+    return interval_number(F.col("logged_at"), window)
+
+
+def contested_slots(sightings: DataFrame, window: int) -> DataFrame:
+    """The payloads and slots in which a new message must not be booked.
 
-    ``sightings``, from :func:`recent_sightings`, stand for the messages handled earlier.
+    ``original`` is the slot's one new message that is no retry, if any. It is ``overtaken_by`` a later copy if that
+    was handled before it, and so has been booked in its place.
     """
-    slot = interval_number(F.col("logged_at"), window)
-    hashed = messages.select(_digest(), slot.alias("slot"), F.struct(*MESSAGE_COLUMNS).alias("message"))
-    # A message is a candidate in its own slot and a witness in the next.
-    is_witness = F.col("ahead") == 1
-    entries = hashed.withColumn("ahead", F.explode(F.lit([0, 1]))).select(
+    ahead, is_new, message = F.col("ahead"), F.col("is_new"), F.struct("logged_at", "message_id")
+    # Every message is a witness for the next slot, and one that was handled earlier also for the previous one.
+    entries = sightings.withColumn("ahead", F.explode(F.when(is_new, F.lit([0, 1])).otherwise(F.lit([-1, 0, 1]))))
+    slots = entries.groupBy("digest", (_slot(window) + ahead).alias("slot")).agg(
+        F.count_if(is_new & (ahead == 0)).alias("arrivals"),
+        F.min(F.when(ahead == 0, message.withField("is_new", is_new))).alias("first"),
+        F.max(F.when(ahead == 1, F.col("logged_at"))).alias("preceding"),
+        F.min(F.when(~is_new & (ahead < 1), message)).alias("following"),
+    )
+    first, following = F.col("first"), F.col("following")
+    is_original = first.is_new & ~(F.col("preceding") >= first.logged_at - seconds(window)).eqNullSafe(True)
+    is_overtaken = is_original & (following.logged_at <= first.logged_at + seconds(window)).eqNullSafe(True)
+    return slots.where(F.col("arrivals") > (is_original & ~is_overtaken).cast("int")).select(
         "digest",
-        (F.col("slot") + F.col("ahead")).alias("slot"),
-        F.when(~is_witness, F.col("message")).alias("message"),
-        F.when(is_witness, F.col("message.logged_at")).alias("seen_at"),
+        "slot",
+        F.when(is_original, first.dropFields("is_new")).alias("original"),
+        F.when(is_overtaken, following.message_id).alias("overtaken_by"),
     )
-    if sightings is not None:
-        seen_slot = interval_number(F.col("seen_at"), window)
-        witnesses = sightings.withColumn("slot", F.explode(F.array(seen_slot, seen_slot + 1)))
-        entries = entries.unionByName(witnesses, allowMissingColumns=True)
-    firsts = entries.groupBy("digest", "slot").agg(F.min("message").alias("message"), F.max("seen_at").alias("seen_at"))
-    is_retry = F.col("seen_at") >= F.col("message.logged_at") - seconds(window)
-    return firsts.where(F.col("message").isNotNull() & ~is_retry.eqNullSafe(True)).select("message.*")
 
 
-def recent_sightings(messages: DataFrame, earlier: DataFrame, window: int) -> DataFrame:
-    """When each payload was last seen, for those seen within ``window`` seconds of the newest of the messages."""
-    sightings = messages.select(_digest(), F.col("logged_at").alias("seen_at")).unionByName(earlier)
-    horizon = messages.agg(F.max("logged_at") - seconds(window)).scalar()
-    recent = sightings.where(F.col("seen_at") >= F.coalesce(horizon, "seen_at"))
-    return recent.groupBy("digest").agg(F.max("seen_at").alias("seen_at"))
+def drop_retries(messages: DataFrame, contested: DataFrame, window: int) -> DataFrame:
+    """The messages to book, given their stored :func:`contested_slots`."""
+    keyed = messages.select("*", _digest(), _slot(window).alias("slot"))
+    booked_id = F.when(contested.overtaken_by.isNull(), contested.original.message_id)
+    loses = [keyed.digest == contested.digest, keyed.slot == contested.slot, ~keyed.message_id.eqNullSafe(booked_id)]
+    return keyed.join(broadcast_if_small(contested), loses, "left_anti").drop("digest", "slot")
 
 
-class RetryFilterSink(BatchSink):
+class RetryFilterSink(OrderedSink):
     """Routes a stream of one topic's messages and appends the payments that are no retries to a folder.
 
     Retries are dropped before parsing, as equal payloads are routed alike. Digests are kept in
-    ``state_folder`` for one retry window, which is enough for micro-batches that follow broker order.
+    ``state_folder`` until they are a retry window older than every message that is still expected.
     """
 
     name = "deduplicated"
@@ -75,18 +87,24 @@ class RetryFilterSink(BatchSink):
         self.folder = folder
         self._topic = topic
         self._window = window
-        self._sightings = VersionFolders(spark, state_folder, _SIGHTING_SCHEMA)
+        self._sightings = VersionFolders(spark, join(state_folder, "sightings"), _SIGHTING_SCHEMA)
+        self._contested = VersionFolders(spark, join(state_folder, "contested"), _CONTESTED_SCHEMA)
+
+    def handle(self, messages: DataFrame, step: int, settled: datetime | None) -> DataFrame:
+        earlier = self._sightings.latest(before=step).withColumn("is_new", F.lit(False))
+        if settled:
+            earlier = earlier.where(F.col("logged_at") >= clock_time(settled) - seconds(self._window))
+        self._sightings.write(earlier.union(messages.select(_digest(), "logged_at", "message_id", F.lit(True))), step)
+        self._contested.write(contested_slots(self._sightings.read([step]), self._window), step)
+        contested = self._contested.read([step])
 
-    def write(self, batch: DataFrame, batch_id: int) -> None:
-        earlier = self._sightings.latest(before=batch_id)
-        with reused(batch.select(*MESSAGE_COLUMNS)) as messages:
-            fresh = drop_retries(messages, self._window, earlier)
-            payments = route_payments(fresh, self._topic, keep=("message_id", "logged_at"))
-            batch_writer(payments, batch_id).parquet(self.folder)
-            self._sightings.write(recent_sightings(messages, earlier, self._window), batch_id)
-        self._sightings.discard_before(batch_id - 1)
+        fresh = drop_retries(messages, contested, self._window)
+        batch_writer(route_payments(fresh, self._topic, keep=("message_id", "logged_at")), step).parquet(self.folder)
+        self._sightings.discard_before(self._sightings.newest(before=step) or 0)
+        self._contested.discard_before(step)
+        return contested.where(F.col("overtaken_by").isNotNull()).select("original.*", "overtaken_by")
 
 
 def read_booked_payments(spark: SparkSession, folder: str) -> DataFrame:
     """What a :class:`RetryFilterSink` has written."""
-    return read_batches(spark, folder, _BOOKED_SCHEMA)
+    return read_batches(spark, folder, BOOKED_SCHEMA)

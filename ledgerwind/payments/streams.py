@@ -11,19 +11,25 @@ from collections.abc import Sequence
 from posixpath import join
 from urllib.parse import quote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerwind.payments.gate import ARRIVAL_ORDER, GatedCsvSink, audit_table, batch_audit
+from ledgerwind.payments.gate import GatedCsvSink, GatedTableSink, audit_table, batch_audit
 from ledgerwind.payments.ledgers import LedgerSink
-from ledgerwind.payments.retries import MESSAGE_COLUMNS, RETRY_SECONDS, RetryFilterSink
+from ledgerwind.payments.retries import BOOKED_SCHEMA, RETRY_SECONDS, RetryFilterSink
 from ledgerwind.payments.routing import route_payments
 from ledgerwind.payments.totals import account_totals, account_totals_table, hourly_totals, hourly_totals_table
+from ledgerwind.runtime.folders import exists, full_uri, read_text, write_text
 from ledgerwind.sources.messages import MessageSource
-from ledgerwind.streaming.control import StreamGroup, fan_out, start_stream
+from ledgerwind.storage.batches import read_batches
+from ledgerwind.streaming.control import CATCH_UP, StreamGroup, fan_out, refuse_foreign_output, start_stream
+from ledgerwind.streaming.ordering import LAG_SECONDS, OrderedSink, start_in_order
+from ledgerwind.streaming.replay import OrderedReplay
 from ledgerwind.streaming.sinks import ConsoleSink, CsvSink, ParquetSink, Sink, UpsertSink
 
+REPLAY_MODES = ("gate", "dedup")
+
 
 def archive_topic(
     spark: SparkSession, source: MessageSource, topic: str, output: str, checkpoint: str, trigger: str | None = None
@@ -96,32 +102,84 @@ def route_to_ledgers(
     return start_stream(payments, LedgerSink(output), checkpoint, trigger)
 
 
+def _follow_in_order(
+    spark: SparkSession,
+    source: MessageSource | OrderedReplay,
+    topic: str,
+    sink: OrderedSink,
+    checkpoint: str,
+    trigger: str | None,
+    lag: float,
+) -> StreamingQuery:
+    if isinstance(source, OrderedReplay):
+        return source.start(spark, topic, sink, checkpoint, trigger)
+    return start_in_order(source.stream(spark, topic), sink, checkpoint, trigger, lag)
+
+
 def route_through_gate(
-    spark: SparkSession, source: MessageSource, topic: str, output: str, checkpoint: str, trigger: str | None = None
+    spark: SparkSession,
+    source: MessageSource | OrderedReplay,
+    topic: str,
+    output: str,
+    checkpoint: str,
+    trigger: str | None = None,
+    audit: str | None = None,
+    lag: float = LAG_SECONDS,
 ) -> StreamingQuery:
     """Append every 20-second batch whose first payment belongs to Sap to a folder of headed CSV files.
 
-    Micro-batches must follow broker order; within one, order does not matter.
+    The same read keeps :func:`~ledgerwind.payments.gate.gate_audit_table` in ``audit``, by default a subfolder of
+    the checkpoint. Messages up to ``lag`` seconds late are put in order, as :mod:`~ledgerwind.streaming.ordering`
+    describes.
     """
-    payments = route_payments(source.stream(spark, topic), topic, keep=ARRIVAL_ORDER)
-    return start_stream(payments, GatedCsvSink(spark, output, join(checkpoint, "gates")), checkpoint, trigger)
+    sink = GatedCsvSink(spark, output, _audit_folder(spark, checkpoint, audit))
+    return _follow_in_order(spark, source, topic, sink, checkpoint, trigger, lag)
+
+
+def _audit_folder(spark: SparkSession, checkpoint: str, chosen: str | None) -> str:
+    """The audit is the gate's memory, so a checkpoint stays with the one that its first run chose."""
+    note, default = join(checkpoint, "audit-folder"), join(checkpoint, "audit")
+    if chosen and not exists(spark, note) and not exists(spark, default):
+        refuse_foreign_output(spark, chosen, checkpoint)
+        write_text(spark, note, full_uri(spark, chosen))
+    folder = read_text(spark, note) if exists(spark, note) else default
+    if chosen and full_uri(spark, chosen) != full_uri(spark, folder):
+        raise ValueError(f"the stream with checkpoint {checkpoint} keeps its audit in {folder}")
+    return folder
 
 
 def route_without_retries(
     spark: SparkSession,
-    source: MessageSource,
+    source: MessageSource | OrderedReplay,
     topic: str,
     output: str,
     checkpoint: str,
     trigger: str | None = None,
     window: int = RETRY_SECONDS,
+    lag: float = LAG_SECONDS,
 ) -> StreamingQuery:
     """Append routed payments to a Parquet table, leaving out payloads repeated within ``window`` seconds.
 
-    Micro-batches must follow broker order; within one, order does not matter.
+    Messages up to ``lag`` seconds late are put in order, as :mod:`~ledgerwind.streaming.ordering` describes.
     """
-    sink = RetryFilterSink(spark, topic, output, join(checkpoint, "sightings"), window)
-    return start_stream(source.stream(spark, topic).select(*MESSAGE_COLUMNS), sink, checkpoint, trigger)
+    sink = RetryFilterSink(spark, topic, output, join(checkpoint, "retries"), window)
+    return _follow_in_order(spark, source, topic, sink, checkpoint, trigger, lag)
+
+
+def replay_archive(
+    spark: SparkSession, replay: OrderedReplay, topic: str, mode: str, output: str, checkpoint: str
+) -> StreamingQuery:
+    """Run an archive through the ``gate`` or through retry suppression (``dedup``) into a table, and then stop."""
+    if mode not in REPLAY_MODES:
+        raise ValueError(f"the mode must be one of {REPLAY_MODES}, got {mode!r}")
+    if mode == "dedup":
+        return route_without_retries(spark, replay, topic, output, checkpoint, CATCH_UP)
+    return replay.start(spark, topic, GatedTableSink(spark, output, join(checkpoint, "audit")), checkpoint, CATCH_UP)
+
+
+def read_replayed(spark: SparkSession, output: str) -> DataFrame:
+    """The payments that :func:`replay_archive` kept, each with the ``batch_no`` of its micro-batch."""
+    return read_batches(spark, output, BOOKED_SCHEMA, "batch_no")
 
 
 def topic_folder(parent: str, topic: str) -> str:

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from ledgerwind.functions.numbers import money_total, parse_money
 from ledgerwind.functions.times import interval_number, interval_start, parse_timestamp
-from ledgerwind.operators.statistics import QUANTILE_SKETCH_SIZE
+from ledgerwind.operators.statistics import quantile_sketches
 from ledgerwind.payments.routing import deciding_account_number, deciding_sort_code, is_credit
-from ledgerwind.runtime.tasks import in_few_tasks
+from ledgerwind.runtime.tasks import task_team
 from ledgerwind.storage.keyed_table import KeyedTable
 
 _YEARS_1900_TO_2999 = r"(?:19|2[0-9])[0-9]{2}"
@@ -111,12 +111,8 @@ def amount_quantiles(payments: DataFrame, percents: Sequence[int] = (25, 50, 75,
     works on doubles, which cannot hold 17 digits.
     """
     cents = (F.col("value") * 100).cast("bigint")
-    sketches = (
-        in_few_tasks(_with_value(_booked(payments)))
-        .groupBy(log_date(), "Ledger")
-        .agg(F.count("value").alias("payments"), F.kll_sketch_agg_bigint(cents, QUANTILE_SKETCH_SIZE).alias("sketch"))
-        .where(F.col("payments") > 0)
-    )
+    dated = _with_value(_booked(payments)).select("*", log_date())
+    sketches = quantile_sketches(dated, ["log_date", "Ledger"], cents, "bigint").withColumnRenamed("count", "payments")
     estimates = F.kll_sketch_get_quantile_bigint("sketch", F.lit([percent / 100 for percent in percents]))
     per_percent = F.explode(F.map_from_arrays(F.lit(list(percents)), estimates)).alias("pct", "cents")
     return (
@@ -133,8 +129,8 @@ def distinct_accounts(payments: DataFrame) -> DataFrame:
     """
     account = F.xxhash64(deciding_sort_code(), deciding_account_number())
     daily = (
-        in_few_tasks(_booked(payments))
-        .groupBy("Ledger", log_date())
+        _booked(payments)
+        .groupBy("Ledger", log_date(), task_team())
         .agg(F.count("*").alias("payments"), F.hll_sketch_agg(account, _DISTINCT_SKETCH_BITS).alias("sketch"))
     )
     return daily.groupingSets([["Ledger", "log_date"], ["Ledger"]], "Ledger", "log_date").agg(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from posixpath import join
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerwind.forecasts.logs import INTENSIFICATION_LOG_SCHEMA, STATUS_LOG_SCHEMA
 from ledgerwind.payments.repairs import REPAIR_SCHEMA
 from ledgerwind.payments.wire import TOPIC
-from ledgerwind.runtime.scratch import scratch_folder
-from ledgerwind.sources.messages import MessageFiles
+from ledgerwind.runtime.scratch import scratch_folder, working_tables
+from ledgerwind.sources.messages import MESSAGES_PER_BATCH, MessageFiles
 from ledgerwind.sources.tables import Files, table_path
 from ledgerwind.storms.deliveries import Deliveries
 from ledgerwind.storms.features import TrainingData
 from ledgerwind.storms.observations import read_observations
+from ledgerwind.streaming.replay import OrderedReplay
 
 # A stream works a large table off in micro-batches of this size, so that a failure repeats only one of them.
 _BYTES_PER_BATCH = 1024**4
@@ -25,9 +28,10 @@ def message_log(data_dir: str) -> MessageFiles:
     return MessageFiles(table_path(data_dir, "payment_messages"), bytes_per_batch=_BYTES_PER_BATCH)
 
 
-def message_log_at_once(data_dir: str) -> MessageFiles:
-    """For streams that need broker order between micro-batches. A table's files have none, so all go into one."""
-    return MessageFiles(table_path(data_dir, "payment_messages"))
+def message_log_in_order(spark: SparkSession, data_dir: str) -> OrderedReplay:
+    """The log for jobs that need broker order, with at most a third of the payments topic in one micro-batch."""
+    third = -(-payment_messages(spark, data_dir).count() // 3)
+    return OrderedReplay(message_log(data_dir), min(third, MESSAGES_PER_BATCH))
 
 
 def payment_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +54,13 @@ def training_data(spark: SparkSession, data_dir: str) -> TrainingData:
     return TrainingData.from_observations(storm_observations(spark, data_dir))
 
 
+@contextmanager
+def training_data_for_now(spark: SparkSession, data_dir: str) -> Iterator[TrainingData]:
+    """:func:`training_data` for a result that no longer needs the rows, which are removed after the block."""
+    with working_tables(spark) as store:
+        yield TrainingData.from_observations(storm_observations(spark, data_dir), store=store)
+
+
 def storm_files(data_dir: str) -> Deliveries:
     """CSV files delivered for scoring, one per row."""
     return Deliveries(table_path(data_dir, "storm_files"), bytes_per_batch=_BYTES_PER_BATCH)

@@ -58,4 +58,5 @@ def ledger_repair_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     messages, table = payment_messages(spark, data_dir), LedgerTable(spark, output_folder(spark))
     table.load(route_payments(messages))
     table.merge(messages, payment_repairs(spark, data_dir))
+    table.compact()
     return table.read()

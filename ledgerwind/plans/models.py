@@ -9,12 +9,20 @@ from posixpath import join
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwind.plans.inputs import output_folder, storm_files, storm_observations, stream_folders, training_data
+from ledgerwind.plans.inputs import (
+    output_folder,
+    storm_files,
+    storm_observations,
+    stream_folders,
+    training_data,
+    training_data_for_now,
+)
 from ledgerwind.runtime.frames import small_table
 from ledgerwind.storms import scoring, studies
 from ledgerwind.storms.evaluation import NotEnoughData, status_report
 from ledgerwind.storms.features import INTENSIFICATION, STATUS, Task
-from ledgerwind.storms.forest import ForestExperiment, run_forest_experiment, train_forest
+from ledgerwind.storms.forest import Forest, ForestExperiment, run_forest_experiment, train_forest
+from ledgerwind.storms.refresh import REFRESH_SCHEMA, ModelReleases, refresh_forest
 from ledgerwind.storms.regression import logistic_weights, run_linear_experiment
 from ledgerwind.streaming.control import CATCH_UP
 
@@ -41,6 +49,11 @@ def _figures(**figures: float | None) -> list[Column]:
     return [F.lit(value).cast("double").alias(name) for name, value in figures.items()]
 
 
+def _trained_forest(spark: SparkSession, data_dir: str, task: Task) -> Forest:
+    with training_data_for_now(spark, data_dir) as data:
+        return train_forest(data, task)
+
+
 def _forest_report(experiment: ForestExperiment, probability: Column) -> DataFrame:
     figures = _figures(accuracy=experiment.quality.accuracy, auc=experiment.quality.auc)
     return experiment.predictions.select("row_no", "label", "prediction", probability.alias("probability"), *figures)
@@ -96,17 +109,20 @@ def intensification_linear_experiment(spark: SparkSession, data_dir: str) -> Dat
 
 def storm_linear_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights and the intercept of both tasks' linear models."""
-    return studies.linear_weights(training_data(spark, data_dir))
+    with training_data_for_now(spark, data_dir) as data:
+        return studies.linear_weights(data)
 
 
 def status_logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each status's weights in an elastic-net multinomial logistic regression."""
-    return logistic_weights(training_data(spark, data_dir), STATUS)
+    with training_data_for_now(spark, data_dir) as data:
+        return logistic_weights(data, STATUS)
 
 
 def intensification_logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights of an elastic-net logistic regression on rapid intensification."""
-    return logistic_weights(training_data(spark, data_dir), INTENSIFICATION).drop("label")
+    with training_data_for_now(spark, data_dir) as data:
+        return logistic_weights(data, INTENSIFICATION).drop("label")
 
 
 @_empty_without_training_rows("file_id bigint, line_no int, status_code int, prediction int, probability double")
@@ -120,7 +136,7 @@ def intensification_score_files(spark: SparkSession, data_dir: str) -> DataFrame
 @_empty_without_training_rows("row_no bigint, rapid_int int, status_code int, prediction int, probability double")
 def intensification_score_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the intensification forest, then score and export every observation, with or without a label."""
-    forest = train_forest(training_data(spark, data_dir), INTENSIFICATION)
+    forest = _trained_forest(spark, data_dir, INTENSIFICATION)
     scored = scoring.score_observations(forest, storm_observations(spark, data_dir), output_folder(spark))
     return scoring.intensification_scores(scored, keep=["row_no", "rapid_int"])
 
@@ -128,7 +144,7 @@ def intensification_score_observations(spark: SparkSession, data_dir: str) -> Da
 @_empty_without_training_rows("file_id bigint, lines bigint, scored bigint, flagged bigint, max_probability double")
 def intensification_score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score files for rapid intensification as they arrive, and summarise each delivery."""
-    forest = train_forest(training_data(spark, data_dir), INTENSIFICATION)
+    forest = _trained_forest(spark, data_dir, INTENSIFICATION)
     output, checkpoint = stream_folders(spark)
     arriving = storm_files(data_dir).stream(spark)
     scoring.score_arriving_files(forest, arriving, output, checkpoint, CATCH_UP).awaitTermination()
@@ -139,31 +155,44 @@ def intensification_score_stream(spark: SparkSession, data_dir: str) -> DataFram
 def status_saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the status forest, then name a status for every delivered fix with the saved copy alone."""
     folder = output_folder(spark)
-    train_forest(training_data(spark, data_dir), STATUS).save(folder)
+    _trained_forest(spark, data_dir, STATUS).save(folder)
     scored = scoring.score_with_saved_model(folder, storm_files(data_dir).read(spark))
     return scored.select("file_id", "line_no", "status", "predicted_status", "confidence")
 
 
+@_empty_without_training_rows(REFRESH_SCHEMA)
+def intensification_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrain the intensification forest with the delivered storms, and publish it if it beats the current one."""
+    current, files = _trained_forest(spark, data_dir, INTENSIFICATION), storm_files(data_dir).read(spark)
+    releases = ModelReleases(spark, output_folder(spark))
+    return refresh_forest(current, storm_observations(spark, data_dir), files, releases)
+
+
 def storm_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forest, logistic and majority models on both tasks, over one split."""
-    return studies.compare_models(training_data(spark, data_dir))
+    with training_data_for_now(spark, data_dir) as data:
+        return studies.compare_models(data)
 
 
 def intensification_forest_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the intensification forest's depth by cross-validation over whole storms."""
-    return studies.tune_forest_depth(training_data(spark, data_dir))
+    with training_data_for_now(spark, data_dir) as data:
+        return studies.tune_forest_depth(data)
 
 
 def intensification_logistic_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the logistic model gains as its penalty falls. A fit that does not converge is logged."""
-    return studies.penalty_path(training_data(spark, data_dir)).drop("converged")
+    with training_data_for_now(spark, data_dir) as data:
+        return studies.penalty_path(data).drop("converged")
 
 
 def intensification_season_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retrain the intensification forest for each of the three latest seasons and test it on that season."""
-    return studies.backtest_seasons(training_data(spark, data_dir))
+    with training_data_for_now(spark, data_dir) as data:
+        return studies.backtest_seasons(data)
 
 
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 18 slots, ranked by how much each task's forest relies on them."""
-    return studies.slot_importances(training_data(spark, data_dir))
+    with training_data_for_now(spark, data_dir) as data:
+        return studies.slot_importances(data)

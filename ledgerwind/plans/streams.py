@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 from functools import reduce
 from posixpath import join
 
@@ -11,22 +12,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerwind.payments import streams
-from ledgerwind.payments.gate import audit_table
-from ledgerwind.payments.ledgers import read_ledgers
+from ledgerwind.payments.gate import audit_table, gate_audit_table
+from ledgerwind.payments.ledgers import compact_gated_folder, read_ledgers
 from ledgerwind.payments.retries import read_booked_payments
 from ledgerwind.payments.routing import PAYMENT_COLUMNS, PAYMENT_SCHEMA, ROUTED_SCHEMA
 from ledgerwind.payments.totals import account_totals_table, hourly_totals_table
 from ledgerwind.payments.wire import TOPIC
-from ledgerwind.plans.inputs import message_log, message_log_at_once, stream_folders
+from ledgerwind.plans.inputs import message_log, message_log_in_order, output_folder, stream_folders
 from ledgerwind.plans.ledgers import LEDGER_TOPICS
 from ledgerwind.sources.messages import MessageFiles
 from ledgerwind.storage.batches import read_batches
 from ledgerwind.storage.csv_files import read_csv
-from ledgerwind.streaming.control import CATCH_UP
+from ledgerwind.streaming.control import CATCH_UP, StreamGroup
+from ledgerwind.streaming.replay import OrderedReplay
 from ledgerwind.streaming.sinks import ConsoleSink, CsvSink
 
 
-def _catch_up(job: Callable[..., StreamingQuery], spark: SparkSession, source: MessageFiles) -> str:
+def _catch_up(job: Callable[..., StreamingQuery], spark: SparkSession, source: MessageFiles | OrderedReplay) -> str:
     """Run a job of :mod:`ledgerwind.payments.streams` on the payments topic and return its output folder."""
     output, checkpoint = stream_folders(spark)
     job(spark, source, TOPIC, output, checkpoint, CATCH_UP).awaitTermination()
@@ -72,10 +74,41 @@ def payments_fanout_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payments_gated_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each 20-second batch whose first payment belongs to Sap to a headed CSV folder."""
-    output = _catch_up(streams.route_through_gate, spark, message_log_at_once(data_dir))
+    output = _catch_up(streams.route_through_gate, spark, message_log_in_order(spark, data_dir))
     return read_csv(spark, output, PAYMENT_SCHEMA)
 
 
+def payments_gated_audit_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gate the payments and audit every batch from one read; returns the audit and the rows in the CSV folder."""
+    (output, checkpoint), audit = stream_folders(spark), output_folder(spark)
+    log = message_log_in_order(spark, data_dir)
+    streams.route_through_gate(spark, log, TOPIC, output, checkpoint, CATCH_UP, audit).awaitTermination()
+    batches = gate_audit_table(spark, audit).read().drop("processed_at", "first_logged_at", "overtaken")
+    return batches.withColumn("folder_rows", F.lit(read_csv(spark, output, PAYMENT_SCHEMA).count()).cast("bigint"))
+
+
+def gated_folder_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compact the gate's CSV folder into one table after its first micro-batch, and again at the end."""
+    (output, checkpoint), table = stream_folders(spark), output_folder(spark)
+    log = message_log_in_order(spark, data_dir)
+    for part in (replace(log, stop_after=1), log):
+        streams.route_through_gate(spark, part, TOPIC, output, checkpoint, CATCH_UP).awaitTermination()
+        compacted = compact_gated_folder(spark, output, table)
+    return compacted
+
+
+def payments_ordered_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the log in broker order through the gate and through retry suppression, each with a stop on the way."""
+    log, folders = message_log_in_order(spark, data_dir), {mode: stream_folders(spark) for mode in streams.REPLAY_MODES}
+    for part in (replace(log, stop_after=1), log):
+        StreamGroup((mode, streams.replay_archive(spark, part, TOPIC, mode, *folders[mode])) for mode in folders).wait()
+    outputs = [
+        streams.read_replayed(spark, output).select(F.lit(mode).alias("replay_mode"), "*")
+        for mode, (output, _) in folders.items()
+    ]
+    return reduce(DataFrame.union, outputs)
+
+
 def payments_ledger_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver each payment to its own ledger's output, and those without a ledger to a third."""
     output = _catch_up(streams.route_to_ledgers, spark, message_log(data_dir))
@@ -101,7 +134,7 @@ def payments_batch_audit_stream(spark: SparkSession, data_dir: str) -> DataFrame
 
 def payments_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Book a payment once when its producer sends it again within ten minutes."""
-    output = _catch_up(streams.route_without_retries, spark, message_log_at_once(data_dir))
+    output = _catch_up(streams.route_without_retries, spark, message_log_in_order(spark, data_dir))
     return read_booked_payments(spark, output)
 
 

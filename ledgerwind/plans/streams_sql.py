@@ -38,6 +38,11 @@ SELECT batch_id, make_timestamp(batch_id * 20000000) AS batch_start, messages, p
 FROM batches LEFT JOIN gates USING (batch_id)
 """
 
+GATE_AUDIT = f"""
+SELECT *, (sum(written) OVER ())::BIGINT AS folder_rows
+FROM (SELECT *, CASE WHEN first_ledger = 'Sap' THEN payments ELSE 0 END AS written FROM ({BATCH_AUDIT}))
+"""
+
 PAYMENTS_WITHOUT_RETRIES = f"""{WITH_PAYMENTS}
 SELECT message_id, logged_at, {FIELDS}, Ledger
 FROM routed

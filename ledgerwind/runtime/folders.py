@@ -22,6 +22,23 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """A path with its scheme and authority, so that it means the same on every machine."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def literal_pattern(path: str) -> str:
+    """The pattern that matches only this path."""
+    return _GLOB_CHARACTER.sub(r"\\\g<0>", path)
+
+
+def make_folder(spark: SparkSession, path: str) -> str:
+    file_system, location = locate(spark, path)
+    file_system.mkdirs(location)
+    return path
+
+
 def file_size(spark: SparkSession, path: str) -> int | None:
     """The bytes of a single file; ``None`` for a folder, a pattern or a path that does not exist."""
     file_system, location = locate(spark, path)
@@ -33,7 +50,7 @@ def _visible_entries(spark: SparkSession, path: str) -> int:
     file_system, location = locate(spark, path)
     if file_system.isFile(location):
         return 1
-    _, pattern = locate(spark, join(_GLOB_CHARACTER.sub(r"\\\g<0>", path), "[!_.]*"))
+    _, pattern = locate(spark, join(literal_pattern(path), "[!_.]*"))
     return len(file_system.globStatus(pattern) or ())
 
 

@@ -13,13 +13,19 @@ from pyspark.sql import functions as F
 
 from ledgerwind.runtime.folders import locate
 from ledgerwind.runtime.session import is_local
-from ledgerwind.runtime.tasks import runs_in_one_wave
 
 BROADCAST_BYTES = 64 * 1024 * 1024
 
 Store = Callable[[DataFrame], DataFrame]
 
 
+def _lasting_until_exit(spark: SparkSession, new_folder: str) -> str:
+    file_system, location = locate(spark, new_folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return new_folder
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -27,17 +33,13 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerwind-"))
+    context.setCheckpointDir(_lasting_until_exit(spark, tempfile.mkdtemp(prefix="ledgerwind-")))
     return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new folder under ``spark.checkpoint.dir``. It lasts until the application ends."""
-    folder = join(_shared_root(spark), f"{label}-{uuid.uuid4().hex}")
-    file_system, location = locate(spark, folder)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return folder
+    return _lasting_until_exit(spark, join(_shared_root(spark), f"{label}-{uuid.uuid4().hex}"))
 
 
 def _stored(rows: DataFrame, parent: str) -> DataFrame:
@@ -75,12 +77,8 @@ def broadcast_if_small(stored: DataFrame, max_bytes: int = BROADCAST_BYTES) -> D
 
 @contextmanager
 def reused(batch: DataFrame) -> Iterator[DataFrame]:
-    """Cache a micro-batch during a block that reads it several times. Lost partitions are computed again.
-
-    A backlog of many waves of tasks is read again instead, as it would fill the executors' disks.
-    """
-    if runs_in_one_wave(batch):
-        batch.persist()
+    """Cache a micro-batch during a block that reads it several times. Lost partitions are computed again."""
+    batch.persist()
     try:
         yield batch
     finally:

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-
-def cores(rows: DataFrame) -> int:
-    return rows.sparkSession.sparkContext.defaultParallelism
+_TASKS_PER_TEAM = 256
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -15,12 +14,7 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 def tasks_for(rows: DataFrame) -> int:
     """A number of partitions for shuffling these rows that grows with them, whatever the session's setting."""
-    return max(shuffle_partitions(rows), rows.rdd.getNumPartitions())
-
-
-def runs_in_one_wave(rows: DataFrame) -> bool:
-    """Whether a batch has so few partitions that the cluster works on most of them at the same time."""
-    return not rows.isStreaming and rows.rdd.getNumPartitions() < 2 * cores(rows)
+    return max(shuffle_partitions(rows), 0 if rows.isStreaming else rows.rdd.getNumPartitions())
 
 
 def with_full_tasks(rows: DataFrame, count: int, rows_per_task: int) -> DataFrame:
@@ -28,10 +22,10 @@ def with_full_tasks(rows: DataFrame, count: int, rows_per_task: int) -> DataFram
     return rows.coalesce(1 + count // rows_per_task)
 
 
-def in_few_tasks(rows: DataFrame) -> DataFrame:
-    """Merge partitions, without a shuffle, down to a few per core.
+def task_team() -> Column:
+    """A number that a few hundred neighbouring tasks share, for merging their sketches in two levels.
 
-    Each task hands one sketch per group to the task that merges them. This makes their number follow the
-    size of the cluster and not that of the data.
+    Aggregate by a group and this first, and then by the group alone. No task then has to merge a sketch from
+    every task of the scan.
     """
-    return rows.coalesce(4 * max(cores(rows), shuffle_partitions(rows)))
+    return F.floor(F.spark_partition_id() / _TASKS_PER_TEAM).alias("team")

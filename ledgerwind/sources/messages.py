@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwind.functions.times import utc_clock_time
-from ledgerwind.sources.tables import Files, spread_small_file
+from ledgerwind.sources.tables import Files
 
 MESSAGE_SCHEMA = (
     "message_id bigint, topic string, partition_no int, msg_offset bigint, "
     "logged_at timestamp_ntz, msg_key string, payload binary"
 )
+MESSAGES_PER_BATCH = 500_000_000
+
 _OFFSET_BITS = 48
 
 
@@ -42,10 +44,10 @@ class MessageFiles(Files):
         return self.load(spark, MESSAGE_SCHEMA)
 
     def read(self, spark: SparkSession, topic: str) -> DataFrame:
-        return spread_small_file(on_topic(self.read_all(spark), topic), self.path, "message_id")
+        return on_topic(self.read_all(spark), topic)
 
     def stream(self, spark: SparkSession, topic: str) -> DataFrame:
-        return spread_small_file(on_topic(self.follow(spark, MESSAGE_SCHEMA), topic), self.path, "message_id")
+        return on_topic(self.follow(spark, MESSAGE_SCHEMA), topic)
 
 
 @dataclass(frozen=True)
@@ -73,7 +75,9 @@ class KafkaBroker:
         return from_kafka_records(spark.read.format("kafka").options(**self.reader_options(topic)).load())
 
     def stream(self, spark: SparkSession, topic: str) -> DataFrame:
-        return from_kafka_records(spark.readStream.format("kafka").options(**self.reader_options(topic)).load())
+        # A backlog is worked off in bounded micro-batches, so that a failure repeats only one of them.
+        options = {"maxOffsetsPerTrigger": MESSAGES_PER_BATCH, **self.reader_options(topic)}
+        return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

@@ -8,11 +8,6 @@ from posixpath import join
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwind.runtime.folders import file_size
-from ledgerwind.runtime.tasks import cores
-
-# Spark hands a task no less than this much of a file, although a far smaller share is worth a task here.
-_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
-_WORTHWHILE_TASK_BYTES = 256 * 1024
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -45,17 +40,3 @@ class Files:
         path = self.path if file_size(spark, self.path) is None else f"{self.path[:-1]}[{self.path[-1]}]"
         # By default Spark silently skips a new file that is dated a week before the newest one.
         return spark.readStream.load(path, self.file_format, schema, maxFileAge="36500d", **options)
-
-
-def spread_small_file(rows: DataFrame, path: str, key: str) -> DataFrame:
-    """Share the rows of a single file among the cores, if its scan alone would leave most of them idle.
-
-    Parsing a row costs several times as much as shuffling it. A folder or a large file is left as it is.
-    """
-    size = file_size(rows.sparkSession, path) or 0
-    tasks = min(cores(rows), size // _WORTHWHILE_TASK_BYTES)
-    if tasks < 2 * (1 + size // _SMALLEST_SPLIT_BYTES):
-        return rows
-    spread = rows.repartition(tasks, key)
-    # A shuffle delivers rows in no fixed order, and a seeded model must see the same order in every run.
-    return spread if rows.isStreaming else spread.sortWithinPartitions(key)

@@ -36,11 +36,15 @@ def has_batch(spark: SparkSession, folder: str, batch_id: int) -> bool:
     return exists(spark, join(folder, f"{MICRO_BATCH}={batch_id}"))
 
 
-def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """All Parquet rows written to a folder so far; none before the first write."""
-    if not exists(spark, folder):
-        return small_table(spark, [], schema)
-    return spark.read.schema(schema).parquet(folder).drop(MICRO_BATCH)
+def read_batches(spark: SparkSession, folder: str, schema: str, batch_column: str | None = None) -> DataFrame:
+    """All Parquet rows written to a folder so far; none before the first write.
+
+    With a ``batch_column``, each row has the number of its micro-batch there.
+    """
+    if batch_column:
+        schema = f"{schema}, {MICRO_BATCH} bigint"
+    rows = spark.read.schema(schema).parquet(folder) if exists(spark, folder) else small_table(spark, [], schema)
+    return rows.withColumnRenamed(MICRO_BATCH, batch_column) if batch_column else rows.drop(MICRO_BATCH)
 
 
 class VersionFolders:
@@ -53,18 +57,25 @@ class VersionFolders:
         self._partition_by = partition_by
         self._written_here: set[int] = set()
 
-    def _path(self, version: int) -> str:
+    def path(self, version: int) -> str:
         return join(self._folder, f"{VERSION}={version}")
 
     def _is_complete(self, version: int) -> bool:
-        return version in self._written_here or exists(self._spark, join(self._path(version), "_SUCCESS"))
+        return version in self._written_here or exists(self._spark, join(self.path(version), "_SUCCESS"))
 
-    def versions(self, before: int | None = None) -> list[int]:
-        """The complete versions in rising order, optionally only those below ``before``."""
+    def begun(self, before: int | None = None) -> list[int]:
+        """The versions in rising order, complete or not, optionally only those below ``before``."""
         names = entry_names(self._spark, self._folder)
         found = (int(name.partition("=")[2]) for name in names if name.startswith(f"{VERSION}="))
-        numbers = sorted(number for number in found if before is None or number < before)
-        return [number for number in numbers if self._is_complete(number)]
+        return sorted(number for number in found if before is None or number < before)
+
+    def versions(self, before: int | None = None, after: int = -1) -> list[int]:
+        """The complete versions between two numbers, in rising order. No other version is looked into."""
+        return [number for number in self.begun(before) if number > after and self._is_complete(number)]
+
+    def newest(self, before: int | None = None) -> int | None:
+        """The last complete version, optionally the last below ``before``."""
+        return next(filter(self._is_complete, reversed(self.begun(before))), None)
 
     def read(self, versions: Sequence[int]) -> DataFrame:
         """The rows of the given versions, each with its number in the column ``version``."""
@@ -72,11 +83,12 @@ class VersionFolders:
         if not versions:
             return small_table(self._spark, [], schema)
         reader = self._spark.read.schema(schema).option("basePath", self._folder)
-        return reader.parquet(*map(self._path, versions))
+        return reader.parquet(*map(self.path, versions))
 
     def latest(self, before: int | None = None) -> DataFrame:
         """The rows of the newest complete version, optionally of the newest below ``before``."""
-        return self.read(self.versions(before)[-1:]).drop(VERSION)
+        newest = self.newest(before)
+        return self.read([] if newest is None else [newest]).drop(VERSION)
 
     def write(self, rows: DataFrame, version: int) -> None:
         """Store a version. One that is already complete stays as it is."""
@@ -85,12 +97,12 @@ class VersionFolders:
             rows.write.format("noop").mode("append").save()
             return
         writer = rows.write.mode("overwrite").options(**_WITH_SUCCESS_MARKER)
-        writer.partitionBy(*self._partition_by).parquet(self._path(version))
+        writer.partitionBy(*self._partition_by).parquet(self.path(version))
         self._written_here.add(version)
 
     def discard_before(self, version: int) -> None:
         """Remove the older versions that this object wrote. Those of earlier runs are never touched."""
         for outdated in [number for number in self._written_here if number < version]:
-            file_system, location = locate(self._spark, self._path(outdated))
+            file_system, location = locate(self._spark, self.path(outdated))
             file_system.delete(location, True)
             self._written_here.remove(outdated)

@@ -64,6 +64,11 @@ def read_csv(spark: SparkSession, folder: str, schema: str, header: bool = True)
     """
     if not exists(spark, folder):
         return small_table(spark, [], schema)
+    return read_csv_paths(spark, [folder], schema, header)
+
+
+def read_csv_paths(spark: SparkSession, paths: list[str], schema: str, header: bool = True) -> DataFrame:
+    """As :func:`read_csv`, for files and folders that must exist."""
     reader = spark.read.schema(schema).options(
         **csv_options(header),
         mode="FAILFAST",
@@ -75,9 +80,9 @@ def read_csv(spark: SparkSession, folder: str, schema: str, header: bool = True)
         charToEscapeQuoteEscaping='"',
     )
     if header:
-        return reader.csv(folder, enforceSchema=False)
+        return reader.csv(paths, enforceSchema=False)
     # The parser drops U+FEFF at the start of a file, which without a header is part of a value.
     # Reading byte by byte and decoding each cell afterwards keeps it.
-    raw = reader.csv(folder, encoding="ISO-8859-1")
+    raw = reader.csv(paths, encoding="ISO-8859-1")
     texts = [name for name, kind in raw.dtypes if kind == "string"]
     return raw.withColumns({name: F.encode(column_named(name), "ISO-8859-1").cast("string") for name in texts})

@@ -42,7 +42,7 @@ class KeyedTable:
 
     def exists(self) -> bool:
         """Whether any upsert has been completed."""
-        return bool(self._snapshots.versions())
+        return self._snapshots.newest() is not None
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they stood before version ``before``."""
@@ -64,6 +64,11 @@ class KeyedTable:
         if len(changes) >= self._changes_per_snapshot:
             self.compact()
 
+    def upserted(self, version: int) -> DataFrame:
+        """The rows that one of the latest upserts was given."""
+        versions = self._changes if self._changes.newest(before=version + 1) == version else self._snapshots
+        return versions.read([version]).select(*self._columns)
+
     def compact(self) -> None:
         """Fold the changes into a new snapshot, after which reading is a plain scan."""
         snapshot, changes = self._live_versions(before=None)
@@ -74,10 +79,8 @@ class KeyedTable:
             self._changes.discard_before(changes[0])
 
     def _live_versions(self, before: int | None) -> tuple[list[int], list[int]]:
-        snapshot = self._snapshots.versions(before)[-1:]
-        if not snapshot:
-            return [], []
-        return snapshot, [version for version in self._changes.versions(before) if version > snapshot[0]]
+        snapshot = self._snapshots.newest(before)
+        return ([], []) if snapshot is None else ([snapshot], self._changes.versions(before, after=snapshot))
 
     def _merged(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
         """Only keys that changed go through the aggregation; the rest of the snapshot passes by it."""
@@ -87,3 +90,15 @@ class KeyedTable:
             rivals = snapshot.join(changes, same_key, "left_semi").unionByName(changes)
         winners = last_per_key(rivals, self._keys, [*self._precedence, VERSION])
         return snapshot.join(changes, same_key, "left_anti").unionByName(winners)
+
+
+def superseded_folders(spark: SparkSession, table_folder: str) -> list[str]:
+    """The folders of a :class:`KeyedTable` that no reader or retry needs any more, for a retention job to remove.
+
+    A table removes only what it wrote itself in the same run, so short runs leave their old versions behind.
+    """
+    snapshots, changes = (VersionFolders(spark, join(table_folder, name), "") for name in ("snapshots", "changes"))
+    previous = snapshots.newest(before=snapshots.newest() or 0)
+    if previous is None:
+        return []
+    return [*map(snapshots.path, snapshots.begun(previous)), *map(changes.path, changes.begun(previous + 1))]

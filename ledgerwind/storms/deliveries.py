@@ -16,7 +16,7 @@ from ledgerwind.functions.csv_text import has_content, header_names, split_cells
 from ledgerwind.functions.times import utc_clock_time
 from ledgerwind.operators.casts import cast_columns
 from ledgerwind.operators.records import decode_text
-from ledgerwind.runtime.tasks import cores, runs_in_one_wave
+from ledgerwind.runtime.tasks import tasks_for
 from ledgerwind.sources.tables import Files
 from ledgerwind.storms.observations import FIX_TYPES
 
@@ -24,6 +24,7 @@ DELIVERY_SCHEMA = "file_id bigint, file_name string, delivered_at timestamp_ntz,
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp_ltz, length bigint, content binary"
 _LINES_PER_PIECE = 1000
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 class Deliveries(Files):
@@ -47,14 +48,14 @@ class Deliveries(Files):
             F.xxhash64("path").alias("file_id"),
             F.col("path").alias("file_name"),
             utc_clock_time(F.col("modificationTime")).alias("delivered_at"),
-            decode_text(F.col("content")).alias("csv_text"),
+            F.ltrim(decode_text(F.col("content")), F.lit(_BYTE_ORDER_MARK)).alias("csv_text"),
         )
 
 
 def _cut_into_pieces(files: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per run of many ``lines``, with the number of its first line as ``start`` and its file's ``header``.
 
-    Where one long file could hold the whole job up, the pieces are shared among all cores.
+    A file's first piece stays in the task that read it. Any further ones are shared among all tasks.
     """
     starts = F.sequence(F.lit(1), F.array_size("lines"), F.lit(_LINES_PER_PIECE))
     cut = F.transform(starts, lambda start: F.struct(start, F.slice("lines", start, _LINES_PER_PIECE)))
@@ -64,9 +65,8 @@ def _cut_into_pieces(files: DataFrame, keep: Sequence[str]) -> DataFrame:
         # Before a generator that is not outer, Spark computes the array once more to see if it is empty.
         .select(*keep, "header", F.inline_outer("pieces").alias("start", "lines"))
     )
-    if runs_in_one_wave(files):
-        pieces = pieces.repartition(cores(files), "file_id", "start")
-    return pieces.withColumn("header", header_names(F.col("header")))
+    further = pieces.where(F.col("start") > 1).repartition(tasks_for(files), "file_id", "start")
+    return pieces.where(F.col("start") == 1).union(further).withColumn("header", header_names(F.col("header")))
 
 
 def cut_into_lines(files: DataFrame, keep: Sequence[str], layout: Column) -> DataFrame:

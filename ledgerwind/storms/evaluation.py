@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from ledgerwind.operators.categories import CategoryIndex
 from ledgerwind.operators.metrics import is_correct
-from ledgerwind.operators.roc import area_under_roc, one_vs_rest
+from ledgerwind.operators.roc import area_from_counts, area_under_roc, one_vs_rest, side_counts
+from ledgerwind.runtime.scratch import working_tables
 from ledgerwind.storms.features import Task
 
 
@@ -19,6 +20,10 @@ class NotEnoughData(ValueError):
     """The training rows are too few, or too alike in their labels, to fit the model."""
 
 
+class TooManyStatuses(ValueError):
+    """The observations have so many statuses, most likely junk, that a fit would exhaust the cluster."""
+
+
 @dataclass(frozen=True)
 class Quality:
     """``auc`` sets the task's positive label against all others. Shares that are undefined are ``None``."""
@@ -48,16 +53,20 @@ def classify(model: Transformer, examples: DataFrame, task: Task, classes: int)
 def measure_quality(scored: DataFrame, task: Task) -> Quality:
     """Accuracy and exact area under the ROC curve of rows with ``label``, ``prediction`` and ``probability``.
 
-    The rows are read several times, so they should be stored and not computed by a model on each read.
+    The rows are read once; all figures come from their counts per score.
     """
     outcomes = scored.select(
-        is_correct().cast("int").alias("correct"),
+        is_correct().alias("correct"),
         (F.col("label") == task.positive_label).cast("int").alias("label"),
         F.col("probability")[task.positive_label].alias("score"),
     )
-    rows, positives, accuracy = outcomes.agg(F.count("*"), F.count_if(F.col("label") == 1), F.avg("correct")).first()
-    auc = area_under_roc(outcomes).first().auc if 0 < positives < rows else None
-    return Quality(rows, positives, accuracy, auc)
+    with working_tables(scored.sparkSession) as store:
+        counts = store(outcomes.groupBy("score").agg(*side_counts(), F.count_if("correct").alias("correct")))
+        totals = counts.agg(*map(F.sum, ("positives", "negatives", "correct"))).first()
+        positives, negatives, correct = (total or 0 for total in totals)
+        auc = area_from_counts(counts).first().auc if positives and negatives else None
+    rows = positives + negatives
+    return Quality(rows, positives, correct / rows if rows else None, auc)
 
 
 def status_report(scored: DataFrame, statuses: CategoryIndex) -> DataFrame:

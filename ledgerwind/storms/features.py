@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerwind.operators.categories import CategoryIndex
 from ledgerwind.operators.splits import keyed_split, random_split, train_and_test
-from ledgerwind.runtime.scratch import materialize
+from ledgerwind.runtime.scratch import Store, materialize
 from ledgerwind.storms.observations import prepare_observations
 
 STATUS_CODE = "status_code"
@@ -90,16 +90,21 @@ class TrainingData:
     statuses: CategoryIndex
 
     @classmethod
-    def from_observations(cls, raw: DataFrame, split_seed: int | None = None) -> TrainingData:
+    def from_observations(
+        cls, raw: DataFrame, split_seed: int | None = None, store: Store = materialize
+    ) -> TrainingData:
         """Prepare, split 70/30 by ``row_no`` and index the statuses. ``split_seed`` draws another split.
 
         The prepared rows are stored, so the many passes of a fit read numbers instead of converting text.
         """
         prepared = prepare_observations(raw)
         if split_seed is None:
-            stored = materialize(keyed_split(prepared, "row_no").drop("bucket_no"))
-        else:
-            stored = materialize(random_split(prepared, "row_no", split_seed))
+            return cls.from_prepared(store(keyed_split(prepared, "row_no").drop("bucket_no")))
+        return cls.from_prepared(store(random_split(prepared, "row_no", split_seed)))
+
+    @classmethod
+    def from_prepared(cls, stored: DataFrame) -> TrainingData:
+        """Index the statuses of a stored table of prepared rows."""
         statuses = CategoryIndex.fit(stored, "status")
         return cls(statuses.encode(stored, "status", STATUS_CODE), statuses)
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from ledgerwind.operators.casts import cast_columns
 from ledgerwind.operators.records import drop_incomplete, flatten_struct
 from ledgerwind.sources.headed_csv import read_headed_csv
-from ledgerwind.sources.tables import spread_small_file
 
 # The columns of a fix and the types that they are prepared to. The previous position is cut to whole degrees.
 NUMBER_TYPES = {
@@ -55,7 +54,7 @@ def read_observations(
     if "row_no" not in named.columns:
         # In a plain projection the optimizer would derive the hash for every mix of old and new names.
         named = flatten_struct(named, F.struct(F.xxhash64("*").alias("row_no")), keep=named.columns)
-    return spread_small_file(named, path, "row_no")
+    return named
 
 
 def convert_observations(raw: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ledgerwind.operators.metrics import regression_metrics
 from ledgerwind.runtime.frames import small_table
 from ledgerwind.runtime.tasks import with_full_tasks
-from ledgerwind.storms.evaluation import NotEnoughData, classify
+from ledgerwind.storms.evaluation import NotEnoughData, TooManyStatuses, classify
 from ledgerwind.storms.features import Task, TrainingData
 
 logger = logging.getLogger(__name__)
@@ -107,6 +107,7 @@ class LogisticSettings:
     max_iterations: int = 10
     tolerance: float = 1e-6
     until_converged: bool = False
+    max_classes: int = 1000
 
 
 CONVERGED = LogisticSettings(max_iterations=500, until_converged=True)
@@ -127,8 +128,9 @@ class Logistic:
 
     @classmethod
     def fit(cls, train: DataFrame, task: Task, settings: LogisticSettings = LogisticSettings()) -> Logistic:
-        # One row per class.
-        class_sizes = dict(train.groupBy("label").count().collect())
+        class_sizes = dict(train.groupBy("label").count().take(settings.max_classes + 1))
+        if len(class_sizes) > settings.max_classes:
+            raise TooManyStatuses(f"more than {settings.max_classes} statuses: clean them, or raise max_classes")
         labels = sorted(class_sizes)
         if len(labels) < (2 if task.is_binary else 1):
             raise NotEnoughData(f"the training rows for {task.name} hold only the labels {labels}")

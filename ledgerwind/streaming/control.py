@@ -38,14 +38,19 @@ def start_stream(rows: DataFrame, sink: Sink, checkpoint: str, trigger: str | No
     :data:`CATCH_UP` to handle what has arrived and then stop.
     """
     spark = rows.sparkSession
-    if sink.folder and holds_data(spark, sink.folder) and not exists(spark, join(checkpoint, "offsets")):
-        # A new checkpoint counts micro-batches from 0 again, and they would be taken for retries.
-        raise FileExistsError(f"{sink.folder} holds output that was not written with checkpoint {checkpoint}")
+    if sink.folder:
+        refuse_foreign_output(spark, sink.folder, checkpoint)
     pace = {"availableNow": True} if trigger == CATCH_UP else {"processingTime": trigger or sink.interval}
     with _STARTING, _default_settings(spark, _STREAM_SETTINGS):
         return sink.writer(rows).option("checkpointLocation", checkpoint).trigger(**pace).start()
 
 
+def refuse_foreign_output(spark: SparkSession, folder: str, checkpoint: str) -> None:
+    """A new checkpoint counts micro-batches from 0 again, and in an old output they would be taken for retries."""
+    if holds_data(spark, folder) and not exists(spark, join(checkpoint, "offsets")):
+        raise FileExistsError(f"{folder} holds output that was not written with checkpoint {checkpoint}")
+
+
 @contextmanager
 def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply, during a block, the settings that the session leaves unset. A stream copies them as it starts."""

@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ledgerwind.sources.messages import MESSAGE_SCHEMA
+from ledgerwind.sources.messages import MESSAGE_SCHEMA, MessageFiles
 from ledgerwind.storms.observations import FIX_TYPES
+from ledgerwind.streaming.control import CATCH_UP
 
 # In the test session's time zone, clocks skip the hour that starts here.
 START = datetime(2025, 3, 9, 2, 0, 0)
@@ -105,3 +106,19 @@ def add_file(folder: Path, records: Iterable[Mapping], schema: str = MESSAGE_SCH
     os.utime(hidden, (time.time() + number,) * 2)
     hidden.rename(path)
     return str(folder)
+
+
+class Topic:
+    """A message log that grows by one file, and so by one micro-batch, at a time."""
+
+    def __init__(self, spark, folder):
+        self.spark = spark
+        self.log = folder / "payment_messages.parquet"
+        self.source = MessageFiles(str(self.log), files_per_batch=1)
+        self.output, self.checkpoint = str(folder / "output"), str(folder / "checkpoint")
+
+    def receive(self, *messages):
+        add_file(self.log, messages)
+
+    def catch_up(self, job, **options):
+        job(self.spark, self.source, "payments", self.output, self.checkpoint, CATCH_UP, **options).awaitTermination()

@@ -8,9 +8,11 @@ from ledgerwind.cli.reports import QUERIES
 from ledgerwind.plans import models
 from ledgerwind.plans.inputs import training_data
 from ledgerwind.plans.storms_sql import STATUS_CODES
+from ledgerwind.storms.evaluation import TooManyStatuses
 from ledgerwind.storms.features import INTENSIFICATION, STATUS, TASKS, TrainingData
 from ledgerwind.storms.forest import Forest, ForestSettings, run_forest_experiment, train_forest
 from ledgerwind.storms.observations import read_observations
+from ledgerwind.storms.regression import Logistic
 from tests.plain_models import Examples, area_under_roc, class_probabilities, fit_logistic, forest_probabilities
 from tests.samples import OBSERVATION_SCHEMA, fix_file, frame, observation
 from tests.support import assert_same_rows, run_sql
@@ -81,6 +83,34 @@ def test_the_seed_decides_the_forest(spark, odd_dir):
     assert grown(3) == grown(3) != grown(4)
 
 
+def test_the_same_rows_give_the_same_forest_from_a_file_and_from_a_folder(spark, data_dir, tmp_path):
+    def grown(path):
+        return train_forest(TrainingData.from_observations(read_observations(spark, path)), STATUS, SMALL).importances()
+
+    single, folder = f"{data_dir}/storm_observations.parquet", str(tmp_path / "parts")
+    spark.read.parquet(single).repartition(5).write.parquet(folder)
+    assert grown(single) == grown(folder)
+
+
+def test_status_stays_a_category_with_fewer_rows_than_statuses(spark):
+    raw = [observation(number, status=status, rapid_int=str(number % 2)) for number, status in enumerate("ABCDEFGH")]
+    data = TrainingData.from_observations(frame(spark, raw, OBSERVATION_SCHEMA))
+    few = data.examples(INTENSIFICATION).where("row_no < 3")
+    forest = Forest.fit(few, INTENSIFICATION, data.statuses, ForestSettings(slots_per_split=18))
+    splits = [line.strip() for line in forest.model.toDebugString.splitlines() if "If (" in line]
+    assert splits and all(split.startswith("If (feature 6 in") for split in splits)
+
+
+def test_a_thousand_junk_statuses_are_refused_as_classes_and_kept_as_categories(spark):
+    raw = [observation(number, status=f"junk{number}", rapid_int=str(number % 2)) for number in range(1100)]
+    data = TrainingData.from_observations(frame(spark, raw, OBSERVATION_SCHEMA))
+    with pytest.raises(TooManyStatuses, match="1100 statuses"):
+        train_forest(data, STATUS)
+    with pytest.raises(TooManyStatuses, match="max_classes"):
+        Logistic.fit(data.examples(STATUS), STATUS)
+    assert train_forest(data, INTENSIFICATION, SMALL).statuses.size == 1100
+
+
 def test_status_is_split_as_a_category(spark):
     statuses = ["A"] * 40 + ["B"] * 30 + ["C"] * 20
     labels = {"A": "0", "B": "1", "C": "0"}

@@ -20,7 +20,7 @@ from ledgerwind.storage.csv_files import read_csv
 from ledgerwind.streaming.control import CATCH_UP, start_stream
 from ledgerwind.streaming.sinks import CallbackSink, ConsoleSink, CsvSink, ParquetSink
 from tests.odd_tables import odd_messages
-from tests.samples import START, add_file, message, payload, payload_for
+from tests.samples import START, Topic, message, payload, payload_for
 from tests.support import assert_matches_sql, assert_same_rows, forget_last_batch
 
 JOBS = {
@@ -52,22 +52,6 @@ JOBS = {
 }
 
 
-class Topic:
-    """A message log that grows by one file, and so by one micro-batch, at a time."""
-
-    def __init__(self, spark, folder):
-        self.spark = spark
-        self.log = folder / "payment_messages.parquet"
-        self.source = MessageFiles(str(self.log), files_per_batch=1)
-        self.output, self.checkpoint = str(folder / "output"), str(folder / "checkpoint")
-
-    def receive(self, *messages):
-        add_file(self.log, messages)
-
-    def catch_up(self, job, **options):
-        job(self.spark, self.source, "payments", self.output, self.checkpoint, CATCH_UP, **options).awaitTermination()
-
-
 @pytest.fixture
 def topic(spark, tmp_path):
     return Topic(spark, tmp_path)
@@ -157,11 +141,11 @@ def test_every_copy_extends_the_retry_window(spark, topic, per_file):
 
 
 def test_payloads_are_forgotten_after_the_retry_window(spark, topic):
-    for number in range(4):
+    for number in range(5):
         topic.receive(message(number, payload(NM=str(number)), 601 * number))
     topic.catch_up(streams.route_without_retries)
-    remembered = spark.read.parquet(f"{topic.checkpoint}/sightings").select("version", "seen_at")
-    assert_same_rows(remembered, [(number, START + timedelta(seconds=601 * number)) for number in (2, 3)])
+    remembered = spark.read.parquet(f"{topic.checkpoint}/retries/sightings").select("logged_at").distinct()
+    assert_same_rows(remembered, [[START + timedelta(seconds=601 * number)] for number in (3, 4)])
 
 
 def test_one_message_from_the_far_future_does_not_switch_retry_suppression_off(spark, topic):

@@ -42,6 +42,8 @@ STATEMENTS = {
     streams.payments_csv_stream: streams_sql.PAYMENT_LINES,
     streams.payments_fanout_stream: streams_sql.PAYMENTS_PER_SINK,
     streams.payments_gated_stream: streams_sql.GATED_PAYMENTS,
+    streams.payments_gated_audit_stream: streams_sql.GATE_AUDIT,
+    streams.gated_folder_compaction: streams_sql.GATED_PAYMENTS,
     streams.payments_ledger_stream: streams_sql.DELIVERED_PAYMENTS,
     streams.payments_topics_stream: streams_sql.PAYMENTS_BY_TOPIC,
     streams.payments_batch_audit_stream: streams_sql.BATCH_AUDIT,

@@ -38,13 +38,9 @@ def test_message_files_in_several_formats(spark, tmp_path, file_format):
     assert_same_rows(read, messages.where("topic = 'payments'"))
 
 
-def test_only_a_single_small_file_is_shuffled_to_use_more_cores(spark, data_root, tmp_path):
-    single = MessageFiles(str(data_root / "sf0.1" / "payment_messages.parquet")).read(spark, "refunds")
-    single.write.parquet(str(tmp_path / "log"))
-    folder = MessageFiles(str(tmp_path / "log")).read(spark, "refunds")
-    assert ("Exchange" in physical_plan(single)) == (spark.sparkContext.defaultParallelism >= 4)
-    assert "Exchange" not in physical_plan(folder)
-    assert_same_rows(single, folder)
+def test_reading_a_topic_shuffles_nothing(spark, data_root):
+    single_file = MessageFiles(str(data_root / "sf0.1" / "payment_messages.parquet"))
+    assert "Exchange" not in physical_plan(single_file.read(spark, "refunds"))
 
 
 def test_csv_types_are_inferred_on_request(spark, tmp_path):

@@ -1,5 +1,6 @@
 import csv
 import json
+import shutil
 from itertools import product
 from pathlib import Path
 from random import Random
@@ -13,10 +14,11 @@ from ledgerwind.plans.forecasts import forecast_export
 from ledgerwind.plans.inputs import status_forecasts
 from ledgerwind.runtime.folders import replace_output
 from ledgerwind.runtime.frames import small_table
-from ledgerwind.runtime.scratch import broadcast_if_small, materialize, scratch_folder
+from ledgerwind.runtime.scratch import broadcast_if_small, materialize, scratch_folder, working_tables
 from ledgerwind.storage.batches import VersionFolders, batch_writer, read_batches
+from ledgerwind.storage.compaction import CompactedTable
 from ledgerwind.storage.csv_files import append_csv, export_csv, read_csv
-from ledgerwind.storage.keyed_table import KeyedTable
+from ledgerwind.storage.keyed_table import KeyedTable, superseded_folders
 from tests.odd_tables import TEXTS
 from tests.support import assert_same_rows, physical_plan
 
@@ -126,6 +128,31 @@ def test_a_keyed_table_behaves_like_a_dictionary_through_retries_and_snapshots(s
     assert sorted(path.name for path in (tmp_path / "snapshots").iterdir()) == ["version=3", "version=6"]
 
 
+def test_without_its_superseded_folders_a_table_stays_small_and_whole(spark, tmp_path):
+    def opened():
+        return KeyedTable(spark, str(tmp_path), PAIRS, ["key"], changes_per_snapshot=2)
+
+    for number in range(11):
+        opened().upsert(small_table(spark, [(number, number)], PAIRS))
+    for folder in superseded_folders(spark, str(tmp_path)):
+        shutil.rmtree(folder)
+    assert [len(list((tmp_path / name).iterdir())) for name in ("snapshots", "changes")] == [2, 4]
+    assert_same_rows(opened().read(), [(number, number) for number in range(11)])
+
+
+def test_compaction_takes_each_file_once_even_after_breaking_off(spark, tmp_path):
+    source, folder = tmp_path / "csv 100%", tmp_path / "table"
+    for expected in (2, 4):
+        append_csv(small_table(spark, [(1, 1)] * 2, PAIRS), str(source))
+        CompactedTable(spark, str(folder), PAIRS).absorb(str(source))
+        max(folder.glob("version=*/_SUCCESS")).unlink()
+        table = CompactedTable(spark, str(folder), PAIRS)
+        table.absorb(str(source))
+        assert table.read().collect() == [(1, 1)] * expected
+    with pytest.raises(FileExistsError):
+        CompactedTable(spark, str(source), PAIRS).absorb(str(source))
+
+
 def test_a_compacted_table_is_read_without_a_join(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], partition_by=["value"])
     for rows in ([(1, 1), (2, 1)], [(2, None)]):
@@ -168,6 +195,13 @@ def test_intermediate_tables_go_to_the_shared_checkpoint_folder(spark):
     assert stored.count() == 3
 
 
+def test_working_tables_are_removed_after_their_block(spark):
+    with working_tables(spark) as store:
+        files = [Path(file.removeprefix("file://")) for file in store(spark.range(3)).inputFiles()]
+        assert files and all(map(Path.exists, files))
+    assert not any(map(Path.exists, files))
+
+
 def test_only_a_side_that_measures_small_is_broadcast(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
