@@ -184,7 +184,8 @@ def _measures(text: Column, rules: QualityRules) -> Column:
 def _assessment(documents: DataFrame, rules: QualityRules) -> Column:
     """All figures and the verdict as one struct, which is computed once per row wherever it is used."""
     declared = F.col("lang").cast("string") if "lang" in documents.columns else F.lit(None).cast("string")
-    has_reference = F.coalesce(declared.isin(list(rules.references)), F.lit(True))
+    language = F.substring_index(F.lower(declared), "-", 1)
+    has_reference = F.coalesce(language.isin("", *map(str.lower, rules.references)), F.lit(True))
 
     def judge(measures: Column) -> Column:
         counts, nearest = measures.counts, measures.nearest

@@ -80,15 +80,16 @@ def test_each_kind_of_junk_is_rejected_for_its_reason(spark):
         keywords: "odd words",
     }
     given = documents(spark, enumerate(reasons))
-    assert_same_rows(assess_quality(given.drop("lang")).select("doc_id", "reason"), enumerate(reasons.values()))
+    for variant in (given.drop("lang"), given.withColumn("lang", F.lit("EN-gb"))):
+        assert_same_rows(assess_quality(variant).select("doc_id", "reason"), enumerate(reasons.values()))
     without_reference = assess_quality(given.withColumn("lang", F.lit("fi"))).collect()
     assert all(row.kept != row.base_failed for row in without_reference)
 
 
 def test_the_verdicts_agree_with_the_sample_labels(spark, data_dir):
     judged = quality_verdicts(spark, data_dir).where("NOT base_failed")
-    shares = judged.join(read_table(spark, data_dir, "labels"), "doc_id").groupBy("quality").agg(F.expr("avg(int(kept))"))
-    kept = dict(shares.collect())
+    labelled = judged.join(read_table(spark, data_dir, "labels"), "doc_id")
+    kept = dict(labelled.groupBy("quality").agg(F.expr("avg(int(kept))")).collect())
     assert kept[1] > 0.99 and kept[0] < 0.1
 
 
