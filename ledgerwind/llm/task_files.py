@@ -15,24 +15,16 @@ from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerwind.runtime.folders import holds_data, locate
+from ledgerwind.runtime.folders import full_uri, holds_data, make_folder
 
 _MANIFEST = "manifest"
 
 
-def full_uri(spark: SparkSession, path: str) -> str:
-    """A path with its scheme and authority, so that it means the same on every machine."""
-    file_system, location = locate(spark, path)
-    return file_system.makeQualified(location).toString()
-
-
 def new_output_folder(spark: SparkSession, folder: str) -> str:
     """Make a folder for tasks to write to, and return its full URI. One that holds data is refused."""
     if holds_data(spark, folder):
         raise FileExistsError(f"{folder} is not empty; choose another folder")
-    file_system, location = locate(spark, folder)
-    file_system.mkdirs(location)
-    return full_uri(spark, folder)
+    return full_uri(spark, make_folder(spark, folder))
 
 
 def manifest_path(folder: str) -> str:

@@ -19,7 +19,6 @@ from ledgerwind.llm.plane_files import PlaneLayout, PlaneReader, PlaneWriter
 from ledgerwind.llm.task_files import (
     attempt_file_name,
     create_file,
-    full_uri,
     manifest_path,
     new_output_folder,
     one_task_each,
@@ -27,6 +26,7 @@ from ledgerwind.llm.task_files import (
 )
 from ledgerwind.llm.tokens import ENCODING_SLICE_BYTES, id_column, text_encoder
 from ledgerwind.llm.workers import map_batches, slices
+from ledgerwind.runtime.folders import full_uri
 from ledgerwind.runtime.frames import small_table
 from ledgerwind.runtime.tasks import tasks_for
 

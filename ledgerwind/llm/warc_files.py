@@ -10,7 +10,7 @@ import gzip
 import io
 import zlib
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from itertools import chain, islice
 from posixpath import join
 
 import pyarrow as pa
@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from ledgerwind.llm.task_files import (
     attempt_file_name,
     create_file,
-    full_uri,
     manifest_path,
     new_output_folder,
     one_task_each,
@@ -28,7 +27,7 @@ from ledgerwind.llm.task_files import (
 )
 from ledgerwind.llm.warc_records import Record, parse_records
 from ledgerwind.llm.workers import SLICE_BYTES, as_columns, map_batches, slices
-from ledgerwind.runtime.folders import exists
+from ledgerwind.runtime.folders import exists, full_uri
 
 HEADERS_TYPE = "array<struct<name: string, value: string>>"
 FILE_BYTES = 1 << 30
@@ -48,7 +47,7 @@ def records_of(batches: Iterable[pa.RecordBatch]) -> Iterator[Record]:
         fields = part["headers"].flatten()
         pairs = zip(*(fields.field(name).to_numpy(zero_copy_only=False) for name in ("name", "value")), strict=True)
         for count, block in zip(part["headers"].value_lengths().to_pylist(), part["block"].to_pylist(), strict=True):
-            yield Record([pair for _, pair in zip(range(count or 0), pairs) if None not in pair], block or b"")
+            yield Record([pair for pair in islice(pairs, count or 0) if None not in pair], block or b"")
 
 
 def _file_rows(path: str, strict: bool) -> Iterator[tuple]:
