@@ -11,9 +11,10 @@ import heapq
 from collections import Counter
 from collections.abc import Iterator, Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerwind.llm.expressions import let
 from ledgerwind.llm.tokens import ID_TYPE
 from ledgerwind.runtime.frames import small_table
 from ledgerwind.runtime.scratch import broadcast_if_small, materialize
@@ -32,17 +33,20 @@ def cut_pieces(tokenized: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFra
     A row with null or no ids has no piece.
     """
     width = ID_TYPE.itemsize
-    doc_tokens = (F.octet_length("ids") / width).cast("long")
-    pieces = F.transform(
-        F.sequence(F.lit(0), doc_tokens - 1, F.lit(capacity)),
-        lambda start: F.struct(
-            start.alias("start"),
-            F.least(doc_tokens - start, F.lit(capacity)).alias("length"),
-            doc_tokens.alias("doc_tokens"),
-            F.substring("ids", (start * width + 1).cast("int"), F.lit(capacity * width)).alias("ids"),
-        ),
-    )
-    return tokenized.select("doc_id", F.inline(F.when(doc_tokens > 0, pieces)))
+
+    def pieces(ids: Column) -> Column:
+        doc_tokens = (F.octet_length(ids) / width).cast("long")
+        return F.transform(
+            F.when(doc_tokens > 0, F.sequence(F.lit(0), doc_tokens - 1, F.lit(capacity))),
+            lambda start: F.struct(
+                start.alias("start"),
+                F.least(doc_tokens - start, F.lit(capacity)).alias("length"),
+                doc_tokens.alias("doc_tokens"),
+                F.substring(ids, (start * width + 1).cast("int"), F.lit(capacity * width)).alias("ids"),
+            ),
+        )
+
+    return tokenized.select("doc_id", F.inline(let(F.col("ids"), pieces)))
 
 
 def packing_patterns(histogram: Mapping[int, int], capacity: int) -> dict[tuple[int, ...], int]:

@@ -147,7 +147,7 @@ def _words_in_repeats(words: Column) -> Column:
         return F.shiftleft(F.xxhash64(word, *later), 32).bitwiseOR(start.cast("long"))
 
     def spelled(start: Column) -> Column:
-        return F.concat_ws(" ", F.slice(words, start + 1, _WINDOW_WORDS), start)
+        return F.concat_ws(" ", *(F.get(words, at) for at in window(start)), start)
 
     firsts = F.slice(words, 1, F.greatest(F.size(words) - (_WINDOW_WORDS - 1), F.lit(0)))
     suspects = _with_twins(F.transform(firsts, hashed), lambda entry: F.shiftright(entry, 32))

@@ -42,7 +42,7 @@ ODD_TEXTS = [
     "two words",
     "\x00\x1c\x7f \u0085   İstanbul STRASSE ß K ſ 😀 漢字 é \U000e0041",
     "same line\nsame line\r\nsame line\n\n \n \nlast",
-    "echo " * 300,
+    "echo " * 30_000,
     "7" * 30_000,
     "z" * 30_000,
     prose(1),
