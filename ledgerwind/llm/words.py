@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import cache, lru_cache
 
 import numpy as np
@@ -13,6 +13,7 @@ from ledgerwind.llm.arrays import mix, prefix_sums
 _BASE = 0x9E3779B97F4A7C15
 # Unicode has no letters or digits beyond its first four planes.
 _CODE_POINTS = 0x40000
+_CHARS_AT_ONCE = 1_000_000
 
 
 def code_points(text: str) -> np.ndarray:
@@ -36,6 +37,21 @@ def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
     return tuple(np.cumprod(np.full(1 << bits, base, np.uint64)) for base in (_BASE, pow(_BASE, -1, 1 << 64)))
 
 
+def _find_words(text: str) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The starts, ends and hashes of the words, in parts, as hashing needs tens of bytes per character."""
+    first = 0
+    while first <= len(text):
+        end = text.find(" ", first + _CHARS_AT_ONCE) + 1 or len(text) + 1
+        codes = code_points(text[first:end])
+        in_word = category_table("L", "M", "N").take(codes, mode="clip")
+        starts, ends = np.flatnonzero(np.diff(in_word, prepend=False, append=False)).reshape(-1, 2).T
+        # A polynomial over all characters, which the inverse power shifts back to each word's own start.
+        powers, inverses = _powers(len(codes).bit_length())
+        sums = np.add.reduceat(codes * in_word * powers[: len(codes)], starts)
+        yield first + starts, first + ends, mix(sums * inverses[starts])
+        first = end
+
+
 class Words:
     """The words of several texts, numbered through: runs of letters, marks and digits, without regard to case.
 
@@ -45,18 +61,10 @@ class Words:
     def __init__(self, texts: Sequence[str]) -> None:
         folded = [text.casefold() for text in texts]
         self._joined = " ".join(folded)
-        codes = code_points(self._joined)
-        in_word = category_table("L", "M", "N").take(codes, mode="clip")
-        edges = np.flatnonzero(np.diff(in_word, prepend=False, append=False))
-        self._starts, self._ends = edges[0::2], edges[1::2]
+        self._starts, self._ends, self.hashes = map(np.concatenate, zip(*_find_words(self._joined), strict=True))
         self.lengths = self._ends - self._starts
         self.bounds = np.searchsorted(self._starts, prefix_sums(np.array([len(text) + 1 for text in folded])))
 
-        # A polynomial over all characters, which the inverse power shifts back to each word's own start.
-        powers, inverses = _powers(len(codes).bit_length())
-        sums = np.add.reduceat(codes * in_word * powers[: len(codes)], self._starts)
-        self.hashes = mix(sums * inverses[self._starts])
-
     def owners(self, positions: np.ndarray) -> np.ndarray:
         """The number of the text that holds each word."""
         return np.searchsorted(self.bounds, positions, "right") - 1
