@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
@@ -34,7 +35,7 @@ def ship_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
         for source in _PACKAGE.rglob("*.py"):
             archive.write(source, source.relative_to(_PACKAGE.parent))
-    path = join(scratch_folder(spark, "code"), f"{_PACKAGE.name}-tasks.zip")
+    path = join(scratch_folder(spark, "code"), f"{_PACKAGE.name}-{uuid.uuid4().hex}.zip")
     write_bytes(spark, path, content.getvalue())
     spark.sparkContext.addPyFile(path)
     _supplied_contexts.add(spark.sparkContext)
