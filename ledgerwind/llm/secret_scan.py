@@ -82,7 +82,7 @@ class Span(NamedTuple):
     kind: str
     start: int
     end: int
-    novelty: float
+    novelty: float | None
 
 
 def _folded(text: str) -> bytes:
@@ -128,7 +128,7 @@ class SecretScanner:
                 yield Span("assign", *match.span(), self.novelty(text, *match.span(1)))
         for kind, pattern in (("access", _ACCESS_KEY), ("hex", _LONG_HEX)):
             for match in pattern.finditer(text):
-                yield Span(kind, *match.span(), self.novelty(text, *match.span()))
+                yield Span(kind, *match.span(), None)
 
     def _novel(self, text: str, shaped: Sequence[Span]) -> Iterator[Span]:
         """The novel strings that none of the sorted spans covers."""
@@ -170,8 +170,9 @@ def _task_scanner(rules: NoveltyRules) -> SecretScanner:
 def scan_secrets(documents: DataFrame, rules: NoveltyRules = NoveltyRules()) -> DataFrame:
     """A row per document with its ``spans``; a null or empty text has none.
 
-    A span has a ``kind``, ``start`` and ``end`` (code points, the end excluded) and its value's ``novelty``. Spans
-    of one kind never overlap. That of an assignment includes the name.
+    A span has a ``kind``, ``start`` and ``end`` (code points, the end excluded). Spans of one kind never
+    overlap. That of an assignment includes the name, and its value's ``novelty`` tells a placeholder from a real
+    secret; access keys and hex strings have none.
     """
 
     def compute(values: pa.Array) -> list:
