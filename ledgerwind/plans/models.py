@@ -54,6 +54,11 @@ def _trained_forest(spark: SparkSession, data_dir: str, task: Task) -> Forest:
         return train_forest(data, task)
 
 
+def _forest_experiment(spark: SparkSession, data_dir: str, task: Task, export: str | None = None) -> ForestExperiment:
+    with training_data_for_now(spark, data_dir) as data:
+        return run_forest_experiment(data, task, export)
+
+
 def _forest_report(experiment: ForestExperiment, probability: Column) -> DataFrame:
     figures = _figures(accuracy=experiment.quality.accuracy, auc=experiment.quality.auc)
     return experiment.predictions.select("row_no", "label", "prediction", probability.alias("probability"), *figures)
@@ -71,7 +76,7 @@ def _linear_report(spark: SparkSession, data_dir: str, task: Task) -> DataFrame:
 )
 def status_forest_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a forest on storm status, evaluate it on the held-out rows and export its predictions."""
-    experiment = run_forest_experiment(training_data(spark, data_dir), STATUS, output_folder(spark))
+    experiment = _forest_experiment(spark, data_dir, STATUS, output_folder(spark))
     return _forest_report(experiment, F.col("probability"))
 
 
@@ -81,7 +86,7 @@ def status_forest_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
 def intensification_forest_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a forest on rapid intensification, evaluate it, export its predictions and keep the model."""
     output = output_folder(spark)
-    experiment = run_forest_experiment(training_data(spark, data_dir), INTENSIFICATION, join(output, "predictions"))
+    experiment = _forest_experiment(spark, data_dir, INTENSIFICATION, join(output, "predictions"))
     experiment.forest.save(join(output, "model"))
     return _forest_report(experiment, F.col("probability")[1])
 
@@ -91,7 +96,7 @@ def intensification_forest_experiment(spark: SparkSession, data_dir: str) -> Dat
 )
 def status_forest_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status forest's recall, precision and area under the ROC curve for each status, on the held-out rows."""
-    experiment = run_forest_experiment(training_data(spark, data_dir), STATUS)
+    experiment = _forest_experiment(spark, data_dir, STATUS)
     return status_report(experiment.predictions, experiment.forest.statuses)
 
 
@@ -129,8 +134,8 @@ def intensification_logistic_fit(spark: SparkSession, data_dir: str) -> DataFram
 def intensification_score_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the intensification forest, score the delivered files and export the scores."""
     files = storm_files(data_dir).read(spark)
-    scored = scoring.train_and_score_files(training_data(spark, data_dir), files, output_folder(spark))
-    return scoring.intensification_scores(scored)
+    with training_data_for_now(spark, data_dir) as data:
+        return scoring.intensification_scores(scoring.train_and_score_files(data, files, output_folder(spark)))
 
 
 @_empty_without_training_rows("row_no bigint, rapid_int int, status_code int, prediction int, probability double")
