@@ -28,10 +28,11 @@ class SparseRows:
 
 @dataclass(frozen=True)
 class Training:
-    """Mini-batch AdaGrad on the logistic loss. A small sample is passed over more often, to reach ``steps``."""
+    """Mini-batch AdaGrad on the logistic loss, for ``steps`` batches or ``max_passes`` over the rows."""
 
     rank: int = 8
     steps: int = 800
+    max_passes: int = 100
     batch_rows: int = 128
     learning_rate: float = 0.1
     penalty: float = 1e-3
@@ -77,8 +78,9 @@ class FactorisationMachine:
         model.factors += random.normal(0, 0.01, model.factors.shape)
         # Starting above zero keeps a rare word from taking a full step on its first, tiny gradient.
         squares = [1e-3, 1e-3, 1e-3]
-        for _ in range(training.steps):
-            batch = random.integers(len(labels), size=training.batch_rows)
+        batch_rows = min(training.batch_rows, len(labels))
+        for _ in range(min(training.steps, training.max_passes * len(labels) // batch_rows)):
+            batch = random.choice(len(labels), batch_rows, replace=False)
             by_bias, by_weight, by_factor = model.gradient(rows.take(batch), labels[batch])
             by_weight += training.penalty * model.weights
             by_factor += training.penalty * model.factors
