@@ -13,18 +13,19 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
+from xxhash import xxh32_intdigest
 
 from ledgerwind.llm.arrays import prefix_sums
 from ledgerwind.llm.documents import texts
 from ledgerwind.llm.workers import map_texts
 
 ID_TYPE = np.dtype("<u4")
-ENCODING_SLICE_BYTES = 4 * 1024 * 1024
+ENCODING_SLICE_BYTES = 1024 * 1024
 
-_REMEMBERED_WORDS = 1_000_000
-_LONGEST_REMEMBERED_WORD = 32
+_REMEMBERED_WORDS = 1 << 20
 _WORDS_PER_CALL = 512
 # In UTF-8, the last byte but one of every white-space character beyond ASCII is one of these.
 _WIDE_SPACE_BYTES = [0x80, 0x81, 0x9A, 0xA0, 0xC2]
@@ -76,17 +77,68 @@ def _split_words(values: pa.Array) -> tuple[pa.Array, np.ndarray]:
     is_cut = np.zeros(len(content) + 1, bool)
     is_cut[spaces[after_word]] = is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
-    return _from_offsets(pa.large_string(), cuts, content), np.searchsorted(cuts, offsets)
+    return _from_offsets(pa.large_binary(), cuts, content), np.searchsorted(cuts, offsets)
+
+
+class _Shelf:
+    """Binary values, numbered in the order in which they are added, in buffers of a fixed size."""
+
+    def __init__(self, values: int, size: int) -> None:
+        self._offsets, self._content = np.zeros(values + 1, np.int32), np.empty(size, np.uint8)
+
+    def put(self, first: int, values: pa.Array) -> int:
+        """Store as many of the values as fit, from number ``first`` on, and return how many."""
+        offsets, content = _offsets_and_bytes(values[: len(self._offsets) - 1 - first])
+        start = self._offsets[first]
+        count = np.searchsorted(offsets, len(self._content) - start, "right") - 1
+        self._offsets[first : first + count + 1] = start + offsets[: count + 1]
+        self._content[start : start + offsets[count]] = content[: offsets[count]]
+        return count
+
+    def head(self, count: int) -> pa.Array:
+        return _from_offsets(pa.binary(), self._offsets[: count + 1], self._content)
+
+
+class _WordMemory:
+    """The ids of up to ``capacity`` words, in a quarter of the memory that a dictionary would take.
+
+    A word's hash picks a slot, and the word stored there is compared in full. Frequent words turn up early, so the
+    first word keeps its slot, and the newer half makes room when the memory is full.
+    """
+
+    def __init__(self, capacity: int) -> None:
+        self._slots, self._count = np.full(4 * capacity, -1, np.int32), 0
+        self._words, self._ids = _Shelf(capacity, 16 * capacity), _Shelf(capacity, 24 * capacity)
+
+    def recall(self, words: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The ids of each of these distinct words. ``encode`` is asked for those that are not remembered."""
+        slots = np.fromiter(map(xxh32_intdigest, words.to_numpy(zero_copy_only=False)), np.int64) % len(self._slots)
+        entries = self._slots[slots]
+        stored = self._words.head(self._count).take(pa.array(entries, mask=entries < 0))
+        is_new = pc.not_equal(stored, words).fill_null(True).to_numpy(zero_copy_only=False)
+        known_ids, new_words = self._ids.head(self._count).take(entries[~is_new]), words.filter(is_new)
+        new_ids, is_free = encode(new_words), entries[is_new] < 0
+        self._remember(slots[is_new][is_free], new_words.filter(is_free), new_ids.filter(is_free))
+        places = np.where(is_new, np.cumsum(is_new), len(new_ids) + np.cumsum(~is_new)) - 1
+        return pa.concat_arrays([new_ids, known_ids.cast(new_ids.type)]).take(places)
+
+    def _remember(self, slots: np.ndarray, words: pa.Array, ids: pa.Array) -> None:
+        count = min(self._words.put(self._count, words), self._ids.put(self._count, ids))
+        self._slots[slots[:count]] = np.arange(self._count, self._count + count)
+        self._count += count
+        if count < len(words):
+            self._count //= 2
+            self._slots[self._slots >= self._count] = -1
 
 
 class Encoder:
-    """Gives exactly the library's ids for whole texts, without special tokens, truncation or padding.
+    """Gives exactly the library's ids for whole texts, with nothing added and nothing cut off.
 
     Byte-level BPE encodes each word by itself, so the library sees only the words that this process does not
     remember, which is several times faster. Any other kind of tokenizer sees the whole texts.
     """
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, remembered_words: int = _REMEMBERED_WORDS) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -94,32 +146,17 @@ class Encoder:
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
-        self._remembered: dict[str, bytes] = {}
+        self._memory = _WordMemory(remembered_words)
 
-    def _encode_words(self, words: pa.Array) -> list[bytes]:
-        spelled, ids = words.to_numpy(zero_copy_only=False).tolist(), []
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        spelled, ids = words.view(pa.large_string()).to_numpy(zero_copy_only=False).tolist(), []
         for first in range(0, len(spelled), _WORDS_PER_CALL):
             some = [spelled[first : first + _WORDS_PER_CALL]]
             ids += self._tokenizer.encode_batch_fast(some, is_pretokenized=True, add_special_tokens=False)[0].ids
         ids = np.array(ids, ID_TYPE)
         # The tokens spell out the words byte for byte, which tells where each word's ids end.
         ends = np.searchsorted(prefix_sums(self._token_bytes[ids]), _offsets_and_bytes(words)[0])
-        return _from_offsets(pa.large_binary(), ends * ID_TYPE.itemsize, ids).to_numpy(zero_copy_only=False).tolist()
-
-    def _recall(self, words: pa.Array) -> pa.Array:
-        """The ids of each of these distinct words."""
-        remembered = self._remembered
-        # Frequent words turn up early, so the latest entries make room.
-        while len(remembered) > _REMEMBERED_WORDS:
-            remembered.popitem()
-        spelled = words.to_numpy(zero_copy_only=False).tolist()
-        found = list(map(remembered.get, spelled))
-        new = [at for at, ids in enumerate(found) if ids is None]
-        for at, ids in zip(new, self._encode_words(words.take(pa.array(new, pa.int64()))), strict=True):
-            found[at] = ids
-            if len(spelled[at]) <= _LONGEST_REMEMBERED_WORD:
-                remembered[spelled[at]] = ids
-        return pa.array(found, pa.large_binary())
+        return _from_offsets(pa.large_binary(), ends * ID_TYPE.itemsize, ids)
 
     def encode(self, values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the bounds of each text's ids."""
@@ -129,7 +166,8 @@ class Encoder:
             return np.concatenate(each), prefix_sums(np.array([len(ids) for ids in each]))
         words, firsts = _split_words(values)
         coded = words.dictionary_encode()
-        offsets, content = _offsets_and_bytes(self._recall(coded.dictionary).take(coded.indices))
+        distinct_ids = self._memory.recall(coded.dictionary, self._encode_words)
+        offsets, content = _offsets_and_bytes(distinct_ids.take(coded.indices))
         return content.view(ID_TYPE), offsets[firsts] // ID_TYPE.itemsize
 
 

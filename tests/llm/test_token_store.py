@@ -9,7 +9,6 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from ledgerwind.llm import tokens
 from ledgerwind.llm.plane_files import PlaneLayout, PlaneReader, PlaneWriter
 from ledgerwind.llm.queries import TOKENIZER, stored_token_digests
 from ledgerwind.llm.token_store import read_token_store, write_token_store
@@ -36,9 +35,10 @@ def test_remembered_words_give_the_ids_of_the_whole_text(encoder, library_ids, t
     assert each(*encoder.encode(pa.array(["skipped", *texts])[1:])) == list(map(library_ids, texts))
 
 
-def test_forgetting_words_changes_no_id(encoder, library_ids, monkeypatch):
-    monkeypatch.setattr(tokens, "_REMEMBERED_WORDS", 20)
-    for text in map(prose, range(5)):
+@pytest.mark.parametrize("capacity", [1, 20, 300])
+def test_forgotten_words_and_shared_slots_change_no_id(library_ids, capacity):
+    encoder = Encoder(Tokenizer.from_file(tokenizer_file(TOKENIZER)).to_str(), capacity)
+    for text in [*map(prose, range(6)), "long" * 2000, "a", *map(prose, range(6))]:
         assert each(*encoder.encode(pa.array([text]))) == [library_ids(text)]
 
 
