@@ -46,10 +46,15 @@ def decode(content: bytes, content_type: str) -> str:
     return content.decode(errors="replace")
 
 
+def _collapsed(line: str) -> str:
+    # Of all white space only the plain space is printable, so most lines need not be split into words.
+    return line.strip() if line.isprintable() and "  " not in line else " ".join(line.split())
+
+
 def read_page(html: str) -> Page:
     """One line of text per block, with white space collapsed. Links are as written, and not resolved."""
     parts = _MARKUP.split(html)
-    title, pieces, links, preformatted = None, [parts[0].replace("\n", " ")], [], False
+    title, pieces, links, preformatted = None, [unescape(parts[0].replace("\n", " "))], [], False
     for hidden, inside, tag, attributes, following in zip(*(parts[at::5] for at in range(1, 6)), strict=True):
         if tag:
             tag = tag.lower()
@@ -59,7 +64,8 @@ def read_page(html: str) -> Page:
             elif tag == "a" and (href := _HREF.search(attributes)):
                 links.append(unescape(href[href.lastindex]).strip())
         elif title is None and hidden and hidden.lower() == "title":
-            title = " ".join(unescape(inside).split())
-        pieces.append(following if preformatted else following.replace("\n", " "))
-    lines = (" ".join(line.split()) for line in "".join(map(unescape, pieces)).split("\n"))
+            title = _collapsed(unescape(inside))
+        if following:
+            pieces.append(unescape(following if preformatted else following.replace("\n", " ")))
+    lines = map(_collapsed, filter(None, "".join(pieces).split("\n")))
     return Page(title, "\n".join(filter(None, lines)), links)

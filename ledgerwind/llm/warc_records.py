@@ -21,7 +21,10 @@ _MAX_INFLATED_BYTES = 256 * 1024 * 1024
 def header(headers: Headers, name: str) -> str | None:
     """The first value of a header, whatever the case of its name."""
     name = name.lower()
-    return next((value for key, value in headers if key.lower() == name), None)
+    for key, value in headers:
+        if key.lower() == name:
+            return value
+    return None
 
 
 def digest(content: bytes) -> str:
