@@ -26,12 +26,10 @@ from ledgerwind.llm.arrays import covered, equal_pairs, expand_ranges, from_bits
 from ledgerwind.llm.documents import ROW_KEY, keyed_texts, whole_text, without_rows
 from ledgerwind.llm.hamming_index import HammingIndex
 from ledgerwind.llm.words import Words
-from ledgerwind.llm.workers import as_columns, map_batches, slices
+from ledgerwind.llm.workers import map_texts, slices
 from ledgerwind.runtime.scratch import materialize
 
-BENCHMARK_BLOCK_CHARS = 32_000_000
-
-_MATCH_SCHEMA = "doc_id long, text_hash long, item_id long, first_word long, n_words long, similarity double"
+_MATCHES_SCHEMA = "matches array<struct<item_id: long, first_word: long, n_words: long, similarity: double>>"
 # What an item costs in the index besides its text, in characters.
 _ITEM_OVERHEAD = 50
 _WINDOWS_AT_ONCE = 512
@@ -50,6 +48,7 @@ class Matching:
     min_similarity: float = 0.8
     radius: int = 17
     blocks: int = 6
+    benchmark_block_chars: int = 32_000_000
 
     def __post_init__(self) -> None:
         if not 0 < self.min_similarity <= 1 or self.shingle_words < 1 or self.radius < 0 or not 1 <= self.blocks <= 64:
@@ -187,41 +186,47 @@ def _item_blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple[
 
 
 def _scan(documents: DataFrame, index: BenchmarkIndex) -> DataFrame:
+    """Every row's key with its ``matches`` in one block of the benchmark."""
     shared = documents.sparkSession.sparkContext.broadcast(index)
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        for part in slices(batches, "text"):
-            if found := as_columns(shared.value.matches(part["text"].to_pylist())):
-                yield [*part.select(ROW_KEY).take(list(found[0])).columns, *found[1:]]
+    def search(texts: pa.Array) -> list:
+        per_text = [[] for _ in range(len(texts))]
+        for number, *match in shared.value.matches(texts.to_pylist()):
+            per_text[number].append(tuple(match))
+        return [per_text]
+
+    return map_texts(keyed_texts(documents), search, _MATCHES_SCHEMA)
+
 
-    return map_batches(keyed_texts(documents), search, _MATCH_SCHEMA)
+def _scans(documents: DataFrame, benchmark: DataFrame, matching: Matching) -> list[DataFrame]:
+    blocks = _item_blocks(benchmark, matching.benchmark_block_chars)
+    return [_scan(documents, BenchmarkIndex(items, matching)) for items in blocks]
 
 
-def benchmark_matches(
-    documents: DataFrame,
-    benchmark: DataFrame,
-    matching: Matching = Matching(),
-    block_chars: int = BENCHMARK_BLOCK_CHARS,
-) -> DataFrame:
+def benchmark_matches(documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """A row for each document and each item (``item_id``, ``text``) that it contains.
 
     The row has the best window, the first one on ties: ``first_word`` (from 0), ``n_words`` and ``similarity``.
     Items and documents without words match nothing. Repeated items count once, and a null ``item_id`` is kept.
     """
-    scans = [_scan(documents, BenchmarkIndex(items, matching)) for items in _item_blocks(benchmark, block_chars)]
-    return reduce(DataFrame.unionByName, scans)
+    return reduce(DataFrame.union, _scans(documents, benchmark, matching)).select(*ROW_KEY, F.inline("matches"))
 
 
 def contamination_report(documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """A row per document: ``contaminated``, the number of items in it and their best ``similarity`` (else 0)."""
-    found = (
-        benchmark_matches(documents, benchmark, matching)
-        .groupBy(F.struct(*ROW_KEY).alias("key"))
-        .agg(F.count_distinct(F.struct("item_id")).alias("n_items"), F.max("similarity").alias("similarity"))
+    report, *further = _scans(documents, benchmark, matching)
+    if further:
+        key = F.struct(*ROW_KEY)
+        found = reduce(DataFrame.union, further).select(key.alias("key"), F.explode("matches").alias("match"))
+        more = found.groupBy("key").agg(F.collect_set("match").alias("more"))
+        together = F.coalesce(F.concat("matches", "more"), "matches")
+        report = report.join(more, key == more.key, "left").withColumn("matches", together)
+    return report.select(
+        "doc_id",
+        (F.size("matches") > 0).alias("contaminated"),
+        F.size(F.array_distinct("matches.item_id")).cast("long").alias("n_items"),
+        F.coalesce(F.array_max("matches.similarity"), F.lit(0.0)).alias("similarity"),
     )
-    everyone = keyed_texts(documents).select(F.struct(*ROW_KEY).alias("key"))
-    report = everyone.join(found, "key", "left").fillna(0, ["n_items", "similarity"])
-    return report.select("key.doc_id", (F.col("n_items") > 0).alias("contaminated"), "n_items", "similarity")
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:

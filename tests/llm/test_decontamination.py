@@ -7,7 +7,13 @@ import pyarrow.parquet as pq
 import pytest
 import regex
 
-from ledgerwind.llm.decontamination import BenchmarkIndex, Matching, benchmark_matches, drop_contaminated
+from ledgerwind.llm.decontamination import (
+    BenchmarkIndex,
+    Matching,
+    benchmark_matches,
+    contamination_report,
+    drop_contaminated,
+)
 from ledgerwind.llm.hamming_index import HammingIndex
 from ledgerwind.llm.queries import benchmark_contamination
 from ledgerwind.llm.words import Words
@@ -72,7 +78,7 @@ def test_screening_and_index_give_what_trying_every_window_gives(matching):
 
 
 def test_words_are_hashed_alike_wherever_they_stand():
-    texts = [text or "" for text in ODD_TEXTS[:-1]] * 2
+    texts = [text or "" for text in ODD_TEXTS] * 3
     words, expected = Words(texts), [regex.findall(r"[\p{L}\p{M}\p{N}]+", text.casefold()) for text in texts]
     spelled = words.spelled(0, len(words.hashes))
     assert spelled == sum(expected, []) and np.diff(words.bounds).tolist() == list(map(len, expected))
@@ -118,9 +124,12 @@ def test_odd_rows_are_judged_each_by_its_own_text(spark, corpus_dir):
 
 def test_a_benchmark_in_several_blocks_gives_the_same_matches_without_a_shuffle(spark):
     benchmark = small_table(spark, [(seed, prose(seed, 20)) for seed in range(5)], ITEM_SCHEMA)
-    corpus = documents(spark, [(seed, prose(seed)) for seed in range(8)])
-    matches = benchmark_matches(corpus, benchmark, block_chars=400)
-    assert_same_rows(matches.select("doc_id", "item_id"), [(seed, seed) for seed in range(5)])
+    everything = " ".join(map(prose, range(5)))
+    corpus = documents(spark, [(1, prose(1)), (9, prose(9)), (None, everything), (None, everything)])
+    in_blocks = Matching(benchmark_block_chars=400)
+    matches = benchmark_matches(corpus, benchmark, in_blocks)
+    assert_same_rows(matches.select("doc_id", "item_id"), [(1, 1), *[(None, seed) for seed in range(5)] * 2])
+    assert_same_rows(contamination_report(corpus, benchmark, in_blocks), contamination_report(corpus, benchmark))
     plan = physical_plan(matches)
     assert plan.count("MapInArrow") == 3 and "Exchange" not in plan
 
