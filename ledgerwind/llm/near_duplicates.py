@@ -139,7 +139,8 @@ def _with_keepers(documents: DataFrame, shingle_words: int, max_distance: int) -
     with working_tables(documents.sparkSession) as store:
         precedence = F.struct(F.col("doc_id").isNull().alias("nameless"), *ROW_KEY)
         distinct = store(rows.groupBy("fingerprint").agg(F.min(precedence).alias("first")))
-        components = connected_components(link_fingerprints(distinct, store, max_distance), store)
+        # Two Python steps in one task would double the Python processes that every executor keeps from then on.
+        components = connected_components(store(link_fingerprints(distinct, store, max_distance)), store)
         members = store(
             distinct.join(components, F.col("fingerprint") == F.col("node"), "left").select(
                 "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component")

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwind.llm.documents import texts, whole_text
-from ledgerwind.llm.workers import map_texts, ship_package
+from ledgerwind.llm.workers import map_texts, prepare_workers
 
 PLACEHOLDER = "[REDACTED]"
 
@@ -188,7 +188,7 @@ def redact_secrets(
 
     If there is a column ``n_chars``, it is brought up to date for the texts that change.
     """
-    ship_package(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
 
     @F.arrow_udf("string")
     def redacted(values: pa.Array) -> pa.Array:

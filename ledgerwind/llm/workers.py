@@ -24,10 +24,11 @@ from ledgerwind.runtime.scratch import scratch_folder
 SLICE_BYTES = 512 * 1024
 
 _PACKAGE = Path(__file__).resolve().parents[1]
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 1024 * 1024
 _supplied_contexts = WeakSet()
 
 
-def ship_package(spark: SparkSession) -> None:
+def _ship_package(spark: SparkSession) -> None:
     """Send this library to the executors, once per application. One that came by ``--py-files`` is there already."""
     if spark.sparkContext in _supplied_contexts or not _PACKAGE.is_dir():
         return
@@ -41,13 +42,23 @@ def ship_package(spark: SparkSession) -> None:
     _supplied_contexts.add(spark.sparkContext)
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Make this library known to the Python workers, and send them small batches unless the session sets a size.
+
+    At Spark's default size, every task holds several copies of tens of megabytes of text outside the heap.
+    """
+    _ship_package(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def map_batches(
     rows: DataFrame,
     function: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]],
     schema: str | StructType,
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields each batch of its result as a sequence of columns."""
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     struct = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
     arrow_schema = to_arrow_schema(struct)
 
