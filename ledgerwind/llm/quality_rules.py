@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 from functools import partial
 from string import ascii_lowercase, whitespace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwind.llm.documents import whole_text
@@ -73,6 +73,11 @@ def _class_counts(rest: Column, count: Column, classes: Sequence[str]) -> Column
     )
 
 
+def _terms(text: Column) -> Column:
+    """The runs of letters, in lower case."""
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}]+"), 0)
+
+
 def _tally(values: Column) -> Column:
     """A map from each distinct value of an array to how often it occurs. It suits arrays with few of them."""
 
@@ -115,7 +120,7 @@ def _nearest_language(text: Column, histogram: Column, references: Mapping[str,
             F.size(terms).alias("n_terms"),
         )
 
-    return let(let(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}]+"), 0), observe), nearest)
+    return let(let(_terms(text), observe), nearest)
 
 
 def _duplicate_lines(text: Column) -> Column:
@@ -181,11 +186,15 @@ def _measures(text: Column, rules: QualityRules) -> Column:
     return let(let(F.array_remove(F.split(text, f"[{whitespace}]"), ""), observe), measure)
 
 
+def _language(documents: DataFrame) -> Column:
+    """The first part of the language tag, in lower case."""
+    declared = F.col("lang") if "lang" in documents.columns else F.lit(None)
+    return F.substring_index(F.lower(declared.cast("string")), "-", 1)
+
+
 def _assessment(documents: DataFrame, rules: QualityRules) -> Column:
     """All figures and the verdict as one struct, which is computed once per row wherever it is used."""
-    declared = F.col("lang").cast("string") if "lang" in documents.columns else F.lit(None).cast("string")
-    language = F.substring_index(F.lower(declared), "-", 1)
-    has_reference = F.coalesce(language.isin("", *map(str.lower, rules.references)), F.lit(True))
+    has_reference = F.coalesce(_language(documents).isin("", *map(str.lower, rules.references)), F.lit(True))
 
     def judge(measures: Column) -> Column:
         counts, nearest = measures.counts, measures.nearest
@@ -227,3 +236,29 @@ def assess_quality(documents: DataFrame, rules: QualityRules = QualityRules()) -
 def keep_quality(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The documents that ``assess_quality`` keeps, with all their columns. Each row is judged by itself."""
     return documents.where(_assessment(documents, rules).kept)
+
+
+def learn_references(trusted: DataFrame, languages: Sequence[str], words: int = 20) -> dict[str, LanguageReference]:
+    """References for ``QualityRules`` from all the documents of a trusted corpus whose ``lang`` is one of these.
+
+    A language without any word there gets none.
+    """
+    texts = trusted.select(_language(trusted).alias("language"), whole_text().alias("text"))
+    texts = texts.where(F.col("language").isin(list(languages)))
+    visible = F.regexp_replace("text", f"[{whitespace}]+", "")
+    classes = let(visible, lambda rest: _class_counts(rest, F.length(rest), list(CHARACTER_CLASSES.values())))
+    histogram = let(classes, lambda counts: F.array_prepend(counts, F.length("text") - total(counts, "int")))
+    counted = texts.select("language", F.posexplode(F.array_append(histogram, F.size(_terms(F.col("text"))))))
+    totals = counted.groupBy("language").pivot("pos", list(range(len(CHARACTER_CLASSES) + 3))).sum("col").collect()
+
+    frequencies = texts.select("language", F.explode(_terms(F.col("text"))).alias("term")).groupBy("language", "term")
+    place = F.row_number().over(Window.partitionBy("language").orderBy(F.desc("count"), "term"))
+    commonest = frequencies.count().withColumn("place", place).where(F.col("place") <= words).drop("place").collect()
+    return {
+        language: LanguageReference(
+            tuple(count / sum(characters) for count in characters),
+            {term: count / n_terms for own, term, count in commonest if own == language},
+        )
+        for language, *characters, n_terms in totals
+        if n_terms
+    }

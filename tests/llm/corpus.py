@@ -40,7 +40,7 @@ ODD_TEXTS = [
     " \t\n\x0b\x0c\r ",
     "x",
     "two words",
-    "\x00\x1c\x7f \u0085   İstanbul STRASSE ß K ſ 😀 漢字 é \U000e0041",
+    "\x00\x1c\x7f \u0085\u00a0\u2028 İstanbul STRASSE ß \u212a ſ 😀 漢字 e\u0301 \U000e0041",
     "same line\nsame line\r\nsame line\n\n \n \nlast",
     "echo " * 30_000,
     "7" * 30_000,

@@ -46,7 +46,7 @@ def test_matching_statistics_are_the_longest_common_suffixes(sequences, text):
 
 def test_names_are_counted_at_every_place(spark, corpus_dir, sample_rows):
     tricky = [
-        "MIT license MIT_LICENSE\nmit-license é mit licenses xmit license mit license MİT license",
+        "MIT license MIT_LICENSE\nmit-license é mit licenses xmit license mit\u00a0license MİT license",
         "general general public license apache public license the GNU Lesser General Public License",
         prose(1, 20_000) + " Apache License",
     ]

@@ -7,8 +7,8 @@ import pytest
 import regex
 from pyspark.sql import functions as F
 
-from ledgerwind.llm.language_references import CHARACTER_CLASSES, REFERENCES
-from ledgerwind.llm.quality_rules import assess_quality, keep_quality
+from ledgerwind.llm.language_references import CHARACTER_CLASSES, REFERENCES, LanguageReference
+from ledgerwind.llm.quality_rules import QualityRules, assess_quality, keep_quality, learn_references
 from ledgerwind.llm.queries import quality_verdicts, read_table
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support import assert_same_rows, physical_plan
@@ -45,7 +45,7 @@ def plain_distance(counts, reference):
 
 
 def test_base_figures_equal_a_plain_count(spark, corpus_dir, sample_rows):
-    random, fragments = Random(1), ["a", "b", "a\x01", "A", "1", "é|", "<#>", " ", *"     \n\n\t\r"]
+    random, fragments = Random(1), ["a", "b", "a\x01", "A", "1", "é|", "<#>", "\u00a0", *"     \n\n\t\r"]
     rows = [*sample_rows, *ODD_ROWS, *((at, "".join(random.choices(fragments, k=at))) for at in range(300))]
     result = quality_verdicts(spark, corpus_dir(rows))
     found = result.collect()
@@ -93,6 +93,14 @@ def test_the_verdicts_agree_with_the_sample_labels(spark, data_dir):
     assert kept[1] > 0.99 and kept[0] < 0.1
 
 
+def test_references_can_be_learned_for_other_languages(spark):
+    trusted = documents(spark, enumerate(["Ja on, ja", "ei 7 #on ja", None])).withColumn("lang", F.lit("fi-FI"))
+    learned = learn_references(trusted, ["fi", "et"], words=2)
+    assert learned == {"fi": LanguageReference((0.25, 0.55, 0.05, 0.05, 0.05, 0.05), {"ja": 3 / 6, "on": 2 / 6})}
+    foreign = documents(spark, [(1, GERMAN)]).withColumn("lang", F.lit("fi"))
+    assert [assess_quality(foreign, QualityRules(references=r)).first().kept for r in (REFERENCES, learned)] == [1, 0]
+
+
 def test_the_filter_hands_on_whole_rows(spark):
     given, good = documents(spark, ODD_ROWS), {prose(2, 40_000), *map(prose, range(8))}
     assert_same_rows(keep_quality(given), [row for row in given.collect() if row.text in good])

@@ -17,7 +17,7 @@ from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support import assert_same_rows
 
 SPACES = [chr(code) for code in range(0x3001) if chr(code).isspace()]
-FRAGMENTS = [*SPACES, *" \n" * 12, *"a é ß à 7 's 'll ' . 😀 漢 ᠎ ​ \x00 <|endoftext|>".split(" ")]
+FRAGMENTS = [*SPACES, *" \n" * 12, *"a é ß à 7 's 'll ' . 😀 漢 \u180e \u200b \x00 <|endoftext|>".split(" ")]
 
 
 def each(ids, bounds):

@@ -78,7 +78,7 @@ def test_sloppy_markup(html, text):
 def test_the_header_names_the_charset_before_the_page_does():
     assert decode(b"<meta charset=utf-8>\xe9", "text/html; charset=latin-1").endswith("é")
     assert decode(b"<meta charset='latin-1'>\xe9", "text/html; charset=unheard-of").endswith("é")
-    assert decode(b"\xef\xbb\xbf\xc3\xa9\xff", "text/html; charset=latin-1") == "é�"
+    assert decode(b"\xef\xbb\xbf\xc3\xa9\xff", "text/html; charset=latin-1") == "é\ufffd"
 
 
 def test_derivatives_refer_to_their_response_and_keep_its_headers_and_digests(spark):
