@@ -13,7 +13,7 @@ from abc import abstractmethod
 from concurrent.futures import Future, wait
 from datetime import datetime, timedelta
 from posixpath import join
-from threading import Lock, Thread
+from threading import RLock, Thread
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerwind.functions.times import clock_time, utc_clock_time
 from ledgerwind.runtime.frames import small_table
+from ledgerwind.runtime.scratch import reused
 from ledgerwind.sources.messages import MESSAGE_SCHEMA
 from ledgerwind.storage.batches import VersionFolders, batch_writer, has_batch, read_batches
 from ledgerwind.streaming.control import CATCH_UP, start_stream
@@ -72,12 +73,16 @@ class _HoldingSink(BatchSink):
         self._held = VersionFolders(spark, join(checkpoint, "held"), MESSAGE_SCHEMA)
         self._progress = VersionFolders(spark, join(checkpoint, "progress"), _PROGRESS_SCHEMA)
         self._finished_step = self._progress.newest()
-        self._last_arrival, self._turn = time.monotonic(), Lock()
+        self._last_arrival, self._turn = time.monotonic(), RLock()
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         with self._turn:
             if self._finished_step is None or self._finished_step < 2 * batch_id:
-                self._advance(batch, batch_id)
+                if self._held.newest(before=2 * batch_id) != self._finished_step:
+                    # An earlier run died in the middle of a flush.
+                    self.flush()
+                with reused(batch) as messages:
+                    self._advance(messages, batch_id)
             self._last_arrival = time.monotonic()
 
     def is_quiet(self) -> bool:
@@ -135,16 +140,16 @@ class _FlushingQuery(StreamingQuery):
 
     def __init__(self, query: StreamingQuery, sink: _HoldingSink, flush_at_end: bool):
         super().__init__(query._jsq)
-        self._flush_at_end, self._outcome = flush_at_end, Future()
-        Thread(target=self._watch, args=(query, sink), daemon=True).start()
+        self._sink, self._flush_at_end, self._outcome = sink, flush_at_end, Future()
+        Thread(target=self._watch, args=(query,), daemon=True).start()
 
-    def _watch(self, query: StreamingQuery, sink: _HoldingSink) -> None:
+    def _watch(self, query: StreamingQuery) -> None:
         try:
             while not query.awaitTermination(_POLL_SECONDS):
-                if sink.is_quiet() and query.lastProgress and not query.status["isDataAvailable"]:
-                    sink.flush()
+                if self._sink.is_quiet() and query.lastProgress and not query.status["isDataAvailable"]:
+                    self._sink.flush()
             if self._flush_at_end:
-                sink.flush()
+                self._sink.flush()
             self._outcome.set_result(None)
         except Exception as error:
             self._outcome.set_exception(error)
@@ -156,6 +161,10 @@ class _FlushingQuery(StreamingQuery):
             self._outcome.result()
         return None if timeout is None else ended
 
+    def processAllAvailable(self) -> None:
+        super().processAllAvailable()
+        self._sink.flush()
+
     def stop(self) -> None:
         """Stop without a flush. What is held back stays in the checkpoint for the next run."""
         self._flush_at_end = False

@@ -24,7 +24,7 @@ from ledgerwind.streaming.replay import OrderedReplay
 from ledgerwind.streaming.sinks import CallbackSink
 from tests.odd_tables import odd_messages
 from tests.samples import START, Topic, message, payload, payload_for
-from tests.support import assert_matches_sql, assert_same_rows, forget_last_batch, physical_plan
+from tests.support import assert_matches_sql, forget_last_batch, physical_plan
 
 GATE, DEDUP = streams.route_through_gate, streams.route_without_retries
 
@@ -111,6 +111,29 @@ def test_a_running_stream_holds_nothing_back_once_the_topic_is_quiet(spark, topi
     assert kept(topic, GATE) == [1] and not query.isActive
 
 
+def test_a_flush_that_broke_off_is_finished_before_the_next_micro_batch(topic, monkeypatch):
+    topic.receive(paying(1, "Sap", 0))
+    with monkeypatch.context() as crashing, pytest.raises(ZeroDivisionError):
+        crashing.setattr(GatedCsvSink, "_append", lambda *_: 1 / 0)
+        topic.catch_up(GATE)
+    topic.receive(paying(2, "Unisys", 1))
+    topic.catch_up(GATE)
+    assert kept(topic, GATE) == [1, 2]
+
+
+def test_what_a_stopped_stream_held_back_is_handled_by_the_next_run(spark, topic):
+    topic.receive(copy(2, 5))
+    query = DEDUP(spark, topic.source, "payments", topic.output, topic.checkpoint, "100 milliseconds")
+    while not query.lastProgress:
+        assert query.awaitTermination(0.1) is False
+    query.stop()
+    topic.receive(copy(1, 3))
+    query = DEDUP(spark, topic.source, "payments", topic.output, topic.checkpoint, "100 milliseconds")
+    query.processAllAvailable()
+    query.stop()
+    assert (kept(topic, DEDUP), late(topic)) == ([1], [])
+
+
 def test_folder_and_audit_agree_after_a_crash_between_their_writes(spark, tmp_path, topic, monkeypatch):
     messages, audit = odd_messages(Random(3)), str(tmp_path / "audit")
     topic.receive(*messages[:300])
