@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ledgerwind.functions.times import clock_time, interval_number, seconds
 from ledgerwind.payments.routing import PAYMENT_SCHEMA, route_payments
-from ledgerwind.runtime.scratch import broadcast_if_small
+from ledgerwind.runtime.scratch import broadcast_if_small, materialize
 from ledgerwind.storage.batches import VersionFolders, batch_writer, read_batches
 from ledgerwind.streaming.ordering import OrderedSink
 
@@ -40,7 +40,12 @@ def _slot(window: int) -> Column:
     return interval_number(F.col("logged_at"), window)
 
 
-def contested_slots(sightings: DataFrame, window: int) -> DataFrame:
+def new_sightings(messages: DataFrame) -> DataFrame:
+    """All that it takes to tell retries: each message's time and id, and a digest of its payload."""
+    return messages.select(_digest(), "logged_at", "message_id", F.lit(True).alias("is_new"))
+
+
+def contested_slots(sightings: DataFrame, window: int = RETRY_SECONDS) -> DataFrame:
     """The payloads and slots in which a new message must not be booked.
 
     ``original`` is the slot's one new message that is no retry, if any. It is ``overtaken_by`` a later copy if that
@@ -66,7 +71,7 @@ def contested_slots(sightings: DataFrame, window: int) -> DataFrame:
     )
 
 
-def drop_retries(messages: DataFrame, contested: DataFrame, window: int) -> DataFrame:
+def _bookable(messages: DataFrame, contested: DataFrame, window: int) -> DataFrame:
     """The messages to book, given their stored :func:`contested_slots`."""
     keyed = messages.select("*", _digest(), _slot(window).alias("slot"))
     booked_id = F.when(contested.overtaken_by.isNull(), contested.original.message_id)
@@ -74,6 +79,11 @@ def drop_retries(messages: DataFrame, contested: DataFrame, window: int) -> Data
     return keyed.join(broadcast_if_small(contested), loses, "left_anti").drop("digest", "slot")
 
 
+def drop_retries(messages: DataFrame, window: int = RETRY_SECONDS) -> DataFrame:
+    """The messages of a batch that do not repeat a payload logged at most ``window`` seconds before them."""
+    return _bookable(messages, materialize(contested_slots(new_sightings(messages), window)), window)
+
+
 class RetryFilterSink(OrderedSink):
     """Routes a stream of one topic's messages and appends the payments that are no retries to a folder.
 
@@ -94,11 +104,11 @@ class RetryFilterSink(OrderedSink):
         earlier = self._sightings.latest(before=step).withColumn("is_new", F.lit(False))
         if settled:
             earlier = earlier.where(F.col("logged_at") >= clock_time(settled) - seconds(self._window))
-        self._sightings.write(earlier.union(messages.select(_digest(), "logged_at", "message_id", F.lit(True))), step)
+        self._sightings.write(earlier.union(new_sightings(messages)), step)
         self._contested.write(contested_slots(self._sightings.read([step]), self._window), step)
         contested = self._contested.read([step])
 
-        fresh = drop_retries(messages, contested, self._window)
+        fresh = _bookable(messages, contested, self._window)
         batch_writer(route_payments(fresh, self._topic, keep=("message_id", "logged_at")), step).parquet(self.folder)
         self._sightings.discard_before(self._sightings.newest(before=step) or 0)
         self._contested.discard_before(step)

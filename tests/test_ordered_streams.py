@@ -10,12 +10,11 @@ import pytest
 from ledgerwind.payments import streams
 from ledgerwind.payments.gate import GatedCsvSink, gate_audit_table
 from ledgerwind.payments.ledgers import compact_gated_folder
-from ledgerwind.payments.retries import RETRY_SECONDS, contested_slots, drop_retries, read_booked_payments
+from ledgerwind.payments.retries import drop_retries, read_booked_payments
 from ledgerwind.payments.routing import PAYMENT_COLUMNS, PAYMENT_SCHEMA
 from ledgerwind.plans import streams_sql
 from ledgerwind.plans.inputs import payment_messages
 from ledgerwind.plans.streams import payments_ordered_replay
-from ledgerwind.runtime.scratch import materialize
 from ledgerwind.sources.messages import MessageFiles
 from ledgerwind.storage.csv_files import read_csv
 from ledgerwind.streaming.control import CATCH_UP
@@ -150,9 +149,7 @@ def test_folder_and_audit_agree_after_a_crash_between_their_writes(spark, tmp_pa
 
 
 def test_retries_are_dropped_without_sorting_or_shuffling_a_payload(spark, odd_dir):
-    messages = payment_messages(spark, odd_dir)
-    sightings = messages.selectExpr("unhex(sha2(payload, 256)) AS digest", "logged_at", "message_id", "true AS is_new")
-    plan = physical_plan(drop_retries(messages, materialize(contested_slots(sightings, RETRY_SECONDS)), RETRY_SECONDS))
+    plan = physical_plan(drop_retries(payment_messages(spark, odd_dir)))
     assert "Sort" not in plan and "hashpartitioning" not in plan
 
 

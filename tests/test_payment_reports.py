@@ -5,7 +5,7 @@ from datetime import timedelta
 from ledgerwind.payments.gate import ARRIVAL_ORDER, gate_errors
 from ledgerwind.payments.profile import wire_profile
 from ledgerwind.payments.quality import lateness_report, quarantine, strict_routing_stops
-from ledgerwind.payments.retries import drop_retries
+from ledgerwind.payments.retries import contested_slots, drop_retries, new_sightings
 from ledgerwind.payments.routing import route_payments
 from tests.samples import ABSENT, START, frame, message, payload, payload_for
 from tests.support import assert_same_rows, physical_plan
@@ -76,6 +76,7 @@ def test_a_flood_of_one_payload_is_combined_before_the_only_shuffle(spark):
         "binary(if(id % 3 = 0, 'flood', string(id))) AS payload",
     )
     kept = drop_retries(flood).groupBy().count()
-    plan = physical_plan(kept)
+    # The contested slots are stored in between, so the job has two plans.
+    plan = physical_plan(contested_slots(new_sightings(flood))) + physical_plan(kept)
     assert kept.first()[0] == 200_001
     assert plan.count("Exchange hashpartitioning") == 1 and "partial_min" in plan and "Window" not in plan
