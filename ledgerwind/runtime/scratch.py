@@ -76,10 +76,10 @@ def broadcast_if_small(stored: DataFrame, max_bytes: int = BROADCAST_BYTES) -> D
 
 
 @contextmanager
-def reused(batch: DataFrame) -> Iterator[DataFrame]:
-    """Cache a micro-batch during a block that reads it several times. Lost partitions are computed again."""
-    batch.persist()
+def reused(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache rows during a block that reads them several times. Lost partitions are computed again."""
+    rows.persist()
     try:
-        yield batch
+        yield rows
     finally:
-        batch.unpersist()
+        rows.unpersist()
