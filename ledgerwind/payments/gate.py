@@ -147,6 +147,10 @@ class GatedCsvSink(OrderedSink):
         self.folder = folder
         self._audit = gate_audit_table(spark, audit_folder)
 
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        """The gate forgets nothing, so it needs no scan to learn up to when the stream is settled."""
+        self.handle(batch, batch_id, settled=None)
+
     def handle(self, messages: DataFrame, step: int, settled: datetime | None) -> DataFrame:
         with reused(_parsed(messages)) as parsed:
             concerned = F.col("batch_id").between(*parsed.agg(F.min("batch_id"), F.max("batch_id")).first())
