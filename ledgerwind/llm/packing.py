@@ -24,6 +24,8 @@ SEQUENCE_TOKENS = 1024
 
 _SLOT_SCHEMA = "length long, first_rank long, end_rank long, per_sequence long, first_sequence long, first_offset long"
 _RANK_GROUPS_PER_TASK = 4
+# By chance alone, no group gets this many rows more than twice its share.
+_CHANCE_ROWS = 100
 
 
 def cut_pieces(tokenized: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -92,17 +94,34 @@ def _slots(patterns: Mapping[tuple[int, ...], int]) -> Iterator[tuple[int, ...]]
         sequence += count
 
 
-def _ranked(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
-    """Number the pieces of each length from 0. A frequent length is salted into groups that are numbered apart."""
-    tasks = tasks_for(pieces)
+def _salted(stored: DataFrame, histogram: Mapping[int, int], tasks: int) -> DataFrame:
+    """Deal the pieces of each length into groups of bounded size, each with a ``salt`` of its own.
+
+    Groups are consecutive ranges of ``order``, a hash of id and start, so ranks do not depend on the number of tasks.
+    A group that a flood of null or repeated ids overfills is split further, by where its pieces are stored.
+    """
     group_rows = 1 + sum(histogram.values()) // (_RANK_GROUPS_PER_TASK * tasks)
     group_counts = [(length, -(-count // group_rows)) for length, count in histogram.items()]
-    groups = F.broadcast(small_table(pieces.sparkSession, group_counts, "length long, groups long"))
-    salted = (
-        pieces.select("length", F.xxhash64("doc_id", "start").alias("order"), F.struct("*").alias("piece"))
-        .join(groups, "length")
-        .withColumn("salt", F.pmod("order", "groups"))
+    groups = F.broadcast(small_table(stored.sparkSession, group_counts, "length long, groups long"))
+    file = stored.metadataColumn("_metadata")
+    keyed = stored.select(
+        "length",
+        F.xxhash64("doc_id", "start").alias("order"),
+        F.xxhash64(file.file_name, file.row_index).alias("place"),
+        F.struct("*").alias("piece"),
     )
+    share = F.shiftright("order", 32) / 2.0**32 + 0.5
+    dealt = keyed.join(groups, "length").withColumn("salt", F.floor(share * F.col("groups")))
+    sizes = dealt.groupBy("length", "salt").agg(F.ceil(F.count("*") / (2 * group_rows + _CHANCE_ROWS)).alias("parts"))
+    overfull = broadcast_if_small(materialize(sizes.where(F.col("parts") > 1)))
+    salt = F.col("salt") + F.col("groups") * F.coalesce(F.pmod("place", "parts"), F.lit(0))
+    return dealt.join(overfull, ["length", "salt"], "left").select("length", salt.alias("salt"), "order", "piece")
+
+
+def _ranked(stored: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
+    """Number the pieces of each length from 0. A frequent length is salted into groups that are numbered apart."""
+    tasks = tasks_for(stored)
+    salted = _salted(stored, histogram, tasks)
     up_to_group = F.sum("count").over(Window.partitionBy("length").orderBy("salt"))
     earlier = salted.groupBy("length", "salt").count().withColumn("earlier", up_to_group - F.col("count"))
     in_group = F.row_number().over(Window.partitionBy("length", "salt").orderBy("order", "piece")) - 1
@@ -119,6 +138,7 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFram
 
     Pieces need ``doc_id``, ``start`` and ``length``. Their other columns are carried through one shuffle, so leave
     out ``ids`` if only the plan is wanted. Null and repeated ids are packed like any other, each piece once.
+    With distinct ids, the same pieces give the same sequences on any cluster.
     """
     stored = materialize(pieces.drop("sequence_id", "offset"))
     # A valid histogram has at most a row per length; one row more is enough to be refused.

@@ -75,6 +75,20 @@ def test_a_length_that_most_pieces_have_is_shared_between_tasks(spark):
     assert max(Counter(row.task for row in rows).values()) < 0.6 * len(rows)
 
 
+@pytest.mark.parametrize("doc_id", ["NULL", "7"])
+def test_an_id_that_most_pieces_have_is_shared_between_tasks(spark, doc_id):
+    pieces = spark.range(20_000).selectExpr(f"if(id % 10 = 0, id, {doc_id}) AS doc_id", "0L AS start", "5L AS length")
+    rows = place_pieces(pieces, 16).withColumn("task", F.spark_partition_id()).collect()
+    assert_same_rows([row[:3] for row in rows], pieces)
+    assert max(gapless_fills(rows)) <= 16
+    assert max(Counter(row.task for row in rows).values()) < 0.6 * len(rows)
+
+
+def test_the_plan_does_not_depend_on_the_partitions(spark):
+    pieces = spark.range(3000).selectExpr("id AS doc_id", "0L AS start", "1 + id % 7 AS length", "'own' AS _metadata")
+    assert_same_rows(place_pieces(pieces.coalesce(1), 16), place_pieces(pieces.repartition(40), 16))
+
+
 def test_sequences_hold_their_pieces_ids_and_are_padded_unless_a_power_of_two(spark):
     given = {1: range(100, 121), 2: range(200, 214), 3: range(300, 303), 4: []}
     rows = [*((doc_id, np.array(ids, "<u4").tobytes()) for doc_id, ids in given.items()), (5, None)]
