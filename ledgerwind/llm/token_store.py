@@ -13,6 +13,7 @@ from posixpath import join
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerwind.llm.documents import ROW_KEY, keyed_texts
 from ledgerwind.llm.plane_files import PlaneLayout, PlaneReader, PlaneWriter
@@ -36,6 +37,12 @@ _FILE_SCHEMA = "file string, n_documents long, n_tokens long"
 _IDS_READ_AT_ONCE = 1 << 21
 
 
+def _in_stream_order(documents: DataFrame) -> DataFrame:
+    """Sorted ranges of the documents. Copies of one row may stand in any order, so a range can end among them."""
+    rows = keyed_texts(documents).withColumn("read_by", F.spark_partition_id())
+    return rows.repartitionByRange(tasks_for(rows), *ROW_KEY, "read_by").sortWithinPartitions(*ROW_KEY).drop("read_by")
+
+
 def write_token_store(
     documents: DataFrame,
     folder: str,
@@ -65,10 +72,8 @@ def write_token_store(
                 writer.finish()
             yield [[name], [writer.n_documents], [writer.n_tokens]]
 
-    rows = keyed_texts(documents)
-    ordered = rows.repartitionByRange(tasks_for(rows), *ROW_KEY).sortWithinPartitions(*ROW_KEY)
     manifest, start = [], 0
-    for written in sorted(map_batches(ordered, write_files, _FILE_SCHEMA).collect()):
+    for written in sorted(map_batches(_in_stream_order(documents), write_files, _FILE_SCHEMA).collect()):
         manifest.append((*written, start))
         start += written.n_tokens
     small_table(spark, manifest, f"{_FILE_SCHEMA}, start long").coalesce(1).write.parquet(manifest_path(target))

@@ -11,6 +11,7 @@ from tokenizers import Tokenizer
 
 from ledgerwind.llm.plane_files import PlaneLayout, PlaneReader, PlaneWriter
 from ledgerwind.llm.queries import TOKENIZER, stored_token_digests
+from ledgerwind.llm.task_files import manifest_path
 from ledgerwind.llm.token_store import read_token_store, write_token_store
 from ledgerwind.llm.tokens import ID_TYPE, Encoder, tokenizer_file
 from tests.llm.corpus import ODD_ROWS, documents, prose
@@ -105,5 +106,13 @@ def test_a_store_of_many_files_ignores_strays_and_is_not_written_over(spark, tmp
         write_token_store(*arguments)
 
 
+def test_a_flood_of_one_row_is_shared_between_tasks(spark, tmp_path):
+    rows = spark.range(4000, numPartitions=8).selectExpr("if(id % 10 = 0, id, 2001) AS doc_id", "'one text' AS text")
+    write_token_store(rows, str(tmp_path), tokenizer_file(TOKENIZER), 2)
+    assert max(file.n_documents for file in spark.read.parquet(manifest_path(str(tmp_path))).collect()) < 2000
+    stored = read_token_store(spark, str(tmp_path)).orderBy("start").collect()
+    assert [row.doc_id for row in stored] == sorted(row.doc_id for row in rows.collect())
+
+
 def test_no_documents(spark, corpus_dir):
     assert stored_token_digests(spark, corpus_dir([])).collect() == []
