@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import codecs
 import re
+from collections.abc import Iterator
 from contextlib import suppress
 from html import unescape
 from typing import NamedTuple
@@ -28,6 +29,11 @@ _SEPARATORS = dict.fromkeys(("td", "th"), " ") | dict.fromkeys(
 )
 _BYTE_ORDER_MARKS = {codecs.BOM_UTF8: "utf-8-sig", codecs.BOM_UTF16_LE: "utf-16", codecs.BOM_UTF16_BE: "utf-16"}
 
+# Pages that name these charsets are written, and shown by browsers, in their Windows supersets.
+_SUPERSETS = {"ascii": "cp1252", "iso8859-1": "cp1252", "iso8859-9": "cp1254", "gb2312": "gb18030", "euc_kr": "cp949"}
+# Python's codecs that are no charsets. A page that names one would be garbled, or take quadratic time.
+_NO_CHARSETS = ("idna", "punycode", "raw-unicode-escape", "unicode-escape")
+
 
 class Page(NamedTuple):
     title: str | None
@@ -35,12 +41,19 @@ class Page(NamedTuple):
     links: list[str]
 
 
+def _charsets(declarations: bytes) -> Iterator[str]:
+    for label in _CHARSET.findall(declarations):
+        with suppress(LookupError):
+            if (name := codecs.lookup(label.decode()).name) not in _NO_CHARSETS:
+                yield _SUPERSETS.get(name, name)
+
+
 def decode(content: bytes, content_type: str) -> str:
     """By the byte-order mark, else the header's charset, else the page's own, else UTF-8. Bad bytes become U+FFFD."""
     marked = [encoding for mark, encoding in _BYTE_ORDER_MARKS.items() if content.startswith(mark)]
-    # The HTML standard has a page declare its charset within its first 1024 bytes.
-    declared = _CHARSET.findall(content_type.encode() + b" " + content[:1024])
-    for encoding in [*marked, *map(bytes.decode, declared)]:
+    # A page declares its charset within its first 1024 bytes. If that can be read as ASCII, it is in no wide one.
+    own = [name for name in _charsets(content[:1024]) if not name.startswith(("utf-16", "utf-32"))]
+    for encoding in [*marked, *_charsets(content_type.encode()), *own]:
         with suppress(LookupError, UnicodeError):
             return content.decode(encoding, "replace")
     return content.decode(errors="replace")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import io
 import re
@@ -10,6 +11,8 @@ import zlib
 from collections.abc import Iterator, Sequence
 from typing import BinaryIO, NamedTuple
 
+import zstandard
+
 Headers = Sequence[tuple[str, str]]
 
 _CONTROL = re.compile(r"[\x00-\x08\x0A-\x1F\x7F]")
@@ -53,15 +56,20 @@ def _read_headers(stream: BinaryIO) -> list[tuple[str, str]]:
     return headers
 
 
+def _without_length(headers: Headers) -> Headers:
+    return [field for field in headers if field[0].lower() != "content-length"]
+
+
 class Record(NamedTuple):
-    """``headers`` lack the content length, which is that of ``block``."""
+    """The content length is always that of ``block``: it is not read into ``headers``, nor written from them."""
 
     headers: Headers
     block: bytes
 
     def to_bytes(self) -> bytes:
         """Control characters in a field are percent-encoded, so that no value can add a field of its own."""
-        fields = (_CONTROL.sub(lambda match: f"%{ord(match[0]):02X}", ": ".join(field)) for field in self.headers)
+        lines = map(": ".join, _without_length(self.headers))
+        fields = (_CONTROL.sub(lambda match: f"%{ord(match[0]):02X}", line) for line in lines)
         head = "\r\n".join(["WARC/1.1", *fields, f"Content-Length: {len(self.block)}", "", ""])
         return b"".join([head.encode(), self.block, b"\r\n\r\n"])
 
@@ -77,7 +85,7 @@ def parse_records(stream: BinaryIO) -> Iterator[Record]:
         length = header(headers, "Content-Length") or ""
         if not length.isdecimal() or len(block := stream.read(int(length))) < int(length):
             raise ValueError(f"record {header(headers, 'WARC-Record-ID')} is cut off or has no length")
-        yield Record([field for field in headers if field[0].lower() != "content-length"], block)
+        yield Record(_without_length(headers), block)
 
 
 def _unchunked(body: bytes) -> bytes:
@@ -91,6 +99,43 @@ def _unchunked(body: bytes) -> bytes:
     return b"".join(chunks) if chunks else body
 
 
+def _from_deflate(body: bytes, limit: int) -> bytes:
+    """With a gzip or zlib header, or else as the bare stream that some servers send."""
+    try:
+        return zlib.decompressobj(zlib.MAX_WBITS | 32).decompress(body, limit)
+    except zlib.error:
+        return zlib.decompressobj(-zlib.MAX_WBITS).decompress(body, limit)
+
+
+def _from_gzip(body: bytes, limit: int) -> bytes:
+    """All members. A body that the crawler cut off, or that is mislabelled, still gives what its first stream holds."""
+    try:
+        return gzip.GzipFile(fileobj=io.BytesIO(body)).read(limit)
+    except (EOFError, gzip.BadGzipFile):
+        return _from_deflate(body, limit)
+
+
+def _from_zstandard(body: bytes, limit: int) -> bytes:
+    return zstandard.ZstdDecompressor().stream_reader(body, read_across_frames=True).read(limit)
+
+
+_DECOMPRESSORS = {"gzip": _from_gzip, "x-gzip": _from_gzip, "deflate": _from_deflate, "zstd": _from_zstandard}
+
+
+def _inflated(body: bytes, coding: str) -> bytes:
+    if coding == "identity":
+        return body
+    if coding not in _DECOMPRESSORS:
+        raise ValueError(f"unsupported content coding {coding}")
+    try:
+        content = _DECOMPRESSORS[coding](body, _MAX_INFLATED_BYTES + 1)
+    except (zlib.error, zstandard.ZstdError) as error:
+        raise ValueError(f"damaged {coding} body") from error
+    if len(content) > _MAX_INFLATED_BYTES:
+        raise ValueError(f"the body inflates to more than {_MAX_INFLATED_BYTES} bytes")
+    return content
+
+
 class HttpResponse(NamedTuple):
     """``payload`` is the body as it was sent, which is what a payload digest covers."""
 
@@ -109,19 +154,6 @@ class HttpResponse(NamedTuple):
         """The body without its transfer and content codings. Raises ``ValueError`` if they cannot be undone."""
         chunked = "chunked" in (header(self.headers, "Transfer-Encoding") or "").lower()
         body = _unchunked(self.payload) if chunked else self.payload
-        coding = (header(self.headers, "Content-Encoding") or "identity").lower()
-        if coding == "identity":
-            return body
-        if coding not in ("gzip", "x-gzip", "deflate"):
-            raise ValueError(f"unsupported content coding {coding}")
-        # First with a gzip or zlib header, then as the bare deflate stream that some servers send.
-        for window in (zlib.MAX_WBITS | 32, -zlib.MAX_WBITS):
-            inflater = zlib.decompressobj(window)
-            try:
-                content = inflater.decompress(body, _MAX_INFLATED_BYTES)
-            except zlib.error:
-                continue
-            if inflater.unconsumed_tail:
-                raise ValueError(f"the body inflates to more than {_MAX_INFLATED_BYTES} bytes")
-            return content
-        raise ValueError(f"damaged {coding} body")
+        for coding in reversed((header(self.headers, "Content-Encoding") or "").lower().replace(",", " ").split()):
+            body = _inflated(body, coding)
+        return body

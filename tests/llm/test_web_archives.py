@@ -3,17 +3,21 @@
 import base64
 import gzip
 import hashlib
+import io
 import json
+import zlib
 from html.parser import HTMLParser
 
 import pyarrow.parquet as pq
 import pytest
+import zstandard
 from pyspark.errors import PythonException
 
+from ledgerwind.llm import warc_records
 from ledgerwind.llm.html_text import decode, read_page
 from ledgerwind.llm.warc_derivatives import build_derivatives
 from ledgerwind.llm.warc_files import HEADERS_TYPE, header_value, read_archives, write_archives
-from ledgerwind.llm.warc_records import Record
+from ledgerwind.llm.warc_records import HttpResponse, Record, parse_records
 from ledgerwind.runtime.frames import small_table
 from tests.support import assert_same_rows, physical_plan
 
@@ -81,6 +85,38 @@ def test_the_header_names_the_charset_before_the_page_does():
     assert decode(b"\xef\xbb\xbf\xc3\xa9\xff", "text/html; charset=latin-1") == "é\ufffd"
 
 
+def test_charsets_mean_what_they_mean_to_a_browser():
+    assert decode(b"\x93\x805\x94", "text/html; charset=ISO-8859-1") == "“€5”"
+    assert decode("<meta charset=utf-16>é".encode(), "text/html").endswith(">é")
+    assert decode("é".encode("utf-16-le"), "text/html; charset=utf-16le") == "é"
+    assert decode(rb"C:\new", "text/html; charset=unicode_escape") == r"C:\new"
+
+
+@pytest.mark.parametrize(
+    ("coding", "body"),
+    [
+        ("gzip", gzip.compress(PAGE[:9]) + gzip.compress(PAGE[9:])),
+        ("gzip", gzip.compress(PAGE)[:-4]),
+        ("gzip", zlib.compress(PAGE)),
+        ("deflate", zlib.compress(PAGE, wbits=-zlib.MAX_WBITS)),
+        ("zstd", zstandard.compress(PAGE[:9]) + zstandard.compress(PAGE[9:])),
+        ("Deflate, identity,gzip", gzip.compress(zlib.compress(PAGE))),
+    ],
+    ids=["two members", "cut off", "mislabelled", "bare", "two frames", "stacked"],
+)
+def test_a_compressed_body_is_restored_whole_or_refused(coding, body, monkeypatch):
+    coded = HttpResponse(200, [("Content-Encoding", coding)], body)
+    assert coded.content() == PAGE
+    monkeypatch.setattr(warc_records, "_MAX_INFLATED_BYTES", len(PAGE) - 1)
+    with pytest.raises(ValueError, match="inflates to more"):
+        coded.content()
+
+
+def test_a_record_is_written_with_the_length_of_its_block():
+    written = Record([("content-length", "2"), ("A", "1")], PAGE).to_bytes()
+    assert list(parse_records(io.BytesIO(written))) == [([("A", "1")], PAGE)]
+
+
 def test_derivatives_refer_to_their_response_and_keep_its_headers_and_digests(spark):
     source = response("a", PAGE, "Content-Type: text/html\r\nLink: one\r\nLink: two,\r\n three")
     derived = build_derivatives(small_table(spark, [source], RECORD_SCHEMA).selectExpr("*", "1 AS refers_to"))
