@@ -9,6 +9,7 @@ import json
 import os
 from collections.abc import Callable
 from functools import lru_cache
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -29,6 +30,10 @@ _REMEMBERED_WORDS = 1 << 20
 _WORDS_PER_CALL = 512
 # In UTF-8, the last byte but one of every white-space character beyond ASCII is one of these.
 _WIDE_SPACE_BYTES = [0x80, 0x81, 0x9A, 0xA0, 0xC2]
+# Byte-level BPE never splits these: Latin, Greek and Cyrillic letters, on which all recent Unicode versions agree.
+_PLAIN_WORD = r"^ ?[^\P{L}\x{0530}-\x{10FFFF}]+$"
+_PLAIN_WORDS_PER_TEXT = 64
+_NO_UTF8_BYTE = 0xC0
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -40,7 +45,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def _splits_at_spaces(definition: dict) -> bool:
-    """Whether this is plain byte-level BPE, where no token reaches from a word into the white space after it."""
+    """Whether this is plain byte-level BPE, where no token reaches from a word into a space, stop or comma."""
     splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     return (
         definition.get("normalizer") is None
@@ -51,7 +56,7 @@ def _splits_at_spaces(definition: dict) -> bool:
         and sum(len(token) == 1 for token in model["vocab"]) == 256
         and all(
             not any(map(added.get, ("lstrip", "rstrip", "single_word")))
-            and all("!" <= character <= "~" for character in added["content"])
+            and all("!" <= character <= "~" and character not in ".," for character in added["content"])
             for added in definition.get("added_tokens", ())
         )
     )
@@ -69,17 +74,28 @@ def _from_offsets(kind: pa.DataType, offsets: np.ndarray, content: np.ndarray) -
 
 
 def _split_words(values: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts wherever white space surely follows something else: the parts, and each text's first part."""
+    """The parts of texts, and each text's first part.
+
+    Cuts are where white space surely follows something else, and where a full stop or comma follows one of a-z.
+    """
     offsets, content = _offsets_and_bytes(values)
     spaces = np.flatnonzero((content[2:] == ord(" ")) | (content[2:] == ord("\n"))) + 2
     before = content[spaces - 1]
     after_word = (before > ord(" ")) & ((before < 0x80) | ~np.isin(content[spaces - 2], _WIDE_SPACE_BYTES))
+    stops = np.flatnonzero((content[1:] == ord(".")) | (content[1:] == ord(","))) + 1
+    after_letter = (content[stops - 1] >= ord("a")) & (content[stops - 1] <= ord("z"))
     is_cut = np.zeros(len(content) + 1, bool)
-    is_cut[spaces[after_word]] = is_cut[offsets] = True
+    is_cut[spaces[after_word]] = is_cut[stops[after_letter]] = is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     return _from_offsets(pa.large_binary(), cuts, content), np.searchsorted(cuts, offsets)
 
 
+def _interleaved(is_first: np.ndarray, first: pa.Array, second: pa.Array) -> pa.Array:
+    """The values of ``first`` where the mask is set, and those of ``second`` in the other places."""
+    places = np.where(is_first, np.cumsum(is_first), len(first) + np.cumsum(~is_first)) - 1
+    return pa.concat_arrays([first, second.cast(first.type)]).take(places)
+
+
 class _Shelf:
     """Binary values, numbered in the order in which they are added, in buffers of a fixed size."""
 
@@ -119,8 +135,7 @@ class _WordMemory:
         known_ids, new_words = self._ids.head(self._count).take(entries[~is_new]), words.filter(is_new)
         new_ids, is_free = encode(new_words), entries[is_new] < 0
         self._remember(slots[is_new][is_free], new_words.filter(is_free), new_ids.filter(is_free))
-        places = np.where(is_new, np.cumsum(is_new), len(new_ids) + np.cumsum(~is_new)) - 1
-        return pa.concat_arrays([new_ids, known_ids.cast(new_ids.type)]).take(places)
+        return _interleaved(is_new, new_ids, known_ids)
 
     def _remember(self, slots: np.ndarray, words: pa.Array, ids: pa.Array) -> None:
         count = min(self._words.put(self._count, words), self._ids.put(self._count, ids))
@@ -131,6 +146,33 @@ class _WordMemory:
             self._slots[self._slots >= self._count] = -1
 
 
+class _BareModel:
+    """A byte-level tokenizer's merges alone, for words that its costly splitting would leave whole anyway.
+
+    Many words go in as one text, kept apart by a byte that UTF-8 never uses. That is exact unless a merge has this
+    byte or an added token can lie within a word.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, vocabulary: dict[str, int]) -> None:
+        self._merges = Tokenizer(tokenizer.model)
+        # A printable byte is spelled as itself, and the others as the characters from 256 on.
+        hidden = np.array([byte == ord(" ") or not chr(byte).isprintable() for byte in range(256)])
+        self._characters = np.where(hidden, 255 + np.cumsum(hidden), np.arange(256)).astype("<u2")
+        self._fence_id = vocabulary.get(chr(_NO_UTF8_BYTE))
+        fenced = [token for token in vocabulary if chr(_NO_UTF8_BYTE) in token] == [chr(_NO_UTF8_BYTE)]
+        added = tokenizer.get_added_tokens_decoder().values()
+        self.is_exact = fenced and not any(token.content.isalpha() for token in added)
+
+    def ids(self, words: pa.Array) -> np.ndarray:
+        offsets, content = _offsets_and_bytes(words)
+        spelled = self._characters[np.insert(content, offsets[1:], _NO_UTF8_BYTE)].tobytes().decode("utf-16-le")
+        cuts = (offsets + np.arange(len(offsets)))[:-1:_PLAIN_WORDS_PER_TEXT].tolist()
+        joined = [spelled[start:end] for start, end in pairwise([*cuts, len(spelled)])]
+        encodings = (self._merges.encode_batch_fast([text], add_special_tokens=False)[0] for text in joined)
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), ID_TYPE)
+        return ids[ids != self._fence_id]
+
+
 class Encoder:
     """Gives exactly the library's ids for whole texts, with nothing added and nothing cut off.
 
@@ -146,18 +188,27 @@ class Encoder:
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
-        self._memory = _WordMemory(remembered_words)
+        self._memory, self._bare = _WordMemory(remembered_words), _BareModel(self._tokenizer, vocabulary)
 
-    def _encode_words(self, words: pa.Array) -> pa.Array:
+    def _ids(self, words: pa.Array) -> np.ndarray:
         spelled, ids = words.view(pa.large_string()).to_numpy(zero_copy_only=False).tolist(), []
         for first in range(0, len(spelled), _WORDS_PER_CALL):
             some = [spelled[first : first + _WORDS_PER_CALL]]
             ids += self._tokenizer.encode_batch_fast(some, is_pretokenized=True, add_special_tokens=False)[0].ids
-        ids = np.array(ids, ID_TYPE)
+        return np.array(ids, ID_TYPE)
+
+    def _per_word(self, words: pa.Array, encode: Callable[[pa.Array], np.ndarray]) -> pa.Array:
+        ids = encode(words)
         # The tokens spell out the words byte for byte, which tells where each word's ids end.
         ends = np.searchsorted(prefix_sums(self._token_bytes[ids]), _offsets_and_bytes(words)[0])
         return _from_offsets(pa.large_binary(), ends * ID_TYPE.itemsize, ids)
 
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        plain = pc.match_substring_regex(words.view(pa.large_string()), _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        plain &= self._bare.is_exact
+        merged = self._per_word(words.filter(plain), self._bare.ids)
+        return _interleaved(plain, merged, self._per_word(words.filter(~plain), self._ids))
+
     def encode(self, values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the bounds of each text's ids."""
         if not self._by_word:

@@ -36,6 +36,19 @@ def test_remembered_words_give_the_ids_of_the_whole_text(encoder, library_ids, t
     assert each(*encoder.encode(pa.array(["skipped", *texts])[1:])) == list(map(library_ids, texts))
 
 
+def test_every_character_is_encoded_as_in_a_whole_text(encoder, library_ids):
+    texts = [f"{c} {c}a {c}{c}s. a{c},a.{c} it's,{c}" for c in map(chr, range(0x600))]
+    assert each(*encoder.encode(pa.array(texts))) == list(map(library_ids, texts))
+
+
+def test_added_tokens_with_stops_stay_whole():
+    tokenizer, texts = Tokenizer.from_file(tokenizer_file(TOKENIZER)), ["so e.g. this, sequel."]
+    for added in ("equ", "e.g."):
+        tokenizer.add_tokens([added])
+        expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        assert each(*Encoder(tokenizer.to_str()).encode(pa.array(texts))) == expected
+
+
 @pytest.mark.parametrize("capacity", [1, 20, 300])
 def test_forgotten_words_and_shared_slots_change_no_id(library_ids, capacity):
     encoder = Encoder(Tokenizer.from_file(tokenizer_file(TOKENIZER)).to_str(), capacity)
