@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import random
 import time
 from collections.abc import Iterable, Mapping
 from datetime import datetime, timedelta
@@ -72,6 +73,17 @@ def observation(row_no: int, **changes) -> dict:
     return {"row_no": row_no, **dict(zip(FIX_TYPES, _FIX, strict=True)), **changes}
 
 
+def noisy_observations(count: int) -> list[dict]:
+    """Made-up storms of ten fixes, whose label follows wind and status so loosely that trees grow deep."""
+    draws, rows = random.Random(0), []
+    for number in range(count):
+        measured = {name: draws.randrange(60) for name in ("maximumwind", "latitude", "longitude", "n", "jday")}
+        status = draws.choice("ABCDE")
+        label = int(measured["maximumwind"] + 20 * (status in "BD") + draws.randrange(60) > 70)
+        rows.append(observation(number, storm_id=f"S{number // 10}", status=status, rapid_int=str(label), **measured))
+    return rows
+
+
 def fix_file(*fixes: Mapping, without: Iterable[str] = ()) -> str:
     """CSV text with one line per mapping of changes to a complete fix."""
     names = [name for name in FIX_TYPES if name not in without]

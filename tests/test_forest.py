@@ -8,13 +8,13 @@ from ledgerwind.cli.reports import QUERIES
 from ledgerwind.plans import models
 from ledgerwind.plans.inputs import training_data
 from ledgerwind.plans.storms_sql import STATUS_CODES
-from ledgerwind.storms.evaluation import TooManyStatuses
+from ledgerwind.storms.evaluation import TooManyStatuses, classify
 from ledgerwind.storms.features import INTENSIFICATION, STATUS, TASKS, TrainingData
 from ledgerwind.storms.forest import Forest, ForestSettings, run_forest_experiment, train_forest
 from ledgerwind.storms.observations import read_observations
 from ledgerwind.storms.regression import Logistic
 from tests.plain_models import Examples, area_under_roc, class_probabilities, fit_logistic, forest_probabilities
-from tests.samples import OBSERVATION_SCHEMA, fix_file, frame, observation
+from tests.samples import OBSERVATION_SCHEMA, fix_file, frame, noisy_observations, observation
 from tests.support import assert_same_rows, run_sql
 
 SMALL = ForestSettings(trees=5)
@@ -127,6 +127,18 @@ def test_one_row_is_enough_to_grow_a_forest(spark, task):
     assert (scored.prediction, scored.probability) == (0, [1.0, 0.0] if task.is_binary else [1.0])
 
 
+@pytest.mark.parametrize("task", TASKS, ids=lambda task: task.name)
+def test_scores_at_any_depth_equal_those_of_an_mllib_model_grown_that_deep(spark, task):
+    data = TrainingData.from_observations(frame(spark, noisy_observations(600), OBSERVATION_SCHEMA))
+    examples, deep = data.examples(task), train_forest(data, task, ForestSettings(trees=10, max_depth=6))
+    shallow = {depth: train_forest(data, task, ForestSettings(trees=10, max_depth=depth)) for depth in (0, 2, 5)}
+    for depth, grown in {None: deep, 6: deep, **shallow}.items():
+        found, expected = deep.predict(examples, depth), classify(grown.model, examples, task, data.classes(task))
+        assert found.dtypes == expected.dtypes and sorted(found.collect()) == sorted(expected.collect())
+    with pytest.raises(ValueError, match="between 0 and 6"):
+        deep.predict(examples, 7)
+
+
 def test_model_comparison(spark, data_dir):
     found = {row[:2]: row[2:] for row in models.storm_model_comparison(spark, data_dir).collect()}
     expected = {}
