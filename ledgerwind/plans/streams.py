Sort an archive once for both modes of a replay

Symptom: payments_ordered_replay read 14.7 million rows and shuffled 353 MB for an archive of 1.2 million messages.
Evidence: The event log shows the gate and retry suppression each counting, shuffling (117 MB) and storing an identical sorted copy.
Fix: Replays with the same archive, topic and limits can keep one sorted copy in a shared_folder; each checkpoint notes which copy it resumes from.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1287 -> 878 s, shuffle 3.56 -> 2.39 GB, spill 0.00 -> 0.00 GB, read 10.55 -> 7.15 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 4992 -> 4337 s, shuffle 21.39 -> 14.35 GB, spill 0.00 -> 0.00 GB, read 63.46 -> 43.06 GB, longest task 27 -> 27 s, peak JVM execution memory of a task 570 -> 470 MB; with hot keys, at 1 GB of input CPU 1232 -> 1144 s, shuffle 3.54 -> 2.38 GB, spill 0.00 -> 0.00 GB, read 10.54 -> 7.14 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -100,6 +100,7 @@ def gated_folder_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 def payments_ordered_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the log in broker order through the gate and through retry suppression, each with a stop on the way."""
     log, folders = message_log_in_order(spark, data_dir), {mode: stream_folders(spark) for mode in streams.REPLAY_MODES}
+    log = replace(log, shared_folder=output_folder(spark))
     for part in (replace(log, stop_after=1), log):
         StreamGroup((mode, streams.replay_archive(spark, part, TOPIC, mode, *folders[mode])) for mode in folders).wait()
     outputs = [

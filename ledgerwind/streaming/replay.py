@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from hashlib import sha256
 from posixpath import join
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerwind.functions.times import interval_number
 from ledgerwind.operators.ordering import RANGE, with_range
-from ledgerwind.runtime.folders import entry_names, make_folder, write_text
+from ledgerwind.runtime.folders import entry_names, exists, full_uri, make_folder, read_text, write_text
 from ledgerwind.sources.messages import MESSAGE_SCHEMA, MESSAGES_PER_BATCH, MessageSource
 from ledgerwind.storage.batches import VersionFolders
 from ledgerwind.streaming.control import start_stream
@@ -53,12 +54,25 @@ class OrderedReplay:
 
     A micro-batch has at most ``max_messages``, unless all lie in one interval of ``interval_seconds``. With
     ``stop_after``, the stream sees only that many micro-batches; start it again without to finish.
+
+    Replays of one archive and topic with the same limits and ``shared_folder`` sort it only once, into that folder:
+    all see what it held when the first of them started. Start one after the other; they may then run side by side.
     """
 
     archive: MessageSource
     max_messages: int = MESSAGES_PER_BATCH
     stop_after: int | None = None
     interval_seconds: int = 20
+    shared_folder: str | None = None
+
+    def _sorted_folder(self, spark: SparkSession, topic: str, checkpoint: str) -> str:
+        """Progress is counted in stretches, so a checkpoint stays with the sorted copy that its first run chose."""
+        note, own = join(checkpoint, "ordered-folder"), join(checkpoint, "ordered")
+        if self.shared_folder and not exists(spark, note) and not exists(spark, own):
+            settings = repr((self.archive, topic, self.max_messages, self.interval_seconds))
+            shared = join(self.shared_folder, f"ordered-{sha256(settings.encode()).hexdigest()}")
+            write_text(spark, note, full_uri(spark, shared))
+        return read_text(spark, note) if exists(spark, note) else own
 
     def _in_stretches(self, messages: DataFrame) -> DataFrame:
         timed = messages.withColumn("interval", interval_number(F.col("logged_at"), self.interval_seconds))
@@ -70,7 +84,7 @@ class OrderedReplay:
     def start(
         self, spark: SparkSession, topic: str, sink: BatchSink, checkpoint: str, trigger: str | None = None
     ) -> StreamingQuery:
-        staged = VersionFolders(spark, join(checkpoint, "ordered"), MESSAGE_SCHEMA, [_STRETCH])
+        staged = VersionFolders(spark, self._sorted_folder(spark, topic, checkpoint), MESSAGE_SCHEMA, [_STRETCH])
         if staged.newest() is None:
             staged.write(self._in_stretches(self.archive.read(spark, topic)), 0)
         stretches = sum(name.startswith(_STRETCH) for name in entry_names(spark, staged.path(0)))

@@ -4,6 +4,7 @@ import time
 from dataclasses import replace
 from datetime import timedelta
 from random import Random
+from unittest.mock import patch
 
 import pytest
 
@@ -23,7 +24,7 @@ from ledgerwind.streaming.replay import OrderedReplay
 from ledgerwind.streaming.sinks import CallbackSink
 from tests.odd_tables import odd_messages
 from tests.samples import START, Topic, message, payload, payload_for
-from tests.support import assert_matches_sql, forget_last_batch, physical_plan
+from tests.support import assert_matches_sql, assert_same_rows, forget_last_batch, physical_plan
 
 GATE, DEDUP = streams.route_through_gate, streams.route_without_retries
 
@@ -178,6 +179,39 @@ def test_both_modes_of_a_replay_keep_what_their_streams_keep(spark, data_dir, em
     assert payments_ordered_replay(spark, empty_dir).collect() == []
 
 
+def test_both_modes_of_a_replay_sort_the_archive_once(spark, tmp_path, topic):
+    topic.receive(copy(1, 0), copy(2, 20))
+    with patch.object(OrderedReplay, "_in_stretches", autospec=True, side_effect=OrderedReplay._in_stretches) as sort:
+        replayed = payments_ordered_replay(spark, str(tmp_path)).select("replay_mode", "message_id", "batch_no")
+    assert_same_rows(replayed, [("gate", 1, 0), ("gate", 2, 1), ("dedup", 1, 0)])
+    assert sort.call_count == 1
+
+
+def test_only_equal_replays_share_a_sorted_copy_and_a_checkpoint_stays_with_its_own(spark, tmp_path, topic):
+    def handed(replay, checkpoint, name="payments"):
+        batches = []
+        sink = CallbackSink(lambda batch, _: batches.append(sorted(row.message_id for row in batch.collect())))
+        replay.start(spark, name, sink, str(tmp_path / checkpoint), CATCH_UP).awaitTermination()
+        return batches
+
+    topic.receive(copy(1, 20), copy(2, 40), message(3, payload(), topic="refunds"))
+    shared = OrderedReplay(topic.source, max_messages=1, shared_folder=str(tmp_path / "shared 100%"))
+    assert handed(replace(shared, stop_after=1), "stopped") == [[1]]
+    assert handed(shared, "other topic", "refunds") == [[3]]
+    assert handed(replace(shared, max_messages=2), "other limit") == [[1, 2]]
+    topic.receive(copy(4, 0))
+    assert handed(replace(shared, shared_folder=None), "stopped") == [[2]]
+
+
+def test_a_replay_copes_with_nulls_and_repeated_ids(spark, tmp_path, topic):
+    # Made-up faults: no time, no payload, an empty payload, a row that comes twice, and no id.
+    faulty = [message(1, payload(), logged_at=None), message(2, None), message(3, b""), copy(4, 1), copy(4, 1)]
+    topic.receive(*faulty, paying(None, "Sap", 20), *(copy(number, 21) for number in range(5, 14)))
+    replayed = payments_ordered_replay(spark, str(tmp_path)).select("replay_mode", "message_id", "batch_no")
+    both = [(mode, *row) for mode in streams.REPLAY_MODES for row in [(4, 0), (4, 0), (None, 1)]]
+    assert_same_rows(replayed, [*both, ("dedup", 1, 0), *(("gate", number, 1) for number in range(5, 14))])
+
+
 def test_a_micro_batch_that_is_written_again_is_compacted_once(spark, tmp_path, topic):
     topic.receive(copy(1, 0), copy(2, 0), copy(3, 20), copy(4, 40))
     replay, table = OrderedReplay(topic.source, max_messages=2), str(tmp_path / "table")
