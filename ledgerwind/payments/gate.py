@@ -20,7 +20,7 @@ from ledgerwind.runtime.scratch import broadcast_if_small, materialize, reused
 from ledgerwind.storage.batches import batch_writer
 from ledgerwind.storage.csv_files import csv_options
 from ledgerwind.storage.keyed_table import KeyedTable
-from ledgerwind.streaming.ordering import OrderedSink
+from ledgerwind.streaming.ordering import OrderedSink, Span
 
 BATCH_SECONDS = 20
 GATE_LEDGER = ODD_LEDGER
@@ -147,11 +147,11 @@ class GatedCsvSink(OrderedSink):
         self.folder = folder
         self._audit = gate_audit_table(spark, audit_folder)
 
-    def write(self, batch: DataFrame, batch_id: int) -> None:
+    def write(self, batch: DataFrame, batch_id: int, span: Span | None = None) -> None:
         """The gate forgets nothing, so it needs no scan to learn up to when the stream is settled."""
-        self.handle(batch, batch_id, settled=None)
+        self.handle(batch, batch_id, settled=None, span=span)
 
-    def handle(self, messages: DataFrame, step: int, settled: datetime | None) -> DataFrame:
+    def handle(self, messages: DataFrame, step: int, settled: datetime | None, span: Span | None = None) -> DataFrame:
         with reused(_parsed(messages)) as parsed:
             concerned = F.col("batch_id").between(*parsed.agg(F.min("batch_id"), F.max("batch_id")).first())
             known = self._audit.read(before=step).where(concerned)

@@ -17,18 +17,19 @@ from posixpath import join
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwind.functions.times import clock_time, interval_number, seconds
+from ledgerwind.functions.times import clock_time, interval_number, interval_start, seconds
 from ledgerwind.payments.routing import PAYMENT_SCHEMA, route_payments
 from ledgerwind.runtime.scratch import broadcast_if_small, materialize
 from ledgerwind.storage.batches import VersionFolders, batch_writer, read_batches
-from ledgerwind.streaming.ordering import OrderedSink
+from ledgerwind.streaming.ordering import OrderedSink, Span
 
 RETRY_SECONDS = 600
 BOOKED_SCHEMA = f"message_id bigint, logged_at timestamp_ntz, {PAYMENT_SCHEMA}"
 
 _SIGHTING_SCHEMA = "digest binary, logged_at timestamp_ntz, message_id bigint, is_new boolean"
 _CONTESTED_SCHEMA = (
-    "digest binary, slot bigint, original struct<logged_at: timestamp_ntz, message_id: bigint>, overtaken_by bigint"
+    "digest binary, slot bigint, original struct<logged_at: timestamp_ntz, message_id: bigint>, overtaken_by bigint, "
+    "recent_copy timestamp_ntz, only_later boolean"
 )
 
 
@@ -45,11 +46,14 @@ def new_sightings(messages: DataFrame) -> DataFrame:
     return messages.select(_digest(), "logged_at", "message_id", F.lit(True).alias("is_new"))
 
 
-def contested_slots(sightings: DataFrame, window: int = RETRY_SECONDS) -> DataFrame:
+def contested_slots(sightings: DataFrame, window: int = RETRY_SECONDS, more_from: int | None = None) -> DataFrame:
     """The payloads and slots in which a new message must not be booked.
 
     ``original`` is the slot's one new message that is no retry, if any. It is ``overtaken_by`` a later copy if that
     was handled before it, and so has been booked in its place.
+
+    If more messages follow from the second ``more_from`` on, ``recent_copy`` is the time of the previous slot's last
+    copy where one of them could repeat it. A slot that is listed for this reason alone is marked ``only_later``.
     """
     ahead, is_new, message = F.col("ahead"), F.col("is_new"), F.struct("logged_at", "message_id")
     # Every message is a witness for the next slot, and one that was handled earlier also for the previous one.
@@ -63,14 +67,24 @@ def contested_slots(sightings: DataFrame, window: int = RETRY_SECONDS) -> DataFr
     first, following = F.col("first"), F.col("following")
     is_original = first.is_new & ~(F.col("preceding") >= first.logged_at - seconds(window)).eqNullSafe(True)
     is_overtaken = is_original & (following.logged_at <= first.logged_at + seconds(window)).eqNullSafe(True)
-    return slots.where(F.col("arrivals") > (is_original & ~is_overtaken).cast("int")).select(
+    has_retry = F.col("arrivals") > (is_original & ~is_overtaken).cast("int")
+    is_recent = F.col("preceding") >= interval_start(F.lit(more_from).cast("bigint"), 1) - seconds(window)
+    return slots.where(has_retry | is_recent).select(
         "digest",
         "slot",
         F.when(is_original, first.dropFields("is_new")).alias("original"),
         F.when(is_overtaken, following.message_id).alias("overtaken_by"),
+        F.when(is_recent, F.col("preceding")).alias("recent_copy"),
+        (~has_retry).alias("only_later"),
     )
 
 
+def _recent_sightings(contested: DataFrame) -> DataFrame:
+    """The copies that :func:`contested_slots` hands on. They need no id, as no later message can overtake them."""
+    recent = contested.select("digest", F.col("recent_copy").alias("logged_at")).where(F.col("logged_at").isNotNull())
+    return recent.withColumn("message_id", F.lit(None).cast("bigint"))
+
+
 def _bookable(messages: DataFrame, contested: DataFrame, window: int) -> DataFrame:
     """The messages to book, given their stored :func:`contested_slots`."""
     keyed = messages.select("*", _digest(), _slot(window).alias("slot"))
@@ -88,7 +102,8 @@ class RetryFilterSink(OrderedSink):
     """Routes a stream of one topic's messages and appends the payments that are no retries to a folder.
 
     Retries are dropped before parsing, as equal payloads are routed alike. Digests are kept in
-    ``state_folder`` until they are a retry window older than every message that is still expected.
+    ``state_folder`` until they are a retry window older than every message that is still expected. A step with a
+    span needs no table of all its digests: the few that still matter come out of its search for retries.
     """
 
     name = "deduplicated"
@@ -100,13 +115,20 @@ class RetryFilterSink(OrderedSink):
         self._sightings = VersionFolders(spark, join(state_folder, "sightings"), _SIGHTING_SCHEMA)
         self._contested = VersionFolders(spark, join(state_folder, "contested"), _CONTESTED_SCHEMA)
 
-    def handle(self, messages: DataFrame, step: int, settled: datetime | None) -> DataFrame:
-        earlier = self._sightings.latest(before=step).withColumn("is_new", F.lit(False))
+    def handle(self, messages: DataFrame, step: int, settled: datetime | None, span: Span | None = None) -> DataFrame:
+        if span:
+            earlier = _recent_sightings(self._contested.latest(before=step))
+        else:
+            earlier = self._sightings.latest(before=step)
         if settled:
             earlier = earlier.where(F.col("logged_at") >= clock_time(settled) - seconds(self._window))
-        self._sightings.write(earlier.union(new_sightings(messages)), step)
-        self._contested.write(contested_slots(self._sightings.read([step]), self._window), step)
-        contested = self._contested.read([step])
+        sightings = earlier.withColumn("is_new", F.lit(False)).union(new_sightings(messages))
+        if not span:
+            self._sightings.write(sightings, step)
+            sightings = self._sightings.read([step])
+        self._contested.write(contested_slots(sightings, self._window, span.end if span else None), step)
+        slots = self._contested.read([step])
+        contested = slots.where(~slots.only_later.eqNullSafe(True)).drop("recent_copy", "only_later")
 
         fresh = _bookable(messages, contested, self._window)
         batch_writer(route_payments(fresh, self._topic, keep=("message_id", "logged_at")), step).parquet(self.folder)

@@ -14,6 +14,7 @@ from concurrent.futures import Future, wait
 from datetime import datetime, timedelta
 from posixpath import join
 from threading import RLock, Thread
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,20 +41,37 @@ _PROGRESS_SCHEMA = (
 _LATE_SCHEMA = "message_id bigint, logged_at timestamp_ntz, overtaken_by bigint"
 
 
+class Span(NamedTuple):
+    """The time that a step has to itself, in seconds since 1970.
+
+    Earlier steps hold only messages from before ``start``, and later steps only those from ``end`` on. The first
+    step has no start, and the last no end.
+    """
+
+    start: int | None
+    end: int | None
+
+
 class OrderedSink(BatchSink):
     """A sink for one topic's raw messages whose decisions depend on their order. Within a step, order is free."""
 
     @abstractmethod
-    def handle(self, messages: DataFrame, step: int, settled: datetime | None) -> DataFrame:
+    def handle(self, messages: DataFrame, step: int, settled: datetime | None, span: Span | None = None) -> DataFrame:
         """Handle the next messages. Steps rise, and no message from before ``settled`` is expected any more.
 
+        Either all steps of a stream come with their ``span``, or none does.
+
         Returns the ``message_id`` and ``logged_at`` of those that should have come before a message that has
         already decided something, and that message's id as ``overtaken_by``.
         """
 
-    def write(self, batch: DataFrame, batch_id: int) -> None:
+    def write(self, batch: DataFrame, batch_id: int, span: Span | None = None) -> None:
         """For micro-batches that are known to follow each other in broker order."""
-        self.handle(batch, batch_id, batch.agg(F.min("logged_at")).first()[0])
+        if span:
+            settled = None if span.start is None else datetime(1970, 1, 1) + timedelta(seconds=span.start)
+        else:
+            settled = batch.agg(F.min("logged_at")).first()[0]
+        self.handle(batch, batch_id, settled, span)
 
 
 def _credible_time() -> Column:

@@ -6,9 +6,11 @@ micro-batch ``n`` of a stream, so a failure or a stop repeats one stretch at mos
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from hashlib import sha256
+from itertools import pairwise
 from posixpath import join
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +23,7 @@ from ledgerwind.runtime.folders import entry_names, exists, full_uri, make_folde
 from ledgerwind.sources.messages import MESSAGE_SCHEMA, MESSAGES_PER_BATCH, MessageSource
 from ledgerwind.storage.batches import VersionFolders
 from ledgerwind.streaming.control import start_stream
+from ledgerwind.streaming.ordering import OrderedSink, Span
 from ledgerwind.streaming.sinks import BatchSink
 
 _STRETCH = "stretch"
@@ -36,16 +39,36 @@ def _last_intervals(counts: Iterable[tuple[int, int]], limit: int) -> Iterator[i
         filled, previous = filled + count, interval
 
 
+def _note_cuts(spark: SparkSession, folder: str, last_intervals: list[int], interval_seconds: int) -> None:
+    """Each attempt to sort adds a note before it writes a row, so the newest describes the finished stretches."""
+    note = {"last_intervals": last_intervals, "interval_seconds": interval_seconds}
+    write_text(spark, join(folder, str(len(entry_names(spark, folder)))), json.dumps(note))
+
+
+def _noted_spans(spark: SparkSession, folder: str) -> list[Span]:
+    """The span of each stretch; none if the cuts were not noted."""
+    attempts = entry_names(spark, folder)
+    if not attempts:
+        return []
+    note = json.loads(read_text(spark, join(folder, max(attempts, key=int))))
+    # Messages without a time come first, and a cut after them has no time either.
+    cuts = [None if last is None else (last + 1) * note["interval_seconds"] for last in note["last_intervals"]]
+    return [Span(start, end) for start, end in pairwise([None, *cuts, None])]
+
+
 class _StretchSink(BatchSink):
     """Hands a sink the stretch with the micro-batch's number in place of the micro-batch."""
 
-    def __init__(self, sink: BatchSink, staged: str):
+    def __init__(self, sink: BatchSink, staged: str, spans: list[Span]):
         self.name, self.folder, self.interval = sink.name, sink.folder, sink.interval
-        self._sink, self._staged = sink, staged
+        self._sink, self._staged, self._spans = sink, staged, spans
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         stretch = batch.sparkSession.read.schema(MESSAGE_SCHEMA).parquet(join(self._staged, f"{_STRETCH}={batch_id}"))
-        self._sink.write(stretch, batch_id)
+        if self._spans and isinstance(self._sink, OrderedSink):
+            self._sink.write(stretch, batch_id, self._spans[batch_id])
+        else:
+            self._sink.write(stretch, batch_id)
 
 
 @dataclass(frozen=True)
@@ -74,19 +97,24 @@ class OrderedReplay:
             write_text(spark, note, full_uri(spark, shared))
         return read_text(spark, note) if exists(spark, note) else own
 
-    def _in_stretches(self, messages: DataFrame) -> DataFrame:
+    def _in_stretches(self, messages: DataFrame) -> tuple[DataFrame, list[int]]:
+        """The messages with the numbers of their stretches, and the intervals after which those are cut."""
         timed = messages.withColumn("interval", interval_number(F.col("logged_at"), self.interval_seconds))
         counts = timed.groupBy("interval").count().orderBy("interval").toLocalIterator()
-        numbered = with_range(timed, "interval", list(_last_intervals(counts, self.max_messages)))
+        cuts = list(_last_intervals(counts, self.max_messages))
+        numbered = with_range(timed, "interval", cuts)
         # Rebalancing gives a stretch few files, and still splits a large one between tasks.
-        return numbered.select(*messages.columns, F.col(RANGE).alias(_STRETCH)).hint("rebalance", _STRETCH)
+        return numbered.select(*messages.columns, F.col(RANGE).alias(_STRETCH)).hint("rebalance", _STRETCH), cuts
 
     def start(
         self, spark: SparkSession, topic: str, sink: BatchSink, checkpoint: str, trigger: str | None = None
     ) -> StreamingQuery:
-        staged = VersionFolders(spark, self._sorted_folder(spark, topic, checkpoint), MESSAGE_SCHEMA, [_STRETCH])
+        folder = self._sorted_folder(spark, topic, checkpoint)
+        staged, notes = VersionFolders(spark, folder, MESSAGE_SCHEMA, [_STRETCH]), join(folder, "cuts")
         if staged.newest() is None:
-            staged.write(self._in_stretches(self.archive.read(spark, topic)), 0)
+            numbered, cuts = self._in_stretches(self.archive.read(spark, topic))
+            _note_cuts(spark, notes, cuts, self.interval_seconds)
+            staged.write(numbered, 0)
         stretches = sum(name.startswith(_STRETCH) for name in entry_names(spark, staged.path(0)))
 
         # A file stream cannot cut at stretches of varying numbers of files, so it follows one ticket for each.
@@ -94,4 +122,4 @@ class OrderedReplay:
         for number in range(stretches)[len(entry_names(spark, tickets)) : self.stop_after]:
             write_text(spark, join(tickets, str(number)), "next\n")
         turns = spark.readStream.load(tickets, "text", maxFilesPerTrigger=1, maxFileAge="36500d")
-        return start_stream(turns, _StretchSink(sink, staged.path(0)), checkpoint, trigger)
+        return start_stream(turns, _StretchSink(sink, staged.path(0), _noted_spans(spark, notes)), checkpoint, trigger)

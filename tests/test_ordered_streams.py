@@ -7,16 +7,18 @@ from random import Random
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerwind.payments import streams
 from ledgerwind.payments.gate import GatedCsvSink, gate_audit_table
 from ledgerwind.payments.ledgers import compact_gated_folder
-from ledgerwind.payments.retries import drop_retries, read_booked_payments
+from ledgerwind.payments.retries import RetryFilterSink, drop_retries, read_booked_payments
 from ledgerwind.payments.routing import PAYMENT_COLUMNS, PAYMENT_SCHEMA
 from ledgerwind.plans import streams_sql
 from ledgerwind.plans.inputs import payment_messages
 from ledgerwind.plans.streams import payments_ordered_replay
 from ledgerwind.sources.messages import MessageFiles
+from ledgerwind.storage.batches import VersionFolders
 from ledgerwind.storage.csv_files import read_csv
 from ledgerwind.streaming.control import CATCH_UP
 from ledgerwind.streaming.ordering import late_messages
@@ -212,6 +214,63 @@ def test_a_replay_copes_with_nulls_and_repeated_ids(spark, tmp_path, topic):
     assert_same_rows(replayed, [*both, ("dedup", 1, 0), *(("gate", number, 1) for number in range(5, 14))])
 
 
+def test_a_replay_reads_a_stretch_once_to_find_retries_and_once_to_book(spark, tmp_path, topic, monkeypatch):
+    reads, write = spark.sparkContext.accumulator(0), RetryFilterSink.write
+
+    def count_read(_):
+        reads.add(1)
+        return True
+
+    counted = F.udf(count_read, "boolean", useArrow=False).asNondeterministic()("message_id")
+    monkeypatch.setattr(RetryFilterSink, "write", lambda sink, batch, *rest: write(sink, batch.where(counted), *rest))
+    topic.receive(*(paying(number, "Sap", 1000 * number) for number in range(6)))
+    topic.source = OrderedReplay(topic.source, max_messages=4, stop_after=1)
+    topic.catch_up(DEDUP)
+    assert (kept(topic, DEDUP), reads.value) == ([0, 1, 2, 3], 2 * 4)
+    # Only the last message is close enough to the cut to be repeated.
+    assert spark.read.parquet(*map(str, tmp_path.glob("checkpoint/retries/*/*/*.parquet"))).count() == 1
+
+
+@pytest.mark.parametrize("max_messages", [1, 3])
+def test_a_replay_remembers_copies_over_short_stretches_stops_and_crashes(topic, max_messages):
+    topic.receive(copy(1, 0), paying(2, "Sap", 580), copy(3, 600), copy(4, 1200), copy(5, 1800.000001), copy(6, 1820))
+    replay = OrderedReplay(topic.source, max_messages)
+    for stop_after in (1, 2, None):
+        topic.source = replace(replay, stop_after=stop_after)
+        topic.catch_up(DEDUP)
+        forget_last_batch(topic.checkpoint)
+    assert kept(topic, DEDUP) == [1, 2, 5]
+
+
+def test_the_cuts_of_a_sort_that_broke_off_are_not_used(topic, monkeypatch):
+    topic.receive(paying(1, "Sap", 5000), paying(2, "Sap", 9000))
+    topic.source = OrderedReplay(topic.source, max_messages=1)
+    with monkeypatch.context() as crashing, pytest.raises(ZeroDivisionError):
+        crashing.setattr(VersionFolders, "write", lambda *_: 1 / 0)
+        topic.catch_up(DEDUP)
+    topic.receive(copy(3, 0), copy(4, 20))
+    topic.catch_up(DEDUP)
+    assert kept(topic, DEDUP) == [1, 2, 3]
+
+
+def test_a_replay_resumes_although_its_cuts_were_not_noted(topic):
+    topic.receive(copy(1, 0), copy(2, 20), copy(3, 700))
+    topic.source = OrderedReplay(topic.source, max_messages=1, stop_after=1)
+    with patch("ledgerwind.streaming.replay._note_cuts"):
+        topic.catch_up(DEDUP)
+    topic.source = replace(topic.source, stop_after=None)
+    topic.catch_up(DEDUP)
+    assert kept(topic, DEDUP) == [1, 3]
+
+
+@pytest.mark.parametrize(("job", "expected"), [(GATE, [2, 3]), (DEDUP, [1, 2, 3])])
+def test_a_cut_after_messages_without_a_time_bounds_nothing(topic, job, expected):
+    topic.receive(paying(1, "Sap", 0, logged_at=None), paying(2, "Sap", 0), paying(3, "Sap", 1))
+    topic.source = OrderedReplay(topic.source, max_messages=1)
+    topic.catch_up(job)
+    assert kept(topic, job) == expected
+
+
 def test_a_micro_batch_that_is_written_again_is_compacted_once(spark, tmp_path, topic):
     topic.receive(copy(1, 0), copy(2, 0), copy(3, 20), copy(4, 40))
     replay, table = OrderedReplay(topic.source, max_messages=2), str(tmp_path / "table")
