@@ -134,6 +134,16 @@ def _updated_audit(summaries: DataFrame, audit: DataFrame) -> DataFrame:
     return merged.select(*_audit_columns(), written, F.col("first.logged_at").alias("first_logged_at"), "overtaken")
 
 
+def _may_continue(parsed: DataFrame, span: Span | None) -> Column:
+    """Whether a step could add to an audited batch. With a span, that is at most the one which its start divides."""
+    batch_id = F.col("batch_id")
+    if not span:
+        return batch_id.between(*parsed.agg(F.min(batch_id), F.max(batch_id)).first())
+    if span.start is None or span.start % BATCH_SECONDS == 0:
+        return F.lit(False)
+    return batch_id == span.start // BATCH_SECONDS
+
+
 class GatedCsvSink(OrderedSink):
     """Appends the batches of one topic's messages that pass the gate to a folder of headed CSV files.
 
@@ -153,8 +163,7 @@ class GatedCsvSink(OrderedSink):
 
     def handle(self, messages: DataFrame, step: int, settled: datetime | None, span: Span | None = None) -> DataFrame:
         with reused(_parsed(messages)) as parsed:
-            concerned = F.col("batch_id").between(*parsed.agg(F.min("batch_id"), F.max("batch_id")).first())
-            known = self._audit.read(before=step).where(concerned)
+            known = self._audit.read(before=step).where(_may_continue(parsed, span))
             self._audit.upsert(_updated_audit(_batch_summaries(parsed), known), step)
             audited = self._audit.upserted(step)
             open_batches = broadcast_if_small(audited.where(F.col("written") > 0).select("batch_id"))

@@ -20,6 +20,7 @@ from ledgerwind.plans.streams import payments_ordered_replay
 from ledgerwind.sources.messages import MessageFiles
 from ledgerwind.storage.batches import VersionFolders
 from ledgerwind.storage.csv_files import read_csv
+from ledgerwind.storage.keyed_table import KeyedTable
 from ledgerwind.streaming.control import CATCH_UP
 from ledgerwind.streaming.ordering import late_messages
 from ledgerwind.streaming.replay import OrderedReplay
@@ -271,6 +272,29 @@ def test_a_cut_after_messages_without_a_time_bounds_nothing(topic, job, expected
     assert kept(topic, job) == expected
 
 
+def test_a_replay_that_is_cut_between_batches_does_not_read_their_audit(topic):
+    topic.receive(paying(1, "Sap", 0), paying(2, "Unisys", 20), paying(3, "Sap", 40))
+    topic.source = OrderedReplay(topic.source, max_messages=1)
+    with patch.object(KeyedTable, "upsert", autospec=True, side_effect=KeyedTable.upsert) as upsert:
+        topic.catch_up(GATE)
+    plan = upsert.call_args.args[1]._jdf.queryExecution().sparkPlan().toString()
+    assert (kept(topic, GATE), upsert.call_count) == ([1, 3], 3)
+    assert "Join" not in plan and plan.count("FileScan") == 1
+
+
+def test_a_replay_that_is_cut_inside_batches_keeps_their_decisions(spark, topic):
+    ledgers = ["Sap", "Unisys", "Unisys", "Sap"]
+    topic.receive(*(paying(number, ledger, 10 * number) for number, ledger in enumerate(ledgers)))
+    archive = topic.source
+    # The cuts of the first run hold, whatever the second one asks for.
+    for source in (OrderedReplay(archive, 1, stop_after=1, interval_seconds=5), OrderedReplay(archive)):
+        topic.source = source
+        topic.catch_up(GATE)
+    audit = gate_audit_table(spark, f"{topic.checkpoint}/audit").read()
+    assert_same_rows(audit.select("first_message_id", "payments", "written"), [(0, 2, 2), (2, 2, 0)])
+    assert kept(topic, GATE) == [0, 1]
+
+
 def test_a_micro_batch_that_is_written_again_is_compacted_once(spark, tmp_path, topic):
     topic.receive(copy(1, 0), copy(2, 0), copy(3, 20), copy(4, 40))
     replay, table = OrderedReplay(topic.source, max_messages=2), str(tmp_path / "table")
