@@ -10,15 +10,17 @@ import re
 from posixpath import join
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from ledgerwind.runtime.folders import exists, holds_data, literal_pattern
 from ledgerwind.runtime.frames import small_table
+from ledgerwind.runtime.tasks import with_full_tasks
 from ledgerwind.storage.batches import MICRO_BATCH, VERSION, VersionFolders
 from ledgerwind.storage.csv_files import read_csv, read_csv_paths
 
 _SOURCES = "_sources"
 _SOURCE_SCHEMA = "path string"
+_SOURCES_PER_TASK = 100_000
 # A retried micro-batch puts the same rows into files with new names, so its folder counts as one source.
 _FILE_OF_MICRO_BATCH = re.compile(rf"(/{MICRO_BATCH}=[0-9]+)/[^/]+$")
 
@@ -41,19 +43,20 @@ class CompactedTable:
             raise FileExistsError(f"{self._folder} holds data that is not a compacted table; choose another folder")
         begun = self._sources.newest()
         if begun != self._rows.newest():
-            self._copy(begun)
+            self._copy(self._sources.read([begun]).collect(), begun)
 
         files = read_csv(spark, csv_folder, self._schema).inputFiles()
         paths = {_FILE_OF_MICRO_BATCH.sub(r"\1", unquote(file)) for file in files}
         present = small_table(spark, [[path] for path in paths], _SOURCE_SCHEMA)
-        new = present.join(self._sources.read(self._sources.versions()), "path", "left_anti")
-        if not new.isEmpty():
+        new = present.join(self._sources.read(self._sources.versions()), "path", "left_anti").collect()
+        if new:
             version = 0 if begun is None else begun + 1
-            self._sources.write(new.hint("rebalance"), version)
-            self._copy(version)
+            taken = small_table(spark, new, _SOURCE_SCHEMA)
+            self._sources.write(with_full_tasks(taken, len(new), _SOURCES_PER_TASK), version)
+            self._copy(new, version)
 
-    def _copy(self, version: int) -> None:
-        paths = [literal_pattern(row.path) for row in self._sources.read([version]).collect()]
+    def _copy(self, sources: list[Row], version: int) -> None:
+        paths = [literal_pattern(row.path) for row in sources]
         self._rows.write(read_csv_paths(self._spark, paths, self._schema).hint("rebalance"), version)
 
     def read(self) -> DataFrame:
